@@ -1,6 +1,6 @@
 """Reports on what is damaged, lost or inconsistent at each stage of the catalog."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,17 +10,35 @@ from cratemill.functions.keys import id_to_uuid
 from cratemill.operators.cleaning import MIN_FOLLOWERS, with_edition
 from cratemill.operators.dedup import top_rows
 from cratemill.operators.skew import skew_join
-from cratemill.schemas import RECORDS
+from cratemill.schemas import FEATURES, RECORDS
 from cratemill.sources.csv_files import header_of, split_records, structure_problem
 from cratemill.sources.responses import OK
 from cratemill.sources.scratch import materialize
 
+# The lowest and highest value that makes sense for each audio feature. A key of -1 means that none
+# was detected; loudness is in decibels and tempo in beats per minute.
+FEATURE_RANGES = {
+    **dict.fromkeys(FEATURES.names, (0, 1)),
+    "key": (-1, 11),
+    "loudness": (-60, 0),
+    "tempo": (0, 300),
+    "time_signature": (3, 7),
+}
+
 
 def stack_reports(reports: Iterable[DataFrame]) -> DataFrame:
     """All rows of several reports with the same columns."""
     return reduce(DataFrame.unionByName, reports)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``table_name`` and ``row_count`` of each table."""
+    return stack_reports(
+        table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        for name, table in tables.items()
+    )
+
+
 def response_outcomes(checked: DataFrame) -> DataFrame:
     """Count checked responses and their distinct requests by endpoint, status and outcome."""
     outcome = f"CASE WHEN usable THEN 'usable' WHEN status = {OK} THEN 'unreadable' ELSE 'failed' END"
@@ -143,6 +161,18 @@ def merge_leftovers(raw_songs: DataFrame, raw_features: DataFrame) -> DataFrame:
     )
 
 
+def feature_ranges(features: DataFrame) -> DataFrame:
+    """Count each audio feature's missing, zero and out-of-range values, and give its extremes."""
+    rows = ", ".join(
+        f"""struct('{name}' AS feature, count({name}) AS present, count_if({name} IS NULL) AS missing,
+        count_if({name} = 0) AS zeros, count_if({name} < {low}) AS too_low,
+        count_if({name} > {high}) AS too_high,
+        double(min({name})) AS minimum, double(max({name})) AS maximum)"""
+        for name, (low, high) in FEATURE_RANGES.items()
+    )
+    return features.selectExpr(f"array({rows}) AS rows").select(F.inline("rows"))
+
+
 def incomplete_albums(albums: DataFrame, songs: DataFrame) -> DataFrame:
     """The albums whose stated track total differs from their number of distinct ``songs``."""
     found = songs.groupBy("album").agg(F.count("*").alias("songs"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from cratemill.functions.keys import match_key
 from cratemill.functions.text import fold_case
 from cratemill.operators.dedup import arrival_order, keep_first
-from cratemill.operators.ranking import number_rows
+from cratemill.operators.ranking import number_rows, running_total
 from cratemill.operators.skew import skew_join
 from cratemill.schemas import FEATURES
 from cratemill.sources.scratch import materialize
@@ -106,6 +106,16 @@ def album_song_lists(songs: DataFrame) -> DataFrame:
     return songs.where("album IS NOT NULL").groupBy("album").agg(listed.alias("songs"))
 
 
+def album_song_pages(songs: DataFrame, page_size: int) -> DataFrame:
+    """The lists of ``album_song_lists`` cut into pages, so that no task holds a whole album."""
+    order = arrival_order(songs)
+    entries = songs.where("album IS NOT NULL").selectExpr("album", "id", *order, "1 AS one")
+    numbered = running_total(entries, ["album"], order, "one", "place")
+    page_offset = F.expr(f"(place - 1) div {page_size} * {page_size}").alias("page_offset")
+    listed = F.expr("sort_array(collect_list((place, id))).id AS songs")
+    return numbered.groupBy("album", page_offset).agg(listed)
+
+
 def merge_features(songs: DataFrame, features: DataFrame) -> DataFrame:
     """Add the audio features to each song, dropping rows of either side that have no partner.
 

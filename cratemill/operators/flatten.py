@@ -70,10 +70,9 @@ def unnest_rows(nested: DataFrame, kind: str) -> DataFrame:
     return rows.select("seq", "fetched_at", "position", "row.*")
 
 
-def flatten(responses: DataFrame, kind: str) -> DataFrame:
-    """All rows of one kind in the usable responses, repeats included."""
-    nested = nest_artists(responses) if kind == "artists" else nest_rows(responses, [kind])
-    return unnest_rows(nested, kind)
+def identified_rows(nested: DataFrame, kind: str) -> DataFrame:
+    """The rows of one kind that have an id, as the rows of a raw table must."""
+    return unnest_rows(nested, kind).where("id IS NOT NULL")
 
 
 def parse_artist_responses(responses: DataFrame) -> DataFrame:

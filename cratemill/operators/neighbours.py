@@ -136,19 +136,19 @@ def _search_curves(points: DataFrame, total: int, count: int, curves: Sequence[i
     def place_on_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             vectors = as_matrix(batch["vector"])
-            width = vectors.shape[1]
-            bits = max(1, 55 // width)
+            rows, width = vectors.shape
             for curve in curves:
                 random = np.random.default_rng(curve)
                 turn = np.linalg.qr(random.normal(size=(width, width))).Q
                 turned = vectors @ turn + random.normal(scale=0.3, size=width)
-                # tanh spreads standardized values about evenly over the grid.
-                grid = ((np.tanh(0.85 * turned) + 1) / 2 * (2**bits - 1e-3)).astype(np.int64)
-                place = np.full(len(batch), curve, np.int64)
-                for bit in reversed(range(bits)):
-                    for axis in grid.T[:55]:
-                        place = place << 1 | axis >> bit & 1
-                yield batch.append_column("place", pa.array(place))
+                # tanh spreads standardized values about evenly over the grid, and 32 bits an axis
+                # still tell points apart that outliers have squeezed together.
+                grid = ((np.tanh(0.85 * turned) + 1) / 2 * (2**32 - 1)).astype(">u4")
+                bits = np.unpackbits(grid.view(np.uint8)).reshape(rows, width, 32)
+                interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(rows, -1), axis=1)
+                place = np.insert(interleaved, 0, curve, axis=1).view(f"S{4 * width + 1}").ravel()
+                fixed = pa.array(place, pa.binary(place.itemsize))
+                yield batch.append_column("place", fixed.cast(pa.binary()))
 
     def search_stretch(stretch: pa.Table) -> pa.RecordBatch:
         ids, vectors = stretch["id"].to_numpy(), as_matrix(stretch["vector"].combine_chunks())
@@ -182,7 +182,7 @@ def _search_curves(points: DataFrame, total: int, count: int, curves: Sequence[i
     # The search is bound by arithmetic and not by bytes, so its task count is set here.
     most_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(1, min(most_tasks, total * len(curves) // (4 * size)))
-    placed = points.mapInArrow(place_on_curves, "id long, vector array<double>, place long")
+    placed = points.mapInArrow(place_on_curves, "id long, vector array<double>, place binary")
     in_order = placed.repartitionByRange(tasks, "place", "id").sortWithinPartitions("place", "id")
     return in_order.drop("place").mapInArrow(
         search_partition, "id long, neighbour array<long>, distance array<double>"

@@ -31,13 +31,15 @@ def shared_groups(
         f"pmod(hash({member}), blocks) AS block",
         "explode(sequence(0, blocks - 1)) AS partner",
     )
-    tile = [F.least("block", "partner"), F.greatest("block", "partner")]
-    tiles = placed.groupBy(group, *carried, *tile).agg(
+    corner = [F.least("block", "partner"), F.greatest("block", "partner")]
+    tiles = placed.groupBy(group, *carried, *corner, F.expr("block = partner AS diagonal")).agg(
         F.expr(f"sort_array(collect_list(if(block <= partner, {member}, NULL))) AS across"),
         F.expr(f"sort_array(collect_list(if(block > partner, {member}, NULL))) AS down"),
     )
-    distinct_tiles = tiles.groupBy("across", "down", *carried).agg(F.count("*").alias("groups"))
-    later = "if(size(down) > 0, down, slice(across, index + 2, size(across)))"
+    distinct_tiles = tiles.groupBy("diagonal", "across", "down", *carried).agg(
+        F.count("*").alias("groups")
+    )
+    later = "if(diagonal, slice(across, index + 2, size(across)), down)"
     return (
         distinct_tiles.selectExpr("*", "posexplode(across) AS (index, one)")
         .selectExpr(*carried, "groups", "one", f"explode({later}) AS other")

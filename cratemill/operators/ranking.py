@@ -34,11 +34,11 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> Data
 
 
 def running_total(
-    df: DataFrame, keys: Sequence[str], order: str, amount: str, name: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str
 ) -> DataFrame:
     """Sum ``amount`` over each key's rows up to and including the row, by distinct ``order``."""
     sliced = materialize(
-        df.repartitionByRange(*keys, order)
+        df.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_part", F.struct(*keys, "_slice"))
     )
@@ -48,6 +48,6 @@ def running_total(
         .agg(F.sum(amount).alias("_sum"))
         .select("_part", (F.sum("_sum").over(earlier_slices) - F.col("_sum")).alias("_start"))
     )
-    within_slice = F.sum(amount).over(Window.partitionBy("_part").orderBy(order))
+    within_slice = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order))
     totals = sliced.join(starts, "_part").withColumn(name, F.col("_start") + within_slice)
     return totals.select(*df.columns, name)

@@ -174,7 +174,7 @@ def _select_quantiles(
         .groupBy(*band, "total", "start", "value")
         .agg(F.sum("weight").alias("weight"))
     )
-    ranked = running_total(counted, band, "value", "weight", "reached")
+    ranked = running_total(counted, band, ["value"], "weight", "reached")
     quantiles = ", ".join(
         _interpolate(
             f"min(if(start + reached > floor{rank}, value, NULL))",

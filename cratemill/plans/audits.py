@@ -1,7 +1,5 @@
 """Jobs that check each stage of the data and show what cleaning drops."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cratemill.operators import audits
@@ -11,7 +9,7 @@ from cratemill.schemas import RAW_TABLES, RECORDS
 from cratemill.sources.responses import check_bodies, unreadable
 from cratemill.sources.scratch import materialize
 from cratemill.sources.tables import read_table, read_tables
-from cratemill.sources.workspace import Workspace, side_by_side
+from cratemill.sources.workspace import Workspace, for_each
 
 # The foreign keys of the stored catalog: a table, its column, and the table that column names.
 FOREIGN_KEYS = (
@@ -46,11 +44,11 @@ def id_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids whose repeated fetches disagree, where keeping the first loses information."""
-    reports = [
-        partial(audits.conflicting_repeats, read_table(spark, data_dir, f"raw_{kind}"), kind)
-        for kind in RECORDS
-    ]
-    return audits.stack_reports(side_by_side(spark, *reports))
+
+    def report(kind: str) -> DataFrame:
+        return audits.conflicting_repeats(read_table(spark, data_dir, f"raw_{kind}"), kind)
+
+    return audits.stack_reports(for_each(spark, RECORDS, report).values())
 
 
 def cleaning_funnel(
@@ -65,6 +63,11 @@ def merge_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.merge_leftovers(*read_tables(spark, data_dir, "raw_songs", "raw_features"))
 
 
+def feature_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the missing, zero and out-of-range audio features, which profiles take as they are."""
+    return audits.feature_ranges(keep_first(read_table(spark, data_dir, "raw_features")))
+
+
 def incomplete_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the kept albums whose crawled songs do not add up to their track total."""
     raw_albums, raw_songs = read_tables(spark, data_dir, "raw_albums", "raw_songs")

@@ -1,5 +1,6 @@
 """The results of the audit jobs, stated in DuckDB's SQL."""
 
+from cratemill.operators.audits import FEATURE_RANGES
 from cratemill.plans.audits import FOREIGN_KEYS
 from cratemill.plans.common_sql import (
     IS_USABLE,
@@ -76,6 +77,14 @@ FROM raw_songs ANTI JOIN raw_features USING (id) GROUP BY id
 UNION ALL
 SELECT id, 'song', count(*), NULL FROM raw_features ANTI JOIN raw_songs USING (id) GROUP BY id"""
 
+FEATURE_RANGE_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS feature, count(value) AS present, count(*) - count(value) AS missing,
+        count(*) FILTER (value = 0) AS zeros, count(*) FILTER (value < {low}) AS too_low,
+        count(*) FILTER (value > {high}) AS too_high, min(value) AS minimum, max(value) AS maximum
+    FROM (SELECT "{name}"::DOUBLE AS value FROM {first_rows("raw_features")})"""
+    for name, (low, high) in FEATURE_RANGES.items()
+)
+
 INCOMPLETE_ALBUMS = f"""
 SELECT *, CASE WHEN songs = 0 THEN 'no_songs' WHEN songs < total_tracks THEN 'too_few'
                ELSE 'too_many' END AS problem

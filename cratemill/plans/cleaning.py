@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cratemill.operators import cleaning
 from cratemill.operators.cleaning import CRAWLED_ALBUM_TYPES, MIN_FOLLOWERS
+from cratemill.operators.crawl_state import PAGE_SIZE
 from cratemill.operators.dedup import keep_first
 from cratemill.schemas import FEATURES, RECORDS, TABLES
 from cratemill.sources.tables import read_table, read_tables
@@ -62,6 +63,15 @@ def album_song_lists(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return work.publish("album_songs", cleaning.album_song_lists(songs))
 
 
+def album_song_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """List each album's songs in pages, for albums of any size. Writes ``album_song_pages``."""
+    work = Workspace(spark, data_dir, out_dir)
+    songs = keep_first(work.read("raw_songs"))
+    return work.write("album_song_pages", cleaning.album_song_pages(songs, page_size))
+
+
 def merge_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join each song's first row with its first audio features. Writes ``songs_merged``."""
     work = Workspace(spark, data_dir, out_dir)

@@ -22,6 +22,12 @@ ALBUM_SONG_LISTS = f"""
 SELECT album, list(id ORDER BY seq) AS songs
 FROM {first_rows("raw_songs")} WHERE album IS NOT NULL GROUP BY album"""
 
+ALBUM_SONG_PAGES = f"""
+SELECT album, place // 50 * 50 AS page_offset, list(id ORDER BY seq) AS songs
+FROM (SELECT *, row_number() OVER (PARTITION BY album ORDER BY seq) - 1 AS place
+      FROM {first_rows("raw_songs")} WHERE album IS NOT NULL)
+GROUP BY ALL"""
+
 ALBUM_EDITIONS = f"""
 SELECT id, first_value(id) OVER (PARTITION BY {EDITION} ORDER BY len(markets) DESC, seq) AS kept_id,
     len(markets)::INT AS market_count, count(*) OVER (PARTITION BY {EDITION}) AS editions

@@ -40,6 +40,23 @@ def unavailable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_state.unavailable_ids(read_table(spark, data_dir, "responses"))
 
 
+def album_list_requests(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_followers: int = MIN_FOLLOWERS,
+) -> DataFrame:
+    """Ask for the first album page of kept artists without albums. Writes ``album_list_requests``."""
+    work = Workspace(spark, data_dir, out_dir)
+    wanted = kept_artists(work.read("raw_artists"), min_followers)
+    credited = work.read("raw_albums").selectExpr("explode(artists) AS id")
+    requests = crawl_state.pending_keys(wanted, credited).selectExpr(
+        "'artist_albums' AS endpoint", "id AS request_id", "0 AS page_offset"
+    )
+    return work.write("album_list_requests", requests)
+
+
 def album_lookup_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size: int = ALBUMS_PER_LOOKUP
 ) -> DataFrame:

@@ -36,6 +36,10 @@ FROM (SELECT endpoint, unnest(ids) AS id, unnest(answers) AS answer
       FROM lookups WHERE len(ids) = len(answers))
 GROUP BY endpoint, id HAVING bool_and(answer = 'NULL')"""
 
+ALBUM_LIST_REQUESTS = f"""
+SELECT 'artist_albums' AS endpoint, id AS request_id, 0 AS page_offset
+FROM (SELECT id FROM {KEPT_ARTISTS} EXCEPT SELECT unnest(artists) FROM raw_albums)"""
+
 ALBUM_LOOKUP_BATCHES = f"""
 SELECT a.id, (row_number() OVER (ORDER BY a.id) - 1) // 20 AS batch
 FROM {KEPT_ALBUMS} a ANTI JOIN raw_songs s ON s.album = a.id"""

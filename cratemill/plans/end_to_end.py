@@ -8,22 +8,26 @@ catalog is there both as ``db_<name>.parquet``, which the analysis jobs can read
 ``<name>.csv`` for a database load.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cratemill.operators import cleaning, normalize, profiles, replay
-from cratemill.operators.audits import stack_reports
+from cratemill.operators.audits import row_counts, stack_reports
 from cratemill.operators.cleaning import CRAWLED_ALBUM_TYPES, MIN_FOLLOWERS
-from cratemill.operators.dedup import keep_first
-from cratemill.operators.flatten import SELF_CONTAINED_KINDS, nest_artists, nest_rows, unnest_rows
+from cratemill.operators.flatten import (
+    SELF_CONTAINED_KINDS,
+    identified_rows,
+    nest_artists,
+    nest_rows,
+)
 from cratemill.operators.statistics import by_measure
 from cratemill.plans.catalog import cleaned_rows
 from cratemill.plans.profiles import EXPORTS
 from cratemill.schemas import CATALOG, RAW_TABLES
 from cratemill.sources.responses import unreadable
-from cratemill.sources.workspace import Stages, Workspace, side_by_side
+from cratemill.sources.workspace import Stages, Workspace, for_each, side_by_side
 
 _KINDS = ("artists", "albums", "songs")
 
@@ -40,7 +44,7 @@ def write_catalog(
     work = Workspace(spark, data_dir, out_dir)
     stages = Stages(work, RAW_TABLES, job="catalog", min_followers=min_followers)
     catalog = _normalize(stages, _clean(stages, min_followers), strict)
-    return _count_rows(catalog)
+    return row_counts(catalog)
 
 
 def raw_to_genre_profile(
@@ -70,10 +74,10 @@ def responses_to_album_profile(
     stages = Stages(work, ["responses"], job="albums")
     nested = stages.table("raw/parsed_responses", lambda: nest_rows(work.read("responses")))
     stages.table("quarantine/responses", lambda: unreadable(nested))
-    raw = _each(
+    raw = for_each(
         spark,
         SELF_CONTAINED_KINDS,
-        lambda kind: stages.table(f"raw/{kind}", lambda: _identified_rows(nested, kind)),
+        lambda kind: stages.table(f"raw/{kind}", lambda: identified_rows(nested, kind)),
     )
 
     def songs_of_kept_albums() -> DataFrame:
@@ -104,7 +108,7 @@ def replay_whole_crawl(
     stages = Stages(work, ["responses"], job="replay", min_followers=min_followers, types=list(types))
     cleaned = _without_collisions(stages, _replay(stages, min_followers, types))
     catalog = _normalize(stages, cleaned, strict)
-    return _count_rows({**catalog, **_analyze(stages, catalog)})
+    return row_counts({**catalog, **_analyze(stages, catalog)})
 
 
 def _replay(stages: Stages, min_followers: int, types: Sequence[str]) -> dict[str, DataFrame]:
@@ -118,19 +122,19 @@ def _replay(stages: Stages, min_followers: int, types: Sequence[str]) -> dict[st
     stages.table("quarantine/responses", lambda: unreadable(about_artists).union(unreadable(nested)))
 
     def crawl_artists() -> DataFrame:
-        rows = unnest_rows(about_artists, "artists")
+        rows = identified_rows(about_artists, "artists")
         reached = replay.artists_in_reach(rows, replay.start_artists(responses))
         return cleaning.kept_artists(reached, min_followers)
 
     def crawl_albums() -> DataFrame:
         pages = replay.pages_in_reach(nested, ends, "artist_albums", artists)
-        return cleaning.kept_albums(cleaning.albums_of_type(_identified_rows(pages, "albums"), types))
+        return cleaning.kept_albums(cleaning.albums_of_type(identified_rows(pages, "albums"), types))
 
     def crawl_songs() -> DataFrame:
         further_pages = replay.pages_in_reach(nested, ends, "album_tracks", albums)
-        tracks = _identified_rows(nested.where("endpoint = 'albums'").union(further_pages), "songs")
+        tracks = identified_rows(nested.where("endpoint = 'albums'").union(further_pages), "songs")
         in_scope = cleaning.cascade_scope(tracks, albums, "album")
-        return cleaning.merged_songs(in_scope, _identified_rows(nested, "features"))
+        return cleaning.merged_songs(in_scope, identified_rows(nested, "features"))
 
     artists = stages.table("clean/artists", crawl_artists)
     albums = stages.table("clean/albums", crawl_albums)
@@ -143,7 +147,7 @@ def _clean(stages: Stages, min_followers: int) -> dict[str, DataFrame]:
     def clean(kind: str) -> DataFrame:
         return stages.table(f"clean/{kind}", lambda: cleaned_rows(work, kind, min_followers))
 
-    return _each(work.spark, _KINDS, clean)
+    return for_each(work.spark, _KINDS, clean)
 
 
 def _without_collisions(stages: Stages, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -154,7 +158,7 @@ def _without_collisions(stages: Stages, cleaned: Mapping[str, DataFrame]) -> dic
         losers = stages.table(f"quarantine/{kind}_colliding_ids", find)
         return cleaned[kind].join(losers, "id", "left_anti")
 
-    return _each(stages.workspace.spark, cleaned, resolve)
+    return for_each(stages.workspace.spark, cleaned, resolve)
 
 
 def _normalize(
@@ -173,7 +177,7 @@ def _normalize(
         stages.export(f"catalog/{name}", lambda: table)
         return table
 
-    return _each(stages.workspace.spark, CATALOG, deliver)
+    return for_each(stages.workspace.spark, CATALOG, deliver)
 
 
 def _analyze(stages: Stages, catalog: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -182,22 +186,4 @@ def _analyze(stages: Stages, catalog: Mapping[str, DataFrame]) -> dict[str, Data
         inputs = [catalog[table.removeprefix("db_")] for table in tables]
         return stages.publish(f"exports/{name}", lambda: compute(*inputs))
 
-    return _each(stages.workspace.spark, EXPORTS, export)
-
-
-def _identified_rows(nested: DataFrame, kind: str) -> DataFrame:
-    return unnest_rows(nested, kind).where("id IS NOT NULL")
-
-
-def _count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return stack_reports(
-        table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-        for name, table in tables.items()
-    )
-
-
-def _each(
-    spark: SparkSession, names: Iterable[str], stage: Callable[[str], DataFrame]
-) -> dict[str, DataFrame]:
-    """Run a stage for each name side by side."""
-    return dict(zip(names, side_by_side(spark, *(partial(stage, name) for name in names))))
+    return for_each(stages.workspace.spark, EXPORTS, export)

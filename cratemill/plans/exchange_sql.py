@@ -40,7 +40,7 @@ def _typed(cell: str, field: StructField) -> str:
     return f"CASE WHEN regexp_full_match({cell}, '{pattern}') THEN {value} END"
 
 
-def _good_records(kind: str) -> str:
+def good_records(kind: str) -> str:
     schema = RECORDS[kind]
     cells = {f"cells[{i}]": field for i, field in enumerate(schema, 1)}
     values = ", ".join(f'{_typed(cell, field)} AS "{field.name}"' for cell, field in cells.items())
@@ -51,10 +51,10 @@ def _good_records(kind: str) -> str:
         WHERE id IS NOT NULL AND {readable})"""
 
 
-LOADED_ARTISTS = f"SELECT * EXCLUDE (position) FROM {_good_records('artists')}"
-LOADED_ALBUMS = f"SELECT * EXCLUDE (position) FROM {_good_records('albums')}"
-LOADED_SONGS = f"SELECT * EXCLUDE (position) FROM {_good_records('songs')}"
-LOADED_FEATURES = f"SELECT * EXCLUDE (position) FROM {_good_records('features')}"
+LOADED_ARTISTS = f"SELECT * EXCLUDE (position) FROM {good_records('artists')}"
+LOADED_ALBUMS = f"SELECT * EXCLUDE (position) FROM {good_records('albums')}"
+LOADED_SONGS = f"SELECT * EXCLUDE (position) FROM {good_records('songs')}"
+LOADED_FEATURES = f"SELECT * EXCLUDE (position) FROM {good_records('features')}"
 
 ID_LISTS = f"""
 SELECT kind, cells[1] AS id, count(*) AS records FROM {CSV_RECORDS}
@@ -69,10 +69,10 @@ FROM raw_songs"""
 
 MERGED_CSV_SONGS = f"""
 SELECT {SONG_COLUMNS}, {FEATURE_COLUMNS}
-FROM {first_rows(_good_records("songs"), "file_id, position")}
-JOIN {first_rows(_good_records("features"), "file_id, position")} USING (id)"""
+FROM {first_rows(good_records("songs"), "file_id, position")}
+JOIN {first_rows(good_records("features"), "file_id, position")} USING (id)"""
 
 COMBINED_RUNS = f"""
 SELECT {SONG_COLUMNS}, file_id, count(*) OVER (PARTITION BY id) AS copies
-FROM (FROM raw_songs UNION ALL BY NAME FROM {_good_records("songs")})
+FROM (FROM raw_songs UNION ALL BY NAME FROM {good_records("songs")})
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq NULLS LAST, file_id, position) = 1"""

@@ -4,7 +4,8 @@ Each job can be run again and again on a growing table of responses. It records
 has flattened in a journal and appends only new ones, so a restart appends nothing twice. It returns
 all rows appended so far, with the ``seq`` of their response.
 
-Outputs: ``<kind>.csv``, ``quarantine/<kind>_responses`` and ``journal/<kind>``.
+Outputs: ``<kind>.csv``, whose files hold the rows in order of arrival when sorted by path,
+``quarantine/<kind>_responses`` and ``journal/<kind>``.
 """
 
 from functools import partial
@@ -52,9 +53,10 @@ def _ingest(work: Workspace, kind: str) -> DataFrame:
     quarantine = AppendTable(spark, work.path("quarantine", f"{kind}_responses"), TABLES["responses"])
     for batch in range(min(rows.next_batch(), quarantine.next_batch()), journal.next_batch()):
         entries = journal.read(batch)
+        in_order = unnest_rows(entries.orderBy("seq"), kind).select(*RECORDS[kind].names)
         side_by_side(
             spark,
-            partial(rows.append, unnest_rows(entries, kind).select(*RECORDS[kind].names), batch),
+            partial(rows.append, in_order, batch),
             partial(quarantine.append, unreadable(entries), batch),
         )
     return unnest_rows(journal.read(), kind).drop("fetched_at")

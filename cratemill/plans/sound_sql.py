@@ -1,9 +1,11 @@
 """The correlations of the measures, stated in DuckDB's SQL."""
 
-from cratemill.plans.common_sql import measure_rows
+from itertools import combinations
 
-MEASURE_CORRELATIONS = f"""
-WITH measured AS {measure_rows("db_songs", "id")}
-SELECT a.measure AS measure_a, b.measure AS measure_b, count(a.value + b.value) AS n,
-    nullif(corr(a.value, b.value), 'NaN') AS r
-FROM measured a JOIN measured b ON a.id = b.id AND a.measure < b.measure GROUP BY ALL"""
+from cratemill.schemas import MEASURES
+
+MEASURE_CORRELATIONS = " UNION ALL ".join(
+    f"""SELECT '{a}' AS measure_a, '{b}' AS measure_b, count({a} + {b}) AS n,
+        nullif(corr({a}, {b}), 'NaN') AS r FROM db_songs"""
+    for a, b in combinations(sorted(MEASURES), 2)
+)

@@ -51,6 +51,27 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     )
 
 
+def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Decode a CSV file, or all below a folder, as ``decode_records`` does; a missing path raises.
+
+    ``file_id`` is a file's path and ``written_at`` its time. Files are streamed, so they may be of
+    any size, but line breaks inside cells keep one file from being split between tasks.
+    """
+    texts = struct_of(**dict.fromkeys([*schema.names, "_torn"], TEXT))
+    rows = spark.read.options(**_DIALECT, recursiveFileLookup=True).csv(
+        path, texts, multiLine=True, columnNameOfCorruptRecord="_torn"
+    )
+    found = F.array(*(F.coalesce(name, F.lit("")) for name in schema.names))
+    records = rows.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.monotonically_increasing_id().alias("position"),
+        F.coalesce("_torn", F.to_csv(F.struct(*schema.names), _DIALECT)).alias("record"),
+        F.when(F.col("_torn").isNull(), found).otherwise(F.array()).alias("cells"),
+    )
+    return decode_records(records, schema)
+
+
 def split_records(crawl_files: DataFrame) -> DataFrame:
     """Cut stored files into records: ``file_id``, ``kind``, ``position``, ``record``, ``cells``.
 

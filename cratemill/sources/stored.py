@@ -34,7 +34,7 @@ class BatchFolder:
         return max(self.commits(), default=-1) + 1
 
     def _folder(self, batch: int) -> str:
-        return files.child(self.path, f"batch={batch}")
+        return files.child(self.path, f"batch={batch:08}")
 
     def _commit(self, batch: int, content: str) -> None:
         files.touch(self.spark, files.child(self.path, "_commits", f"{batch}.{content}"))

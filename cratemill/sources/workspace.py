@@ -1,7 +1,7 @@
 """The input and output folders of one run of a job."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from hashlib import sha256
@@ -116,6 +116,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [action.result() for action in running]
 
 
+def for_each(
+    spark: SparkSession, names: Collection[str], action: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Run an action for each name side by side, and return the results by name."""
+    return dict(zip(names, side_by_side(spark, *(partial(action, name) for name in names))))
+
+
 def _describe_files(workspace: Workspace, tables: Sequence[str]) -> tuple:
     """The number of input files and a hash of their names, sizes and times. No content is read."""
     listing = workspace.spark.read.format("binaryFile").option("recursiveFileLookup", True)

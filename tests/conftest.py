@@ -5,8 +5,8 @@ import os
 import pytest
 
 from cratemill.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import AwkwardCatalog
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +24,18 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardCatalog(seed=1).tables())
+
+
+@pytest.fixture
+def data_dir(tmp_path):
+    return str(tmp_path / "in")
+
+
+@pytest.fixture
+def out_dir(tmp_path):
+    return str(tmp_path / "out")

@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
 import csv
+import json
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,14 +14,31 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cratemill.schemas import TABLES
+from cratemill.sources.files import touch
 
 START = datetime(2021, 3, 1, tzinfo=UTC)
 
 
+def source_id(prefix, number):
+    """A well-formed source id. The constant last character keeps different ids from colliding."""
+    return f"{prefix}{number:020}A"
+
+
+def hours_in(hours):
+    """An instant so many hours into the crawl."""
+    return START + timedelta(hours=hours)
+
+
+def response(endpoint, request_id, document, page_offset=None):
+    """A successful response with a JSON body."""
+    request = {"endpoint": endpoint, "request_id": request_id, "page_offset": page_offset}
+    return {**request, "status": 200, "body": json.dumps(document)}
+
+
 def arrow_table(name, rows):
     """Rows of an input table from dicts. Missing columns are null, but arrival order is filled in."""
     filled = [
-        {"seq": number, "fetched_at": START + timedelta(minutes=number), **row}
+        {"seq": number, "fetched_at": hours_in(number / 60), **row}
         for number, row in enumerate(rows, 1)
     ]
     return pa.Table.from_pylist(filled, to_arrow_schema(TABLES[name]))
@@ -96,6 +115,33 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def as_if_huge(spark):
+    """Make small tables take the routes for large ones: no broadcasts, salted keys, split groups."""
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch("cratemill.operators.skew.ROWS_PER_SHARD", 10),
+        patch("cratemill.operators.statistics.MAX_SORTED_GROUP", 12),
+        patch("cratemill.operators.pairs.BLOCK_MEMBERS", 3),
+    ):
+        yield
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+def stopping_before_marker(path_part):
+    """Stop a job when it has written some output but not yet the marker that makes it count."""
+
+    def touch_or_stop(spark, path):
+        if path_part in path:
+            raise Stopped(path)
+        touch(spark, path)
+
+    return patch("cratemill.sources.files.touch", touch_or_stop)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value is None for value in row], [v for v in row if isinstance(v, float)]
