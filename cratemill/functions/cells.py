@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType
 
-from cratemill.schemas import TEXTS
+from cratemill.schemas import DOUBLE, LONG, TEXTS
 
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][-+]?[0-9]++)?\z"
@@ -17,17 +17,17 @@ def decode_integer(cell: Column, kind: DataType) -> Column:
     return F.when(cell.rlike(_INTEGER), cell.try_cast(kind))
 
 
-def decode_count(cell: Column) -> Column:
-    """Read a decimal number and cut it to a whole one, so that ``1000.0`` gives 1000."""
-    return F.when(cell.rlike(_DECIMAL), cell.try_cast("decimal(38, 18)").try_cast("bigint"))
-
-
 def decode_double(cell: Column) -> Column:
     """Read a finite decimal number with an optional exponent; null for other text."""
-    number = cell.try_cast("double")
+    number = cell.try_cast(DOUBLE)
     return F.when(cell.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
+def decode_count(cell: Column) -> Column:
+    """Read a decimal number and cut it to a whole one, so that ``1000.0`` gives 1000."""
+    return F.coalesce(decode_integer(cell, LONG), decode_double(cell).try_cast(LONG))
+
+
 def decode_flag(cell: Column) -> Column:
     """Read ``1`` or ``0``; null for other text."""
     return F.when(cell.isin("0", "1"), cell == "1")

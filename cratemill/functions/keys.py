@@ -7,25 +7,27 @@ from pyspark.sql import functions as F
 SOURCE_ID_PATTERN = r"\A[A-Za-z0-9_-]{22}\z"
 
 
-def is_source_id(text: Column) -> Column:
-    """Whether ``text`` is a well-formed source id; false for null."""
-    return text.isNotNull() & text.rlike(SOURCE_ID_PATTERN)
+def is_source_id(column: str) -> Column:
+    """Whether a column holds a well-formed source id; false for null."""
+    return F.expr(f"{column} IS NOT NULL AND {column} RLIKE r'{SOURCE_ID_PATTERN}'")
 
 
-def id_to_uuid(source_id: Column) -> Column:
+def id_to_uuid(column: str) -> Column:
     """The 16 bytes that a source id encodes, as a UUID; null if the id is null or malformed.
 
     The 22 characters carry four bits more than a UUID holds, so up to sixteen ids that differ only
     in their last character share one key.
     """
-    standard = F.replace(F.replace(source_id, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
-    digits = F.translate(F.hex(F.unbase64(standard)), "ABCDEF", "abcdef")
-    return F.when(source_id.rlike(SOURCE_ID_PATTERN), _hyphenate(digits))
+    digits = f"hex(unbase64(replace(replace({column}, '-', '+'), '_', '/')))"
+    # Six byte scans are faster than ``translate``, and spare the JVM loading the tables of ``lower``.
+    for letter in "ABCDEF":
+        digits = f"replace({digits}, '{letter}', '{letter.lower()}')"
+    return F.when(is_source_id(column), _hyphenate(digits))
 
 
-def name_to_uuid(name: Column) -> Column:
+def name_to_uuid(column: str) -> Column:
     """The MD5 of a name's UTF-8 bytes as a UUID, without version bits."""
-    return _hyphenate(F.md5(name))
+    return _hyphenate(f"md5({column})")
 
 
 def match_key(*values: Column | str) -> Column:
@@ -36,5 +38,9 @@ def match_key(*values: Column | str) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
-def _hyphenate(digits: Column) -> Column:
-    return F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+def _hyphenate(digits: str) -> Column:
+    """Group 32 hex digits as 8-4-4-4-12."""
+    grouped = f"binary({digits})"
+    for position in (9, 14, 19, 24):
+        grouped = f"overlay({grouped}, binary('-'), {position}, 0)"
+    return F.expr(f"string({grouped})")

@@ -29,8 +29,11 @@ def fold_case(text: Column) -> Column:
     """
     single, several = _foldings()
     folded = F.translate(text, "".join(single), "".join(single.values()))
-    rules = F.str_to_map(F.lit(",".join(f"{letter}:{to}" for letter, to in several.items())))
+    expands = f"[^\\p{{ASCII}}](?<=[{''.join(several)}])"
+    rules = F.expr("map(" + ", ".join(f"'{letter}', '{to}'" for letter, to in several.items()) + ")")
     expanded = F.aggregate(
-        F.map_entries(rules), folded, lambda name, rule: F.replace(name, rule["key"], rule["value"])
+        F.array_distinct(F.regexp_extract_all(text, F.lit(expands), 0)),
+        folded,
+        lambda name, letter: F.replace(name, letter, rules[letter]),
     )
-    return F.when(text.rlike(f"(?=[^\\p{{ASCII}}])[{''.join(several)}]"), expanded).otherwise(folded)
+    return F.when(text.rlike(expands), expanded).otherwise(folded)

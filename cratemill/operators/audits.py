@@ -74,7 +74,7 @@ def unusable_keys(rows: DataFrame, kind: str) -> DataFrame:
 
     A malformed id forms a group of its own, so no group exceeds the sixteen ids of one UUID.
     """
-    keyed = rows.select("id").distinct().withColumn("uuid", id_to_uuid(F.col("id")))
+    keyed = rows.select("id").distinct().withColumn("uuid", id_to_uuid("id"))
     same_key = Window.partitionBy("uuid", F.expr("if(uuid IS NULL, id, NULL)"))
     counted = keyed.withColumn("sharers", F.count("*").over(same_key))
     return counted.where("uuid IS NULL OR sharers > 1").selectExpr(

@@ -29,20 +29,16 @@ def replace_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def changed_tags(stored_tags: DataFrame, genres: DataFrame, artists: DataFrame) -> DataFrame:
-    """The tags that re-crawled ``artists`` have gained or lost, with ``outcome`` added or removed."""
-    new = genre_tags(artists).distinct().withColumnRenamed("name", "new_name")
-    recrawled = skew_join(stored_tags, artists.selectExpr("id AS artist"), "artist", "left_semi")
-    old = recrawled.distinct().withColumn("was_stored", F.lit(True))
-    one_sided = new.join(old, ["artist", "genre"], "full").where(
-        "new_name IS NULL OR was_stored IS NULL"
-    )
-    named = skew_join(one_sided, genres.selectExpr("id AS genre", "name"), "genre", "left")
-    return named.selectExpr(
-        "artist",
-        "genre",
-        "coalesce(new_name, name) AS name",
-        "if(was_stored, 'removed', 'added') AS outcome",
-    )
+    """The tags that re-crawled ``artists`` have gained or lost, each with its genre's name."""
+    changed = _changed_links(stored_tags, genre_tags(artists), artists, "artist")
+    named = skew_join(changed, genres.toDF("genre", "stored_name"), "genre", "left")
+    return named.selectExpr("artist", "genre", "coalesce(name, stored_name) AS name", "outcome")
+
+
+def changed_credits(stored_credits: DataFrame, songs: DataFrame) -> DataFrame:
+    """The credits that re-crawled ``songs`` have gained or lost."""
+    crawled = rekey_ids(songs.selectExpr("explode(artists) AS artist", "id AS song"), ["artist"])
+    return _changed_links(stored_credits, crawled, songs, "song")
 
 
 def unknown_genres(genres: DataFrame, artists: DataFrame) -> DataFrame:
@@ -55,3 +51,14 @@ def touched_albums(stored_songs: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each ``album`` that an incoming song belongs to, or belonged to before."""
     replaced = stored_songs.join(incoming.select("id"), "id", "left_semi")
     return incoming.select("album").union(replaced.select("album")).distinct()
+
+
+def _changed_links(
+    stored: DataFrame, crawled: DataFrame, owners: DataFrame, owner: str
+) -> DataFrame:
+    """The distinct links of ``owners`` that one side lacks, with ``outcome`` added or removed."""
+    theirs = skew_join(stored, owners.select(F.col("id").alias(owner)), owner, "left_semi")
+    old = theirs.select(*stored.columns).distinct().selectExpr("*", "true AS was_stored")
+    new = crawled.distinct().selectExpr("*", "true AS was_crawled")
+    changed = new.join(old, stored.columns, "full").where("NOT (was_stored <=> was_crawled)")
+    return changed.selectExpr(*crawled.columns, "if(was_stored, 'removed', 'added') AS outcome")

@@ -9,7 +9,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cratemill.functions.keys import match_key
 from cratemill.functions.text import fold_case
@@ -129,24 +128,28 @@ def merged_songs(raw_songs: DataFrame, raw_features: DataFrame) -> DataFrame:
     return merge_features(keep_first(raw_songs), keep_first(raw_features))
 
 
-def cascade_scope(children: DataFrame, parents: DataFrame, link: str) -> DataFrame:
-    """The children whose column ``link`` holds a parent's id, or is a list that holds one.
-
-    Children that link through a list must have distinct ids.
-    """
+def cascade_scope(
+    children: DataFrame, parents: DataFrame, link: str, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """The children whose column ``link`` holds a parent's id. See ``skew_join`` on ``keys_like``."""
     parent_ids = parents.select(F.col("id").alias(link))
-    if isinstance(children.schema[link].dataType, ArrayType):
-        links = children.select("id", F.explode(link).alias(link))
-        linked = skew_join(links, parent_ids, link, "left_semi").select("id")
-        return children.join(linked, "id", "left_semi").select(*children.columns)
-    return skew_join(children, parent_ids, link, "left_semi").select(*children.columns)
+    in_scope = skew_join(children, parent_ids, link, "left_semi", keys_like=keys_like)
+    return in_scope.select(*children.columns)
+
+
+def restore_rows(rows: DataFrame, chosen: DataFrame, key: str = "id") -> DataFrame:
+    """The whole rows for the keys that a narrow selection has chosen, each row once."""
+    return rows.join(chosen.select(key), key, "left_semi").select(*rows.columns)
 
 
 def albums_of_artists(
     raw_albums: DataFrame, artists: DataFrame, types: Sequence[str] = CRAWLED_ALBUM_TYPES
 ) -> DataFrame:
     """The first row of each crawled album, if it is of one of ``types`` and credits an artist."""
-    return cascade_scope(albums_of_type(keep_first(raw_albums), types), artists, "artists")
+    credit = ["seq", F.explode("artists").alias("artist")]
+    credits = albums_of_type(keep_first(raw_albums), types).select(*credit)
+    chosen = cascade_scope(credits, artists, "artist", keys_like=raw_albums.select(*credit))
+    return restore_rows(raw_albums, chosen, "seq")
 
 
 def combine_runs(*runs: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratemill.operators.dedup import top_rows
-from cratemill.operators.moments import measure_name, measure_values
 from cratemill.operators.neighbours import exact_neighbours
 from cratemill.operators.pairs import shared_groups
 from cratemill.operators.profiles import (
@@ -24,10 +23,9 @@ from cratemill.sources.scratch import materialize
 # Keeps floating-point noise from deciding whether a value on the fence is an outlier.
 _FENCE_MARGIN = 1e-9
 
-# A quantile sketch errs by at most 1/500 in rank, and its summary in 125 evenly spaced values by
-# 1/250 more, so the estimated quartiles stay within 0.01.
-_SKETCH_ACCURACY = 500
-_SUMMARY_VALUES = 125
+# A KLL quantile sketch of this size errs by under 0.0015 in rank with 99% confidence, which makes
+# an error of 0.01 a practical impossibility. It is exact for fewer values than this.
+_SKETCH_SIZE = 2000
 
 # Distinct-count sketches have 2^14 buckets, for a standard error under 1%.
 _SKETCH_BUCKET_BITS = 14
@@ -129,30 +127,33 @@ def approximate_quartiles(
 ) -> DataFrame:
     """Estimate the quartiles of each genre's paths in one pass, within 0.01 in rank.
 
-    Sketches take no weights, so each weight gets its own. Nearly all genres have only one; for the
-    others, the sketches are summarized in evenly spaced values and those are weighted.
+    Sketches take no weights, so each weight gets its own. Merging a sketch with itself doubles its
+    values, and so it is multiplied by its weight in one step per binary digit.
     """
-    paths = genre_songs(songs, artists, credits, tags)
-    values = measure_values(paths, ["genre", "weight"], MEASURES).dropna()
-    spaced = [(i + 0.5) / _SUMMARY_VALUES for i in range(_SUMMARY_VALUES)]
-    shares = ", ".join(f"{share!r}D" for share in spaced)
-    sketches = values.groupBy("genre", "measure", "weight").agg(
-        F.expr("count(*) * weight AS n"),
-        F.expr("min(value) AS minimum"),
-        F.expr("max(value) AS maximum"),
-        F.expr(f"percentile_approx(value, array({shares}), {_SKETCH_ACCURACY}) AS summary"),
+    summaries = ", ".join(
+        f"struct('{m}' AS measure, count({m}) * weight AS n, double(min({m})) AS minimum,"
+        f" double(max({m})) AS maximum, kll_sketch_agg_double(double({m}), {_SKETCH_SIZE}) AS sketch)"
+        for m in MEASURES
+    )
+    by_weight = genre_songs(songs, artists, credits, tags).groupBy("genre", "weight")
+    sketches = by_weight.agg(F.expr(f"array({summaries}) AS rows")).selectExpr(
+        "genre", "weight", "inline(rows)"
     )
-    merged = (
-        sketches.withColumn("summary", F.explode("summary"))
+    doubled = "kll_sketch_merge_double(sum, sum)"
+    weighted = f"""aggregate(regexp_extract_all(substr(bin(weight), 2), '.', 0), sketch,
+        (sum, digit) -> if(digit = '0', {doubled}, kll_sketch_merge_double({doubled}, sketch)))"""
+    merged = f"kll_merge_agg_double({weighted}, {_SKETCH_SIZE})"
+    estimates = (
+        sketches.where("n > 0")
         .groupBy("genre", "measure")
         .agg(
-            F.expr(f"sum(n) div {_SUMMARY_VALUES} AS n"),
+            F.expr("sum(n) AS n"),
             F.expr("min(minimum) AS minimum"),
-            F.expr("percentile(summary, array(0.25D, 0.5D, 0.75D), n) AS q"),
+            F.expr(f"kll_sketch_get_quantile_double({merged}, array(0.25D, 0.5D, 0.75D)) AS q"),
             F.expr("max(maximum) AS maximum"),
         )
     )
-    return merged.withColumn("measure", measure_name(MEASURES)).selectExpr(
+    return estimates.selectExpr(
         "genre", "measure", "n", "minimum", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75", "maximum"
     )
 

@@ -7,16 +7,14 @@ Only those leave the task, so no table of all pairs ever exists. Results have th
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cratemill.operators.dedup import top_rows
 from cratemill.operators.skew import skew_join
+from cratemill.operators.vector_blocks import nearest_between, place_on_curves, search_stretches
 from cratemill.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
@@ -27,7 +25,7 @@ BLOCK_POINTS = 1024
 # The points whose true neighbours are found, to measure the recall of the approximate search.
 _PROBES = 500
 
-_FIRST_CURVES = 5
+_FIRST_CURVES = 6
 _MAX_CURVES = 200
 
 
@@ -36,46 +34,32 @@ def exact_neighbours(
 ) -> DataFrame:
     """The ``count`` nearest points to each query; ties go to the smaller id.
 
-    Every block of queries meets every block of points, so this suits a small side such as genres.
+    Every block of queries meets every block of points, so one side should be small, as genres are.
     With ``decimals``, distances are compared at that precision.
     """
     query_blocks, point_blocks = (
         max(1, math.ceil(side.count() / BLOCK_POINTS)) for side in (queries, points)
     )
-
-    def tiled(side: DataFrame, own: str, blocks: int, other: str, others: int):
-        block = f"pmod(hash(id), {blocks}) AS {own}"
-        copies = f"explode(sequence(0, {others - 1})) AS {other}"
-        return side.selectExpr("id", "vector", block, copies).groupBy("query_block", "point_block")
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("id")
-        rows = columns = np.empty(0, int)
-        distances = np.empty((0, 0))
-        if len(asking) and len(offered):
-            left, right = (np.stack(side["vector"].to_numpy()) for side in (asking, offered))
-            distances = np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(left.T, right.T)))
-            distances = distances if decimals is None else distances.round(decimals)
-            nearest = np.argsort(distances, axis=1, kind="stable")[:, : count + 1]
-            rows, columns = np.arange(len(left)).repeat(nearest.shape[1]), nearest.ravel()
-        found = [asking["id"].take(rows), offered["id"].take(columns), distances[rows, columns]]
-        return pa.table(found, ["id", "neighbour", "distance"])
-
+    tiles = _tiled(queries, "query_block", query_blocks, "point_block", point_blocks).cogroup(
+        _tiled(points, "point_block", point_blocks, "query_block", query_blocks)
+    )
     kind = points.schema["id"].dataType.simpleString()
-    tiles = tiled(queries, "query_block", query_blocks, "point_block", point_blocks).cogroup(
-        tiled(points, "point_block", point_blocks, "query_block", query_blocks)
+    candidates = tiles.applyInArrow(
+        lambda asking, offered: nearest_between(asking, offered, count + 1, decimals),
+        f"id {kind}, neighbour {kind}, distance double",
     )
-    candidates = tiles.applyInArrow(search, f"id {kind}, neighbour {kind}, distance double")
-    return _nearest(candidates.where("id != neighbour"), count)
+    others = candidates.where("id != neighbour")
+    ranked = top_rows(others, ["id"], ["distance", "neighbour"], count, "place")
+    return ranked.select("id", "place", "neighbour", "distance")
 
 
 def approximate_neighbours(points: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
-    """``count`` near points for each point, of which a share ``recall`` are truly among the nearest.
+    """``count`` near points for each point, of which a share ``recall`` are truly the nearest.
 
-    The points are sorted along several randomly turned Z-order curves, and each is compared with the
-    others in its stretch of every curve. The work is linear in the number of points and does not
-    depend on how they crowd: a million equal vectors are just a thousand full stretches. Curves are
-    added until the recall, measured against an exact search for some hundred points, is reached.
+    The points are sorted along several randomly turned Z-order curves, and each is compared with
+    the others in its stretch of every curve. The work is linear in the number of points and does
+    not depend on how they crowd: a million equal vectors are just a thousand full stretches. Curves
+    are added until the recall, measured against an exact search for some of the points, is reached.
     """
     named, total = materialize_counted(
         points.selectExpr("id AS name", "monotonically_increasing_id() AS id", "vector")
@@ -86,104 +70,65 @@ def approximate_neighbours(points: DataFrame, count: int, recall: float = 0.95)
 
     numbered = named.drop("name")
     probes = materialize(named.orderBy(F.xxhash64("name")).limit(_PROBES).drop("name"))
-    truth = exact_neighbours(probes, numbered, count)
-    radii = materialize(truth.groupBy("id").agg(F.max("distance").alias("radius")))
-
-    searches, done, wanted = [], 0, _FIRST_CURVES
-    while done < wanted:
-        searches.append(materialize(_search_curves(numbered, total, count, range(done, wanted))))
-        found, done = reduce(DataFrame.union, searches), wanted
-        reached = _measure_recall(found, radii, count)
-        log.info("recall of %.3f after %d curves", reached, done)
-        if reached < recall:
-            # Each curve finds a like share of the neighbours that are still missing.
-            wanted = math.ceil(done * math.log(1 - recall) / math.log(1 - max(reached, 0.5))) + 1
-        if wanted > _MAX_CURVES:
-            raise RuntimeError(f"a recall of {recall} is out of reach: {reached} after {done} curves")
-
-    nearest = _merge(found, count).join(named.selectExpr("id", "name AS own_name"), "id")
-    return skew_join(
-        nearest, named.selectExpr("id AS neighbour", "name"), "neighbour", keys_like=_pairs(found)
-    ).selectExpr("own_name AS id", "place", "name AS neighbour", "distance")
-
-
-def _nearest(candidates: DataFrame, count: int) -> DataFrame:
-    ranked = top_rows(candidates, ["id"], ["distance", "neighbour"], count, "place")
-    return ranked.select("id", "place", "neighbour", "distance")
-
-
-def _pairs(found: DataFrame) -> DataFrame:
-    return found.selectExpr("id", "inline(arrays_zip(neighbour, distance))")
-
+    radii = materialize(
+        exact_neighbours(probes, numbered, count).groupBy("id").agg(F.expr("max(distance) radius"))
+    )
 
-def _merge(found: DataFrame, count: int) -> DataFrame:
-    """Keep the nearest distinct finds of all curves. The lists are shuffled before they are split."""
-    return _nearest(_pairs(found.repartition("id")).dropDuplicates(["id", "neighbour"]), count)
+    curves = _FIRST_CURVES
+    found = _search_curves(numbered, total, count, range(curves))
+    while (reached := _measure_recall(found, radii, count)) < recall:
+        # Each curve finds a like share of the neighbours that are still missing.
+        wanted = math.ceil(curves * math.log(1 - recall) / math.log(1 - max(reached, 0.5))) + 1
+        if wanted > _MAX_CURVES:
+            raise RuntimeError(f"a recall of {recall} is out of reach; it stands at {reached}")
+        found = found.union(_search_curves(numbered, total, count, range(curves, wanted)))
+        curves = wanted
+    log.info("measured a recall of %.3f with %d curves", reached, curves)
+
+    lists = _merge(found, count).join(named.selectExpr("id", "name AS own_name"), "id")
+    rows = lists.selectExpr("own_name", "posexplode(nearest)").select("own_name", "pos", "col.*")
+    names = named.selectExpr("id AS neighbour", "name")
+    popular = found.selectExpr("explode(neighbour) AS neighbour")
+    return skew_join(rows, names, "neighbour", keys_like=popular).selectExpr(
+        "own_name AS id", "pos + 1 AS place", "name AS neighbour", "distance"
+    )
 
 
-def _measure_recall(found: DataFrame, radii: DataFrame, count: int) -> float:
-    nearest = _merge(found.join(radii, "id", "left_semi"), count).join(radii, "id")
-    return nearest.selectExpr("avg(double(distance <= radius + 1e-9))").first()[0]
+def _tiled(side: DataFrame, own: str, blocks: int, other: str, others: int) -> GroupedData:
+    """Deal rows into ``blocks``, and copy each to its tile with every block of the other side."""
+    block = f"pmod(hash(id), {blocks}) AS {own}"
+    copies = f"explode(sequence(0, {others - 1})) AS {other}"
+    return side.selectExpr("id", "vector", block, copies).groupBy("query_block", "point_block")
 
 
 def _search_curves(points: DataFrame, total: int, count: int, curves: Sequence[int]) -> DataFrame:
     """For each point and curve, the lists ``neighbour`` and ``distance`` within its stretch."""
     size = max(BLOCK_POINTS, 2 * count)
-
-    def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-        return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-    def place_on_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            vectors = as_matrix(batch["vector"])
-            rows, width = vectors.shape
-            for curve in curves:
-                random = np.random.default_rng(curve)
-                turn = np.linalg.qr(random.normal(size=(width, width))).Q
-                turned = vectors @ turn + random.normal(scale=0.3, size=width)
-                # tanh spreads standardized values about evenly over the grid, and 32 bits an axis
-                # still tell points apart that outliers have squeezed together.
-                grid = ((np.tanh(0.85 * turned) + 1) / 2 * (2**32 - 1)).astype(">u4")
-                bits = np.unpackbits(grid.view(np.uint8)).reshape(rows, width, 32)
-                interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(rows, -1), axis=1)
-                place = np.insert(interleaved, 0, curve, axis=1).view(f"S{4 * width + 1}").ravel()
-                fixed = pa.array(place, pa.binary(place.itemsize))
-                yield batch.append_column("place", fixed.cast(pa.binary()))
-
-    def search_stretch(stretch: pa.Table) -> pa.RecordBatch:
-        ids, vectors = stretch["id"].to_numpy(), as_matrix(stretch["vector"].combine_chunks())
-        ids, first = np.unique(ids, return_index=True)
-        vectors = vectors[first]
-        centred = (vectors - np.median(vectors, axis=0)).astype(np.float32)
-        scores = centred @ (-2 * centred.T)
-        scores += (centred**2).sum(axis=1)
-        rows = np.arange(len(ids))
-        picks = [rows]
-        for _ in range(min(count, len(ids) - 1)):
-            scores[rows, picks[-1]] = np.inf
-            picks.append(scores.argmin(axis=1))
-        nearest = np.stack(picks, axis=1)[:, 1:]
-        distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
-        offsets = np.arange(len(ids) + 1, dtype=np.int32) * nearest.shape[1]
-        lists = [pa.ListArray.from_arrays(offsets, v.ravel()) for v in (ids[nearest], distances)]
-        return pa.record_batch([ids, *lists], ["id", "neighbour", "distance"])
-
-    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        for batch in batches:
-            arrived = pa.Table.from_batches([batch])
-            waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
-            while len(waiting) >= 2 * size:
-                yield search_stretch(waiting[:size])
-                waiting = waiting[size:]
-        if waiting:
-            yield search_stretch(waiting)
-
+    placed = points.mapInArrow(
+        lambda batches: place_on_curves(batches, curves),
+        "id long, vector array<double>, place binary",
+    )
     # The search is bound by arithmetic and not by bytes, so its task count is set here.
     most_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(1, min(most_tasks, total * len(curves) // (4 * size)))
-    placed = points.mapInArrow(place_on_curves, "id long, vector array<double>, place binary")
     in_order = placed.repartitionByRange(tasks, "place", "id").sortWithinPartitions("place", "id")
-    return in_order.drop("place").mapInArrow(
-        search_partition, "id long, neighbour array<long>, distance array<double>"
+    found = in_order.drop("place").mapInArrow(
+        lambda batches: search_stretches(batches, size, count),
+        "id long, neighbour array<long>, distance array<double>",
     )
+    return materialize(found)
+
+
+def _merge(found: DataFrame, count: int) -> DataFrame:
+    """The list of each point's ``nearest`` distinct finds, from its one short list per curve."""
+    lists = found.groupBy("id").agg(F.expr("collect_list((neighbour, distance)) AS lists"))
+    joined = lists.selectExpr("id", "flatten(lists.neighbour) ids", "flatten(lists.distance) spans")
+    distinct = """transform(array_distinct(ids),
+        one -> struct(element_at(spans, int(array_position(ids, one))) distance, one neighbour))"""
+    return joined.selectExpr("id", f"slice(sort_array({distinct}), 1, {count}) AS nearest")
+
+
+def _measure_recall(found: DataFrame, radii: DataFrame, count: int) -> float:
+    lists = _merge(found.join(radii, "id", "left_semi"), count).join(radii, "id")
+    finds = lists.selectExpr("radius", "inline(nearest)")
+    return finds.selectExpr("avg(double(distance <= radius + 1e-9))").first()[0]

@@ -26,13 +26,18 @@ class MalformedIdError(ValueError):
 def well_formed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all ``columns`` hold well-formed source ids."""
     for name in columns:
-        df = df.where(is_source_id(F.col(name)))
+        df = df.where(is_source_id(name))
     return df
 
 
 def rekey_ids(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn the source ids in ``columns`` into UUIDs, leaving out rows where that is impossible."""
-    return well_formed(df, columns).withColumns({c: id_to_uuid(F.col(c)) for c in columns})
+    return well_formed(df, columns).withColumns({c: id_to_uuid(c) for c in columns})
+
+
+def normalize_release_dates(albums: DataFrame) -> DataFrame:
+    """Turn the text in ``release_date`` into a date, or null."""
+    return albums.withColumn("release_date", parse_release_date(F.col("release_date")))
 
 
 def artist_entities(artists: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def artist_entities(artists: DataFrame) -> DataFrame:
 
 def album_entities(albums: DataFrame) -> DataFrame:
     """The catalog's albums, with real dates."""
-    dated = albums.withColumn("release_date", parse_release_date(F.col("release_date")))
+    dated = normalize_release_dates(albums)
     return rekey_ids(dated, REQUIRED_IDS["albums"]).select(*CATALOG["albums"].names)
 
 
@@ -69,7 +74,7 @@ def artist_genre_bridge(artists: DataFrame) -> DataFrame:
 def genre_dimension(artists: DataFrame) -> DataFrame:
     """The catalog's genres: every distinct name that tags an artist, with its key."""
     names = genre_tags(well_formed(artists, ["id"])).select("name").distinct()
-    return names.select(name_to_uuid(F.col("name")).alias("id"), "name")
+    return names.select(name_to_uuid("name").alias("id"), "name")
 
 
 def undirected_edges(artists: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def undirected_edges(artists: DataFrame) -> DataFrame:
 def genre_tags(artists: DataFrame) -> DataFrame:
     """The ``artist``, ``genre`` key and genre ``name`` of each non-null entry of ``genres``."""
     tags = artists.selectExpr("id AS artist", "explode(genres) AS name").where("name IS NOT NULL")
-    return tags.select("artist", name_to_uuid(F.col("name")).alias("genre"), "name")
+    return tags.select("artist", name_to_uuid("name").alias("genre"), "name")
 
 
 # Each catalog table, the kind of cleaned rows it is made from, and how.
@@ -104,7 +109,7 @@ def malformed_ids(rows: DataFrame, kind: str) -> DataFrame:
     fields = [f"'{name}', array({name})" for name in REQUIRED_IDS[kind]] + [f"'{listed}', {listed}"]
     values = rows.selectExpr("id", f"stack({len(fields)}, {', '.join(fields)}) AS (field, ids)")
     entries = values.selectExpr(f"'{kind}' AS kind", "id", "field", "explode(ids) AS value")
-    return entries.where(~is_source_id(F.col("value")))
+    return entries.where(~is_source_id("value"))
 
 
 def require_none(malformed: DataFrame) -> None:
@@ -120,7 +125,7 @@ def colliding_ids(rows: DataFrame, kind: str) -> DataFrame:
 
     At most sixteen distinct ids share a UUID, which bounds the window.
     """
-    keyed = well_formed(rows, REQUIRED_IDS[kind]).withColumn("uuid", id_to_uuid(F.col("id")))
+    keyed = well_formed(rows, REQUIRED_IDS[kind]).withColumn("uuid", id_to_uuid("id"))
     earliest = F.first("id").over(Window.partitionBy("uuid").orderBy(*arrival_order(rows)))
     owners = keyed.select(F.lit(kind).alias("kind"), "id", "uuid", earliest.alias("kept_id"))
     return owners.where("id != kept_id")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cratemill.operators.scaling import Scaling
 from cratemill.schemas import MEASURES
+from cratemill.sources.literals import small_table
 from cratemill.sources.scratch import materialize
-from cratemill.sources.tables import small_table
 
 _MODEL_SCHEMA = (
     "measures array<string>, counts array<bigint>, means array<double>, deviations array<double>,"
@@ -53,11 +53,13 @@ class LinearModel:
 
     def score(self, songs: DataFrame) -> DataFrame:
         """Standardize fully measured songs and add the array of their ``scores``."""
-        sums = (
-            " + ".join([f"{offset!r}D", *(f"{w!r}D * {m}" for w, m in zip(weights, MEASURES))])
+        rows = ", ".join(
+            "array(" + ", ".join(f"{number!r}D" for number in (offset, *weights)) + ")"
             for offset, weights in zip(self.offsets, self.weights)
         )
-        scores = f"CAST(array({', '.join(sums)}) AS array<double>) AS scores"
+        # Written out for every score, the sums would make a method too long for the JVM to compile.
+        total = " + ".join(["w[0]", *(f"w[{i}] * {m}" for i, m in enumerate(MEASURES, 1))])
+        scores = f"transform(CAST(array({rows}) AS array<array<double>>), w -> {total}) AS scores"
         return self.scaling.standardize(songs).selectExpr("*", scores)
 
     def choose(self, songs: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ class _Request:
     measures: Sequence[str]
     percentiles: Sequence[int]
     population: bool
+    weighted: bool
 
 
 def profile(
@@ -55,7 +56,7 @@ def profile(
 
     ``df`` is read more than once, so materialize it first if it is costly to compute.
     """
-    request = _Request(keys, measures, percentiles, population)
+    request = _Request(keys, measures, percentiles, population, weighted=bool(weight))
     rows = df.selectExpr(*keys, f"bigint({weight or 1}) AS weight", *measures)
     sizes = rows.groupBy(*keys).agg(F.sum("weight").alias("n"))
     large, count = materialize_counted(
@@ -64,19 +65,22 @@ def profile(
         )
     )
     if count == 0:
-        return _profile_small_groups(rows, request, weighted=bool(weight))
+        return _unpack(_summarize_small_groups(rows, request), request)
 
     keyed = rows.withColumn("_key", F.struct(*keys))
     routed = skew_join(keyed, large.drop("n"), "_key", "left")
-    small = _profile_small_groups(routed.where("_group IS NULL"), request, weighted=bool(weight))
-    statistics = _profile_large_groups(routed.where("_group IS NOT NULL"), request)
-    named = large.select("_key.*", "n", "_group").join(statistics, "_group", "left")
-    return small.unionByName(named.drop("_group"))
+    small = _summarize_small_groups(routed.where("_group IS NULL"), request)
+    summaries = _summarize_large_groups(routed.where("_group IS NOT NULL"), request)
+    named = large.select("_key.*", "n", "_group").join(summaries, "_group", "left")
+    return _unpack(small.unionByName(named.drop("_group")), request)
 
 
-def statistic_names(measures: Sequence[str] = MEASURES) -> list[str]:
-    """The columns of a profile with quartiles, after its keys and count."""
-    return [f"{measure}_{suffix}" for measure in measures for suffix in ("avg", "std", *QUARTILES)]
+def statistic_names(
+    measures: Sequence[str] = MEASURES, percentiles: Sequence[int] = QUARTILES
+) -> list[str]:
+    """The columns of a profile after its keys and count."""
+    suffixes = ("avg", "std", *percentiles)
+    return [f"{measure}_{suffix}" for measure in measures for suffix in suffixes]
 
 
 def by_measure(
@@ -102,31 +106,37 @@ def _interpolate(below: str, above: str, rank: str) -> str:
     return f"{below} + ({above} - {below}) * ({rank} - floor({rank}))"
 
 
-def _profile_small_groups(rows: DataFrame, request: _Request, *, weighted: bool) -> DataFrame:
-    if weighted:
+def _unpack(summaries: DataFrame, request: _Request) -> DataFrame:
+    """Spread each group's array of ``statistics`` over named columns."""
+    names = statistic_names(request.measures, request.percentiles)
+    columns = (f"get(statistics, {place}) AS {name}" for place, name in enumerate(names))
+    return summaries.selectExpr(*request.keys, "n", *columns)
+
+
+def _summarize_small_groups(rows: DataFrame, request: _Request) -> DataFrame:
+    if request.weighted:
         rows = rows.selectExpr("*", "explode(array_repeat(true, int(weight)))")
     spread = "stddev_pop" if request.population else "stddev_samp"
-    aggregates, columns = ["count(*) AS n"], []
-    for measure in request.measures:
-        values = f"{measure}_sorted"
-        aggregates += [
-            f"avg({measure}) AS {measure}_avg",
-            f"{spread}({measure}) AS {measure}_std",
-            f"sort_array(collect_list(double({measure}))) AS {values}",
-        ]
-        # Merging partial results can leave a trace of deviation on values that are all equal.
-        varies = f"int(get({values}, 0) < get({values}, size({values}) - 1))"
-        columns += [f"{measure}_avg", f"{measure}_std * {varies} AS {measure}_std"]
-        for percentile in request.percentiles:
-            rank = _rank(percentile, f"size({values})")
-            below, above = (f"get({values}, int({side}{rank}))" for side in ("floor", "ceil"))
-            value = below if percentile in (0, 100) else _interpolate(below, above, rank)
-            columns.append(f"{value} AS {measure}_{percentile}")
-    grouped = rows.groupBy(*request.keys).agg(*map(F.expr, aggregates))
-    return grouped.selectExpr(*request.keys, "n", *columns)
-
-
-def _profile_large_groups(rows: DataFrame, request: _Request) -> DataFrame:
+    collected = ", ".join(
+        f"struct(avg({m}) AS mean, {spread}({m}) AS std, sort_array(collect_list(double({m}))) AS sorted)"
+        for m in request.measures
+    )
+
+    def quantile(percentile: int) -> str:
+        rank = _rank(percentile, "size(m.sorted)")
+        below, above = (f"get(m.sorted, int({side}{rank}))" for side in ("floor", "ceil"))
+        return _interpolate(below, above, rank)
+
+    # Merging partial results can leave a trace of deviation on values that are all equal.
+    std = "m.std * int(get(m.sorted, 0) < get(m.sorted, size(m.sorted) - 1))"
+    values = ", ".join(["m.mean", std, *map(quantile, request.percentiles)])
+    return rows.groupBy(*request.keys).agg(
+        F.count("*").alias("n"),
+        F.expr(f"flatten(transform(array({collected}), m -> array({values}))) AS statistics"),
+    )
+
+
+def _summarize_large_groups(rows: DataFrame, request: _Request) -> DataFrame:
     series = ["_group", "measure"]
     values = (
         measure_values(rows, ["_group", "weight"], request.measures)
@@ -135,22 +145,17 @@ def _profile_large_groups(rows: DataFrame, request: _Request) -> DataFrame:
     )
     parts = materialize(moment_parts(values, [*series, "band"]))
     quantiles = _select_quantiles(values, parts, series, request.percentiles)
-    summary = F.struct("mean", deviation(population=request.population).alias("std"), "quantiles")
+    summary = F.concat(F.array("mean", deviation(population=request.population)), "quantiles")
     per_group = (
         pool_moments(parts, series)
         .join(quantiles, series)
         .groupBy("_group")
-        .agg(F.map_from_entries(F.collect_list(F.struct("measure", summary))).alias("summaries"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("measure", summary))).alias("found"))
     )
-    columns = []
-    for index, measure in enumerate(request.measures):
-        found = f"try_element_at(summaries, {index})"
-        columns += [f"{found}.mean AS {measure}_avg", f"{found}.std AS {measure}_std"]
-        columns += [
-            f"{found}.quantiles[{place}] AS {measure}_{percentile}"
-            for place, percentile in enumerate(request.percentiles)
-        ]
-    return per_group.selectExpr("_group", *columns)
+    nulls = f"array_repeat(double(NULL), {2 + len(request.percentiles)})"
+    indexes = f"sequence(0, {len(request.measures) - 1})"
+    in_order = f"transform({indexes}, i -> coalesce(try_element_at(found, i), {nulls}))"
+    return per_group.selectExpr("_group", f"flatten({in_order}) AS statistics")
 
 
 def _select_quantiles(

@@ -1,12 +1,6 @@
 """The results of the analysis jobs, stated in DuckDB's SQL."""
 
-from cratemill.plans.common_sql import (
-    GENRE_MEMBERS,
-    MEMBERSHIPS,
-    NAMED_TAGS,
-    folded,
-    measure_rows,
-)
+from cratemill.plans.common_sql import GENRE_MEMBERS, MEMBERSHIPS, NAMED_TAGS, folded, measure_rows
 
 SONG_DETAILS = f"""
 WITH billing AS (

@@ -11,6 +11,16 @@ from cratemill.plans.common_sql import (
 )
 
 
+def dated_albums(albums: str) -> str:
+    """A statement for the catalog's columns of some albums, with real release dates."""
+    return rf"""
+    SELECT id, name, type,
+        CASE WHEN regexp_full_match(release_date, '\d\d\d\d(-\d\d)?(-\d\d)?')
+              AND day BETWEEN DATE '1677-09-22' AND DATE '2262-04-11' THEN day END AS release_date,
+        total_tracks
+    FROM (SELECT *, try_cast(left(release_date || '-01-01', 10) AS DATE) AS day FROM {albums})"""
+
+
 def _links(rows: str, listed: str) -> str:
     """The ``id`` of each row with the UUID ``linked`` of each well-formed entry of its list."""
     return f"""(SELECT id, {id_to_uuid("entry")} AS linked
@@ -21,14 +31,7 @@ _TAGS = f"(FROM (SELECT id, unnest(genres) AS tag FROM {KEYED_ARTISTS}) WHERE ta
 
 ARTIST_ENTITIES = f"SELECT id, name, followers FROM {KEYED_ARTISTS}"
 SONG_ENTITIES = f"SELECT id, name, album, {SONG_VALUES} FROM {KEYED_SONGS}"
-
-ALBUM_ENTITIES = rf"""
-SELECT id, name, type,
-    CASE WHEN regexp_full_match(release_date, '\d\d\d\d(-\d\d)?(-\d\d)?')
-          AND padded BETWEEN DATE '1677-09-22' AND DATE '2262-04-11' THEN padded END AS release_date,
-    total_tracks
-FROM (SELECT *, try_cast(left(release_date || '-01-01', 10) AS DATE) AS padded FROM {KEYED_ALBUMS})"""
-
+ALBUM_ENTITIES = dated_albums(KEYED_ALBUMS)
 GENRE_DIMENSION = f"SELECT DISTINCT {name_to_uuid('tag')} AS id, tag AS name FROM {_TAGS}"
 ARTIST_GENRE_BRIDGE = f"SELECT id AS artist, {name_to_uuid('tag')} AS genre FROM {_TAGS}"
 ARTIST_ALBUM_BRIDGE = f"SELECT linked AS artist, id AS album FROM {_links(KEYED_ALBUMS, 'artists')}"

@@ -125,8 +125,8 @@ def songs_in_scope(
     artists = store("artists", cleaning.kept_artists(work.read("raw_artists"), min_followers))
     candidates = cleaning.albums_of_artists(work.read("raw_albums"), artists, types)
     albums = store("albums", cleaning.canonical_albums(candidates))
-    all_songs = keep_first(work.read("raw_songs"))
-    songs = store("songs", cleaning.cascade_scope(all_songs, albums, "album"))
+    crawled = work.read("raw_songs")
+    songs = store("songs", cleaning.cascade_scope(keep_first(crawled), albums, "album", crawled))
     all_features = keep_first(work.read("raw_features"))
     features = store("features", all_features.join(songs, "id", "left_semi"))
 

@@ -27,7 +27,8 @@ from cratemill.plans.catalog import cleaned_rows
 from cratemill.plans.profiles import EXPORTS
 from cratemill.schemas import CATALOG, RAW_TABLES
 from cratemill.sources.responses import unreadable
-from cratemill.sources.workspace import Stages, Workspace, for_each, side_by_side
+from cratemill.sources.stages import Stages
+from cratemill.sources.workspace import for_each, side_by_side
 
 _KINDS = ("artists", "albums", "songs")
 
@@ -41,8 +42,7 @@ def write_catalog(
     min_followers: int = MIN_FOLLOWERS,
 ) -> DataFrame:
     """Clean and normalize the raw tables into the eight catalog tables, and count their rows."""
-    work = Workspace(spark, data_dir, out_dir)
-    stages = Stages(work, RAW_TABLES, job="catalog", min_followers=min_followers)
+    stages = Stages(spark, data_dir, out_dir, RAW_TABLES, ["catalog", min_followers])
     catalog = _normalize(stages, _clean(stages, min_followers), strict)
     return row_counts(catalog)
 
@@ -59,8 +59,7 @@ def raw_to_genre_profile(
 
     Of ids that share a UUID only the earliest is kept, so that every key of the catalog is unique.
     """
-    work = Workspace(spark, data_dir, out_dir)
-    stages = Stages(work, RAW_TABLES, job="analysis", min_followers=min_followers)
+    stages = Stages(spark, data_dir, out_dir, RAW_TABLES, ["analysis", min_followers])
     cleaned = _without_collisions(stages, _clean(stages, min_followers))
     exports = _analyze(stages, _normalize(stages, cleaned, strict))
     return by_measure(exports["genres_aggregated"], ["genre"])
@@ -70,9 +69,9 @@ def responses_to_album_profile(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Go from landed responses to the profiles of the kept album editions, under source ids."""
-    work = Workspace(spark, data_dir, out_dir)
-    stages = Stages(work, ["responses"], job="albums")
-    nested = stages.table("raw/parsed_responses", lambda: nest_rows(work.read("responses")))
+    stages = Stages(spark, data_dir, out_dir, ["responses"], ["albums"])
+    responses = stages.workspace.read("responses")
+    nested = stages.table("raw/parsed_responses", lambda: nest_rows(responses))
     stages.table("quarantine/responses", lambda: unreadable(nested))
     raw = for_each(
         spark,
@@ -104,8 +103,7 @@ def replay_whole_crawl(
     those of the kept albums, and features those of the kept songs. Returns the row count of each of
     the twelve outputs.
     """
-    work = Workspace(spark, data_dir, out_dir)
-    stages = Stages(work, ["responses"], job="replay", min_followers=min_followers, types=list(types))
+    stages = Stages(spark, data_dir, out_dir, ["responses"], ["replay", min_followers, *types])
     cleaned = _without_collisions(stages, _replay(stages, min_followers, types))
     catalog = _normalize(stages, cleaned, strict)
     return row_counts({**catalog, **_analyze(stages, catalog)})
@@ -114,7 +112,7 @@ def replay_whole_crawl(
 def _replay(stages: Stages, min_followers: int, types: Sequence[str]) -> dict[str, DataFrame]:
     responses = stages.workspace.read("responses")
     about_artists, nested, ends = side_by_side(
-        responses.sparkSession,
+        stages.spark,
         lambda: stages.table("raw/parsed_artist_responses", lambda: nest_artists(responses)),
         lambda: stages.table("raw/parsed_responses", lambda: nest_rows(responses)),
         lambda: stages.table("raw/last_pages", lambda: replay.last_pages(responses)),
@@ -158,7 +156,7 @@ def _without_collisions(stages: Stages, cleaned: Mapping[str, DataFrame]) -> dic
         losers = stages.table(f"quarantine/{kind}_colliding_ids", find)
         return cleaned[kind].join(losers, "id", "left_anti")
 
-    return for_each(stages.workspace.spark, cleaned, resolve)
+    return for_each(stages.spark, cleaned, resolve)
 
 
 def _normalize(
@@ -177,7 +175,7 @@ def _normalize(
         stages.export(f"catalog/{name}", lambda: table)
         return table
 
-    return for_each(stages.workspace.spark, CATALOG, deliver)
+    return for_each(stages.spark, CATALOG, deliver)
 
 
 def _analyze(stages: Stages, catalog: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -186,4 +184,4 @@ def _analyze(stages: Stages, catalog: Mapping[str, DataFrame]) -> dict[str, Data
         inputs = [catalog[table.removeprefix("db_")] for table in tables]
         return stages.publish(f"exports/{name}", lambda: compute(*inputs))
 
-    return for_each(stages.workspace.spark, EXPORTS, export)
+    return for_each(stages.spark, EXPORTS, export)

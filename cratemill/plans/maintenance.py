@@ -1,25 +1,25 @@
 """Jobs that merge a new crawl into a stored catalog.
 
-The stored tables live in ``out_dir`` as ``KeyedTable``s. The first run copies them from the ``db_*``
-inputs, and each later run with the same ``out_dir`` carries on from there. A merge writes only the
-rows that change and takes effect in one commit, so a stop leaves the old or the new table, and
-applying the same crawl again changes nothing.
+The stored tables live in ``out_dir``, which the analysis jobs can read as their input. The first
+run copies them from the ``db_*`` inputs, and each later run with the same ``out_dir`` carries on
+from there. A merge writes only the rows that change and takes effect in one commit, so a stop
+leaves the old or the new table, and applying the same crawl again changes nothing.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemill.operators import changes
 from cratemill.operators.cleaning import MIN_FOLLOWERS
+from cratemill.operators.normalize import normalize_release_dates
 from cratemill.operators.profiles import album_profile
 from cratemill.operators.skew import skew_join
 from cratemill.operators.statistics import by_measure, statistic_names
 from cratemill.plans.catalog import cleaned_rows
-from cratemill.schemas import DOUBLE, MEASURES, TABLES, TEXT, struct_of
+from cratemill.schemas import DOUBLE, MEASURES, TEXT, struct_of
 from cratemill.sources.scratch import materialize
 from cratemill.sources.stored import KeyedTable
+from cratemill.sources.tables import maintained_table
 from cratemill.sources.workspace import Workspace, side_by_side
 
 ALBUM_PROFILES = struct_of(album=TEXT, **dict.fromkeys(statistic_names(), DOUBLE))
@@ -34,15 +34,19 @@ def upsert_artists(
 ) -> DataFrame:
     """Merge the kept artists into the stored ``db_artists``; return it with each row's outcome."""
     work = Workspace(spark, data_dir, out_dir)
-    incoming = changes.incoming_rows(cleaned_rows(work, "artists", min_followers), "artists")
-    return _upsert(stored_table(work, "db_artists"), incoming)
+    return _upsert(_stored(work, "db_artists"), _incoming(work, "artists", min_followers))
+
+
+def upsert_albums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the kept albums into the stored ``db_albums``; return it with each row's outcome."""
+    work = Workspace(spark, data_dir, out_dir)
+    return _upsert(_stored(work, "db_albums"), normalize_release_dates(_incoming(work, "albums")))
 
 
 def upsert_songs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the crawled songs into the stored ``db_songs``; return it with each row's outcome."""
     work = Workspace(spark, data_dir, out_dir)
-    incoming = changes.incoming_rows(cleaned_rows(work, "songs"), "songs")
-    return _upsert(stored_table(work, "db_songs"), incoming)
+    return _upsert(_stored(work, "db_songs"), _incoming(work, "songs"))
 
 
 def sync_artist_genres(
@@ -54,20 +58,27 @@ def sync_artist_genres(
 ) -> DataFrame:
     """Replace the stored tags of re-crawled artists, and return the tags added and removed."""
     work = Workspace(spark, data_dir, out_dir)
-    incoming = changes.incoming_rows(cleaned_rows(work, "artists", min_followers), "artists")
     artists, genres, tags = side_by_side(
         spark,
-        lambda: materialize(incoming.select("id", "genres")),
-        lambda: stored_table(work, "db_genres"),
-        lambda: stored_table(work, "db_artists_genres", ["artist", "genre"]),
+        lambda: materialize(_incoming(work, "artists", min_followers).select("id", "genres")),
+        lambda: _stored(work, "db_genres"),
+        lambda: _stored(work, "db_artists_genres"),
     )
     known = genres.read()
-    report = materialize(changes.changed_tags(tags.read(), known, artists))
-
     # Genres go first, so that no committed tag names a genre that is still to come.
     genres.merge(changes.unknown_genres(known, artists))
-    tags.merge(report.where("outcome = 'added'"), deletes=report.where("outcome = 'removed'"))
-    return report
+    return _apply_link_changes(tags, changes.changed_tags(tags.read(), known, artists))
+
+
+def sync_artist_songs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the stored credits of re-crawled songs, and return the credits added and removed."""
+    work = Workspace(spark, data_dir, out_dir)
+    songs, credits = side_by_side(
+        spark,
+        lambda: materialize(_incoming(work, "songs").select("id", "artists")),
+        lambda: _stored(work, "db_artists_songs"),
+    )
+    return _apply_link_changes(credits, changes.changed_credits(credits.read(), songs))
 
 
 def refresh_album_profiles(
@@ -79,21 +90,20 @@ def refresh_album_profiles(
     Albums left without songs lose their profile. Returns the new profiles by measure.
     """
     work = Workspace(spark, data_dir, out_dir)
-    initial = work.read("db_songs").select("id", "album", *MEASURES)
-    songs = KeyedTable(spark, work.path("profiled_songs"), initial.schema, ["id"])
+    crawled = _incoming(work, "songs").select("id", "album", *MEASURES)
+    songs = KeyedTable(spark, work.path("profiled_songs"), crawled.schema, ["id"])
     profiles = KeyedTable(spark, work.path("album_profiles"), ALBUM_PROFILES, ["album"])
-    crawled = changes.incoming_rows(cleaned_rows(work, "songs"), "songs")
     incoming, _, _ = side_by_side(
         spark,
-        lambda: materialize(crawled.select(*initial.columns)),
-        lambda: songs.seed(lambda: initial),
-        lambda: profiles.seed(lambda: album_profile(initial)),
+        lambda: materialize(crawled),
+        lambda: songs.seed(lambda: work.read("db_songs")),
+        lambda: profiles.seed(lambda: album_profile(work.read("db_songs"))),
     )
 
     before = songs.read()
     touched = materialize(changes.touched_albums(before, incoming))
-    affected = skew_join(changes.replace_rows(before, incoming), touched, "album", "left_semi")
-    refreshed = materialize(album_profile(materialize(affected)))
+    neighbours = skew_join(before, touched, "album", "left_semi")
+    refreshed = materialize(album_profile(materialize(changes.replace_rows(neighbours, incoming))))
 
     # Profiles go first: until the songs are merged, a restart finds the same albums touched.
     profiles.merge(refreshed, deletes=touched.join(refreshed, "album", "left_anti"))
@@ -101,15 +111,25 @@ def refresh_album_profiles(
     return by_measure(refreshed, ["album"])
 
 
-def stored_table(work: Workspace, name: str, key: Sequence[str] = ("id",)) -> KeyedTable:
-    """The stored copy of a catalog table, made from the input of that name if it is not there."""
-    table = KeyedTable(work.spark, work.path(name), TABLES[name], key)
+def _stored(work: Workspace, name: str) -> KeyedTable:
+    table = maintained_table(work.spark, work.out_dir, name)
     table.seed(lambda: work.read(name))
     return table
 
 
+def _incoming(work: Workspace, kind: str, min_followers: int = MIN_FOLLOWERS) -> DataFrame:
+    return changes.incoming_rows(cleaned_rows(work, kind, min_followers), kind)
+
+
 def _upsert(table: KeyedTable, incoming: DataFrame) -> DataFrame:
     before = table.read()
     changed = materialize(changes.changed_rows(before, incoming))
     table.merge(changed)
-    return changes.replace_rows(before.withColumn("outcome", F.lit("unchanged")), changed)
+    kept = before.join(changed.where("outcome = 'updated'"), "id", "left_anti")
+    return kept.withColumn("outcome", F.lit("unchanged")).unionByName(changed)
+
+
+def _apply_link_changes(table: KeyedTable, changed: DataFrame) -> DataFrame:
+    report = materialize(changed)
+    table.merge(report.where("outcome = 'added'"), deletes=report.where("outcome = 'removed'"))
+    return report

@@ -1,10 +1,13 @@
 """The results of merging a crawl into the stored catalog, stated in DuckDB's SQL."""
 
+from cratemill.plans.catalog_sql import dated_albums
 from cratemill.plans.common_sql import (
+    KEYED_ALBUMS,
     KEYED_ARTISTS,
     KEYED_SONGS,
     SONG_VALUES,
     first_rows,
+    id_to_uuid,
     name_to_uuid,
     profile,
 )
@@ -23,6 +26,7 @@ def _upserted(table: str, incoming: str) -> str:
 UPSERTED_ARTISTS = _upserted(
     "db_artists", f"(SELECT id, name, followers FROM {first_rows(KEYED_ARTISTS)})"
 )
+UPSERTED_ALBUMS = _upserted("db_albums", f"({dated_albums(first_rows(KEYED_ALBUMS))})")
 UPSERTED_SONGS = _upserted("db_songs", _INCOMING_SONGS)
 
 CHANGED_TAGS = f"""
@@ -37,6 +41,16 @@ FROM (FROM db_artists_genres ANTI JOIN tags USING (artist, genre))
 LEFT JOIN db_genres g ON g.id = genre
 WHERE artist IN (SELECT id FROM artists)"""
 
+CHANGED_CREDITS = f"""
+WITH songs AS {first_rows(KEYED_SONGS)}, credits AS (
+    SELECT {id_to_uuid("entry")} AS artist, song
+    FROM (SELECT id AS song, unnest(artists) AS entry FROM songs) WHERE artist IS NOT NULL
+)
+SELECT *, 'added' AS outcome FROM (FROM credits EXCEPT FROM db_artists_songs)
+UNION ALL
+SELECT *, 'removed' FROM (FROM db_artists_songs EXCEPT FROM credits)
+WHERE song IN (SELECT id FROM songs)"""
+
 _SONGS_OF_TOUCHED_ALBUMS = f"""(
     FROM ({UPSERTED_SONGS}) WHERE album IN (
         SELECT album FROM {_INCOMING_SONGS}

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cratemill.operators import related
 from cratemill.operators.cleaning import MIN_FOLLOWERS, kept_artists
 from cratemill.operators.dedup import keep_first
-from cratemill.sources.tables import read_table, small_table
+from cratemill.sources.literals import small_table
+from cratemill.sources.tables import read_table
 
 
 def related_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from cratemill.operators.profiles import song_columns, song_genres
 from cratemill.operators.scaling import Scaling, fully_measured
 from cratemill.operators.sound import LinearModel
 from cratemill.schemas import MEASURES
+from cratemill.sources.literals import small_table
 from cratemill.sources.scratch import materialize
-from cratemill.sources.tables import read_table, read_tables, small_table, table_path
+from cratemill.sources.tables import read_table, read_tables, table_path
 from cratemill.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)

@@ -1,11 +1,15 @@
 """A session with the settings that the jobs are tuned for."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Applied only where the cluster has no value of its own. Results do not depend on any of them.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -22,7 +26,23 @@ def build_session(name: str = "cratemill", cores: int | None = None) -> SparkSes
             .config("spark.python.sql.dataFrameDebugging.enabled", False)
         )
     spark = builder.getOrCreate()
-    for setting, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    _set_where_unset(spark, PREFERRED_SETTINGS)
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` for the length of a block, where the session has no values of its own."""
+    added = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers do not offer."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -28,10 +30,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name below ``parent``, to be removed when the application ends."""
+    path = child(parent, f"scratch-{uuid4().hex}")
     file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:

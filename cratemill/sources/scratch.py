@@ -15,6 +15,10 @@ from cratemill.sources import files
 from cratemill.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OWN = "cratemill"
+
+# The scratch folder that an application has made in a shared folder.
+_scratch_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,15 +38,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return files.child(shared_folder(spark), "cratemill", f"{purpose}-{uuid4().hex}")
+    return files.child(shared_folder(spark), _OWN, f"{purpose}-{uuid4().hex}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a scan of it, valid until the application ends."""
-    path = new_folder(df.sparkSession, "scratch")
-    stored = write_table(df, path)
-    files.remove_at_exit(df.sparkSession, path)
-    return stored
+    spark = df.sparkSession
+    place = (spark.sparkContext.applicationId, shared_folder(spark))
+    if place not in _scratch_folders:
+        _scratch_folders[place] = files.make_temporary_folder(spark, files.child(place[1], _OWN))
+    return write_table(df, files.child(_scratch_folders[place], uuid4().hex))
 
 
 def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int | float | None]:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from cratemill.schemas import FLAG, LONG, struct_of
 from cratemill.sources import files
 from cratemill.sources.csv_files import write_csv
+from cratemill.sources.literals import small_table
 
 
 class BatchFolder:
@@ -60,9 +61,9 @@ class _ParquetBatches(BatchFolder):
         self._commit(batch, content)
 
     def _scan(self, batches: Sequence[int], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if batches:
-            reader = reader.option("basePath", self.path)
+        if not batches:
+            return small_table(self.spark, schema, [])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches)).select(*schema.names)
 
 

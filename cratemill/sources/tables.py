@@ -1,14 +1,15 @@
-"""Parquet tables. A table named ``name`` is the file or folder ``name.parquet``."""
+"""Parquet tables. A table named ``name`` is the file or folder ``name.parquet``.
 
-from collections.abc import Iterable, Sequence
+A catalog table may instead be the folder ``name`` that merges keep up to date as a ``KeyedTable``.
+"""
+
+from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cratemill.schemas import TABLES
 from cratemill.sources import files
+from cratemill.sources.stored import KeyedTable
 
 
 class InputError(ValueError):
@@ -20,8 +21,17 @@ def table_path(folder: str, name: str) -> str:
     return files.child(folder, f"{name}.parquet")
 
 
+def maintained_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    """A catalog table that takes merges. The key of a table of links is the whole row."""
+    columns = TABLES[name].names
+    key = ["id"] if "id" in columns else columns
+    return KeyedTable(spark, files.child(folder, name), TABLES[name], key)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema. A missing table is an error."""
+    if name.startswith("db_") and (maintained := maintained_table(spark, data_dir, name)).commits():
+        return maintained.read()
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -36,13 +46,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    """A few values from Python, such as a model's weights, as a table of one partition."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct))).coalesce(1)
-
-
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise one error that lists every missing table and every missing or mistyped column.
 

@@ -1,10 +1,9 @@
 """The input and output folders of one run of a job."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from hashlib import sha256
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,23 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from cratemill.sources import files
 from cratemill.sources.csv_files import write_csv
 from cratemill.sources.scratch import new_folder
-from cratemill.sources.tables import check_tables, read_table, table_path, write_table
+from cratemill.sources.tables import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+_OUTPUT_MARKER = "_CRATEMILL_OUTPUT"
+
 
 class Workspace:
     """Reads tables from ``data_dir`` and writes named outputs below ``out_dir``.
 
-    The two folders may not overlap, so no job can replace what it reads. Without ``out_dir``, the
-    outputs go to a new folder in the cluster's shared folder.
+    A rerun replaces outputs, so two checks keep it away from anything else: the folders may not
+    overlap, and ``out_dir`` must be new, empty or made by one of these jobs. Without ``out_dir``,
+    the outputs go to a new folder in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
-        if out_dir and files.overlap(spark, data_dir, out_dir):
-            raise ValueError(f"the output folder {out_dir} overlaps the input folder {data_dir}")
+        if out_dir:
+            _claim(spark, out_dir, data_dir)
         self.spark = spark
         self.data_dir = data_dir
         self.out_dir = out_dir or new_folder(spark, "output")
@@ -68,47 +70,6 @@ class Workspace:
         side_by_side(self.spark, *(partial(self.export, *named) for named in tables.items()))
 
 
-class Stages:
-    """The outputs of a long run, which a restart does not compute again.
-
-    A finished stage holds a marker named after the input files and the settings. If either has
-    changed, the markers no longer match and every stage is redone.
-    """
-
-    def __init__(self, workspace: Workspace, inputs: Sequence[str], **settings: object):
-        check_tables(workspace.spark, workspace.data_dir, inputs)
-        self.workspace = workspace
-        signature = repr((_describe_files(workspace, inputs), sorted(settings.items())))
-        self._marker = f"_FINISHED_{sha256(signature.encode()).hexdigest()[:16]}"
-
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Scan the output table ``name``, first writing ``build()`` to it if it is unfinished."""
-        path = table_path(self.workspace.out_dir, name)
-        if self._is_finished(path):
-            return self.workspace.spark.read.parquet(path)
-        written = self.workspace.write(name, build())
-        self._finish(path)
-        return written
-
-    def export(self, name: str, build: Callable[[], DataFrame]) -> None:
-        """Write ``build()`` to the CSV folder ``name`` if that is unfinished."""
-        if not self._is_finished(self.workspace.path(f"{name}.csv")):
-            self._finish(self.workspace.export(name, build()))
-
-    def publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Deliver ``build()`` as a table and as CSV, and return a scan of the table."""
-        table = self.table(name, build)
-        self.export(name, lambda: table)
-        return table
-
-    def _is_finished(self, path: str) -> bool:
-        return files.exists(self.workspace.spark, files.child(path, self._marker))
-
-    def _finish(self, path: str) -> None:
-        files.touch(self.workspace.spark, files.child(path, self._marker))
-        log.info("finished %s", path)
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
@@ -123,9 +84,11 @@ def for_each(
     return dict(zip(names, side_by_side(spark, *(partial(action, name) for name in names))))
 
 
-def _describe_files(workspace: Workspace, tables: Sequence[str]) -> tuple:
-    """The number of input files and a hash of their names, sizes and times. No content is read."""
-    listing = workspace.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = listing.load([table_path(workspace.data_dir, name) for name in tables])
-    summary = found.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
-    return tuple(summary.first())
+def _claim(spark: SparkSession, out_dir: str, data_dir: str) -> None:
+    if files.overlap(spark, data_dir, out_dir):
+        raise ValueError(f"the output folder {out_dir} overlaps the input folder {data_dir}")
+    entries = files.list_names(spark, out_dir)
+    if not entries:
+        files.touch(spark, files.child(out_dir, _OUTPUT_MARKER))
+    elif _OUTPUT_MARKER not in entries:
+        raise ValueError(f"the output folder {out_dir} holds files that no job has written")

@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cratemill.schemas import TABLES
+from cratemill.session import preferring
 from cratemill.sources import files
 from cratemill.sources.stored import BatchFolder
 from cratemill.sources.tables import InputError, table_path
 from cratemill.sources.workspace import Workspace
 
+# State that holds every id outgrows the heap, so it goes to RocksDB, which saves only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(work: Workspace, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of an input table in the order in which they landed.
@@ -32,7 +41,9 @@ def read_feed(work: Workspace, table: str, files_per_batch: int | None = None) -
 def catch_up(writer: DataStreamWriter, work: Workspace, name: str) -> None:
     """Process everything that has landed since the last run of the query ``name``, then stop."""
     checkpointed = writer.option("checkpointLocation", work.path("checkpoints", name))
-    checkpointed.trigger(availableNow=True).start().awaitTermination()
+    with preferring(work.spark, _STATE_ON_DISK):
+        query = checkpointed.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def into_table(

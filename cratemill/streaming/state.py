@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratemill.operators.cleaning import restore_rows
 from cratemill.operators.moments import (
     deviation,
     measure_name,
@@ -102,7 +103,7 @@ def after_quiet_spells(rows: DataFrame, recent: DataFrame, hours: float) -> Data
     passing = slots.withColumn("previous", previous).where(
         f"previous IS NULL OR unix_micros(first.fetched_at) - unix_micros(previous) > {gap}"
     )
-    return rows.join(passing.select("first.seq"), "seq", "left_semi")
+    return restore_rows(rows, passing.select("first.seq"), "seq")
 
 
 def still_recent(rows: DataFrame, recent: DataFrame, hours: float) -> DataFrame:

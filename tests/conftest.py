@@ -1,12 +1,14 @@
 """One local session for all tests, and the folders of the sample tables."""
 
 import os
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cratemill.session import build_session
 from tests.awkward import AwkwardCatalog
-from tests.support import write_tables
+from tests.support import assert_scalable, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,18 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def check_the_plan_of_every_written_table():
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

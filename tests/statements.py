@@ -91,8 +91,10 @@ STATEMENTS = {
     audits.incomplete_albums: audits_sql.INCOMPLETE_ALBUMS,
     audits.catalog_integrity: audits_sql.CATALOG_INTEGRITY,
     maintenance.upsert_artists: maintenance_sql.UPSERTED_ARTISTS,
+    maintenance.upsert_albums: maintenance_sql.UPSERTED_ALBUMS,
     maintenance.upsert_songs: maintenance_sql.UPSERTED_SONGS,
     maintenance.sync_artist_genres: maintenance_sql.CHANGED_TAGS,
+    maintenance.sync_artist_songs: maintenance_sql.CHANGED_CREDITS,
     maintenance.refresh_album_profiles: maintenance_sql.REFRESHED_ALBUM_PROFILES,
     analysis.song_details: analysis_sql.SONG_DETAILS,
     analysis.artist_collaborations: analysis_sql.ARTIST_COLLABORATIONS,

@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -99,6 +100,20 @@ def assert_matches_sql(df, sql, data_dir):
     assert_same_rows(df, expected)
 
 
+def plan_of(df):
+    """The text of a DataFrame's physical plan."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(df):
+    """Refuse plans that pair all rows, run Python per row or give one task a window over all rows."""
+    plan = plan_of(df)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
+    limited = re.findall(r"WindowGroupLimit .* Final", plan)
+    assert len(limited) >= plan.count("Window [row_number()"), plan
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from tests.statements import STATEMENTS
-from tests.support import as_if_huge, assert_matches_sql, settings
+from tests.support import as_if_huge, assert_matches_sql, assert_scalable, settings
 
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
@@ -16,7 +16,9 @@ def comparing(request, spark, data_dir):
     """Start the selected comparisons of a test class together, since one leaves most cores idle."""
 
     def compare(job):
-        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+        result = job(spark, data_dir)
+        assert_scalable(result)
+        assert_matches_sql(result, STATEMENTS[job], data_dir)
 
     jobs = [test.callspec.params["job"] for test in request.session.items if test.cls is request.cls]
     pool = ThreadPoolExecutor(4)

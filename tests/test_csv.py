@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from cratemill.plans import end_to_end, exchange, imports
 from cratemill.schemas import CATALOG, RECORDS, TEXT, struct_of
 from cratemill.sources import csv_files
-from cratemill.sources.tables import small_table
+from cratemill.sources.literals import small_table
 from tests.support import assert_same_rows, read_csv_folder, read_rows, tuples, write_tables
 
 awkward_text = st.text(alphabet='ab,"\n\r\\\t #\'é🎸 ', max_size=6)
@@ -118,6 +118,14 @@ def test_no_job_writes_onto_its_input(spark, data_dir, target):
         exchange.export_songs_csv(spark, data_dir, f"file://{data_dir}/{target}")
 
 
+def test_no_job_replaces_files_that_are_not_its_own(spark, data_dir, out_dir):
+    write_tables(data_dir, raw_songs=[{"id": "s"}])
+    Path(out_dir).mkdir()
+    Path(out_dir, "songs.csv").write_text("precious")
+    with pytest.raises(ValueError, match="no job has written"):
+        exchange.export_songs_csv(spark, data_dir, out_dir)
+
+
 def test_each_kind_gets_its_id_list(spark, tiny_dir, out_dir):
     listed = tuples(exchange.csv_id_lists(spark, tiny_dir, out_dir).select("kind", "id"))
     written = [

@@ -13,20 +13,19 @@ from cratemill.functions.dates import parse_release_date
 from cratemill.functions.keys import id_to_uuid, match_key, name_to_uuid
 from cratemill.functions.text import fold_case
 from cratemill.schemas import INT
-from cratemill.sources.tables import small_table
+from cratemill.sources.literals import small_table
 from tests.awkward import genre_key, key_of
 from tests.support import settings, tuples
 
 
-def evaluate(spark, function, texts):
-    rows = small_table(spark, "text string", zip(texts))
-    return dict(tuples(rows.select("text", function(F.col("text")))))
+def evaluate(spark, expression, texts):
+    return dict(tuples(small_table(spark, "text string", zip(texts)).select("text", expression)))
 
 
 def test_ids_decode_to_their_sixteen_bytes(spark):
     draw = random.Random(0)
     ids = ["".join(draw.choices(string.ascii_letters + string.digits + "-_", k=22)) for _ in range(500)]
-    assert evaluate(spark, id_to_uuid, ids) == {one: key_of(one) for one in ids}
+    assert evaluate(spark, id_to_uuid("text"), ids) == {one: key_of(one) for one in ids}
 
 
 def test_spare_bits_are_ignored_and_malformed_ids_have_no_key(spark):
@@ -40,12 +39,12 @@ def test_spare_bits_are_ignored_and_malformed_ids_have_no_key(spark):
         "short": None,
         None: None,
     }
-    assert evaluate(spark, id_to_uuid, expected) == expected
+    assert evaluate(spark, id_to_uuid("text"), expected) == expected
 
 
 def test_genre_keys_depend_on_every_byte_of_the_name(spark):
     names = ["rock", "Rock", "rock ", "", "café", "café"]
-    keys = evaluate(spark, name_to_uuid, names)
+    keys = evaluate(spark, name_to_uuid("text"), names)
     assert keys == {name: genre_key(name) for name in names}
     assert keys["rock"] == "9a1f3094-3126-9740-75db-d4d13c8018ac"
 
@@ -62,7 +61,7 @@ def test_case_folding_agrees_with_python_on_every_character(spark):
     letters = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
     texts = [letters[start : start + 64] for start in range(0, len(letters), 64)]
     texts += ["Straße", "STRASSE", "İstanbul", "ı", "ΟΔΟΣ", "Plain ASCII", ""]
-    assert evaluate(spark, fold_case, texts) == {text: text.casefold() for text in texts}
+    assert evaluate(spark, fold_case(F.col("text")), texts) == {text: text.casefold() for text in texts}
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -113,4 +112,4 @@ def test_case_folding_agrees_with_python_on_every_character(spark):
 def test_text_is_read_strictly_and_never_raises(spark, decode, accepted, rejected, ansi):
     expected = {**accepted, **dict.fromkeys([*rejected, None])}
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert evaluate(spark, decode, expected) == expected
+        assert evaluate(spark, decode(F.col("text")), expected) == expected

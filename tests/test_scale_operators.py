@@ -14,7 +14,7 @@ from cratemill.operators.pairs import shared_groups
 from cratemill.operators.ranking import number_rows, running_total
 from cratemill.operators.skew import skew_join
 from cratemill.operators.statistics import profile
-from cratemill.sources.tables import small_table
+from cratemill.sources.literals import small_table
 from tests.support import as_if_huge, assert_same_rows, settings, tuples
 
 

@@ -10,7 +10,14 @@ from cratemill.operators import neighbours
 from cratemill.plans import analysis, analysis_sql, sound
 from cratemill.plans.common_sql import GENRE_PATHS, MEMBERSHIPS, measure_rows
 from cratemill.schemas import MEASURES
-from tests.support import assert_matches_sql, assert_same_rows, query, read_rows, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    query,
+    read_rows,
+    tuples,
+    write_tables,
+)
 
 
 def standardized(data_dir):

@@ -6,14 +6,16 @@ from types import SimpleNamespace
 import pytest
 
 from cratemill.operators.profiles import album_profile
-from cratemill.plans import maintenance
-from cratemill.schemas import INT, TABLES, TEXT, struct_of
+from cratemill.plans import analysis, analysis_sql, maintenance
+from cratemill.schemas import INT, TEXT, struct_of
+from cratemill.sources.literals import small_table
 from cratemill.sources.scratch import materialize, shared_folder
 from cratemill.sources.stored import KeyedTable
-from cratemill.sources.tables import read_table, small_table
+from cratemill.sources.tables import read_table, table_path, write_table
 from tests.awkward import genre_key, key_of
 from tests.support import (
     Stopped,
+    assert_matches_sql,
     assert_same_rows,
     settings,
     source_id,
@@ -25,10 +27,6 @@ from tests.support import (
 PAIR = struct_of(id=TEXT, value=INT)
 
 
-def stored(spark, out_dir, name, key=("id",), schema=None):
-    return KeyedTable(spark, f"{out_dir}/{name}", schema or TABLES[name], key).read()
-
-
 def test_merges_and_deletes_survive_compaction(spark, out_dir):
     table = KeyedTable(spark, out_dir, PAIR, ["id"], max_changes=2)
     expected = {}
@@ -57,13 +55,13 @@ def test_an_upsert_is_atomic_and_repeatable(spark, awkward_dir, out_dir, name):
     upsert, table = getattr(maintenance, f"upsert_{name}"), f"db_{name}"
     with stopping_before_marker("1.changes"), pytest.raises(Stopped):
         upsert(spark, awkward_dir, out_dir)
-    assert_same_rows(stored(spark, out_dir, table), read_table(spark, awkward_dir, table))
+    assert_same_rows(read_table(spark, out_dir, table), read_table(spark, awkward_dir, table))
 
     merged = upsert(spark, awkward_dir, out_dir)
     assert {outcome for *_, outcome in tuples(merged)} == {"inserted", "updated", "unchanged"}
     again = upsert(spark, awkward_dir, out_dir)
     assert {outcome for *_, outcome in tuples(again)} == {"unchanged"}
-    assert_same_rows(stored(spark, out_dir, table), merged.drop("outcome"))
+    assert_same_rows(read_table(spark, out_dir, table), merged.drop("outcome"))
 
 
 def test_tags_are_replaced_only_for_recrawled_artists(spark, data_dir, out_dir):
@@ -84,10 +82,24 @@ def test_tags_are_replaced_only_for_recrawled_artists(spark, data_dir, out_dir):
     assert_same_rows(report.select("name", "outcome"), [("folk", "added"), ("pop", "removed")])
     assert maintenance.sync_artist_genres(spark, data_dir, out_dir).count() == 0
     assert_same_rows(
-        stored(spark, out_dir, "db_artists_genres", ["artist", "genre"]),
+        read_table(spark, out_dir, "db_artists_genres"),
         tags((crawled, "rock"), (crawled, "folk"), (other, "pop")),
     )
-    assert_same_rows(stored(spark, out_dir, "db_genres").select("name"), zip(["pop", "rock", "folk"]))
+    assert_same_rows(read_table(spark, out_dir, "db_genres").select("name"), zip(["pop", "rock", "folk"]))
+
+
+def test_a_maintained_catalog_is_an_input_for_the_analysis_jobs(
+    spark, awkward_dir, data_dir, out_dir
+):
+    for name in ("artists", "albums", "songs"):
+        getattr(maintenance, f"upsert_{name}")(spark, awkward_dir, out_dir)
+    maintenance.sync_artist_genres(spark, awkward_dir, out_dir)
+    assert maintenance.sync_artist_songs(spark, awkward_dir, out_dir).count() > 0
+    assert maintenance.sync_artist_songs(spark, awkward_dir, out_dir).count() == 0
+
+    for folder in Path(out_dir).glob("db_*"):
+        write_table(read_table(spark, out_dir, folder.name), table_path(data_dir, folder.name))
+    assert_matches_sql(analysis.song_details(spark, out_dir), analysis_sql.SONG_DETAILS, data_dir)
 
 
 def test_refreshed_profiles_equal_a_full_rebuild_even_after_a_stop(spark, data_dir, out_dir):
@@ -106,7 +118,7 @@ def test_refreshed_profiles_equal_a_full_rebuild_even_after_a_stop(spark, data_d
 
     assert_same_rows(refreshed.select("album", "avg").dropna(), [(key_of(growing), 6.0)])
     assert_same_rows(
-        stored(spark, out_dir, "album_profiles", ["album"], maintenance.ALBUM_PROFILES),
+        KeyedTable(spark, f"{out_dir}/album_profiles", maintenance.ALBUM_PROFILES, ["album"]).read(),
         album_profile(maintenance.upsert_songs(spark, data_dir)),
     )
 

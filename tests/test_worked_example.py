@@ -9,7 +9,14 @@ import pytest
 from cratemill.operators.statistics import statistic_names
 from cratemill.plans import catalog, cleaning, crawl_planning, end_to_end, network, profiles
 from tests.awkward import genre_key, key_of
-from tests.support import assert_same_rows, read_csv_folder, read_rows, source_id, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    read_csv_folder,
+    read_rows,
+    source_id,
+    tuples,
+    write_tables,
+)
 
 R1, R2, R3, R4 = (source_id("R", n) for n in range(1, 5))
 L1, L2, L3, L4, L5, L6 = (source_id("L", n) for n in range(1, 7))
