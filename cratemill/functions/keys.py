@@ -19,7 +19,7 @@ def id_to_uuid(column: str) -> Column:
     in their last character share one key.
     """
     digits = f"hex(unbase64(replace(replace({column}, '-', '+'), '_', '/')))"
-    # Six byte scans are faster than ``translate``, and spare the JVM loading the tables of ``lower``.
+    # Six byte scans beat ``translate``, and spare the JVM loading the Unicode tables of ``lower``.
     for letter in "ABCDEF":
         digits = f"replace({digits}, '{letter}', '{letter.lower()}')"
     return F.when(is_source_id(column), _hyphenate(digits))

@@ -30,7 +30,8 @@ def fold_case(text: Column) -> Column:
     single, several = _foldings()
     folded = F.translate(text, "".join(single), "".join(single.values()))
     expands = f"[^\\p{{ASCII}}](?<=[{''.join(several)}])"
-    rules = F.expr("map(" + ", ".join(f"'{letter}', '{to}'" for letter, to in several.items()) + ")")
+    entries = ", ".join(f"'{letter}', '{expansion}'" for letter, expansion in several.items())
+    rules = F.expr(f"map({entries})")
     expanded = F.aggregate(
         F.array_distinct(F.regexp_extract_all(text, F.lit(expands), 0)),
         folded,

@@ -41,7 +41,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def response_outcomes(checked: DataFrame) -> DataFrame:
     """Count checked responses and their distinct requests by endpoint, status and outcome."""
-    outcome = f"CASE WHEN usable THEN 'usable' WHEN status = {OK} THEN 'unreadable' ELSE 'failed' END"
+    outcome = f"if(usable, 'usable', if(status = {OK}, 'unreadable', 'failed'))"
     return checked.groupBy("endpoint", "status", F.expr(outcome).alias("outcome")).agg(
         F.count("*").alias("responses"),
         F.count_distinct(F.struct("request_id", "page_offset")).alias("requests"),
@@ -118,7 +118,9 @@ def cleaning_funnel(
 
     first_edition = F.expr("min_by(if(market_count > 0, edition, NULL), seq) AS edition")
     albums = with_edition(raw_albums).groupBy("id").agg(copies, first_edition)
-    editions = albums.groupBy("edition").agg(F.sum("copies").alias("copies"), F.expr("count(*) ids"))
+    editions = albums.groupBy("edition").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("ids")
+    )
 
     sides = raw_songs.selectExpr("id", "true AS song").union(raw_features.selectExpr("id", "false"))
     songs = sides.groupBy("id").agg(F.expr("count_if(song) copies"), F.expr("any(NOT song) merged"))
@@ -150,7 +152,9 @@ def cleaning_funnel(
 
 def merge_leftovers(raw_songs: DataFrame, raw_features: DataFrame) -> DataFrame:
     """The ids that only songs or only features have, and which side is ``missing``."""
-    songs = raw_songs.groupBy("id").agg(F.expr("count(*) songs"), F.expr("min_by(album, seq) album"))
+    songs = raw_songs.groupBy("id").agg(
+        F.count("*").alias("songs"), F.min_by("album", "seq").alias("album")
+    )
     features = raw_features.groupBy("id").agg(F.count("*").alias("features"))
     unmatched = songs.join(features, "id", "full").where("songs IS NULL OR features IS NULL")
     return unmatched.selectExpr(
@@ -164,9 +168,9 @@ def merge_leftovers(raw_songs: DataFrame, raw_features: DataFrame) -> DataFrame:
 def feature_ranges(features: DataFrame) -> DataFrame:
     """Count each audio feature's missing, zero and out-of-range values, and give its extremes."""
     rows = ", ".join(
-        f"""struct('{name}' AS feature, count({name}) AS present, count_if({name} IS NULL) AS missing,
-        count_if({name} = 0) AS zeros, count_if({name} < {low}) AS too_low,
-        count_if({name} > {high}) AS too_high,
+        f"""struct('{name}' AS feature, count({name}) AS present,
+        count_if({name} IS NULL) AS missing, count_if({name} = 0) AS zeros,
+        count_if({name} < {low}) AS too_low, count_if({name} > {high}) AS too_high,
         double(min({name})) AS minimum, double(max({name})) AS maximum)"""
         for name, (low, high) in FEATURE_RANGES.items()
     )
@@ -185,7 +189,8 @@ def incomplete_albums(albums: DataFrame, songs: DataFrame) -> DataFrame:
 
 def link_integrity(relation: str, rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     """One row that counts the dangling values of a foreign key, and the targets it never names."""
-    marks = rows.selectExpr(f"{column} AS id", "true AS link").union(targets.selectExpr("id", "false"))
+    links = rows.selectExpr(f"{column} AS id", "true AS link")
+    marks = links.union(targets.selectExpr("id", "false AS link"))
     usage = marks.groupBy("id").agg(F.expr("count_if(link) links"), F.expr("any(NOT link) stored"))
     return usage.selectExpr(
         f"'{relation}' AS relation",

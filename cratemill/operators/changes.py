@@ -19,7 +19,8 @@ def changed_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     before = stored.select("id", values.alias("before"))
     compared = incoming.select(*stored.columns).join(before, "id", "left")
     differing = compared.where(~values.eqNullSafe(F.col("before")))
-    return differing.selectExpr(*stored.columns, "if(before IS NULL, 'inserted', 'updated') outcome")
+    outcome = "if(before IS NULL, 'inserted', 'updated') AS outcome"
+    return differing.selectExpr(*stored.columns, outcome)
 
 
 def replace_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def merged_songs(raw_songs: DataFrame, raw_features: DataFrame) -> DataFrame:
 def cascade_scope(
     children: DataFrame, parents: DataFrame, link: str, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """The children whose column ``link`` holds a parent's id. See ``skew_join`` on ``keys_like``."""
+    """The children whose ``link`` holds a parent's id. See ``skew_join`` on ``keys_like``."""
     parent_ids = parents.select(F.col("id").alias(link))
     in_scope = skew_join(children, parent_ids, link, "left_semi", keys_like=keys_like)
     return in_scope.select(*children.columns)
@@ -145,7 +145,10 @@ def restore_rows(rows: DataFrame, chosen: DataFrame, key: str = "id") -> DataFra
 def albums_of_artists(
     raw_albums: DataFrame, artists: DataFrame, types: Sequence[str] = CRAWLED_ALBUM_TYPES
 ) -> DataFrame:
-    """The first row of each crawled album, if it is of one of ``types`` and credits an artist."""
+    """The first row of each crawled album, if it is of one of ``types`` and credits an artist.
+
+    The choice is made on a few columns, and the rows are then fetched by their unique ``seq``.
+    """
     credit = ["seq", F.explode("artists").alias("artist")]
     credits = albums_of_type(keep_first(raw_albums), types).select(*credit)
     chosen = cascade_scope(credits, artists, "artist", keys_like=raw_albums.select(*credit))

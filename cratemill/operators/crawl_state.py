@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cratemill.operators.flatten import ARTIST_ENDPOINTS
 from cratemill.operators.ranking import number_rows
 from cratemill.schemas import TEXT, struct_of
 from cratemill.sources.responses import OK, RATE_LIMITED, check_bodies, parse_bodies
@@ -30,15 +29,19 @@ _PAGING_FIELDS = {
     "album_tracks": _NEXT,
     "albums": struct_of(albums=ArrayType(struct_of(id=TEXT, tracks=_NEXT))),
 }
-_MENTION_FIELDS = dict(zip(ARTIST_ENDPOINTS, (_ID, struct_of(artists=ArrayType(_ID)))))
-_LOOKUP_FIELDS = {name: struct_of(**{name: ArrayType(_ID)}) for name in ("albums", "audio_features")}
+_MENTION_FIELDS = {"artist": _ID, "related_artists": struct_of(artists=ArrayType(_ID))}
+_LOOKUP_FIELDS = {
+    "albums": struct_of(albums=ArrayType(_ID)),
+    "audio_features": struct_of(audio_features=ArrayType(_ID)),
+}
 
 
 def key_status(wanted: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct wanted key without nulls, and whether it is ``done``."""
     marks = wanted.selectExpr(*keys, "false AS done").union(done.selectExpr(*keys, "true AS done"))
-    status = marks.dropna().groupBy(*keys).agg(F.max("done").alias("done"), F.min("done").alias("_"))
-    return status.where("NOT _").drop("_")
+    per_key = marks.dropna().groupBy(*keys)
+    status = per_key.agg(F.expr("any(NOT done) AS wanted"), F.expr("any(done) AS done"))
+    return status.where("wanted").drop("wanted")
 
 
 def pending_keys(wanted: DataFrame, done: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
@@ -156,7 +159,7 @@ def hourly_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def batch_keys(ids: DataFrame, size: int, order: Sequence[str | Column] = ("id",)) -> DataFrame:
-    """Give each ``id`` its ``place`` in ``order`` and its ``batch``; only the last batch is short."""
+    """Give each ``id`` its ``place`` in ``order`` and its ``batch``; only the last is short."""
     if size < 1:
         raise ValueError("a batch must hold at least one id")
     numbered = number_rows(ids, order, "place")

@@ -58,8 +58,8 @@ def collaborations(artists: DataFrame, credits: DataFrame, songs: DataFrame) ->
 def repeated_recordings(songs: DataFrame, credits: DataFrame) -> DataFrame:
     """The songs that agree with another in case-folded name, duration and set of artists.
 
-    A set of artists is compared by its size and a 128-bit fingerprint that does not depend on order.
-    Unlike a collected list, that stays the same size however many credits a song has.
+    A set of artists is compared by its size and a 128-bit fingerprint that does not depend on
+    order. Unlike a collected list, that stays the same size however many credits a song has.
     """
     halves = [f"bit_xor(xxhash64({half}, artist)) AS half{half}" for half in (1, 2)]
     line_ups = (

@@ -99,8 +99,10 @@ def cooccurrence(tags: DataFrame, genres: DataFrame) -> DataFrame:
         .agg(F.sum("groups").alias("artists"))
     )
     sizes = named.groupBy("genre").count()
-    sized = pairs.join(sizes.toDF("genre_a", "a"), "genre_a").join(sizes.toDF("genre_b", "b"), "genre_b")
-    return sized.selectExpr("genre_a", "genre_b", "artists", "artists / (a + b - artists) AS jaccard")
+    for side in "ab":
+        pairs = pairs.join(sizes.toDF(f"genre_{side}", f"size_{side}"), f"genre_{side}")
+    jaccard = "artists / (size_a + size_b - artists) AS jaccard"
+    return pairs.selectExpr("genre_a", "genre_b", "artists", jaccard)
 
 
 def top_artists(
@@ -131,8 +133,9 @@ def approximate_quartiles(
     values, and so it is multiplied by its weight in one step per binary digit.
     """
     summaries = ", ".join(
-        f"struct('{m}' AS measure, count({m}) * weight AS n, double(min({m})) AS minimum,"
-        f" double(max({m})) AS maximum, kll_sketch_agg_double(double({m}), {_SKETCH_SIZE}) AS sketch)"
+        f"struct('{m}' AS measure, count({m}) * weight AS n,"
+        f" double(min({m})) AS minimum, double(max({m})) AS maximum,"
+        f" kll_sketch_agg_double(double({m}), {_SKETCH_SIZE}) AS sketch)"
         for m in MEASURES
     )
     by_weight = genre_songs(songs, artists, credits, tags).groupBy("genre", "weight")
@@ -163,8 +166,8 @@ def approximate_reach(
 ) -> DataFrame:
     """Count each genre's paths and artists, and estimate its distinct songs and albums.
 
-    Songs and albums are sketched once per artist and the sketches merged per genre, so the paths are
-    never listed.
+    Songs and albums are sketched once per artist and the sketches merged per genre, so the paths
+    are never listed.
     """
     credited = artist_songs(artists, credits, song_columns(songs, "album"))
     per_artist = credited.groupBy("artist").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratemill.operators.skew import skew_join
-from cratemill.sources.scratch import materialize, materialize_counted, materialize_with
+from cratemill.sources.scratch import discard, materialize, materialize_counted, materialize_with
 
 # A search drops the edges into visited nodes after this many layers.
 _LAYERS_BETWEEN_PRUNING = 5
@@ -40,7 +40,7 @@ def spread(
     ``settle`` reduces those that arrive at a node to that node's rows in the next layer. As the
     search goes on, the edge table shrinks, so a long thin tail does not rescan the whole graph.
     """
-    layer = materialize(sources)
+    edges, layer = materialize(edges), materialize(sources)
     layers, recent = [layer], [layer]
     for _ in _steps(max_steps, "search"):
         moved = skew_join(edges, layer.withColumnRenamed("node", "src"), "src").drop("src")
@@ -50,8 +50,9 @@ def spread(
         if size == 0:
             break
         if len(recent) == _LAYERS_BETWEEN_PRUNING:
-            edges = materialize(skew_join(edges, visited.toDF("dst"), "dst", "left_anti"))
-            recent = []
+            remaining = materialize(skew_join(edges, visited.toDF("dst"), "dst", "left_anti"))
+            discard(edges)
+            edges, recent = remaining, []
         layers.append(layer)
         recent.append(layer)
     return _union([rows.selectExpr("*", f"{step} AS step") for step, rows in enumerate(layers)])
@@ -72,14 +73,14 @@ def connected_components(
     priority. The graph shrinks by a constant share in expectation whatever its shape, so even long
     chains take a logarithmic number of steps (Bögeholz, Brand and Todor, ICDE 2020).
     """
-    merges = []
+    edges, merges = materialize(edges), []
     for step in _steps(max_steps, "grouping"):
-        offers = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, offer)")
-        merge = offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({step}, offer)) AS parent"))
-        merges.append(merge)
-        joined = _relabel(_relabel(edges, "src", merge, edges), "dst", merge, edges)
-        between = joined.where("src != dst").selectExpr("least(src, dst) src", "greatest(src, dst) dst")
-        edges, size = materialize_counted(between.distinct())
+        offers = both_ways(edges).selectExpr("src AS node", "explode(array(src, dst)) AS offer")
+        parent = F.expr(f"min_by(offer, xxhash64({step}, offer)) AS parent")
+        merges.append(offers.groupBy("node").agg(parent))
+        merged = _relabel(_relabel(edges, "src", merges[-1], edges), "dst", merges[-1], edges)
+        pairs = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges, size = materialize_counted(pairs.where("src != dst").distinct())
         if size == 0:
             break
 
@@ -101,14 +102,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     total = nodes.count()
     if total == 0 or iterations == 0:
         return nodes.withColumn("score", F.lit(1 / max(total, 1)))
-    adjacency = edges.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("targets"))
-    adjacency = adjacency.sortWithinPartitions("node").persist()
+    listed = edges.groupBy(F.col("src").alias("node")).agg(F.expr("collect_list(dst) AS targets"))
+    adjacency = listed.sortWithinPartitions("node").persist()
+    senders, inflow, score = adjacency, None, f"{1 / total!r}D"
     try:
-        senders, score = adjacency, f"{1 / total!r}D"
         for _ in range(iterations):
-            sent = senders.selectExpr("explode(targets) AS node", f"{score} / size(targets) AS share")
-            received = sent.groupBy("node").agg(F.expr("sum(share) AS inflow"))
+            shares = senders.selectExpr("targets", f"{score} / size(targets) AS share")
+            sent = shares.select(F.explode("targets").alias("node"), "share")
+            received, spent = sent.groupBy("node").agg(F.expr("sum(share) AS inflow")), inflow
             inflow, passed_on = materialize_with(received, F.expr("coalesce(sum(inflow), 0D)"))
+            if spent is not None:
+                discard(spent)
+            # What was not passed along an edge, by chance or for want of one, goes to everyone.
             everyones = (1 - damping * passed_on) / total
             score = f"({everyones!r}D + {damping!r}D * coalesce(inflow, 0D))"
             senders = adjacency.join(inflow, "node", "left")
@@ -123,20 +128,20 @@ def propagate_labels(
     """Add a ``label`` to ``nodes`` that densely linked groups share (Raghavan et al., 2007).
 
     In each pass, nodes take the label with most votes among their neighbours, until at most a share
-    ``tolerance`` would change. A quarter of the nodes sit out each pass, which stops neighbours from
-    swapping labels for ever. The vote of a node with over a hundred neighbours shrinks with their
-    number, so that a hub cannot pull the whole graph into its group. All choices are made by hash,
-    so the same tables give the same labels.
+    ``tolerance`` would change. A quarter of the nodes sit out each pass, which stops neighbours
+    from swapping labels for ever. The vote of a node with over a hundred neighbours shrinks with
+    their number, so that a hub cannot pull the whole graph into its group. All choices are made by
+    hash, so the same tables give the same labels.
     """
     links = materialize(both_ways(edges).distinct())
     voters = links.groupBy(F.col("src").alias("node")).agg(
         F.expr("least(1000, ceil(100000 / count(*))) AS vote")
     )
     labels, total = materialize_counted(voters.selectExpr("node", "vote", "node AS label"))
+    favourite = F.expr("max_by(label, votes + pmod(xxhash64(label), 1000000) / 1000000) AS best")
     for step in range(max_passes):
         cast = skew_join(links, labels.selectExpr("node AS src", "label", "vote"), "src")
         tally = cast.groupBy("dst", "label").agg(F.sum("vote").alias("votes"))
-        favourite = F.expr("max_by(label, votes + pmod(xxhash64(label), 1048576) / 1048576) AS best")
         choices = tally.groupBy(F.col("dst").alias("node")).agg(favourite)
         updated = labels.join(choices, "node").selectExpr(
             "node",
@@ -144,7 +149,9 @@ def propagate_labels(
             f"if(pmod(xxhash64({step}, node), 4) = 0, label, best) AS label",
             "label != best AS restless",
         )
+        spent = labels
         labels, restless = materialize_with(updated, F.count_if("restless"))
+        discard(spent)
         if restless <= tolerance * total:
             break
     labelled = nodes.join(labels, "node", "left")

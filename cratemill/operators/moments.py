@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def measure_values(df: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per input row and measure: ``keep``, the index of the ``measure`` and its ``value``."""
+    """A row per row and measure: ``keep``, the index of the ``measure`` and its ``value``."""
     values = ", ".join(f"double(`{measure}`)" for measure in measures)
     return df.select(*keep, F.expr(f"posexplode(array({values}))").alias("measure", "value"))
 

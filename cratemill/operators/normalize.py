@@ -104,7 +104,7 @@ CATALOG_BUILDERS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 
 
 def malformed_ids(rows: DataFrame, kind: str) -> DataFrame:
-    """Every null or malformed id in cleaned rows: the row's ``id``, the ``field``, the ``value``."""
+    """Every null or malformed id in cleaned rows, with the row's ``id`` and the ``field``."""
     listed = LISTED_IDS[kind]
     fields = [f"'{name}', array({name})" for name in REQUIRED_IDS[kind]] + [f"'{listed}', {listed}"]
     values = rows.selectExpr("id", f"stack({len(fields)}, {', '.join(fields)}) AS (field, ids)")

@@ -18,8 +18,8 @@ def shared_groups(
 
     ``memberships`` must be distinct and is read twice. The ``carried`` columns describe a group.
 
-    Pairs are not listed group by group. A group becomes one *tile* with its sorted members, or if it
-    is large, a tile for each two of its blocks. Equal tiles, such as a band's line-up on all its
+    Pairs are not listed group by group. A group becomes one *tile* with its sorted members, or if
+    it is large, a tile for each two of its blocks. Equal tiles, such as a band's line-up on all its
     songs, are counted first, and only the distinct ones are expanded.
     """
     sizes = memberships.groupBy(group).count().where("count > 1")

@@ -76,7 +76,7 @@ def genre_members(
 
 
 def album_profile(songs: DataFrame) -> DataFrame:
-    """Profile each album. Its songs are all there is of it, so the deviation is the population's."""
+    """Profile each album. Its songs are no sample, so the deviation is the population's."""
     return profile(songs, ["album"], population=True).drop("n")
 
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from cratemill.operators import graph
 from cratemill.operators.dedup import top_rows
+from cratemill.operators.ranking import number_rows
 from cratemill.operators.skew import skew_join
 from cratemill.sources.scratch import materialize
 
+_DISTINCT_GENRES = "array_distinct(array_compact(genres)) AS genres"
+
 
 def related_edges(artists: DataFrame) -> DataFrame:
     """An edge from ``src`` to ``dst`` per non-null list entry, with its ``place`` from 1."""
@@ -32,7 +35,8 @@ def described_edges(artists: DataFrame) -> DataFrame:
         )
     )
     edges = pairs.selectExpr(
-        "stack(2, low, high, upward, high, low, if(low < high, downward, NULL)) AS (src, dst, place)",
+        """stack(2, low, high, upward, high, low, if(low < high, downward, NULL))
+            AS (src, dst, place)""",
         "upward IS NOT NULL AND downward IS NOT NULL AS mutual",
     ).where("place IS NOT NULL")
     known = artists.selectExpr("id AS dst", "true AS crawled")
@@ -45,16 +49,17 @@ def reachable_artists(rows: DataFrame, seeds: DataFrame, max_steps: int | None =
 
     ``rows`` may repeat an id; the edges of all its rows count.
     """
-    edges = materialize(related_edges(rows).drop("place"))
+    edges = related_edges(rows).drop("place")
     reached = graph.hops_from(edges, seeds.selectExpr("id AS node"), max_steps)
     known = rows.selectExpr("id", "true AS crawled").distinct()
-    return reached.withColumnRenamed("node", "id").join(known, "id", "left").fillna(False, "crawled")
+    return reached.toDF("id", "hops").join(known, "id", "left").fillna(False, "crawled")
 
 
 def components(artists: DataFrame, max_steps: int | None = None) -> DataFrame:
     """Name each artist's connected ``component`` by its smallest id, and count its ``members``."""
     nodes, edges = _numbered_graph(artists)
-    return _name_groups(materialize(graph.connected_components(nodes, edges, max_steps)), "component")
+    labelled = materialize(graph.connected_components(nodes, edges, max_steps))
+    return _name_groups(labelled, "component")
 
 
 def influence(artists: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -68,25 +73,27 @@ def spread_genres(artists: DataFrame, max_steps: int | None = None) -> DataFrame
 
     Only the latest layer needs to vote: an artist with an earlier neighbour has a genre already.
     """
-    nodes, edges = _numbered_graph(artists, "array_distinct(array_compact(genres)) AS genres")
+    nodes, edges = _numbered_graph(artists, _DISTINCT_GENRES)
     untagged = nodes.where("genres IS NULL OR size(genres) = 0")
-    inward = skew_join(graph.both_ways(edges), untagged.selectExpr("node AS dst"), "dst", "left_semi")
+    targets = untagged.selectExpr("node AS dst")
+    inward = skew_join(graph.both_ways(edges), targets, "dst", "left_semi")
 
     def vote(offers: DataFrame) -> DataFrame:
         tally = offers.groupBy("node", "genre").agg(F.count("*").alias("votes"))
         return tally.groupBy("node").agg(F.expr("min_by(genre, (-votes, genre)) AS genre"))
 
     tags = nodes.selectExpr("node", "explode(genres) AS genre")
-    given = graph.spread(materialize(inward.distinct()), tags, vote, max_steps).where("step > 0")
+    given = graph.spread(inward.distinct(), tags, vote, max_steps).where("step > 0")
     return untagged.join(given, "node", "left").selectExpr("id", "genre", "step AS round_no")
 
 
 def communities(artists: DataFrame, leading: int = 3) -> DataFrame:
     """Name each artist's ``community`` by its smallest id, with its size and commonest genres."""
-    nodes, edges = _numbered_graph(artists, "array_distinct(array_compact(genres)) AS genres")
+    nodes, edges = _numbered_graph(artists, _DISTINCT_GENRES)
     labelled = materialize(graph.propagate_labels(nodes, edges))
-    tags = labelled.selectExpr("label", "explode(genres) AS genre").groupBy("label", "genre").count()
-    commonest = top_rows(tags, ["label"], [F.desc("count"), "genre"], leading, "place")
+    tags = labelled.selectExpr("label", "explode(genres) AS genre")
+    counted = tags.groupBy("label", "genre").count()
+    commonest = top_rows(counted, ["label"], [F.desc("count"), "genre"], leading, "place")
     described = commonest.groupBy("label").agg(
         F.expr("sort_array(collect_list((place, genre))).genre AS leading_genres")
     )
@@ -102,9 +109,7 @@ def _numbered_graph(artists: DataFrame, *carried: str) -> tuple[DataFrame, DataF
     Loops then shuffle and compare fixed-width numbers instead of text.
     """
     rows = artists.selectExpr("id", "array_distinct(related_artists) AS related", *carried)
-    nodes = materialize(
-        rows.sortWithinPartitions("id").withColumn("node", F.monotonically_increasing_id())
-    )
+    nodes = number_rows(rows, ["id"], "node")
     entries = nodes.selectExpr("node AS src", "explode(related) AS id")
     edges = skew_join(entries, nodes.selectExpr("id", "node AS dst"), "id")
     return nodes.drop("related"), edges.where("src != dst").select("src", "dst")

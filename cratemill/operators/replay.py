@@ -41,7 +41,8 @@ def last_pages(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     pages = marks.groupBy(*REQUEST).agg(
         F.max("continues").alias("continues"), F.max("followed").alias("followed")
     )
-    landed = pages.where(f"continues IS NOT NULL AND page_offset >= 0 AND page_offset % {page_size} = 0")
+    on_the_way = f"page_offset >= 0 AND page_offset % {page_size} = 0"
+    landed = pages.where(f"continues IS NOT NULL AND {on_the_way}")
     lists = landed.groupBy(*_LIST).agg(
         F.min("page_offset").alias("first_offset"),
         F.expr("min(if(continues AND followed, NULL, page_offset)) AS last_offset"),

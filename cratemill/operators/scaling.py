@@ -23,13 +23,11 @@ class Scaling:
     @classmethod
     def fit(cls, songs: DataFrame) -> "Scaling":
         """Measure ``songs`` in one pass."""
-        summaries = songs.selectExpr(
-            *(
-                f"(count({m}), coalesce(avg({m}), 0D), if(min({m}) < max({m}), stddev_pop({m}), 0D))"
-                for m in MEASURES
-            )
-        )
-        return cls(*zip(*summaries.first()))
+        summaries = [
+            f"(count({m}), coalesce(avg({m}), 0D), if(min({m}) < max({m}), stddev_pop({m}), 0D))"
+            for m in MEASURES
+        ]
+        return cls(*zip(*songs.selectExpr(*summaries).first()))
 
     def standardize(self, songs: DataFrame) -> DataFrame:
         """Replace each measure with its distance from the mean in deviations, or 0 if constant."""

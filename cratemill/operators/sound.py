@@ -64,7 +64,8 @@ class LinearModel:
 
     def choose(self, songs: DataFrame) -> DataFrame:
         """Standardize fully measured songs and add ``choice``, the index of their highest score."""
-        best = "int(array_position(scores, array_max(scores))) - 1 AS choice"
+        # A choice that cannot be null keeps a later join from repeating the scoring in a filter.
+        best = "int(coalesce(array_position(scores, array_max(scores)), 1)) - 1 AS choice"
         return self.score(songs).selectExpr("*", best).drop("scores")
 
 
@@ -91,9 +92,11 @@ def measure_correlations(songs: DataFrame) -> DataFrame:
 def fit_axes(songs: DataFrame, count: int) -> tuple[LinearModel, list[float]]:
     """The first principal axes of fully measured songs, and each one's share of the variance."""
     scaling = Scaling.fit(songs)
-    products = [f"coalesce(avg({a} * {b}), 0D)" for a, b in combinations_with_replacement(MEASURES, 2)]
+    pairs = combinations_with_replacement(MEASURES, 2)
+    products = [f"coalesce(avg({a} * {b}), 0D)" for a, b in pairs]
+    upper_half = scaling.standardize(songs).selectExpr(*products).first()
     covariance = np.zeros((len(MEASURES), len(MEASURES)))
-    covariance[np.triu_indices(len(MEASURES))] = scaling.standardize(songs).selectExpr(*products).first()
+    covariance[np.triu_indices(len(MEASURES))] = upper_half
     variances, vectors = np.linalg.eigh(covariance, UPLO="U")
     axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in vectors.T[::-1][:count]]
     shares = variances[::-1][:count] / (variances.sum() or 1.0)
@@ -111,8 +114,8 @@ def place_on_axes(model: LinearModel, songs: DataFrame) -> DataFrame:
 def fit_clusters(songs: DataFrame, count: int, seed: int = 0) -> LinearModel:
     """Cluster fully measured songs by k-means. The model's weights are the centres.
 
-    The nearest centre ``c`` to ``x`` is the one with the highest score ``c·x - c·c/2``. If many equal
-    songs leave a cluster empty, the fit is repeated with a more thorough start.
+    The nearest centre ``c`` to ``x`` is the one with the highest score ``c·x - c·c/2``. If many
+    equal songs leave a cluster empty, the fit is repeated with a more thorough start.
     """
     scaling = Scaling.fit(songs)
     if not any(scaling.deviations):

@@ -118,7 +118,8 @@ def _summarize_small_groups(rows: DataFrame, request: _Request) -> DataFrame:
         rows = rows.selectExpr("*", "explode(array_repeat(true, int(weight)))")
     spread = "stddev_pop" if request.population else "stddev_samp"
     collected = ", ".join(
-        f"struct(avg({m}) AS mean, {spread}({m}) AS std, sort_array(collect_list(double({m}))) AS sorted)"
+        f"struct(avg({m}) AS mean, {spread}({m}) AS std,"
+        f" sort_array(collect_list(double({m}))) AS sorted)"
         for m in request.measures
     )
 
@@ -161,7 +162,7 @@ def _summarize_large_groups(rows: DataFrame, request: _Request) -> DataFrame:
 def _select_quantiles(
     values: DataFrame, parts: DataFrame, series: list[str], percentiles: Sequence[int]
 ) -> DataFrame:
-    """The array of exact ``quantiles`` of each series, given the counts of its bands in ``parts``."""
+    """The array of exact ``quantiles`` of each series, given its bands' counts in ``parts``."""
     band = [*series, "band"]
     ranks = [_rank(percentile, "total") for percentile in percentiles]
     of_series = Window.partitionBy(*series)

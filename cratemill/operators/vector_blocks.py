@@ -90,7 +90,7 @@ def _nearest_within(stretch: pa.Table, count: int) -> pa.RecordBatch:
 
     distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
     offsets = np.arange(len(ids) + 1, dtype=np.int32) * nearest.shape[1]
-    lists = [pa.ListArray.from_arrays(offsets, found.ravel()) for found in (ids[nearest], distances)]
+    lists = [pa.ListArray.from_arrays(offsets, part.ravel()) for part in (ids[nearest], distances)]
     return pa.record_batch([ids, *lists], _FOUND)
 
 

@@ -9,7 +9,7 @@ from cratemill.sources.workspace import Workspace
 
 
 def song_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build one readable row per song with its album, artists and genres. Writes ``song_details``."""
+    """Build a readable row per song, with album, artists and genres. Writes ``song_details``."""
     work = Workspace(spark, data_dir, out_dir)
     names = ("songs", "albums", "artists", "artists_songs", "artists_genres", "genres")
     details = credits.song_details(*(work.read(f"db_{name}") for name in names))
@@ -24,7 +24,8 @@ def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the same recording stored under several song ids, and name the one to keep."""
-    return credits.repeated_recordings(*read_tables(spark, data_dir, "db_songs", "db_artists_songs"))
+    tables = read_tables(spark, data_dir, "db_songs", "db_artists_songs")
+    return credits.repeated_recordings(*tables)
 
 
 def genre_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:

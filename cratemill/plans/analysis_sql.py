@@ -70,7 +70,8 @@ WITH complete AS (
         coalesce((value - avg(value) OVER m) / nullif(stddev_pop(value) OVER m, 0), 0) AS z
     FROM complete WINDOW m AS (PARTITION BY measure)
 ), centres AS (
-    SELECT genre, measure, avg(z) AS z FROM standardized JOIN {MEMBERSHIPS} USING (song) GROUP BY ALL
+    SELECT genre, measure, avg(z) AS z
+    FROM standardized JOIN {MEMBERSHIPS} USING (song) GROUP BY ALL
 ), distances AS (
     SELECT a.genre, b.genre AS neighbour, round(sqrt(sum((a.z - b.z) ** 2)), 6) AS distance
     FROM centres a JOIN centres b ON a.measure = b.measure AND a.genre <> b.genre GROUP BY ALL

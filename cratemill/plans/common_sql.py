@@ -15,7 +15,7 @@ def first_rows(table: str, order: str = "seq") -> str:
 
 
 def folded(text: str) -> str:
-    """A caseless match key. DuckDB maps letters one to one, so common expansions are spelled out."""
+    """A caseless match key. DuckDB maps letters one to one, so common expansions are listed."""
     for letter in "ßẞİﬁﬂ":
         text = f"replace({text}, '{letter}', '{letter.casefold()}')"
     return f"replace(lower({text}), 'ς', 'σ')"
@@ -24,7 +24,8 @@ def folded(text: str) -> str:
 def best_editions(albums: str, order: str = "seq") -> str:
     """A subquery for the edition with most markets among albums with distinct ids."""
     return f"""(FROM {albums} WHERE len(markets) > 0
-        QUALIFY row_number() OVER (PARTITION BY {EDITION} ORDER BY len(markets) DESC, {order}) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {EDITION} ORDER BY len(markets) DESC, {order}) = 1)"""
 
 
 def is_source_id(text: str) -> str:
@@ -46,7 +47,8 @@ def name_to_uuid(text: str) -> str:
 def measure_rows(rows: str, keep: str) -> str:
     """A subquery with one row per row and ``measure``, and its ``value`` even if that is null."""
     values = ", ".join(f"{measure}::DOUBLE" for measure in MEASURES)
-    return f"(SELECT {keep}, unnest({list(MEASURES)}) AS measure, unnest([{values}]) AS value FROM {rows})"
+    return f"""(SELECT {keep}, unnest({list(MEASURES)}) AS measure, unnest([{values}]) AS value
+        FROM {rows})"""
 
 
 def profile(rows: str, keys: str, deviation: str, counted: bool = False) -> str:
@@ -70,8 +72,8 @@ KEYED_ALBUMS = f"""(SELECT * REPLACE ({id_to_uuid("id")} AS id)
 KEYED_SONGS = f"""(SELECT * REPLACE ({id_to_uuid("id")} AS id, {id_to_uuid("album")} AS album)
     FROM {MERGED_SONGS} m WHERE {is_source_id("m.id")} AND {is_source_id("m.album")})"""
 
-IS_USABLE = "(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"
-USABLE_RESPONSES = f"""(FROM (SELECT *, CASE WHEN {IS_USABLE} THEN body::JSON END AS doc FROM responses)
+IS_USABLE = "(status = 200 AND if(json_valid(body), json_type(body) = 'OBJECT', false))"
+USABLE_RESPONSES = f"""(FROM (SELECT *, if({IS_USABLE}, body::JSON, NULL) AS doc FROM responses)
     WHERE doc IS NOT NULL)"""
 
 GENRE_PATHS = """(SELECT t.genre, c.artist, s.*
@@ -81,5 +83,6 @@ GENRE_PATHS = """(SELECT t.genre, c.artist, s.*
     JOIN db_artists_genres t ON t.artist = c.artist)"""
 NAMED_TAGS = """(SELECT DISTINCT t.artist, g.name AS genre
     FROM db_artists_genres t JOIN db_genres g ON g.id = t.genre)"""
-MEMBERSHIPS = f"(SELECT DISTINCT song, genre FROM db_artists_songs JOIN {NAMED_TAGS} USING (artist))"
+MEMBERSHIPS = f"""(SELECT DISTINCT song, genre
+    FROM db_artists_songs JOIN {NAMED_TAGS} USING (artist))"""
 GENRE_MEMBERS = f"(SELECT m.genre, s.* FROM {MEMBERSHIPS} m JOIN db_songs s ON s.id = m.song)"

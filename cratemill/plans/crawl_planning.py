@@ -47,7 +47,7 @@ def album_list_requests(
     *,
     min_followers: int = MIN_FOLLOWERS,
 ) -> DataFrame:
-    """Ask for the first album page of kept artists without albums. Writes ``album_list_requests``."""
+    """Ask for the albums of kept artists who have none yet. Writes ``album_list_requests``."""
     work = Workspace(spark, data_dir, out_dir)
     wanted = kept_artists(work.read("raw_artists"), min_followers)
     credited = work.read("raw_albums").selectExpr("explode(artists) AS id")

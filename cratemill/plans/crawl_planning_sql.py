@@ -50,7 +50,8 @@ FROM (SELECT id FROM raw_songs EXCEPT SELECT id FROM raw_features)"""
 
 CAPPED_ALBUM_BATCHES = f"""
 SELECT place // 20 AS batch, list(id ORDER BY place) AS ids
-FROM (SELECT id, row_number() OVER (ORDER BY len(markets), seq DESC) - 1 AS place FROM {KEPT_ALBUMS})
+FROM (SELECT id, row_number() OVER (ORDER BY len(markets), seq DESC) - 1 AS place
+      FROM {KEPT_ALBUMS})
 GROUP BY batch HAVING batch < 13050"""
 
 # The keys that each stage wants, and those that it has done.

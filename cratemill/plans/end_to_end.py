@@ -117,7 +117,8 @@ def _replay(stages: Stages, min_followers: int, types: Sequence[str]) -> dict[st
         lambda: stages.table("raw/parsed_responses", lambda: nest_rows(responses)),
         lambda: stages.table("raw/last_pages", lambda: replay.last_pages(responses)),
     )
-    stages.table("quarantine/responses", lambda: unreadable(about_artists).union(unreadable(nested)))
+    damaged = unreadable(about_artists).union(unreadable(nested))
+    stages.table("quarantine/responses", lambda: damaged)
 
     def crawl_artists() -> DataFrame:
         rows = identified_rows(about_artists, "artists")
@@ -126,7 +127,8 @@ def _replay(stages: Stages, min_followers: int, types: Sequence[str]) -> dict[st
 
     def crawl_albums() -> DataFrame:
         pages = replay.pages_in_reach(nested, ends, "artist_albums", artists)
-        return cleaning.kept_albums(cleaning.albums_of_type(identified_rows(pages, "albums"), types))
+        listed = cleaning.albums_of_type(identified_rows(pages, "albums"), types)
+        return cleaning.kept_albums(listed)
 
     def crawl_songs() -> DataFrame:
         further_pages = replay.pages_in_reach(nested, ends, "album_tracks", albums)

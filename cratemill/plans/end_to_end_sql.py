@@ -40,10 +40,10 @@ def _first_ingested(rows: str) -> str:
     return first_rows(f"({rows}) WHERE id IS NOT NULL", "seq, position")
 
 
+_LANDED_ALBUMS = best_editions(_first_ingested(ingest_sql.INGESTED_ALBUMS), "seq, position")
 _LANDED_SONGS = f"""(
     FROM {_first_ingested(ingest_sql.INGESTED_SONGS)}
     JOIN {_first_ingested(ingest_sql.INGESTED_FEATURES)} USING (id)
-    WHERE album IN (
-        SELECT id FROM {best_editions(_first_ingested(ingest_sql.INGESTED_ALBUMS), "seq, position")}))"""
+    WHERE album IN (SELECT id FROM {_LANDED_ALBUMS}))"""
 
 LANDED_ALBUM_PROFILE = profile(_LANDED_SONGS, "album", "stddev_pop")

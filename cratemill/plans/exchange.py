@@ -1,8 +1,8 @@
 """Jobs that read and write the crawl's CSV files.
 
-The input is ``crawl_files``, a table with the whole text of one file per row. Records that are torn,
-lack an id or hold a cell of the wrong type go to ``quarantine/<kind>_records`` with their file and
-the reason; repeated headers are skipped.
+The input is ``crawl_files``, a table with the whole text of one file per row. Records that are
+torn, lack an id or hold a cell of the wrong type go to ``quarantine/<kind>_records`` with their
+file and the reason; repeated headers are skipped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +59,8 @@ def export_songs_csv(
 ) -> DataFrame:
     """Write the raw songs to ``songs.csv``, and return the cells that a reader finds there."""
     work = Workspace(spark, data_dir, out_dir)
-    path = work.export("songs", work.read("raw_songs").select(*_SONG_COLUMNS), append=append)
+    songs = work.read("raw_songs").select(*_SONG_COLUMNS).replace("", None)
+    path = work.export("songs", songs, append=append)
     return csv_files.read_csv_text(spark, path, _SONG_COLUMNS)
 
 

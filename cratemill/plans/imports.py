@@ -38,7 +38,8 @@ def import_crawl_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Turn a crawl's CSV files into the four ``raw_<kind>`` tables, and list the rows' ids.
 
     ``data_dir`` holds ``<kind>.csv`` for each kind, as a file or a folder of files. ``seq`` counts
-    records in the order of the files' paths and within each file; ``fetched_at`` is the file's time.
+    records in the order of the files' paths and within each file; ``fetched_at`` is the file's
+    time.
     """
     work = Workspace(spark, data_dir, out_dir)
 
@@ -49,7 +50,7 @@ def import_crawl_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def import_catalog_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the eight ``<name>.csv`` of a database load into ``db_<name>`` tables, and count rows."""
+    """Turn the eight ``<name>.csv`` of a database load into ``db_<name>``, and count rows."""
     work = Workspace(spark, data_dir, out_dir)
 
     def convert(name: str) -> DataFrame:

@@ -50,7 +50,9 @@ def _ingest(work: Workspace, kind: str) -> DataFrame:
 
     # Both outputs follow the journal batch by batch, which also completes an interrupted run.
     rows = CsvLog(spark, work.path(f"{kind}.csv"))
-    quarantine = AppendTable(spark, work.path("quarantine", f"{kind}_responses"), TABLES["responses"])
+    quarantine = AppendTable(
+        spark, work.path("quarantine", f"{kind}_responses"), TABLES["responses"]
+    )
     for batch in range(min(rows.next_batch(), quarantine.next_batch()), journal.next_batch()):
         entries = journal.read(batch)
         in_order = unnest_rows(entries.orderBy("seq"), kind).select(*RECORDS[kind].names)

@@ -6,7 +6,9 @@ from cratemill.plans.common_sql import USABLE_RESPONSES, first_rows
 from cratemill.schemas import FEATURES
 
 _CREDITED = {"id": "VARCHAR", "name": "VARCHAR", "artists": [{"id": "VARCHAR"}]}
-_ARTIST = {"id": "VARCHAR", "name": "VARCHAR", "followers": {"total": "BIGINT"}, "genres": ["VARCHAR"]}
+_ARTIST = {
+    "id": "VARCHAR", "name": "VARCHAR", "followers": {"total": "BIGINT"}, "genres": ["VARCHAR"]
+}
 _ALBUM = _CREDITED | {
     "album_type": "VARCHAR",
     "release_date": "VARCHAR",
@@ -32,7 +34,8 @@ def _numbered(endpoint: str, entries: str) -> str:
     """A row per entry ``e`` of a list in each usable response, with its ``position``."""
     return f"""(SELECT seq, request_id, unnest(entries) AS e,
             (generate_subscripts(entries, 1) - 1)::INT AS position
-        FROM (SELECT *, {entries} AS entries FROM {USABLE_RESPONSES} WHERE endpoint = '{endpoint}'))"""
+        FROM (SELECT *, {entries} AS entries
+              FROM {USABLE_RESPONSES} WHERE endpoint = '{endpoint}'))"""
 
 
 _RELATED = _entries("doc->'artists'", _ARTIST)
@@ -43,7 +46,8 @@ ARTIST_MENTIONS = f"""(SELECT seq, position, e.id, e.name, e.followers.total AS
 
 INGESTED_ARTISTS = f"""
 SELECT r.seq, d.id, d.name, d.followers, d.genres, [a.id FOR a IN {_RELATED}] AS related_artists
-FROM {USABLE_RESPONSES} r JOIN {first_rows(ARTIST_MENTIONS, "seq, position")} d ON d.id = r.request_id
+FROM {USABLE_RESPONSES} r
+JOIN {first_rows(ARTIST_MENTIONS, "seq, position")} d ON d.id = r.request_id
 WHERE r.endpoint = 'related_artists'"""
 
 INGESTED_ALBUMS = f"""
@@ -53,7 +57,8 @@ FROM {_numbered("artist_albums", _entries("doc->'items'", _ALBUM))}"""
 
 INGESTED_SONGS = f"""
 WITH track_lists AS (
-    SELECT seq, position AS list_no, e.id AS album, {_entries("e.tracks->'items'", _TRACK)} AS tracks
+    SELECT seq, position AS list_no, e.id AS album,
+        {_entries("e.tracks->'items'", _TRACK)} AS tracks
     FROM {_numbered("albums", _entries("doc->'albums'", {"id": "VARCHAR", "tracks": "JSON"}))}
     UNION ALL
     SELECT seq, 0, request_id, {_entries("doc->'items'", _TRACK)}

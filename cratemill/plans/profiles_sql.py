@@ -3,7 +3,9 @@
 from cratemill.plans.common_sql import GENRE_MEMBERS, GENRE_PATHS, MEMBERSHIPS, profile
 
 _CREDITED_SONGS = """(SELECT s.* REPLACE (a.id AS id)
-    FROM db_artists_songs c JOIN db_artists a ON a.id = c.artist JOIN db_songs s ON s.id = c.song)"""
+    FROM db_artists_songs c
+    JOIN db_artists a ON a.id = c.artist
+    JOIN db_songs s ON s.id = c.song)"""
 
 _RELEASED_SONGS = """(SELECT year(a.release_date)::INT AS release_year, a.type, s.*
     FROM db_songs s JOIN db_albums a ON a.id = s.album

@@ -104,7 +104,8 @@ def genre_classifier(
     accuracy = predictions.where("label IS NOT NULL AND held_out").selectExpr(
         "count(*) AS songs", "avg(double(predicted <=> label)) AS accuracy"
     )
-    _, report = work.write_all({"genre_model": model.to_table(spark), "held_out_accuracy": accuracy})
+    work.write("genre_model", model.to_table(spark))
+    report = work.write("held_out_accuracy", accuracy)
     log.info("on %s held-out songs the accuracy is %s", *report.first())
     return predictions.select("song", "label", "held_out", "predicted")
 

@@ -30,6 +30,11 @@ def build_session(name: str = "cratemill", cores: int | None = None) -> SparkSes
     return spark
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode and not on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use ``settings`` for the length of a block, where the session has no values of its own."""

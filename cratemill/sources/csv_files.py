@@ -18,7 +18,6 @@ _WRITE_OPTIONS = {
     **_DIALECT,
     "header": True,
     "lineSep": "\n",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -33,7 +32,10 @@ _COUNTS = ("followers",)
 
 
 def write_csv(df: DataFrame, path: str, *, append: bool = False) -> None:
-    """Write ``df`` as a folder of headered CSV files, replacing it or appending to it."""
+    """Write ``df`` as a folder of headered CSV files, replacing it or appending to it.
+
+    Empty text is written as a quoted empty cell, which a database load can tell from null.
+    """
     spelled = {
         field.name: cells.encode_cell(F.col(field.name), field.dataType)
         for field in df.schema

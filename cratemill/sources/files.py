@@ -30,21 +30,36 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name below ``parent``, to be removed when the application ends."""
-    path = child(parent, f"scratch-{uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
     one, other = _qualified(spark, first), _qualified(spark, second)
     return one.startswith(other) or other.startswith(one)
 
 
+class TemporaryFolder:
+    """A newly made folder below ``parent``, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self._path = child(parent, f"scratch-{uuid4().hex}")
+        self._handed_out: set[str] = set()
+        file_system, location = _locate(spark, self._path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        path = child(self._path, uuid4().hex)
+        self._handed_out.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove what lies at a path from ``new_path``. Any other path raises ``KeyError``."""
+        self._handed_out.remove(path)
+        file_system, location = _locate(self._spark, path)
+        file_system.delete(location, True)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     return child(file_system.makeQualified(location).toString(), "")

@@ -7,47 +7,49 @@ chooses a join strategy.
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cratemill.sources import files
+from cratemill.session import on_one_machine
+from cratemill.sources.files import TemporaryFolder, child
 from cratemill.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_OWN = "cratemill"
 
-# The scratch folder that an application has made in a shared folder.
-_scratch_folders: dict[tuple[str, str], str] = {}
+# The scratch folder of each application in each shared folder, and where each scratch table lies.
+_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_tables: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as the session names it.
+    """The library's place in the folder that all executors can reach, as the session names it.
 
     Only a session that runs on one machine may do without the setting.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cratemill-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not on_one_machine(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cratemill-"))
+        folder = context.getCheckpointDir()
+    return child(folder, "cratemill")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return files.child(shared_folder(spark), _OWN, f"{purpose}-{uuid4().hex}")
+    """A path in the shared folder that nothing has used before, for outputs that are to stay."""
+    return child(shared_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a scan of it, valid until the application ends."""
-    spark = df.sparkSession
-    place = (spark.sparkContext.applicationId, shared_folder(spark))
-    if place not in _scratch_folders:
-        _scratch_folders[place] = files.make_temporary_folder(spark, files.child(place[1], _OWN))
-    return write_table(df, files.child(_scratch_folders[place], uuid4().hex))
+    folder = _scratch_folder(df.sparkSession)
+    path = folder.new_path()
+    stored = write_table(df, path)
+    _tables[stored] = (folder, path)
+    return stored
 
 
 def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int | float | None]:
@@ -60,3 +62,18 @@ def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int |
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``df`` and count its rows during the same write."""
     return materialize_with(df, F.count("*"))
+
+
+def discard(df: DataFrame) -> None:
+    """Free a table from ``materialize`` that a loop is done with. Any other is left alone."""
+    if df in _tables:
+        folder, path = _tables.pop(df)
+        folder.remove(path)
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, parent)
+    if owner not in _folders:
+        _folders[owner] = TemporaryFolder(spark, parent)
+    return _folders[owner]

@@ -117,7 +117,7 @@ class KeyedTable(_ParquetBatches):
         return self._overlay(snapshot, latest.select("row.*"))
 
     def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make ``rows`` the whole table as of the given batch, unless that batch is already there."""
+        """Make ``rows`` the whole table as of the given batch, unless that is already there."""
         if batch not in self.commits():
             self._store(rows.select(*self.schema.names), batch, "snapshot")
 

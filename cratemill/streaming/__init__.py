@@ -1,5 +1,6 @@
 """Structured Streaming forms of ingest, deduplication, merging and monitoring.
 
 ``feeds`` reads landing folders and runs queries, ``state`` holds the stateful transformations, and
-``jobs`` puts them together. ``jobs_sql`` states the jobs' final results in DuckDB's SQL for the tests.
+``jobs`` puts them together. ``jobs_sql`` states the jobs' final results in DuckDB's SQL for the
+tests.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cratemill.schemas import TABLES
-from cratemill.session import preferring
+from cratemill.session import on_one_machine, preferring
 from cratemill.sources import files
 from cratemill.sources.stored import BatchFolder
 from cratemill.sources.tables import InputError, table_path
@@ -41,7 +41,11 @@ def read_feed(work: Workspace, table: str, files_per_batch: int | None = None) -
 def catch_up(writer: DataStreamWriter, work: Workspace, name: str) -> None:
     """Process everything that has landed since the last run of the query ``name``, then stop."""
     checkpointed = writer.option("checkpointLocation", work.path("checkpoints", name))
-    with preferring(work.spark, _STATE_ON_DISK):
+    settings = dict(_STATE_ON_DISK)
+    if on_one_machine(work.spark):
+        # A stream never merges its partitions, and each of the default 200 opens a state store.
+        settings["spark.sql.shuffle.partitions"] = str(work.spark.sparkContext.defaultParallelism)
+    with preferring(work.spark, settings):
         query = checkpointed.trigger(availableNow=True).start()
     query.awaitTermination()
 

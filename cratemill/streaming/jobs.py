@@ -1,22 +1,23 @@
 """Streaming jobs. Each processes what has landed since its last run and returns its whole table.
 
 The input tables are landing folders that gain Parquet files. The checkpoint and the output table
-both live in ``out_dir``; run again with the same folder, a job carries on, and after a stop it loses
-and doubles nothing. ``files_per_batch`` bounds the size of a batch and does not change the result.
+both live in ``out_dir``; run again with the same folder, a job carries on, and after a stop it
+loses and doubles nothing. ``files_per_batch`` bounds the size of a batch and does not change the
+result.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratemill.operators.cleaning import with_edition
+from cratemill.operators.cleaning import available_albums, with_edition
 from cratemill.operators.crawl_state import artist_activity, hourly_outcomes
 from cratemill.operators.flatten import SELF_CONTAINED_KINDS, nest_rows, unnest_rows
 from cratemill.operators.profiles import genre_paths, song_columns
 from cratemill.operators.skew import skew_join
 from cratemill.schemas import DOUBLE, INSTANT, LONG, MEASURES, TABLES, TEXT, struct_of
 from cratemill.sources.responses import unreadable
-from cratemill.sources.scratch import materialize
+from cratemill.sources.scratch import discard, materialize
 from cratemill.sources.stored import AppendTable, KeyedTable
 from cratemill.sources.workspace import Workspace, side_by_side
 from cratemill.streaming import state
@@ -55,6 +56,7 @@ def stream_ingest(
             partial(quarantine.append, unreadable(parsed), batch),
             *(partial(tables[kind].append, unnest_rows(parsed, kind), batch) for kind in tables),
         )
+        discard(parsed)
 
     catch_up(nested.writeStream.foreachBatch(append), work, "ingest")
     albums, songs, features = (
@@ -93,8 +95,8 @@ def stream_dedup_albums_within(
 ) -> DataFrame:
     """Append albums to ``new_albums`` unless they were also fetched in the ``hours`` before.
 
-    Files must land in order of ``fetched_at``. Only the ids of the last ``hours`` are remembered, in
-    ``recent_albums``. Spark's own deduplication within a watermark does not fit, because here a
+    Files must land in order of ``fetched_at``. Only the ids of the last ``hours`` are remembered,
+    in ``recent_albums``. Spark's own deduplication within a watermark does not fit, because here a
     suppressed fetch starts the wait again.
     """
     work = Workspace(spark, data_dir, out_dir)
@@ -133,7 +135,7 @@ def stream_merge_features_within(
     lateness_hours: float = 24,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append to ``song_feature_pairs`` the songs and features fetched within ``hours`` of each other.
+    """Append songs and features fetched at most ``hours`` apart to ``song_feature_pairs``.
 
     Files must land in order of ``fetched_at``, give or take ``lateness_hours``.
     """
@@ -156,12 +158,14 @@ def stream_canonical_albums(
     work = Workspace(spark, data_dir, out_dir)
     shown = ["id", "name", "artists", "total_tracks", "market_count"]
     albums = with_edition(read_feed(work, "raw_albums", files_per_batch))
-    arrivals = state.first_sightings(albums.select(*shown, "seq", "edition")).where("market_count > 0")
+    arrivals = available_albums(state.first_sightings(albums.select(*shown, "seq", "edition")))
     schema = struct_of(arrivals.schema, editions=LONG)
     table = KeyedTable(spark, work.path("best_editions"), schema, ["edition"])
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        table.merge(state.better_editions(table.read(), materialize(rows)), batch=batch)
+        arrived = materialize(rows)
+        table.merge(state.better_editions(table.read(), arrived), batch=batch)
+        discard(arrived)
 
     catch_up(into_table(arrivals, table, upsert), work, "best_editions")
     return table.read().select(*shown, "editions")

@@ -20,7 +20,8 @@ FIRST_SEEN_SONGS = f"SELECT seq, {SONG_COLUMNS} FROM {first_rows('raw_songs')}"
 
 ALBUMS_AFTER_A_QUIET_DAY = """
 FROM raw_albums QUALIFY coalesce(
-    fetched_at > lag(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at, seq) + INTERVAL 24 HOURS,
+    fetched_at > lag(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at, seq)
+                 + INTERVAL 24 HOURS,
     true)"""
 
 PAIRS_WITHIN_A_DAY = f"""
@@ -39,7 +40,8 @@ SELECT id, discovered_seq, expanded_seq, coalesce(expansions, 0) AS expansions
 FROM (SELECT id, min(seq) AS discovered_seq
       FROM {ingest_sql.ARTIST_MENTIONS} WHERE id IS NOT NULL GROUP BY id)
 FULL JOIN (SELECT request_id AS id, min(seq) AS expanded_seq, count(*) AS expansions
-           FROM {USABLE_RESPONSES} WHERE endpoint = 'related_artists' GROUP BY request_id) USING (id)"""
+           FROM {USABLE_RESPONSES} WHERE endpoint = 'related_artists'
+           GROUP BY request_id) USING (id)"""
 
 HOURLY_OUTCOMES = """
 SELECT to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS hour_start, endpoint,

@@ -41,7 +41,9 @@ def first_matches(songs: DataFrame, features: DataFrame) -> DataFrame:
     sides = _stamped(songs.drop("fetched_at"), "song").unionByName(
         _stamped(features.drop("fetched_at"), "features"), allowMissingColumns=True
     )
-    firsts = sides.groupBy("id").agg(F.min("song").alias("song"), F.min("features").alias("features"))
+    firsts = sides.groupBy("id").agg(
+        F.min("song").alias("song"), F.min("features").alias("features")
+    )
     completed = firsts.dropna().where(f"{_THIS_BATCH} IN (song.batch, features.batch)")
     merged = completed.select("id", "song.*", "features.*")
     return merged.select(*RECORDS["songs"].names, *FEATURES.names)
@@ -53,8 +55,9 @@ def pairs_within(
     """Pair song and feature rows of an id that were fetched at most ``hours`` apart.
 
     A row leaves the state once no partner can come that is less than ``lateness_hours`` late. The
-    join key includes a slot of time, so that the fetches of a hot id spread over tasks and far-apart
-    ones are never compared. A features row waits in the two slots its partners can fall in.
+    join key includes a slot of time, so that the fetches of a hot id spread over tasks and
+    far-apart ones are never compared. A features row waits in the two slots its partners can fall
+    in.
     """
     gap = int(hours * _MICROS_PER_HOUR)
     slot = max(2 * gap, 1)
@@ -91,12 +94,13 @@ def after_quiet_spells(rows: DataFrame, recent: DataFrame, hours: float) -> Data
     """The rows of a batch whose id was not fetched in the ``hours`` before them.
 
     ``recent`` holds ids of earlier batches with their latest ``fetched_at``. Time is cut into slots
-    of ``hours``. Within a slot only an id's first row can pass, so each id is reduced to one row per
-    slot before any rows are compared.
+    of ``hours``. Within a slot only an id's first row can pass, so each id is reduced to one row
+    per slot before any rows are compared.
     """
     gap = int(hours * _MICROS_PER_HOUR)
     fetches = rows.select("id", "fetched_at", "seq").unionByName(recent, allowMissingColumns=True)
-    slots = fetches.groupBy("id", F.expr(_slot("unix_micros(fetched_at)", gap + 1)).alias("slot")).agg(
+    slot = F.expr(_slot("unix_micros(fetched_at)", gap + 1)).alias("slot")
+    slots = fetches.groupBy("id", slot).agg(
         F.min(F.struct("fetched_at", "seq")).alias("first"), F.max("fetched_at").alias("last_at")
     )
     previous = F.lag("last_at").over(Window.partitionBy("id").orderBy("slot"))

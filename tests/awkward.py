@@ -44,7 +44,8 @@ class AwkwardCatalog:
         self.random = random.Random(seed)
         sizes = {"artists": ("R", 24), "albums": ("L", 60), "songs": ("-", 110)}
         self.good_ids = {
-            kind: [source_id(prefix, n) for n in range(size)] for kind, (prefix, size) in sizes.items()
+            kind: [source_id(prefix, n) for n in range(size)]
+            for kind, (prefix, size) in sizes.items()
         }
         self.ids = {
             kind: ids + [twin[:-1] + "P" for twin in ids[:4]] + MALFORMED_IDS
@@ -59,7 +60,9 @@ class AwkwardCatalog:
             for kind, size in sizes.items()
         }
         kinds = [*RECORDS] * 4
-        files = [{"file_id": 3 * n, "kind": k, "content": self.file(k)} for n, k in enumerate(kinds)]
+        files = [
+            {"file_id": 3 * n, "kind": k, "content": self.file(k)} for n, k in enumerate(kinds)
+        ]
         self.random.shuffle(files)
         responses = self.arrivals([self.response() for _ in range(400)])
         return {**raw, **self.database(), "crawl_files": files, "responses": responses}
@@ -120,7 +123,9 @@ class AwkwardCatalog:
         writer.writerow(header)
         for _ in range(self.random.choice([0, 30, 60, 60])):
             cells = [self.cell(name, value) for name, value in self.record(kind).items()]
-            wrong = self.random.choice(["n/a", "1.5", "1e999", " 1", "[1]", '["a"', '["a"] x', "true"])
+            wrong = self.random.choice(
+                ["n/a", "1.5", "1e999", " 1", "[1]", '["a"', '["a"] x', "true"]
+            )
             spoiled = [wrong if i == 1 + len(wrong) % 4 else cell for i, cell in enumerate(cells)]
             damage = [header, [], cells[:-1], [*cells, ""], ["", *cells[1:]], spoiled, spoiled]
             writer.writerow(self.random.choice(damage) if self.random.random() < 0.3 else cells)
@@ -161,7 +166,9 @@ class AwkwardCatalog:
         album_ids, albums = self.lookup(
             "albums", lambda one: {"id": self.maybe(one), "tracks": self.maybe(self.page("songs"))}
         )
-        song_ids, features = self.lookup("songs", lambda one: {"id": self.maybe(one), **self.features()})
+        song_ids, features = self.lookup(
+            "songs", lambda one: {"id": self.maybe(one), **self.features()}
+        )
         offset = self.random.choice([0, 0, 50, 100, None])
         related = {"artists": self.some(lambda: self.document("artists"), 4)}
         endpoint, request_id, page_offset, document = self.random.choices(
@@ -175,10 +182,14 @@ class AwkwardCatalog:
             ],
             weights=[1, 12, 20, 12, 8, 12],
         )[0]
-        body = json.dumps(document, indent=self.pick([None, 1]), ensure_ascii=self.pick([True, False]))
+        body = json.dumps(
+            document, indent=self.pick([None, 1]), ensure_ascii=self.pick([True, False])
+        )
         if self.random.random() < 0.1:
             cut = body[: self.random.randrange(len(body))]
-            body = self.random.choice([cut, cut, body + " x", body + body, f"[{body}]", "null", "", None])
+            body = self.random.choice(
+                [cut, cut, body + " x", body + body, f"[{body}]", "null", "", None]
+            )
         status = self.random.choice([200] * 15 + [429, 500])
         fields = (endpoint, request_id, page_offset, status, body)
         return dict(zip(("endpoint", "request_id", "page_offset", "status", "body"), fields))
@@ -202,7 +213,9 @@ class AwkwardCatalog:
                 {**self.record("songs"), **self.features(), "id": key, "album": self.pick(albums)}
                 for key in songs[:-12]
             ],
-            "db_genres": [{"id": genre_key(name), "name": name} for name in [*GENRES[:-1], "unused"]],
+            "db_genres": [
+                {"id": genre_key(name), "name": name} for name in [*GENRES[:-1], "unused"]
+            ],
             "db_artists_songs": [{"artist": artist, "song": song} for artist, song in credits],
             "db_artists_genres": [{"artist": artist, "genre": genre} for artist, genre in tags],
         }

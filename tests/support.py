@@ -37,7 +37,7 @@ def response(endpoint, request_id, document, page_offset=None):
 
 
 def arrow_table(name, rows):
-    """Rows of an input table from dicts. Missing columns are null, but arrival order is filled in."""
+    """Rows of an input table from dicts. Missing columns are null, except those of arrival."""
     filled = [
         {"seq": number, "fetched_at": hours_in(number / 60), **row}
         for number, row in enumerate(rows, 1)
@@ -106,7 +106,7 @@ def plan_of(df):
 
 
 def assert_scalable(df):
-    """Refuse plans that pair all rows, run Python per row or give one task a window over all rows."""
+    """Refuse plans that pair all rows, run Python per row or rank a whole group in one task."""
     plan = plan_of(df)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
@@ -132,7 +132,7 @@ def settings(spark, values):
 
 @contextmanager
 def as_if_huge(spark):
-    """Make small tables take the routes for large ones: no broadcasts, salted keys, split groups."""
+    """Make small tables take the routes for large ones: no broadcasts, and hot groups split."""
     with (
         settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         patch("cratemill.operators.skew.ROWS_PER_SHARD", 10),

@@ -20,7 +20,9 @@ def comparing(request, spark, data_dir):
         assert_scalable(result)
         assert_matches_sql(result, STATEMENTS[job], data_dir)
 
-    jobs = [test.callspec.params["job"] for test in request.session.items if test.cls is request.cls]
+    jobs = [
+        test.callspec.params["job"] for test in request.session.items if test.cls is request.cls
+    ]
     pool = ThreadPoolExecutor(4)
     try:
         yield {job: pool.submit(compare, job) for job in jobs}

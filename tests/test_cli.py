@@ -28,5 +28,7 @@ def test_options_reach_the_job(spark, data_dir, out_dir):
 
 def test_the_result_of_a_job_without_outputs_is_stored(spark, data_dir, out_dir):
     write_tables(data_dir, raw_artists=ARTISTS)
-    main(["reachable_artists", data_dir, out_dir, "--start", "b", "--max-steps", "5", "--show", "0"])
+    main(
+        ["reachable_artists", data_dir, out_dir, "--start", "b", "--max-steps", "5", "--show", "0"]
+    )
     assert {row["id"] for row in read_rows(out_dir, "reachable_artists")} == {"b", "c"}

@@ -43,7 +43,9 @@ PROBLEMS = ["wrong_width", "empty_id", "bad_followers", "bad_genres"]
 def test_stored_files_split_like_python_reads_them(spark, rows, ending):
     text = io.StringIO()
     csv.writer(text, lineterminator=ending).writerows(rows)
-    stored = small_table(spark, "file_id long, kind string, content string", [(1, "", text.getvalue())])
+    stored = small_table(
+        spark, "file_id long, kind string, content string", [(1, "", text.getvalue())]
+    )
     found = csv_files.split_records(stored).orderBy("position").select("cells")
     assert [tuple(cells) for (cells,) in tuples(found)] == rows
 
@@ -65,7 +67,9 @@ def test_written_files_come_back_exactly_for_every_reader(spark, tmp_path_factor
 def test_a_cell_of_megabytes_does_not_overflow_the_stack(spark):
     name, genres = 'ab"\n' * 300_000, ["it's"] * 100_000
     text = io.StringIO()
-    csv.writer(text).writerow(["a", name, 1, json.dumps(genres), json.dumps(genres, separators=",:")])
+    csv.writer(text).writerow(
+        ["a", name, 1, json.dumps(genres), json.dumps(genres, separators=",:")]
+    )
     stored = small_table(
         spark, "file_id long, kind string, content string", [(1, "artists", text.getvalue())]
     )
@@ -90,7 +94,9 @@ def test_files_on_disk_are_read_like_stored_ones(spark, tmp_path, ending):
         csv.writer(file, lineterminator=ending).writerows(csv.reader(io.StringIO(ARTIST_FILE)))
     decoded = csv_files.read_csv_files(spark, str(path), RECORDS["artists"])
 
-    assert_same_rows(csv_files.good_records(decoded).select(*RECORDS["artists"].names), GOOD_ARTISTS)
+    assert_same_rows(
+        csv_files.good_records(decoded).select(*RECORDS["artists"].names), GOOD_ARTISTS
+    )
     assert [row.problem for row in csv_files.bad_records(decoded).collect()] == PROBLEMS
 
 
@@ -140,6 +146,8 @@ def test_the_catalog_survives_a_trip_through_csv(spark, awkward_dir, tmp_path):
     end_to_end.write_catalog(spark, awkward_dir, str(tmp_path / "built"))
     imports.import_catalog_csv(spark, str(tmp_path / "built/catalog"), str(tmp_path / "loaded"))
     for name in CATALOG:
-        built, loaded = (read_rows(tmp_path / side, f"db_{name}") for side in ("built/catalog", "loaded"))
+        built, loaded = (
+            read_rows(tmp_path / side, f"db_{name}") for side in ("built/catalog", "loaded")
+        )
         without_empty_text = [[None if v == "" else v for v in row.values()] for row in built]
         assert_same_rows([row.values() for row in loaded], without_empty_text)

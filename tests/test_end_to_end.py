@@ -58,7 +58,8 @@ def test_a_restart_resumes_at_the_unfinished_stage(spark, awkward_dir, out_dir):
 
 def test_changed_inputs_or_settings_are_not_taken_for_a_restart(spark, data_dir, out_dir):
     def artists(**options):
-        return dict(tuples(end_to_end.write_catalog(spark, data_dir, out_dir, **options)))["artists"]
+        counts = end_to_end.write_catalog(spark, data_dir, out_dir, **options)
+        return dict(tuples(counts))["artists"]
 
     rows = [{"id": source_id("R", n), "followers": 1000 * n} for n in (1, 2, 3)]
     write_tables(data_dir, raw_artists=rows[:2], **NOTHING_ELSE)
@@ -137,6 +138,8 @@ def test_the_replay_keeps_only_what_the_crawl_reaches(spark, data_dir, out_dir):
 
     kept = {"artists": [start, far], "albums": [debut, second], "songs": [opener, closer]}
     for name, ids in kept.items():
-        assert {row["id"] for row in read_rows(out_dir, f"catalog/db_{name}")} == {*map(key_of, ids)}
+        rows = read_rows(out_dir, f"catalog/db_{name}")
+        assert {row["id"] for row in rows} == {*map(key_of, ids)}
     assert len(counts) == 12
-    assert (counts["albums_aggregated"], counts["genres_aggregated"], counts["songs_genres"]) == (1, 1, 2)
+    assert counts["albums_aggregated"] == counts["genres_aggregated"] == 1
+    assert counts["songs_genres"] == 2

@@ -24,7 +24,9 @@ def evaluate(spark, expression, texts):
 
 def test_ids_decode_to_their_sixteen_bytes(spark):
     draw = random.Random(0)
-    ids = ["".join(draw.choices(string.ascii_letters + string.digits + "-_", k=22)) for _ in range(500)]
+    ids = [
+        "".join(draw.choices(string.ascii_letters + string.digits + "-_", k=22)) for _ in range(500)
+    ]
     assert evaluate(spark, id_to_uuid("text"), ids) == {one: key_of(one) for one in ids}
 
 
@@ -58,10 +60,14 @@ def test_match_keys_tell_null_from_empty_and_keep_list_order(spark):
 
 
 def test_case_folding_agrees_with_python_on_every_character(spark):
-    letters = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    letters = "".join(
+        chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000
+    )
     texts = [letters[start : start + 64] for start in range(0, len(letters), 64)]
     texts += ["Straße", "STRASSE", "İstanbul", "ı", "ΟΔΟΣ", "Plain ASCII", ""]
-    assert evaluate(spark, fold_case(F.col("text")), texts) == {text: text.casefold() for text in texts}
+    assert evaluate(spark, fold_case(F.col("text")), texts) == {
+        text: text.casefold() for text in texts
+    }
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -76,7 +82,8 @@ def test_case_folding_agrees_with_python_on_every_character(spark):
                 "1677-09-22": date(1677, 9, 22),
                 "2262-04-11": date(2262, 4, 11),
             },
-            ["1677", "2262-04-12", "0000", "2001-02-30", "2001-00", "1999-7", "1999 ", "1999\n", ""],
+            ["1677", "2262-04-12", "0000", "2001-02-30", "2001-00"]
+            + ["1999-7", "1999 ", "1999\n", ""],
         ),
         (
             lambda cell: cells.decode_integer(cell, INT),

@@ -11,8 +11,9 @@ from tests.support import assert_same_rows, read_rows, tuples, write_tables
 
 
 def write_graph(folder, links, genres=None):
+    genres = genres or {}
     rows = [
-        {"id": artist, "followers": 1000, "related_artists": others, "genres": (genres or {}).get(artist)}
+        {"id": artist, "followers": 1000, "related_artists": others, "genres": genres.get(artist)}
         for artist, others in links.items()
     ]
     return write_tables(folder, raw_artists=rows)

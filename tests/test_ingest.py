@@ -24,7 +24,9 @@ PAGE = json.dumps({"items": [{"id": "a", "artists": [{"id": "r"}], "name": '}"'}
 
 
 def tracks(album, *ids):
-    return response("album_tracks", album, {"items": [{"id": one, "explicit": True} for one in ids]})
+    return response(
+        "album_tracks", album, {"items": [{"id": one, "explicit": True} for one in ids]}
+    )
 
 
 def related(artist, *others):
@@ -42,7 +44,8 @@ def test_only_one_complete_object_is_usable(spark, read):
     rows = [{**tracks("album"), "body": body} for body in bodies]
 
     checked = read(spark.createDataFrame(arrow_table("responses", rows)))
-    assert [bodies[seq - 1] for (seq,) in sorted(tuples(checked.where("usable").select("seq")))] == usable
+    accepted = sorted(tuples(checked.where("usable").select("seq")))
+    assert [bodies[seq - 1] for (seq,) in accepted] == usable
 
 
 def test_a_rerun_appends_only_new_responses_in_their_order(spark, data_dir, out_dir):
@@ -55,7 +58,9 @@ def test_a_rerun_appends_only_new_responses_in_their_order(spark, data_dir, out_
 
     assert_same_rows(songs.select("seq", "id"), [(1, "a"), (1, "b"), (4, "a"), (9, "d")])
     records = read_csv_folder(Path(out_dir, "songs.csv"))
-    assert [(record["id"], record["explicit"]) for record in records] == [(one, "1") for one in "abad"]
+    assert [(record["id"], record["explicit"]) for record in records] == [
+        (one, "1") for one in "abad"
+    ]
     quarantined = pq.read_table(Path(out_dir, "quarantine/songs_responses"))
     assert quarantined["body"].to_pylist() == [PAGE[:-1]]
 

@@ -20,10 +20,11 @@ from tests.support import as_if_huge, assert_same_rows, settings, tuples
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with settings(
-        spark,
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"},
-    ):
+    never_merged = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "7",
+    }
+    with settings(spark, never_merged):
         yield
 
 
@@ -33,9 +34,13 @@ def largest_partition(df):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, how):
-    rows = [("hot", 0)] * 200 + [(None, 1)] * 50 + [("lost", 2)] * 50 + [(str(n), n) for n in range(40)]
+    rows = [("hot", 0)] * 200 + [(None, 1)] * 50 + [("lost", 2)] * 50 + [
+        (str(n), n) for n in range(40)
+    ]
     facts = small_table(spark, "key string, fact int", rows).repartition(5)
-    lookup = small_table(spark, "key string, note int", [("hot", 1), ("hot", 2), (None, 3), ("7", 4)])
+    lookup = small_table(
+        spark, "key string, note int", [("hot", 1), ("hot", 2), (None, 3), ("7", 4)]
+    )
     with as_if_huge(spark):
         assert_same_rows(skew_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
@@ -109,7 +114,9 @@ def test_profiles_equal_numpy(spark, route, population):
     df = small_table(spark, "key string, x double, times int", rows).repartition(5)
     with route(spark):
         found = tuples(
-            profile(df, ["key"], ["x"], percentiles=percentiles, population=population, weight="times")
+            profile(
+                df, ["key"], ["x"], percentiles=percentiles, population=population, weight="times"
+            )
         )
     assert_same_rows(found, map(expected, groups))
     assert [row[3] for row in found if row[0] == "constant"] == [0.0]

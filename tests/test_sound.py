@@ -81,14 +81,18 @@ def test_a_few_songs_all_name_each_other(spark, data_dir):
 
 def test_similar_genres_stay_exact_across_blocks(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_POINTS", 7)
-    assert_matches_sql(analysis.similar_genres(spark, sample_dir), analysis_sql.SIMILAR_GENRES, sample_dir)
+    assert_matches_sql(
+        analysis.similar_genres(spark, sample_dir), analysis_sql.SIMILAR_GENRES, sample_dir
+    )
 
 
 def test_the_sound_map_equals_a_singular_value_decomposition(spark, sample_dir, out_dir):
     ids, vectors = standardized(sample_dir)
     _, strengths, axes = np.linalg.svd(vectors, full_matrices=False)
     axes = np.array([axis * np.sign(max(axis, key=abs)) for axis in axes[:3]])
-    placed = {song: rest for song, *rest in tuples(sound.song_sound_map(spark, sample_dir, out_dir))}
+    placed = {
+        song: rest for song, *rest in tuples(sound.song_sound_map(spark, sample_dir, out_dir))
+    }
 
     assert np.allclose([placed[song] for song in ids], vectors @ axes.T, atol=1e-9)
     shares = [row["share"] for row in read_rows(out_dir, "variance_shares")]
@@ -101,10 +105,14 @@ def test_clusters_are_settled_and_as_tight_as_plain_k_means(spark, sample_dir):
     clusters, reported = map(np.array, zip(*(found[song] for song in ids)))
 
     def to_means(labels):
-        return distances(vectors, np.array([vectors[labels == c].mean(axis=0) for c in np.unique(labels)]))
+        return distances(
+            vectors, np.array([vectors[labels == c].mean(axis=0) for c in np.unique(labels)])
+        )
 
     def converged_cost(seed):
-        labels, spans = None, distances(vectors, np.random.default_rng(seed).permutation(vectors)[:12])
+        labels, spans = None, distances(
+            vectors, np.random.default_rng(seed).permutation(vectors)[:12]
+        )
         while not np.array_equal(labels, labels := spans.argmin(axis=1)):
             spans = to_means(labels)
         return (spans.min(axis=1) ** 2).sum()
@@ -124,7 +132,9 @@ def test_no_cluster_stays_empty_while_vectors_share_one(spark, data_dir, distinc
 
 def test_the_classifier_is_as_accurate_as_plain_logistic_regression(spark, sample_dir, out_dir):
     ids, vectors = standardized(sample_dir)
-    found = {song: rest for song, *rest in tuples(sound.genre_classifier(spark, sample_dir, out_dir))}
+    found = {
+        song: rest for song, *rest in tuples(sound.genre_classifier(spark, sample_dir, out_dir))
+    }
     labels, held_out, predicted = map(np.array, zip(*(found[song] for song in ids)))
 
     memberships = {pair for pair in tuples(query(MEMBERSHIPS, sample_dir)) if pair[0] in found}
@@ -133,7 +143,8 @@ def test_the_classifier_is_as_accurate_as_plain_logistic_regression(spark, sampl
     albums = {row["id"]: row["album"] for row in read_rows(sample_dir, "db_songs")}
     assert list(held_out) == [albums[song][-1] in "0123" for song in ids]
     assert list(labels) == [
-        next((genre for genre in classes[::-1] if (song, genre) in memberships), None) for song in ids
+        next((genre for genre in classes[::-1] if (song, genre) in memberships), None)
+        for song in ids
     ]
 
     targets = labels[:, None] == np.array(classes)
@@ -142,7 +153,8 @@ def test_the_classifier_is_as_accurate_as_plain_logistic_regression(spark, sampl
     weights = np.zeros((inputs.shape[1], len(classes)))
     for _ in range(3000):
         odds = np.exp(inputs[train] @ weights)
-        weights -= inputs[train].T @ (odds / odds.sum(axis=1)[:, None] - targets[train]) / train.sum()
+        errors = odds / odds.sum(axis=1)[:, None] - targets[train]
+        weights -= inputs[train].T @ errors / train.sum()
     plain = (np.array(classes)[(inputs @ weights).argmax(axis=1)] == labels)[test].mean()
 
     accuracy = (predicted == labels)[test].mean()
@@ -167,7 +179,11 @@ def test_only_labels_seen_in_training_are_predicted(spark, data_dir, tagged, exp
 
 @pytest.mark.parametrize(
     ("job", "column"),
-    [(sound.song_sound_map, "pc2"), (sound.song_clusters, "cluster"), (sound.genre_classifier, "predicted")],
+    [
+        (sound.song_sound_map, "pc2"),
+        (sound.song_clusters, "cluster"),
+        (sound.genre_classifier, "predicted"),
+    ],
 )
 def test_a_saved_model_places_songs_as_it_did_in_training(
     spark, tiny_dir, data_dir, out_dir, job, column
@@ -183,7 +199,9 @@ def test_a_saved_model_places_songs_as_it_did_in_training(
 def heavy_dir(tmp_path_factory):
     """One big genre whose three artists sound different and whose tags repeat unequally often."""
     artists = np.repeat([0, 1, 2], [30_000, 3_000, 7])
-    songs = song_rows(np.random.default_rng(0).exponential(size=(len(artists), 9)) + artists[:, None])
+    songs = song_rows(
+        np.random.default_rng(0).exponential(size=(len(artists), 9)) + artists[:, None]
+    )
     return write_tables(
         tmp_path_factory.mktemp("heavy"),
         db_songs=[{**song, "album": song["id"][:-1]} for song in songs],
@@ -216,7 +234,9 @@ def test_estimated_quartiles_are_within_a_hundredth_in_rank(spark, request, tabl
 def test_estimated_reach_is_within_five_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     counts = "count(*), count(DISTINCT id), count(DISTINCT album), count(DISTINCT artist)"
-    exact = sorted(tuples(query(f"SELECT genre, {counts} FROM {GENRE_PATHS} GROUP BY ALL", data_dir)))
+    exact = sorted(
+        tuples(query(f"SELECT genre, {counts} FROM {GENRE_PATHS} GROUP BY ALL", data_dir))
+    )
     estimated = sorted(tuples(analysis.genre_reach_approx(spark, data_dir)))
 
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]

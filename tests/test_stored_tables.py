@@ -8,8 +8,9 @@ import pytest
 from cratemill.operators.profiles import album_profile
 from cratemill.plans import analysis, analysis_sql, maintenance
 from cratemill.schemas import INT, TEXT, struct_of
+from cratemill.sources import files
 from cratemill.sources.literals import small_table
-from cratemill.sources.scratch import materialize, shared_folder
+from cratemill.sources.scratch import discard, materialize, shared_folder
 from cratemill.sources.stored import KeyedTable
 from cratemill.sources.tables import read_table, table_path, write_table
 from tests.awkward import genre_key, key_of
@@ -37,7 +38,8 @@ def test_merges_and_deletes_survive_compaction(spark, out_dir):
             small_table(spark, "id string, value int", [(key, step) for key in upserts]),
             small_table(spark, "id string", zip(deletes)),
         )
-        expected = {k: v for k, v in expected.items() if k not in deletes} | dict.fromkeys(upserts, step)
+        expected = {k: v for k, v in expected.items() if k not in deletes}
+        expected |= dict.fromkeys(upserts, step)
         assert_same_rows(table.read(), expected.items())
         assert_same_rows(earlier, as_of_earlier.items())
     assert list(table.commits().values()) == ["snapshot", "changes", "changes"] * 2
@@ -85,7 +87,9 @@ def test_tags_are_replaced_only_for_recrawled_artists(spark, data_dir, out_dir):
         read_table(spark, out_dir, "db_artists_genres"),
         tags((crawled, "rock"), (crawled, "folk"), (other, "pop")),
     )
-    assert_same_rows(read_table(spark, out_dir, "db_genres").select("name"), zip(["pop", "rock", "folk"]))
+    assert_same_rows(
+        read_table(spark, out_dir, "db_genres").select("name"), zip(["pop", "rock", "folk"])
+    )
 
 
 def test_a_maintained_catalog_is_an_input_for_the_analysis_jobs(
@@ -117,10 +121,8 @@ def test_refreshed_profiles_equal_a_full_rebuild_even_after_a_stop(spark, data_d
     refreshed = maintenance.refresh_album_profiles(spark, data_dir, out_dir)
 
     assert_same_rows(refreshed.select("album", "avg").dropna(), [(key_of(growing), 6.0)])
-    assert_same_rows(
-        KeyedTable(spark, f"{out_dir}/album_profiles", maintenance.ALBUM_PROFILES, ["album"]).read(),
-        album_profile(maintenance.upsert_songs(spark, data_dir)),
-    )
+    stored = KeyedTable(spark, f"{out_dir}/album_profiles", maintenance.ALBUM_PROFILES, ["album"])
+    assert_same_rows(stored.read(), album_profile(maintenance.upsert_songs(spark, data_dir)))
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
@@ -130,6 +132,17 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
     assert list(Path(tmp_path).rglob("*.parquet"))
 
 
+def test_only_scratch_tables_are_ever_discarded(spark, data_dir):
+    given = read_table(spark, write_tables(data_dir, raw_songs=[{"id": "s"}]), "raw_songs")
+    kept, spent = materialize(given), materialize(given)
+    (spent_file,) = spent.inputFiles()
+    for table in (given, kept.select("id"), spent):
+        discard(table)
+
+    assert (given.count(), kept.count()) == (1, 1)
+    assert not files.exists(spark, spent_file)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

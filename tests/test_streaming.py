@@ -80,7 +80,9 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward_dir, data_dir
         with stopping_before_marker("_commits/1."), pytest.raises(StreamingQueryException):
             job(spark, data_dir, out_dir, files_per_batch=1)
 
-    assert_matches_sql(job(spark, data_dir, out_dir, files_per_batch=1), STATEMENTS[job], awkward_dir)
+    assert_matches_sql(
+        job(spark, data_dir, out_dir, files_per_batch=1), STATEMENTS[job], awkward_dir
+    )
 
 
 def test_a_suppressed_album_restarts_the_wait_and_quiet_ids_are_forgotten(spark, data_dir, out_dir):

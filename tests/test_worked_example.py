@@ -72,7 +72,9 @@ def outputs(spark, crawl, tmp_path_factory):
 def durations(outputs, export):
     """The exported duration statistics by key, as any CSV reader finds them."""
     return {
-        next(iter(record.values())): [float(record[name]) for name in statistic_names(["duration_ms"])]
+        next(iter(record.values())): [
+            float(record[name]) for name in statistic_names(["duration_ms"])
+        ]
         for record in read_csv_folder(outputs / "exports" / f"{export}.csv")
     }
 
@@ -94,7 +96,8 @@ def test_kept_editions_are_written_with_most_markets_first(spark, crawl, out_dir
     cleaning.clean_albums(spark, crawl, out_dir)
     cleaning.albums_by_reach(spark, crawl, out_dir)
     assert [row["id"] for row in read_rows(out_dir, "albums_filtered")] == [L2, L4, L6]
-    assert [row["id"] for row in read_csv_folder(Path(out_dir, "albums_by_reach.csv"))] == [L2, L4, L6]
+    exported = read_csv_folder(Path(out_dir, "albums_by_reach.csv"))
+    assert [record["id"] for record in exported] == [L2, L4, L6]
 
 
 def test_partial_dates_are_completed_and_impossible_ones_dropped(spark, crawl):
@@ -164,7 +167,9 @@ def test_exports_have_seventy_statistics_after_their_keys(outputs):
     for export, keys in {"albums": ["album"], "artists": ["id"], "genres": ["genre", "n"]}.items():
         header = list(read_csv_folder(outputs / f"exports/{export}_aggregated.csv")[0])
         assert len(header) == len(keys) + 70
-        assert header[: len(keys) + 3] == [*keys, "duration_ms_avg", "duration_ms_std", "duration_ms_0"]
+        assert header[: len(keys) + 3] == [
+            *keys, "duration_ms_avg", "duration_ms_std", "duration_ms_0"
+        ]
         assert header[-4:] == ["tempo_25", "tempo_50", "tempo_75", "tempo_100"]
 
 
