@@ -16,6 +16,7 @@ from cratemill.operators.dedup import top_rows
 from cratemill.operators.skew import skew_join
 from cratemill.operators.vector_blocks import nearest_between, place_on_curves, search_stretches
 from cratemill.sources.scratch import materialize, materialize_counted
+from cratemill.sources.sizes import shuffle_tasks
 
 log = logging.getLogger(__name__)
 
@@ -109,8 +110,7 @@ def _search_curves(points: DataFrame, total: int, count: int, curves: Sequence[i
         "id long, vector array<double>, place binary",
     )
     # The search is bound by arithmetic and not by bytes, so its task count is set here.
-    most_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(1, min(most_tasks, total * len(curves) // (4 * size)))
+    tasks = max(1, min(shuffle_tasks(points), total * len(curves) // (4 * size)))
     in_order = placed.repartitionByRange(tasks, "place", "id").sortWithinPartitions("place", "id")
     found = in_order.drop("place").mapInArrow(
         lambda batches: search_stretches(batches, size, count),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratemill.operators.skew import skew_join
+from cratemill.sources.sizes import shuffle_tasks
 
 # A group with more members than this is cut into blocks of about this size.
 BLOCK_MEMBERS = 128
@@ -39,9 +40,11 @@ def shared_groups(
     distinct_tiles = tiles.groupBy("diagonal", "across", "down", *carried).agg(
         F.count("*").alias("groups")
     )
+    # Tiles are small until they are expanded, so their task count may not follow their bytes.
+    spread = distinct_tiles.repartition(shuffle_tasks(memberships), "across", "down", *carried)
     later = "if(diagonal, slice(across, index + 2, size(across)), down)"
     return (
-        distinct_tiles.selectExpr("*", "posexplode(across) AS (index, one)")
+        spread.selectExpr("*", "posexplode(across) AS (index, one)")
         .selectExpr(*carried, "groups", "one", f"explode({later}) AS other")
         .selectExpr("least(one, other) AS low", "greatest(one, other) AS high", *carried, "groups")
     )

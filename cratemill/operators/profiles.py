@@ -14,6 +14,7 @@ from cratemill.operators.skew import skew_join
 from cratemill.operators.statistics import profile
 from cratemill.schemas import MEASURES
 from cratemill.sources.scratch import materialize
+from cratemill.sources.sizes import fill_cores
 
 
 def song_columns(songs: DataFrame, *columns: str) -> DataFrame:
@@ -37,13 +38,17 @@ def weighted_tags(artists: DataFrame, tags: DataFrame) -> DataFrame:
     return of_known_artists(counted, artists)
 
 
+def tagged_credits(credits: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each credit once per tag of its artist. This is the one join that multiplies rows."""
+    return skew_join(fill_cores(credits, "artist", "song"), tags, "artist", keys_like=credits)
+
+
 def genre_paths(artists: DataFrame, credits: DataFrame, tags: DataFrame) -> DataFrame:
     """The paths from ``song`` to ``genre``. A row stands for ``weight`` of them.
 
     Counting repeated tags first keeps them from multiplying a prolific artist's credits.
     """
-    paths = skew_join(credits, weighted_tags(artists, tags), "artist")
-    return paths.select("song", "genre", "weight")
+    return tagged_credits(credits, weighted_tags(artists, tags)).select("song", "genre", "weight")
 
 
 def genre_songs(
@@ -62,7 +67,7 @@ def named_tags(tags: DataFrame, genres: DataFrame) -> DataFrame:
 
 def song_genres(credits: DataFrame, tags: DataFrame, genres: DataFrame) -> DataFrame:
     """The memberships of each ``song`` in a ``genre``, by its name."""
-    return skew_join(credits, named_tags(tags, genres), "artist").select("song", "genre").distinct()
+    return tagged_credits(credits, named_tags(tags, genres)).select("song", "genre").distinct()
 
 
 def genre_members(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratemill.sources.sizes import fits_broadcast, reads_little
+from cratemill.sources.sizes import fits_broadcast, reads_little, shuffle_tasks
 
 # A key with more rows than this is split into shards of about this size.
 ROWS_PER_SHARD = 100_000
@@ -35,7 +35,9 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows of the lookup side")
     keys = [key] if isinstance(key, str) else list(key)
-    if not (reads_little(facts) or fits_broadcast(lookup)):
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    if not reads_little(facts):
         shards = hot_key_shards(facts if keys_like is None else keys_like, keys)
         if shards:
             return _salted_join(facts, lookup, keys, how, shards)
@@ -51,7 +53,7 @@ def hot_key_shards(df: DataFrame, keys: list[str]) -> dict[int, int]:
     full_shard = fraction * ROWS_PER_SHARD
     sizes = df.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     heaviest = sizes.where(F.col("count") > full_shard).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    most = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = 4 * shuffle_tasks(df)
     return {hashed: min(most, math.ceil(seen / full_shard)) for hashed, seen in heaviest}
 
 

@@ -23,8 +23,9 @@ from cratemill.sources.scratch import materialize, materialize_counted
 
 QUARTILES = (0, 25, 50, 75, 100)
 
-# The most rows of one group that a task sorts in memory: a few tens of megabytes.
-MAX_SORTED_GROUP = 100_000
+# The most rows of one group that a task sorts in memory. That is a few megabytes, and Spark keeps
+# at most 128 groups open before it spills.
+MAX_SORTED_GROUP = 25_000
 
 # Rises with the value. A band spans about 1.6% of its values' magnitude, on any scale.
 _BAND = "if(value = 0, 0, int(signum(value)) * (int(floor(ln(abs(value)) * 64)) + 65536))"

@@ -18,16 +18,26 @@ def reads_little(df: DataFrame) -> bool:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's estimate of the result is within the session's broadcast limit."""
+    """Whether a result that is no larger than its inputs is within the session's broadcast limit.
+
+    Spark's own estimate accounts for unread columns, but multiplies the sizes of joined tables.
+    """
+    if reads_little(df):
+        return True
     estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimate <= _settings(df).autoBroadcastJoinThreshold()
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fill_cores(df: DataFrame, *key: str) -> DataFrame:
-    """Spread rows by a unique ``key`` if their scan alone might leave cores idle.
+    """Spread rows by a nearly unique ``key`` if their scan alone might leave cores idle.
 
-    Compressed text is small on disk but slow to parse. Inputs large enough to give every core a
-    full split are never shuffled.
+    This is for rows that are small on disk but about to be parsed or multiplied. Inputs large
+    enough to give every core a full split are never shuffled.
     """
     if df.isStreaming:
         return df
