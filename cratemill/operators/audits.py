@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratemill.functions.keys import id_to_uuid
+from cratemill.functions.keys import id_to_uuid, match_key
 from cratemill.operators.cleaning import MIN_FOLLOWERS, with_edition
 from cratemill.operators.dedup import top_rows
 from cratemill.operators.skew import skew_join
-from cratemill.schemas import FEATURES, RECORDS
+from cratemill.schemas import DOUBLE, FEATURES, RECORDS
 from cratemill.sources.csv_files import header_of, split_records, structure_problem
 from cratemill.sources.responses import OK
 from cratemill.sources.scratch import materialize
@@ -85,13 +85,15 @@ def unusable_keys(rows: DataFrame, kind: str) -> DataFrame:
 def conflicting_repeats(rows: DataFrame, kind: str) -> DataFrame:
     """The ids whose fetches disagree, with the ``seq`` of the first one and of the first change.
 
-    Most ids are fetched once. A pass over the ids alone sets them aside, so that only the rows of
-    repeated ids are compared.
+    Rows are compared by a digest of their values, so that names and lists are never shuffled.
     """
-    repeated = rows.groupBy("id").count().where("count > 1").select("id")
+    # Adding zero turns -0.0 into 0.0, which is equal to it but spelled differently.
+    values = [
+        F.expr(f"{field.name} + 0D AS {field.name}") if field.dataType == DOUBLE else field.name
+        for field in RECORDS[kind]
+    ]
     versions = materialize(
-        skew_join(rows, repeated, "id", "left_semi")
-        .groupBy(*RECORDS[kind].names)
+        rows.groupBy("id", match_key(*values))
         .agg(F.count("*").alias("copies"), F.min("seq").alias("seq"))
         .select("id", "copies", "seq")
     )

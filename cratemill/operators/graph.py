@@ -5,6 +5,7 @@ executor costs at most one step. Messages are combined before each shuffle, and
 split hubs. Loops run until they are finished; if ``max_steps`` cuts one short, it raises.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import count
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 
 from cratemill.operators.skew import skew_join
 from cratemill.sources.scratch import discard, materialize, materialize_counted, materialize_with
+from cratemill.sources.sizes import shuffle_tasks
 
 # A search drops the edges into visited nodes after this many layers.
 _LAYERS_BETWEEN_PRUNING = 5
 
+# Spark does not merge the partitions of a cached table, so a small graph is given only a few.
+_NODES_PER_TASK = 10_000
+
 
 class UnfinishedError(RuntimeError):
     """A loop reached its step limit, so its result would have been incomplete."""
@@ -102,7 +107,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     total = nodes.count()
     if total == 0 or iterations == 0:
         return nodes.withColumn("score", F.lit(1 / max(total, 1)))
-    listed = edges.groupBy(F.col("src").alias("node")).agg(F.expr("collect_list(dst) AS targets"))
+    tasks = min(shuffle_tasks(nodes), math.ceil(total / _NODES_PER_TASK))
+    by_source = edges.withColumnRenamed("src", "node").repartition(tasks, "node")
+    listed = by_source.groupBy("node").agg(F.expr("collect_list(dst) AS targets"))
     adjacency = listed.sortWithinPartitions("node").persist()
     senders, inflow, score = adjacency, None, f"{1 / total!r}D"
     try:

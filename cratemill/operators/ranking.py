@@ -27,6 +27,7 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> Data
             f"monotonically_increasing_id() & {2**_ROW_BITS - 1} AS _row",
         )
     )
+    # One number per slice comes back, however many rows there are.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     listed = ", ".join(f"{start}L" for start in starts)

@@ -157,7 +157,10 @@ def label_songs(songs: DataFrame, memberships: DataFrame, classes: int) -> DataF
 
 
 def fit_classifier(songs: DataFrame) -> LinearModel:
-    """Learn the ``label`` of fully measured songs by multinomial logistic regression."""
+    """Learn the ``label`` of fully measured songs by multinomial logistic regression.
+
+    The labels must be few, as those from ``label_songs`` are.
+    """
     scaling = Scaling.fit(songs)
     names = sorted(row.label for row in songs.select("label").distinct().collect())
     if len(names) < 2:

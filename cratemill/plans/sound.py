@@ -17,6 +17,7 @@ from cratemill.operators.sound import LinearModel
 from cratemill.schemas import MEASURES
 from cratemill.sources.literals import small_table
 from cratemill.sources.scratch import materialize
+from cratemill.sources.sizes import fill_cores
 from cratemill.sources.tables import read_table, read_tables, table_path
 from cratemill.sources.workspace import Workspace
 
@@ -28,7 +29,7 @@ HELD_OUT = "right(album, 1) IN ('0', '1', '2', '3')"
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the ten measures with each other over all songs."""
-    return sound.measure_correlations(read_table(spark, data_dir, "db_songs"))
+    return sound.measure_correlations(fill_cores(read_table(spark, data_dir, "db_songs"), "id"))
 
 
 def similar_songs(

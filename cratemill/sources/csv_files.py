@@ -13,7 +13,8 @@ from cratemill.functions import cells
 from cratemill.schemas import DOUBLE, FLAG, INT, LONG, RECORDS, TEXT, TEXTS, struct_of
 from cratemill.sources.sizes import fill_cores
 
-_DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
+# By default Spark takes a NUL before a quote as an escape. U+FFFF never occurs in text.
+_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "header": True,

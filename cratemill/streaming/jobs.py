@@ -2,8 +2,10 @@
 
 The input tables are landing folders that gain Parquet files. The checkpoint and the output table
 both live in ``out_dir``; run again with the same folder, a job carries on, and after a stop it
-loses and doubles nothing. ``files_per_batch`` bounds the size of a batch and does not change the
-result.
+loses and doubles nothing.
+
+``files_per_batch`` bounds the size of a batch. Where "first" matters, a row of an earlier batch
+comes first, so the cut does not change the result as long as the files land in order.
 """
 
 from functools import partial
@@ -42,7 +44,8 @@ def stream_ingest(
     Unreadable ones go to ``quarantine/responses``. Returns the identity of every appended row.
     """
     work = Workspace(spark, data_dir, out_dir)
-    nested = nest_rows(read_feed(work, "responses", files_per_batch))
+    feed = read_feed(work, "responses", files_per_batch)
+    nested = nest_rows(feed)
     quarantine = AppendTable(spark, work.path("quarantine", "responses"), TABLES["responses"])
     tables = {
         kind: AppendTable(spark, work.path(f"raw_{kind}"), unnest_rows(nested, kind).schema)
@@ -50,7 +53,7 @@ def stream_ingest(
     }
 
     def append(responses: DataFrame, batch: int) -> None:
-        parsed = materialize(responses)
+        parsed = materialize(nest_rows(responses))
         side_by_side(
             spark,
             partial(quarantine.append, unreadable(parsed), batch),
@@ -58,7 +61,7 @@ def stream_ingest(
         )
         discard(parsed)
 
-    catch_up(nested.writeStream.foreachBatch(append), work, "ingest")
+    catch_up(feed.writeStream.foreachBatch(append), work, "ingest")
     albums, songs, features = (
         table.read().selectExpr(
             "seq",

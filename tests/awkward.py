@@ -16,7 +16,7 @@ from cratemill.schemas import CATEGORIES, FEATURES, RECORDS
 from tests.support import START, source_id
 
 NAMES = [
-    *("Blue", "BLUE", " Blue ", "Straße", "STRASSE", "café", "café", "Ωδός", "🎸"),
+    *("Blue", "BLUE", " Blue ", "Straße", "STRASSE", "café", "cafe\u0301", "Ωδός", "🎸"),
     *('say "hi", twice', '"', "two\nlines", "tab\t", "back\\slash\\", "#1", "NA", "null", "", None),
 ]
 GENRES = ["rock", "Rock", "rock ", "children's", "a,b", "ｚ", "𝄞", ""]

@@ -16,7 +16,7 @@ from cratemill.sources import csv_files
 from cratemill.sources.literals import small_table
 from tests.support import assert_same_rows, read_csv_folder, read_rows, tuples, write_tables
 
-awkward_text = st.text(alphabet='ab,"\n\r\\\t #\'é🎸 ', max_size=6)
+awkward_text = st.text(alphabet='ab,"\n\r\\\t #\'é🎸\u2028\ufeff\x00\x1a', max_size=6)
 records = st.lists(st.tuples(awkward_text, awkward_text), min_size=40, max_size=60)
 a_few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 
@@ -54,7 +54,7 @@ def test_stored_files_split_like_python_reads_them(spark, rows, ending):
 @given(rows=records)
 def test_written_files_come_back_exactly_for_every_reader(spark, tmp_path_factory, rows):
     folder = str(tmp_path_factory.mktemp("written") / "table.csv")
-    rows = [(f"#{number}", *row) for number, row in enumerate(rows)]
+    rows = [(f"#{number}", *row) for number, row in enumerate([*rows, ('\x00"', '\\"')])]
     csv_files.write_csv(small_table(spark, "id string, a string, b string", rows), folder)
 
     assert [tuple(record.values()) for record in read_csv_folder(folder)] == rows

@@ -45,7 +45,7 @@ def test_spare_bits_are_ignored_and_malformed_ids_have_no_key(spark):
 
 
 def test_genre_keys_depend_on_every_byte_of_the_name(spark):
-    names = ["rock", "Rock", "rock ", "", "café", "café"]
+    names = ["rock", "Rock", "rock ", "", "café", "cafe\u0301"]
     keys = evaluate(spark, name_to_uuid("text"), names)
     assert keys == {name: genre_key(name) for name in names}
     assert keys["rock"] == "9a1f3094-3126-9740-75db-d4d13c8018ac"
