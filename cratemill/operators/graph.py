@@ -20,6 +20,9 @@ from cratemill.sources.sizes import shuffle_tasks
 # A search drops the edges into visited nodes after this many layers.
 _LAYERS_BETWEEN_PRUNING = 5
 
+# A table of shortcuts may have this many rows even if the graph itself has fewer edges.
+_PATHS_ALWAYS_AFFORDABLE = 1_000_000
+
 # Spark does not merge the partitions of a cached table, so a small graph is given only a few.
 _NODES_PER_TASK = 10_000
 
@@ -38,35 +41,46 @@ def spread(
     sources: DataFrame,
     settle: Callable[[DataFrame], DataFrame],
     max_steps: int | None = None,
+    shortcut: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
     """Visit nodes layer by layer from ``sources``, and return all layers with their ``step``.
 
     A layer has the column ``node`` and may have more. Its rows travel along the edges, and
     ``settle`` reduces those that arrive at a node to that node's rows in the next layer. As the
     search goes on, the edge table shrinks, so a long thin tail does not rescan the whole graph.
+    ``shortcut`` may then replace the remaining edges; it is also told how many there were at first.
     """
-    edges, layer = materialize(edges), materialize(sources)
+    edges, edge_count = materialize_counted(edges)
+    layer = materialize(sources)
     layers, recent = [layer], [layer]
     for _ in _steps(max_steps, "search"):
         moved = skew_join(edges, layer.withColumnRenamed("node", "src"), "src").drop("src")
-        visited = _union(recent).select("node")
         reached = settle(moved.withColumnRenamed("dst", "node"))
-        layer, size = materialize_counted(reached.join(visited, "node", "left_anti"))
+        layer, size = materialize_counted(reached.join(_union(recent), "node", "left_anti"))
         if size == 0:
             break
-        if len(recent) == _LAYERS_BETWEEN_PRUNING:
-            remaining = materialize(skew_join(edges, visited.toDF("dst"), "dst", "left_anti"))
-            discard(edges)
-            edges, recent = remaining, []
         layers.append(layer)
         recent.append(layer)
+        if len(recent) > _LAYERS_BETWEEN_PRUNING:
+            visited = _union(recent).selectExpr("node AS dst")
+            remaining = materialize(skew_join(edges, visited, "dst", "left_anti"))
+            discard(edges)
+            edges, recent = shortcut(remaining, edge_count) if shortcut else remaining, [layer]
     return _union([rows.selectExpr("*", f"{step} AS step") for step, rows in enumerate(layers)])
 
 
 def hops_from(edges: DataFrame, starts: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """Each ``node`` reachable from the nodes ``starts``, and the ``hops`` of its shortest path."""
-    layers = spread(edges, starts.distinct(), DataFrame.distinct, max_steps)
-    return layers.withColumnRenamed("step", "hops")
+    """Each ``node`` reachable from the nodes ``starts``, and the ``hops`` of its shortest path.
+
+    Once only thin chains are left, a step covers ever more hops, so their length hardly matters.
+    """
+
+    def nearest(arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy("node").agg(F.expr("min(hops + length) AS hops"))
+
+    paths = edges.selectExpr("src", "dst", "1 AS length")
+    sources = starts.distinct().selectExpr("node", "0 AS hops")
+    return spread(paths, sources, nearest, max_steps, _double_reach).drop("step")
 
 
 def connected_components(
@@ -172,6 +186,26 @@ def _steps(max_steps: int | None, work: str) -> Iterator[int]:
         yield step
 
 
+def _double_reach(paths: DataFrame, edge_count: int) -> DataFrame:
+    """From all shortest paths up to some ``length``, make all up to twice that length.
+
+    The join is sized before it is run, and skipped if its result would outgrow the original graph.
+    """
+    reach, rows = paths.agg(F.max("length"), F.count("*")).first()
+    heads = paths.where(F.col("length") == reach).selectExpr("src AS origin", "dst AS src")
+    ends = heads.selectExpr("src", "1 AS head").union(paths.selectExpr("src", "0 AS head"))
+    products = ends.groupBy("src").agg(F.expr("double(sum(head)) * sum(1 - head) AS pairs"))
+    (added,) = products.agg(F.sum("pairs")).first()
+    if not added or rows + added > max(edge_count, _PATHS_ALWAYS_AFFORDABLE):
+        return paths
+    joined = skew_join(heads, paths, "src")
+    longer = joined.selectExpr("origin AS src", "dst", f"length + {reach} AS length")
+    shortest = longer.unionByName(paths).groupBy("src", "dst").agg(F.expr("min(length) AS length"))
+    doubled = materialize(shortest)
+    discard(paths)
+    return doubled
+
+
 def _relabel(rows: DataFrame, column: str, merge: DataFrame, keys_like: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with their ``parent`` in ``merge``, if they have one."""
     joined = skew_join(rows, merge.toDF(column, "_new"), column, "left", keys_like=keys_like)

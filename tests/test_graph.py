@@ -56,6 +56,32 @@ def test_hops_stay_right_after_visited_nodes_are_pruned(spark, data_dir):
     assert_same_rows(network.reachable_artists(spark, data_dir), expected)
 
 
+def test_a_deep_thin_graph_takes_few_steps_and_keeps_exact_hops(spark, data_dir):
+    draw = random.Random(0)
+    links = chain(400)
+    names = list(links)
+    for place, name in enumerate(names):
+        jump = draw.choice([-1, -1, -1, -20, 0, 0, 2, 3])
+        links[name].append(names[min(max(place + jump, 0), len(names) - 1)])
+    hops, queue = {names[0]: 0}, [names[0]]
+    for name in queue:
+        for other in set(links[name]) - hops.keys():
+            hops[other] = hops[name] + 1
+            queue.append(other)
+
+    reached = network.reachable_artists(spark, write_graph(data_dir, links), max_steps=35)
+    assert max(hops.values()) > 250
+    assert_same_rows(reached.select("id", "hops"), hops.items())
+
+
+def test_shortcuts_that_would_outgrow_the_graph_are_not_built(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("cratemill.operators.graph._PATHS_ALWAYS_AFFORDABLE", 0)
+    fan = {f"fan {n}": ["hub"] for n in range(30)}
+    write_graph(data_dir, {**chain(10), **fan, "hub": list(fan)})
+    with pytest.raises(UnfinishedError):
+        network.reachable_artists(spark, data_dir, max_steps=9)
+
+
 def test_a_search_can_start_from_several_and_from_uncrawled_ids(spark, data_dir):
     write_graph(data_dir, {"a": ["b"], "b": ["c"], "c": ["d"]})
     assert_same_rows(
