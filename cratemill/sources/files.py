@@ -30,9 +30,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A folder's full address, with its file system and a final slash."""
+    file_system, location = _locate(spark, path)
+    return child(file_system.makeQualified(location).toString(), "")
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
-    one, other = _qualified(spark, first), _qualified(spark, second)
+    one, other = qualified(spark, first), qualified(spark, second)
     return one.startswith(other) or other.startswith(one)
 
 
@@ -60,11 +66,6 @@ class TemporaryFolder:
         file_system.delete(location, True)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
-    return child(file_system.makeQualified(location).toString(), "")
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
