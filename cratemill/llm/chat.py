@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import batched, groupby
+from itertools import batched, groupby, permutations
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,8 +53,8 @@ class ChatTemplate:
 
     def __post_init__(self):
         markers = self._markers
-        tails = [marker[cut:] for marker in markers for cut in range(1, len(marker))]
-        overlapping = any(m.startswith(t) or t.startswith(m) for m in markers for t in tails)
+        tails = tuple(marker[cut:] for marker in markers for cut in range(1, len(marker)))
+        overlapping = any(a in b or a.startswith(tails) for a, b in permutations(markers, 2))
         if overlapping or any(len(marker) < 2 or "\\" in marker for marker in markers):
             raise ValueError("markers need two characters, no backslash, and may not overlap")
 
