@@ -74,7 +74,8 @@ class FrameReader:
             payload = self._decompressor.decompress(self._stored(frame))
         except ZstdError as error:
             raise DamagedFileError(f"frame {frame} cannot be decompressed") from error
-        _require(_checksum(payload) == self._checksums[frame], f"frame {frame} has changed")
+        listed = self.sizes[frame], self._checksums[frame]
+        _require((len(payload), _checksum(payload)) == listed, f"frame {frame} has changed")
         return payload
 
     def _stored(self, frame: int) -> bytes:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cratemill.llm.arrays import offsets, runs
 from cratemill.llm.encoding import Encoder
-from cratemill.llm.seekable import FrameReader, FrameWriter
+from cratemill.llm.seekable import DamagedFileError, FrameReader, FrameWriter
 from cratemill.llm.tasks import chunked, per_worker
 from cratemill.operators.ranking import running_total
 from cratemill.sources import files
@@ -154,7 +154,7 @@ def _read_files(
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         if wanted is None or _any_between(wanted, entry["first_id"], entry["last_id"]):
             with file_system.open_input_file(f"{path}/{entry['file']}") as source:
-                yield from _read_file(FrameReader(source), entry["start"], wanted)
+                yield from _read_file(FrameReader(source), entry, wanted)
 
 
 def _any_between(wanted: list[int], first: int | None, last: int | None) -> bool:
@@ -162,14 +162,16 @@ def _any_between(wanted: list[int], first: int | None, last: int | None) -> bool
 
 
 def _read_file(
-    reader: FrameReader, start: int, wanted: list[int] | None
+    reader: FrameReader, entry: dict, wanted: list[int] | None
 ) -> Iterator[pa.RecordBatch]:
     (width, unnamed), named = np.split(np.frombuffer(reader.note, "<i8"), [2])
     n_tokens = reader.sizes // width
+    if n_tokens.sum() != entry["n_tokens"]:
+        raise DamagedFileError(f"the seek table of {entry['file']} does not match the manifest")
     contents = pa.record_batch(
         {
             "doc_id": pa.concat_arrays([pa.nulls(unnamed, pa.int64()), pa.array(named)]),
-            "start": start + offsets(n_tokens)[:-1],
+            "start": entry["start"] + offsets(n_tokens)[:-1],
             "n_tokens": n_tokens,
         }
     )
