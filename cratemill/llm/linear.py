@@ -5,8 +5,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cratemill.llm.arrays import lists, offsets, owners, ranges, structs
+from cratemill.sources.scratch import discard, materialize
 
 FEATURES = "array<struct<index: int, value: float>>"
 
@@ -39,6 +42,18 @@ class LinearModel:
         return np.exp(-np.logaddexp(0, -margins))
 
 
+def bounded_sample(rows: DataFrame, max_rows: int) -> pa.Table:
+    """The ``max_rows`` rows with the lowest of the distinct values of ``draw``, in that order.
+
+    The cut is found from the draws alone, so no task holds the features of all chosen rows.
+    """
+    stored = materialize(rows)
+    (cut,) = stored.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()
+    sample = stored.where(F.col("draw") <= F.lit(cut)).toArrow().sort_by("draw")
+    discard(stored)
+    return sample
+
+
 def fit_logistic(
     sample: pa.Table,
     feature_count: int,

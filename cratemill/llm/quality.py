@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cratemill.llm.arrays import runs, scramble
 from cratemill.llm.labellers import THRESHOLDS, LabelModel, earlier, fit_label_model, votes
-from cratemill.llm.linear import FEATURES, Features, LinearModel, fit_logistic
+from cratemill.llm.linear import FEATURES, Features, LinearModel, bounded_sample, fit_logistic
 from cratemill.llm.tasks import text_function
 from cratemill.llm.words import Words
 
@@ -61,8 +61,9 @@ def fit_quality_model(
     share = max_training_rows / max(1, int(patterns["distinct"].to_numpy().sum()))
     drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
     features = text_function(lambda chunk: _features(chunk, buckets).to_arrow(), FEATURES)
-    rows = drawn.where(F.col("draw") < share).distinct().orderBy("draw").limit(max_training_rows)
-    sample = rows.select(ballot, features("text").alias("features")).toArrow()
+    chosen = drawn.where(F.col("draw") < share).distinct()
+    rows = chosen.select("draw", ballot, features("text").alias("features"))
+    sample = bounded_sample(rows, max_training_rows)
     labelled = sample.append_column("target", [labellers.posterior(_matrix(sample["ballot"]))])
     return QualityModel(labellers, fit_logistic(labelled, buckets, steps=1000, batch_rows=64))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cratemill.llm.arrays import runs
 from cratemill.llm.deobfuscation import Decoder, fit_character_model
-from cratemill.llm.linear import FEATURES, Features, LinearModel, fit_logistic
+from cratemill.llm.linear import FEATURES, Features, LinearModel, bounded_sample, fit_logistic
 from cratemill.llm.tasks import chunked, per_worker, text_function
 from cratemill.llm.words import ALPHANUMERIC, Words
 from cratemill.sources.scratch import discard, materialize
@@ -70,7 +70,7 @@ def fit_toxicity_model(
     rows = examples.select(
         F.xxhash64("text").alias("draw"), features("text").alias("features"), "target"
     )
-    sample = rows.orderBy("draw", "target").limit(max_training_rows).toArrow()
+    sample = bounded_sample(rows, max_training_rows)
     discard(examples)
     scorer = fit_logistic(
         sample, len(lexicon), bias=_UNTRAINED_LOG_ODDS, non_negative=True, rate=0.1, batch_rows=2048
