@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from cratemill.sources.sizes import fits_broadcast, reads_little, shuffle_tasks
 # A key with more rows than this is split into shards of about this size.
 ROWS_PER_SHARD = 100_000
 
-# Keys beyond the heaviest thousand each hold under 0.1% of the rows, and are joined unsplit.
-MAX_HOT_KEYS = 1000
+# The finest split: a key with less than this part of one task's fair share gains nothing from it.
+_SHARDS_PER_TASK = 4
 
 # How many rows of a full shard the estimate of key sizes should expect to see.
 _SIGHTINGS_PER_SHARD = 100
 
+# A loop joins the same table in every step, and samples it only once.
+_known_shards: WeakKeyDictionary[DataFrame, dict[tuple, dict[int, int]]] = WeakKeyDictionary()
+
 
 def skew_join(
     facts: DataFrame,
@@ -38,8 +42,11 @@ def skew_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     if not reads_little(facts):
-        shards = hot_key_shards(facts if keys_like is None else keys_like, keys)
-        if shards:
+        sampled = facts if keys_like is None else keys_like
+        known = _known_shards.setdefault(sampled, {})
+        if tuple(keys) not in known:
+            known[tuple(keys)] = hot_key_shards(sampled, keys)
+        if shards := known[tuple(keys)]:
             return _salted_join(facts, lookup, keys, how, shards)
     return facts.join(lookup, keys, how)
 
@@ -48,12 +55,13 @@ def hot_key_shards(df: DataFrame, keys: list[str]) -> dict[int, int]:
     """Map the hash of each hot key to the number of shards it needs.
 
     The sizes are estimates from a sample. They only decide where rows go, never which rows match.
+    Among the keys returned are all that hold over a quarter of a task's fair share of the rows.
     """
     fraction = min(1.0, _SIGHTINGS_PER_SHARD / ROWS_PER_SHARD)
     full_shard = fraction * ROWS_PER_SHARD
     sizes = df.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    heaviest = sizes.where(F.col("count") > full_shard).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    most = 4 * shuffle_tasks(df)
+    most = _SHARDS_PER_TASK * shuffle_tasks(df)
+    heaviest = sizes.where(F.col("count") > full_shard).orderBy(F.desc("count")).take(most)
     return {hashed: min(most, math.ceil(seen / full_shard)) for hashed, seen in heaviest}
 
 
