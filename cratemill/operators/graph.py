@@ -6,7 +6,7 @@ split hubs. Loops run until they are finished; if ``max_steps`` cuts one short,
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count
 
@@ -36,51 +36,65 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
-def spread(
-    edges: DataFrame,
-    sources: DataFrame,
-    settle: Callable[[DataFrame], DataFrame],
-    max_steps: int | None = None,
-    shortcut: Callable[[DataFrame, int], DataFrame] | None = None,
-) -> DataFrame:
-    """Visit nodes layer by layer from ``sources``, and return all layers with their ``step``.
+def hops_from(edges: DataFrame, starts: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """Each ``node`` reachable from the nodes ``starts``, and the ``hops`` of its shortest path.
 
-    A layer has the column ``node`` and may have more. Its rows travel along the edges, and
-    ``settle`` reduces those that arrive at a node to that node's rows in the next layer. As the
-    search goes on, the edge table shrinks, so a long thin tail does not rescan the whole graph.
-    ``shortcut`` may then replace the remaining edges; it is also told how many there were at first.
+    As the search goes on, the edge table shrinks, so a long thin tail does not rescan the whole
+    graph. Once only thin chains are left, a step covers ever more hops.
     """
-    edges, edge_count = materialize_counted(edges)
-    layer = materialize(sources)
+    paths, edge_count = materialize_counted(edges.selectExpr("src", "dst", "1 AS length"))
+    layer = materialize(starts.distinct().selectExpr("node", "0 AS hops"))
     layers, recent = [layer], [layer]
     for _ in _steps(max_steps, "search"):
-        moved = skew_join(edges, layer.withColumnRenamed("node", "src"), "src").drop("src")
-        reached = settle(moved.withColumnRenamed("dst", "node"))
+        moved = skew_join(paths, layer.withColumnRenamed("node", "src"), "src")
+        reached = moved.groupBy(F.col("dst").alias("node")).agg(F.expr("min(hops + length) hops"))
         layer, size = materialize_counted(reached.join(_union(recent), "node", "left_anti"))
         if size == 0:
-            break
+            return _union(layers)
         layers.append(layer)
         recent.append(layer)
         if len(recent) > _LAYERS_BETWEEN_PRUNING:
             visited = _union(recent).selectExpr("node AS dst")
-            remaining = materialize(skew_join(edges, visited, "dst", "left_anti"))
-            discard(edges)
-            edges, recent = shortcut(remaining, edge_count) if shortcut else remaining, [layer]
-    return _union([rows.selectExpr("*", f"{step} AS step") for step, rows in enumerate(layers)])
-
+            remaining = materialize(skew_join(paths, visited, "dst", "left_anti"))
+            discard(paths)
+            paths, recent = _double_reach(remaining, edge_count), [layer]
 
-def hops_from(edges: DataFrame, starts: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """Each ``node`` reachable from the nodes ``starts``, and the ``hops`` of its shortest path.
 
-    Once only thin chains are left, a step covers ever more hops, so their length hardly matters.
-    """
+def spread_labels(edges: DataFrame, labels: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """Give each ``node`` the commonest ``label`` of the nodes one hop nearer to a labelled one.
 
-    def nearest(arrivals: DataFrame) -> DataFrame:
-        return arrivals.groupBy("node").agg(F.expr("min(hops + length) AS hops"))
+    ``labels`` may give a node several, and the distinct ``edges`` must lead to unlabelled nodes.
+    Ties go to the smallest label. Returns the newly labelled nodes with their ``hops``.
 
-    paths = edges.selectExpr("src", "dst", "1 AS length")
-    sources = starts.distinct().selectExpr("node", "0 AS hops")
-    return spread(paths, sources, nearest, max_steps, _double_reach).drop("step")
+    A node votes once all its voters have. If it has only one voter, its own vote is foregone, and
+    those who wait for it ask that voter instead. Every step thus halves a chain.
+    """
+    edges = materialize(edges)
+    hops = materialize(hops_from(edges, labels.select("node"), max_steps))
+    leaving = skew_join(edges, hops.toDF("src", "nearer"), "src")
+    outward = skew_join(leaving, hops.toDF("dst", "hops"), "dst", keys_like=edges)
+    asked = outward.where("hops = nearer + 1").selectExpr("dst AS node", "hops", "src")
+    ballots = skew_join(asked, labels.toDF("src", "label"), "src", "left", keys_like=edges)
+    decided = []
+    for _ in _steps(max_steps, "vote"):
+        ballots = materialize(ballots)
+        tally = ballots.groupBy("node", "hops", "label").agg(
+            F.count("*").alias("votes"), F.min("src").alias("low"), F.max("src").alias("high")
+        )
+        outcomes = tally.groupBy("node", "hops").agg(
+            F.expr("if(count(label) = count(*), min_by(label, (-votes, label)), NULL) AS label"),
+            F.expr("if(count(label) = 0 AND min(low) = max(high), min(low), node) AS stand_in"),
+        )
+        outcomes, undecided = materialize_with(outcomes, F.expr("count_if(label IS NULL)"))
+        decided.append(outcomes.where("label IS NOT NULL").select("node", "label", "hops"))
+        if undecided == 0:
+            return _union(decided)
+        waiting = skew_join(ballots, decided[-1].select("node"), "node", "left_anti")
+        chosen = decided[-1].selectExpr("node AS stand_in", "label AS chosen")
+        news = skew_join(outcomes.selectExpr("node AS src", "stand_in"), chosen, "stand_in", "left")
+        ballots = skew_join(waiting, news, "src", "left", keys_like=ballots).selectExpr(
+            "node", "hops", "coalesce(stand_in, src) AS src", "coalesce(label, chosen) AS label"
+        )
 
 
 def connected_components(
@@ -96,10 +110,12 @@ def connected_components(
     for step in _steps(max_steps, "grouping"):
         offers = both_ways(edges).selectExpr("src AS node", "explode(array(src, dst)) AS offer")
         parent = F.expr(f"min_by(offer, xxhash64({step}, offer)) AS parent")
-        merges.append(offers.groupBy("node").agg(parent))
+        merges.append(materialize(offers.groupBy("node").agg(parent)))
         merged = _relabel(_relabel(edges, "src", merges[-1], edges), "dst", merges[-1], edges)
         pairs = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        spent = edges
         edges, size = materialize_counted(pairs.where("src != dst").distinct())
+        discard(spent)
         if size == 0:
             break
 
@@ -112,6 +128,31 @@ def connected_components(
     return labelled.selectExpr(*nodes.columns, "coalesce(parent, node) AS label")
 
 
+def shared_neighbours(links: DataFrame) -> DataFrame:
+    """Count the ``shared_neighbours`` of those links ``src`` < ``dst`` that have any.
+
+    Each triangle is found once, from its node with fewest links (Schank and Wagner, 2005). A node
+    lists only neighbours with at least as many links as itself, so even a hub's list is no longer
+    than the root of twice the number of links. ``links`` must be distinct and is read repeatedly.
+    """
+    degrees = materialize(both_ways(links).groupBy("src").count())
+    ranked = links
+    for end in ("src", "dst"):
+        ranked = skew_join(ranked, degrees.toDF(end, f"{end}_links"), end, keys_like=links)
+    upward = "src_links <= dst_links"
+    edges = materialize(
+        ranked.selectExpr(f"if({upward}, src, dst) AS src", f"if({upward}, dst, src) AS dst")
+    )
+    lists = materialize(edges.groupBy("src").agg(F.collect_list("dst").alias("above")))
+    listed = lists.selectExpr("src", "explode(above) AS dst", "above AS candidates")
+    triangles = skew_join(listed, lists.toDF("dst", "above"), "dst", keys_like=edges).selectExpr(
+        "src", "dst", "explode(array_intersect(candidates, above)) AS top"
+    )
+    sides = triangles.selectExpr("stack(3, src, dst, src, top, dst, top) AS (one, other)")
+    ends = F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst")
+    return sides.groupBy(*ends).agg(F.count("*").alias("shared_neighbours"))
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Add a ``score`` to ``nodes``. Nodes without outgoing edges share their score with all.
 
@@ -144,7 +185,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 
 
 def propagate_labels(
-    nodes: DataFrame, edges: DataFrame, max_passes: int = 20, tolerance: float = 0.01
+    nodes: DataFrame, edges: DataFrame, tolerance: float = 0.01, max_steps: int | None = None
 ) -> DataFrame:
     """Add a ``label`` to ``nodes`` that densely linked groups share (Raghavan et al., 2007).
 
@@ -154,13 +195,15 @@ def propagate_labels(
     their number, so that a hub cannot pull the whole graph into its group. All choices are made by
     hash, so the same tables give the same labels.
     """
+    if tolerance < 0:
+        raise ValueError("the tolerance may not be negative")
     links = materialize(both_ways(edges).distinct())
     voters = links.groupBy(F.col("src").alias("node")).agg(
         F.expr("least(1000, ceil(100000 / count(*))) AS vote")
     )
     labels, total = materialize_counted(voters.selectExpr("node", "vote", "node AS label"))
     favourite = F.expr("max_by(label, votes + pmod(xxhash64(label), 1000000) / 1000000) AS best")
-    for step in range(max_passes):
+    for step in _steps(max_steps, "labelling"):
         cast = skew_join(links, labels.selectExpr("node AS src", "label", "vote"), "src")
         tally = cast.groupBy("dst", "label").agg(F.sum("vote").alias("votes"))
         choices = tally.groupBy(F.col("dst").alias("node")).agg(favourite)

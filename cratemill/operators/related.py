@@ -69,28 +69,22 @@ def influence(artists: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 
 def spread_genres(artists: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """Give untagged artists the commonest genre of their neighbours, outwards from tagged ones.
-
-    Only the latest layer needs to vote: an artist with an earlier neighbour has a genre already.
-    """
+    """Give untagged artists the commonest genre of their neighbours, outwards from tagged ones."""
     nodes, edges = _numbered_graph(artists, _DISTINCT_GENRES)
     untagged = nodes.where("genres IS NULL OR size(genres) = 0")
     targets = untagged.selectExpr("node AS dst")
     inward = skew_join(graph.both_ways(edges), targets, "dst", "left_semi")
-
-    def vote(offers: DataFrame) -> DataFrame:
-        tally = offers.groupBy("node", "genre").agg(F.count("*").alias("votes"))
-        return tally.groupBy("node").agg(F.expr("min_by(genre, (-votes, genre)) AS genre"))
-
-    tags = nodes.selectExpr("node", "explode(genres) AS genre")
-    given = graph.spread(inward.distinct(), tags, vote, max_steps).where("step > 0")
-    return untagged.join(given, "node", "left").selectExpr("id", "genre", "step AS round_no")
+    tags = nodes.selectExpr("node", "explode(genres) AS label")
+    given = graph.spread_labels(inward.distinct(), tags, max_steps)
+    return untagged.join(given, "node", "left").selectExpr("id", "label genre", "hops round_no")
 
 
-def communities(artists: DataFrame, leading: int = 3) -> DataFrame:
+def communities(
+    artists: DataFrame, leading: int = 3, tolerance: float = 0.01, max_steps: int | None = None
+) -> DataFrame:
     """Name each artist's ``community`` by its smallest id, with its size and commonest genres."""
     nodes, edges = _numbered_graph(artists, _DISTINCT_GENRES)
-    labelled = materialize(graph.propagate_labels(nodes, edges))
+    labelled = materialize(graph.propagate_labels(nodes, edges, tolerance, max_steps))
     tags = labelled.selectExpr("label", "explode(genres) AS genre")
     counted = tags.groupBy("label", "genre").count()
     commonest = top_rows(counted, ["label"], [F.desc("count"), "genre"], leading, "place")

@@ -59,9 +59,19 @@ def spread_genres(spark: SparkSession, data_dir: str, *, max_steps: int | None =
     return related.spread_genres(_first_rows(spark, data_dir), max_steps)
 
 
-def artist_communities(spark: SparkSession, data_dir: str, *, leading: int = 3) -> DataFrame:
-    """Place each artist in a densely linked scene, described by its ``leading`` genres."""
-    return related.communities(_first_rows(spark, data_dir), leading)
+def artist_communities(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    leading: int = 3,
+    tolerance: float = 0.01,
+    max_steps: int | None = None,
+) -> DataFrame:
+    """Place each artist in a densely linked scene, described by its ``leading`` genres.
+
+    Artists change scenes until at most a share ``tolerance`` would still rather be in another.
+    """
+    return related.communities(_first_rows(spark, data_dir), leading, tolerance, max_steps)
 
 
 def _first_rows(spark: SparkSession, data_dir: str) -> DataFrame:

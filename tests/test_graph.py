@@ -2,12 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from cratemill.operators.graph import UnfinishedError
+from cratemill.operators import skew
+from cratemill.operators.graph import UnfinishedError, propagate_labels
 from cratemill.plans import network
-from tests.support import assert_same_rows, read_rows, tuples, write_tables
+from cratemill.sources.literals import small_table
+from tests.support import as_if_huge, assert_same_rows, read_rows, tuples, write_tables
 
 
 def write_graph(folder, links, genres=None):
@@ -99,7 +104,13 @@ def test_a_long_chain_is_grouped_in_few_steps(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [network.reachable_artists, network.artist_components, network.spread_genres]
+    "job",
+    [
+        network.reachable_artists,
+        network.artist_components,
+        network.spread_genres,
+        network.artist_communities,
+    ],
 )
 def test_an_unfinished_loop_fails(spark, data_dir, job):
     write_graph(data_dir, chain(200), {"0000": ["rock"]})
@@ -113,6 +124,31 @@ def test_genres_spread_as_in_plain_python(spark, request, tables):
     assert_same_rows(network.spread_genres(spark, data_dir), spread_by_hand(data_dir))
 
 
+def test_genres_cross_a_long_chain_in_few_steps_with_exact_rounds(spark, data_dir):
+    links = chain(400) | {"fork": ["0100", "0102"], "jazz fan": ["0002"]}
+    write_graph(data_dir, links, {"0001": ["rock"], "jazz fan": ["jazz"], "0399": ["folk"]})
+    assert_same_rows(network.spread_genres(spark, data_dir, max_steps=35), spread_by_hand(data_dir))
+
+
+def test_a_search_samples_each_edge_table_once(spark, data_dir):
+    write_graph(data_dir, chain(4))
+    with as_if_huge(spark), patch.object(skew, "hot_key_shards", wraps=skew.hot_key_shards) as spy:
+        assert network.reachable_artists(spark, data_dir).count() == 4
+    assert spy.call_count == 1
+
+
+def test_a_label_travels_until_it_has_settled(spark):
+    by_priority = spark.range(60).orderBy(F.expr("pmod(xxhash64(id), 1000000)"))
+    order = [node for (node,) in tuples(by_priority)][:24]
+    # Every node is its own neighbour too, and prefers the label of the next in the chain.
+    links = [*zip(order, order), *pairwise(order)]
+    edges, nodes = small_table(spark, "src long, dst long", links), spark.range(60).toDF("node")
+    labels = dict(tuples(propagate_labels(nodes, edges, tolerance=0)))
+    for place, node in enumerate(order):
+        votes = Counter(labels[other] for other in order[max(place - 1, 0) : place + 2])
+        assert votes[labels[node]] == max(votes.values())
+
+
 def test_planted_scenes_are_found_despite_a_hub_that_everyone_lists(spark, data_dir):
     draw = random.Random(0)
     scenes = {f"genre {s}": [f"{s:02}-{n:02}" for n in range(20)] for s in range(30)}
