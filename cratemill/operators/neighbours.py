@@ -9,14 +9,21 @@ import logging
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cratemill.operators.dedup import top_rows
 from cratemill.operators.skew import skew_join
-from cratemill.operators.vector_blocks import nearest_between, place_on_curves, search_stretches
+from cratemill.operators.vector_blocks import (
+    nearest_between,
+    place_on_curves,
+    scan_for_probes,
+    search_stretches,
+)
 from cratemill.sources.scratch import materialize, materialize_counted
 from cratemill.sources.sizes import shuffle_tasks
+from cratemill.sources.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -65,18 +72,13 @@ def approximate_neighbours(points: DataFrame, count: int, recall: float = 0.95)
     named, total = materialize_counted(
         points.selectExpr("id AS name", "monotonically_increasing_id() AS id", "vector")
     )
-    if total <= 2 * BLOCK_POINTS:
-        stored = named.selectExpr("name AS id", "vector")
-        return exact_neighbours(stored, stored, count)
-
-    numbered = named.drop("name")
-    probes = materialize(named.orderBy(F.xxhash64("name")).limit(_PROBES).drop("name"))
-    radii = materialize(
-        exact_neighbours(probes, numbered, count).groupBy("id").agg(F.expr("max(distance) radius"))
+    numbered, curves = named.drop("name"), _FIRST_CURVES
+    probes = named.orderBy(F.xxhash64("name")).limit(_PROBES).drop("name")
+    radii, found = side_by_side(
+        points.sparkSession,
+        lambda: _true_radii(probes.toArrow(), numbered, count),
+        lambda: _search_curves(numbered, total, count, range(curves)),
     )
-
-    curves = _FIRST_CURVES
-    found = _search_curves(numbered, total, count, range(curves))
     while (reached := _measure_recall(found, radii, count)) < recall:
         # Each curve finds a like share of the neighbours that are still missing.
         wanted = math.ceil(curves * math.log(1 - recall) / math.log(1 - max(reached, 0.5))) + 1
@@ -102,6 +104,19 @@ def _tiled(side: DataFrame, own: str, blocks: int, other: str, others: int) -> G
     return side.selectExpr("id", "vector", block, copies).groupBy("query_block", "point_block")
 
 
+def _true_radii(probes: pa.Table, points: DataFrame, count: int) -> DataFrame:
+    """The ``radius`` that holds the ``count`` nearest points to each of a few of the points.
+
+    The probes travel to the tasks of one scan, and each task sends on a few rows per probe.
+    """
+    nearest = points.mapInArrow(
+        lambda batches: scan_for_probes(batches, probes, count + 1, 4 * BLOCK_POINTS),
+        "id long, neighbour long, distance double",
+    )
+    ranked = top_rows(nearest, ["id"], ["distance"], count + 1, "place")
+    return materialize(ranked.groupBy("id").agg(F.max("distance").alias("radius")))
+
+
 def _search_curves(points: DataFrame, total: int, count: int, curves: Sequence[int]) -> DataFrame:
     """For each point and curve, the lists ``neighbour`` and ``distance`` within its stretch."""
     size = max(BLOCK_POINTS, 2 * count)
@@ -131,4 +146,4 @@ def _merge(found: DataFrame, count: int) -> DataFrame:
 def _measure_recall(found: DataFrame, radii: DataFrame, count: int) -> float:
     lists = _merge(found.join(radii, "id", "left_semi"), count).join(radii, "id")
     finds = lists.selectExpr("radius", "inline(nearest)")
-    return finds.selectExpr("avg(double(distance <= radius + 1e-9))").first()[0]
+    return finds.selectExpr("coalesce(avg(double(distance <= radius + 1e-9)), 1D)").first()[0]

@@ -41,6 +41,19 @@ def nearest_between(
     return pa.table([*ids, distances[best]], _FOUND)
 
 
+def scan_for_probes(batches: Batches, probes: pa.Table, count: int, size: int) -> Batches:
+    """The ``count`` nearest of all points to each probe, comparing ``size`` points at a time."""
+    best = nearest_between(probes, probes[:0], count, None)
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            found = nearest_between(probes, pa.table(batch[start : start + size]), count, None)
+            rivals = pa.concat_tables([best, found])
+            rivals = rivals.sort_by([("id", "ascending"), ("distance", "ascending")])
+            ids = rivals["id"].to_numpy()
+            best = rivals.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < count)
+    yield from best.to_batches()
+
+
 def place_on_curves(batches: Batches, curves: Sequence[int]) -> Batches:
     """Repeat points once per curve, with a ``place`` that sorts by curve and then along it."""
     for batch in filter(len, batches):
