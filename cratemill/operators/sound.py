@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratemill.operators.graph import UnfinishedError
 from cratemill.operators.scaling import Scaling
 from cratemill.schemas import MEASURES
 from cratemill.sources.literals import small_table
@@ -28,6 +29,9 @@ _MODEL_SCHEMA = (
 _CENTRE_TOLERANCE = 0.02
 _CLUSTERING_ATTEMPTS = 6
 
+# A fit that has not converged within so many iterations is an error.
+MAX_ITERATIONS = 2000
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -122,8 +126,9 @@ def fit_clusters(songs: DataFrame, count: int, seed: int = 0) -> LinearModel:
         return _centres_model(scaling, [np.zeros(len(MEASURES))])
     features = _with_features(scaling.standardize(songs))
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        kmeans = KMeans(k=count, maxIter=100, tol=_CENTRE_TOLERANCE)
+        kmeans = KMeans(k=count, maxIter=MAX_ITERATIONS, tol=_CENTRE_TOLERANCE)
         fitted = kmeans.setSeed(seed + attempt).setInitSteps(2 + attempt * count).fit(features)
+        _require_convergence(fitted.summary.numIter, "k-means")
         sizes = fitted.summary.clusterSizes
         centres = [centre for centre, size in zip(fitted.clusterCenters(), sizes) if size]
         if len(centres) == count or len(centres) == songs.select(*MEASURES).distinct().count():
@@ -167,7 +172,9 @@ def fit_classifier(songs: DataFrame) -> LinearModel:
         return LinearModel(scaling, names, [0.0] * len(names), [[0.0] * len(MEASURES)] * len(names))
     index = F.array_position(F.lit(names), F.col("label")) - 1
     examples = _with_features(scaling.standardize(songs)).withColumn("label", index)
-    fitted = LogisticRegression(family="multinomial", regParam=0.0, tol=1e-4).fit(examples)
+    regression = LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS, tol=1e-4)
+    fitted = regression.fit(examples)
+    _require_convergence(fitted.summary.totalIterations, "the regression")
     weights = fitted.coefficientMatrix.toArray().tolist()
     return LinearModel(scaling, names, fitted.interceptVector.toArray().tolist(), weights)
 
@@ -179,6 +186,11 @@ def predict_labels(model: LinearModel, songs: DataFrame) -> DataFrame:
     return predicted.drop("choice", *MEASURES)
 
 
+def _require_convergence(iterations: int, method: str) -> None:
+    if iterations >= MAX_ITERATIONS:
+        raise UnfinishedError(f"{method} had not converged after {iterations} iterations")
+
+
 def _with_features(standardized: DataFrame) -> DataFrame:
     return standardized.withColumn("features", array_to_vector(F.array(*MEASURES)))
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cratemill.operators import neighbours
+from cratemill.operators.graph import UnfinishedError
 from cratemill.plans import analysis, analysis_sql, sound
 from cratemill.plans.common_sql import GENRE_PATHS, MEMBERSHIPS, measure_rows
 from cratemill.schemas import MEASURES
@@ -243,3 +244,10 @@ def test_estimated_reach_is_within_five_percent(spark, request, tables):
     for (_, _, *estimates), (_, _, *truths) in zip(estimated, exact):
         assert min(estimates) >= 1
         assert estimates == pytest.approx(truths, rel=0.05, abs=2)
+
+
+@pytest.mark.parametrize("job", [sound.song_clusters, sound.genre_classifier])
+def test_a_model_that_has_not_converged_is_refused(spark, sample_dir, monkeypatch, job):
+    monkeypatch.setattr("cratemill.operators.sound.MAX_ITERATIONS", 2)
+    with pytest.raises(UnfinishedError):
+        job(spark, sample_dir)
