@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cratemill.schemas import FLAG, TABLES, TEXT, struct_of
 from cratemill.sources.sizes import fill_cores
@@ -16,6 +16,9 @@ from cratemill.sources.sizes import fill_cores
 OK = 200
 RATE_LIMITED = 429
 
+# A field name that no response uses.
+_SEAL = "cratemill_end_of_body"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,9 +41,8 @@ def parse_bodies(responses: DataFrame, schemas: Mapping[str, StructType]) -> Dat
     parsed = _evaluate_once(fill_cores(answered, "seq"), envelopes)
     intact = {f"{name}_body": _is_intact(f"{name}_body") for name in schemas}
     judged = _with_usable(parsed, " OR ".join(intact.values()))
-    return judged.withColumns(
-        {column: F.expr(f"if({test}, {column}.body, NULL)") for column, test in intact.items()}
-    )
+    bodies = {name: F.col(name)["entries"][0].dropFields(_SEAL) for name in intact}
+    return judged.withColumns({name: F.when(F.expr(intact[name]), bodies[name]) for name in intact})
 
 
 def check_bodies(responses: DataFrame) -> DataFrame:
@@ -59,19 +61,20 @@ def unreadable(checked: DataFrame) -> DataFrame:
 
 
 def _envelope(schema: StructType) -> Column:
-    """Parse the body as a field of an outer object that ends in a marker.
+    """Parse the body as the first entry of a list whose second entry is a seal.
 
-    ``from_json`` stops at the end of the first value. Reaching the marker without damage proves
-    that the body is one whole value with nothing after it.
+    ``from_json`` stops at the end of the first value. Finding the seal in second and last place,
+    without damage, proves that the body is one whole value with nothing after it.
     """
-    wrapped = F.expr("""concat('{"body":', body, ',"complete":true}')""")
-    return F.from_json(wrapped, struct_of(body=schema, complete=FLAG, damage=TEXT), _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"entries":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    entries = ArrayType(struct_of(schema, **{_SEAL: FLAG}))
+    return F.from_json(wrapped, struct_of(entries=entries, damage=TEXT), _STRICT_JSON)
 
 
 def _is_intact(envelope: str) -> str:
     return (
-        f"({envelope}.complete IS NOT NULL AND {envelope}.damage IS NULL"
-        f" AND {envelope}.body IS NOT NULL)"
+        f"({envelope}.damage IS NULL AND get({envelope}.entries, 0) IS NOT NULL"
+        f" AND {envelope}.entries.{_SEAL} <=> array(NULL, true))"
     )
 
 
