@@ -51,6 +51,9 @@ SELF_CONTAINED_KINDS = tuple(_ROWS)
 
 ARTIST_ENDPOINTS = ("artist", "related_artists")
 
+# The bits of a row's own arrival number that hold its position in the response.
+POSITION_BITS = 20
+
 
 def endpoints_of(kind: str) -> tuple[str, ...]:
     """The endpoints whose responses feed the raw table of ``kind``."""
@@ -75,6 +78,17 @@ def identified_rows(nested: DataFrame, kind: str) -> DataFrame:
     return unnest_rows(nested, kind).where("id IS NOT NULL")
 
 
+def with_own_seq(rows: DataFrame) -> DataFrame:
+    """Fold ``position`` into ``seq``, which then is each row's own and keeps the order of arrival.
+
+    This needs no shuffle and no counter, so it does not depend on how a stream is cut.
+    """
+    own = f"try_add(try_multiply(seq, {2**POSITION_BITS}), position)"
+    refusal = "raise_error('seq or position is too large for an arrival number')"
+    checked = f"coalesce(if(position < {2**POSITION_BITS}, {own}, NULL), {refusal})"
+    return rows.withColumn("seq", F.expr(checked)).drop("position")
+
+
 def parse_artist_responses(responses: DataFrame) -> DataFrame:
     """The status-200 responses of the artist crawl, with the artists each one has ``described``."""
     parsed = parse_bodies(responses, {name: BODIES[name] for name in ARTIST_ENDPOINTS})
@@ -90,8 +104,18 @@ def nest_artists(responses: DataFrame) -> DataFrame:
     is left out, so that a later run can still pick it up.
     """
     parsed = materialize(parse_artist_responses(responses))
+    return describe_artists(parsed, artist_mentions(parsed))
+
+
+def artist_mentions(parsed: DataFrame) -> DataFrame:
+    """Every description of an artist in parsed responses, with its ``seq`` and ``position``."""
     mentions = parsed.select("seq", F.posexplode("described").alias("position", "artist"))
-    descriptions = keep_first(mentions.select("seq", "position", "artist.*")).selectExpr(
+    return mentions.select("seq", "position", "artist.*")
+
+
+def describe_artists(parsed: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``nest_artists`` for parsed responses, taking descriptions from any ``mentions``."""
+    descriptions = keep_first(mentions).selectExpr(
         "id AS request_id", "id", "name", "followers.total AS followers", "genres"
     )
     expansions = parsed.where("usable AND endpoint = 'related_artists'").selectExpr(

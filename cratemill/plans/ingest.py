@@ -13,7 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemill.operators.flatten import endpoints_of, nest_artists, nest_rows, unnest_rows
+from cratemill.operators.flatten import (
+    artist_mentions,
+    describe_artists,
+    endpoints_of,
+    nest_rows,
+    parse_artist_responses,
+    unnest_rows,
+)
+from cratemill.operators.skew import skew_join
 from cratemill.schemas import RECORDS, TABLES
 from cratemill.sources.responses import OK, unreadable
 from cratemill.sources.scratch import materialize
@@ -44,7 +52,10 @@ def ingest_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def _ingest(work: Workspace, kind: str) -> DataFrame:
     spark = work.spark
     journal_path = work.path("journal", kind)
-    nested = _nest_new_responses(work.read("responses"), kind, journal_path)
+    if kind == "artists":
+        nested = _nest_new_artists(work, journal_path)
+    else:
+        nested = nest_rows(_unrecorded(work.read("responses"), kind, journal_path), [kind])
     journal = AppendTable(spark, journal_path, nested.schema)
     journal.append(nested, journal.next_batch())
 
@@ -64,18 +75,28 @@ def _ingest(work: Workspace, kind: str) -> DataFrame:
     return unnest_rows(journal.read(), kind).drop("fetched_at")
 
 
-def _nest_new_responses(responses: DataFrame, kind: str, journal_path: str) -> DataFrame:
-    """Nest the responses that the journal lacks. They are found without reading any body."""
-    journal = AppendTable(responses.sparkSession, journal_path, responses.select("seq").schema)
+def _nest_new_artists(work: Workspace, journal_path: str) -> DataFrame:
+    """Nest the new artist responses, and the old ones that were waiting for a description.
 
-    def only_new(df: DataFrame) -> DataFrame:
-        if not journal.commits():
-            return df
-        relevant = (F.col("status") == OK) & F.col("endpoint").isin(*endpoints_of(kind))
-        new = responses.where(relevant).select("seq").join(journal.read(), "seq", "left_anti")
-        return df.join(materialize(new), "seq", "left_semi")
+    That may stand in any earlier response, so parsed responses are kept in a journal of their own.
+    """
+    path = work.path("journal", "artist_responses")
+    fresh = parse_artist_responses(_unrecorded(work.read("responses"), "artists", path))
+    parsed = AppendTable(work.spark, path, fresh.schema)
+    parsed.append(fresh, parsed.next_batch())
+    waiting = _unrecorded(parsed.read(), "artists", journal_path)
+    mentions = artist_mentions(parsed.read())
+    if parsed.next_batch() > 1:
+        wanted = materialize(waiting.selectExpr("request_id AS id").distinct())
+        mentions = skew_join(mentions, wanted, "id", "left_semi")
+    return describe_artists(waiting, mentions)
 
-    # An artist's description may stand in any old response, so all of them are parsed.
-    if kind == "artists":
-        return only_new(nest_artists(responses))
-    return nest_rows(only_new(responses), [kind])
+
+def _unrecorded(responses: DataFrame, kind: str, journal_path: str) -> DataFrame:
+    """The responses that a journal lacks. They are found without reading any body."""
+    journal = AppendTable(responses.sparkSession, journal_path, responses.select("seq").schema)
+    if not journal.commits():
+        return responses
+    relevant = (F.col("status") == OK) & F.col("endpoint").isin(*endpoints_of(kind))
+    new = responses.where(relevant).select("seq").join(journal.read(), "seq", "left_anti")
+    return responses.join(materialize(new), "seq", "left_semi")

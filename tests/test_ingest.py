@@ -39,7 +39,8 @@ def test_only_one_complete_object_is_usable(spark, read):
     usable = [PAGE, f" \n{PAGE}\n", "{}", '{"damage": 1, "complete": 2, "body": 3}']
     cut_off = [PAGE[:length] for length in range(len(PAGE))]
     others = [None, "null", "[]", f"[{PAGE}]", '"{}"', "1", "<html>", "{'next': 'x'}", '{"a": NaN}']
-    extended = [PAGE + tail for tail in ("}", "]", ",", " x", PAGE, f",{PAGE}")]
+    tails = ("}", "]", ",", " x", PAGE, f",{PAGE}", ',"next":null', '],"x":[1', ',{}],"x":[1', "]}")
+    extended = [PAGE + tail for tail in tails]
     bodies = usable + cut_off + others + extended
     rows = [{**tracks("album"), "body": body} for body in bodies]
 
@@ -87,6 +88,17 @@ def test_an_artist_waits_for_the_run_that_brings_its_description(spark, data_dir
     )
 
 
+def test_a_second_artist_run_parses_only_the_new_bodies(spark, data_dir, out_dir):
+    write_tables(data_dir, responses=[related("a", "b")])
+    ingest.ingest_artists(spark, data_dir, out_dir)
+    write_tables(data_dir, responses=[{**related("a"), "body": "gone"}, related("b", "a")])
+
+    assert_same_rows(
+        ingest.ingest_artists(spark, data_dir, out_dir).select("name", "related_artists"),
+        [("a as seen by b", ["b"]), ("b as seen by a", ["a"])],
+    )
+
+
 def test_ingested_files_import_like_the_responses_themselves(spark, awkward_dir, out_dir):
     for kind in RECORDS:
         getattr(ingest, f"ingest_{kind}")(spark, awkward_dir, out_dir)
