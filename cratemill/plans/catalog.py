@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratemill.operators import cleaning, normalize
 from cratemill.operators.cleaning import MIN_FOLLOWERS
+from cratemill.schemas import CATALOG
+from cratemill.sources.scratch import materialize
 from cratemill.sources.workspace import Workspace
 
 
@@ -101,7 +103,11 @@ def _write(
     work: Workspace, table: str, strict: bool, min_followers: int = MIN_FOLLOWERS
 ) -> DataFrame:
     kind, build = normalize.CATALOG_BUILDERS[table]
-    cleaned = cleaned_rows(work, kind, min_followers)
+    rows = cleaned_rows(work, kind, min_followers)
+    needed = {*CATALOG[table].names, *normalize.REQUIRED_IDS[kind], normalize.LISTED_IDS[kind]}
+    if table.endswith("genres"):
+        needed.add("genres")
+    cleaned = materialize(rows.select(*(name for name in rows.columns if name in needed)))
     malformed = normalize.malformed_ids(cleaned, kind)
     if strict:
         normalize.require_none(work.write(f"quarantine/{kind}_malformed_ids", malformed))

@@ -1,11 +1,14 @@
 """Physical plans read, parse and shuffle no more than they must."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cratemill.operators import cleaning, crawl_state
 from cratemill.operators.flatten import identified_rows, nest_rows
+from cratemill.plans import catalog
 from cratemill.sources.csv_files import load_records
 from cratemill.sources.tables import read_table, read_tables
 from tests.support import assert_scalable, plan_of, settings
@@ -54,6 +57,19 @@ def test_choosing_album_ids_leaves_names_and_lists_out_of_the_shuffles(spark, sa
     assert "release_date" not in scan
 
 
+@pytest.mark.parametrize("job", [catalog.song_entities, catalog.genre_dimension])
+def test_a_catalog_job_scans_each_raw_table_once_in_all_its_writes(spark, tiny_dir, job):
+    scanned, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        scanned.extend(re.findall(r"FileScan .*/(raw_\w+)", plan_of(writer._df)))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        job(spark, tiny_dir)
+    assert scanned and len(scanned) == len(set(scanned))
+
+
 @pytest.mark.parametrize(
     "operator",
     [
