@@ -1,13 +1,14 @@
 """Parquet tables. A table named ``name`` is the file or folder ``name.parquet``.
 
 A catalog table may instead be the folder ``name`` that merges keep up to date as a ``KeyedTable``.
+A raw table may be one that a stream appends to. Its rows without an id are then skipped.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratemill.schemas import TABLES
+from cratemill.schemas import RAW_TABLES, TABLES
 from cratemill.sources import files
 from cratemill.sources.stored import KeyedTable
 
@@ -32,7 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema. A missing table is an error."""
     if name.startswith("db_") and (maintained := maintained_table(spark, data_dir, name)).commits():
         return maintained.read()
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return rows.dropna(subset="id") if name in RAW_TABLES and is_streamed(spark, path) else rows
+
+
+def is_streamed(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file sink writes the table, so that readers see only committed batches."""
+    return files.exists(spark, files.child(path, "_spark_metadata"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -5,12 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from cratemill.schemas import TABLES
+from cratemill.schemas import RAW_TABLES, TABLES
 from cratemill.session import on_one_machine, preferring
 from cratemill.sources import files
 from cratemill.sources.stored import BatchFolder
-from cratemill.sources.tables import InputError, table_path
+from cratemill.sources.tables import InputError, is_streamed, table_path
 from cratemill.sources.workspace import Workspace
 
 # State that holds every id outgrows the heap, so it goes to RocksDB, which saves only its changes.
@@ -21,33 +22,66 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ANY_AGE = "36500d"
+
+
+class LateRowsError(RuntimeError):
+    """Rows landed later than a watermark allows, so the result lacks their part."""
+
 
 def read_feed(work: Workspace, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of an input table in the order in which they landed.
 
-    Without ``files_per_batch``, all files that are waiting form one batch.
+    Without ``files_per_batch``, all files that are waiting form one batch. So they do if another
+    stream writes the table, because the files of one of its batches have no order among them.
     """
     path = table_path(work.data_dir, table)
     if not files.exists(work.spark, path):
         raise InputError(f"{path} is missing")
+    if is_streamed(work.spark, path):
+        rows = follow(work, path, TABLES[table])
+        return rows.dropna(subset="id") if table in RAW_TABLES else rows
     reader = work.spark.readStream.schema(TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Given as a pattern, the table may be a single file as well as a landing folder.
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(work.data_dir))
-    return reader.option("maxFileAge", "36500d").parquet(table_path(folder, f"{{{table}}}"))
+    return reader.option("maxFileAge", _ANY_AGE).parquet(table_path(folder, f"{{{table}}}"))
 
 
-def catch_up(writer: DataStreamWriter, work: Workspace, name: str) -> None:
-    """Process everything that has landed since the last run of the query ``name``, then stop."""
-    checkpointed = writer.option("checkpointLocation", work.path("checkpoints", name))
-    settings = dict(_STATE_ON_DISK)
+def catch_up(work: Workspace, **writers: DataStreamWriter) -> int:
+    """Run the named queries side by side over all that has landed since their last run.
+
+    Returns the number of rows that their watermarks turned away as late.
+    """
+    settings = {**_STATE_ON_DISK, "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
     if on_one_machine(work.spark):
         # A stream never merges its partitions, and each of the default 200 opens a state store.
         settings["spark.sql.shuffle.partitions"] = str(work.spark.sparkContext.defaultParallelism)
-    with preferring(work.spark, settings):
-        query = checkpointed.trigger(availableNow=True).start()
-    query.awaitTermination()
+    queries = []
+    try:
+        with preferring(work.spark, settings):
+            for name, writer in writers.items():
+                checkpointed = writer.option("checkpointLocation", work.path("checkpoints", name))
+                queries.append(checkpointed.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+    batches = (batch for query in queries for batch in query.recentProgress)
+    return sum(step.numRowsDroppedByWatermark for batch in batches for step in batch.stateOperators)
+
+
+def into_files(stream: DataFrame, path: str) -> DataStreamWriter:
+    """A writer that appends each batch once to a Parquet table, which other streams can follow."""
+    return stream.writeStream.format("parquet").option("path", path)
+
+
+def follow(work: Workspace, path: str, schema: StructType) -> DataFrame:
+    """Stream the committed batches of a table that ``into_files`` writes."""
+    return work.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE).parquet(path)
 
 
 def into_table(

@@ -8,22 +8,49 @@ loses and doubles nothing.
 comes first, so the cut does not change the result as long as the files land in order.
 """
 
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cratemill.operators.cleaning import available_albums, with_edition
 from cratemill.operators.crawl_state import artist_activity, hourly_outcomes
-from cratemill.operators.flatten import SELF_CONTAINED_KINDS, nest_rows, unnest_rows
-from cratemill.operators.profiles import genre_paths, song_columns
+from cratemill.operators.flatten import (
+    POSITION_BITS,
+    SELF_CONTAINED_KINDS,
+    identified_rows,
+    nest_rows,
+    unnest_rows,
+    with_own_seq,
+)
+from cratemill.operators.profiles import song_columns, tagged_credits, weighted_tags
 from cratemill.operators.skew import skew_join
-from cratemill.schemas import DOUBLE, INSTANT, LONG, MEASURES, TABLES, TEXT, struct_of
+from cratemill.schemas import (
+    DOUBLE,
+    FEATURES,
+    INSTANT,
+    LONG,
+    MEASURES,
+    RECORDS,
+    TABLES,
+    TEXT,
+    struct_of,
+)
+from cratemill.sources import files
+from cratemill.sources.literals import small_table
 from cratemill.sources.responses import unreadable
 from cratemill.sources.scratch import discard, materialize
 from cratemill.sources.stored import AppendTable, KeyedTable
-from cratemill.sources.workspace import Workspace, side_by_side
+from cratemill.sources.tables import table_path
+from cratemill.sources.workspace import Workspace
 from cratemill.streaming import state
-from cratemill.streaming.feeds import catch_up, into_table, read_feed
+from cratemill.streaming.feeds import (
+    LateRowsError,
+    catch_up,
+    follow,
+    into_files,
+    into_table,
+    read_feed,
+)
 
 _RECENT_IDS = struct_of(id=TEXT, fetched_at=INSTANT)
 _MOMENTS = struct_of(
@@ -41,40 +68,48 @@ def stream_ingest(
 ) -> DataFrame:
     """Flatten responses as they land into ``raw_albums``, ``raw_songs`` and ``raw_features``.
 
-    Unreadable ones go to ``quarantine/responses``. Returns the identity of every appended row.
+    Unreadable ones go to ``quarantine/responses``. ``out_dir`` can be the input of the cleaning
+    jobs, batch or streaming. Returns each appended row's response, position in it, and ids.
     """
     work = Workspace(spark, data_dir, out_dir)
-    feed = read_feed(work, "responses", files_per_batch)
-    nested = nest_rows(feed)
-    quarantine = AppendTable(spark, work.path("quarantine", "responses"), TABLES["responses"])
-    tables = {
-        kind: AppendTable(spark, work.path(f"raw_{kind}"), unnest_rows(nested, kind).schema)
-        for kind in SELF_CONTAINED_KINDS
-    }
-
-    def append(responses: DataFrame, batch: int) -> None:
-        parsed = materialize(nest_rows(responses))
-        side_by_side(
-            spark,
-            partial(quarantine.append, unreadable(parsed), batch),
-            *(partial(tables[kind].append, unnest_rows(parsed, kind), batch) for kind in tables),
-        )
-        discard(parsed)
-
-    catch_up(feed.writeStream.foreachBatch(append), work, "ingest")
     albums, songs, features = (
-        table.read().selectExpr(
-            "seq",
-            "position",
+        spark.read.schema(TABLES[f"raw_{kind}"])
+        .parquet(path)
+        .selectExpr(
+            f"shiftright(seq, {POSITION_BITS}) AS seq",
+            f"int(seq & {2**POSITION_BITS - 1}) AS position",
             f"'{kind}' AS kind",
             "id",
             "album" if kind == "songs" else "string(NULL) AS album",
         )
-        for kind, table in tables.items()
+        for kind, path in _append_raw_rows(work, SELF_CONTAINED_KINDS, files_per_batch).items()
     )
     return albums.union(songs).union(features)
 
 
+def stream_responses_to_songs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Carry responses through ``raw_songs``, ``raw_features`` and ``new_songs`` to merged songs.
+
+    Each step is a query that follows the table of the one before it. Returns ``merged_songs``.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    paths = _append_raw_rows(work, ("songs", "features"), files_per_batch, identified_rows)
+    songs, features = (follow(work, path, TABLES[f"raw_{kind}"]) for kind, path in paths.items())
+    new_songs = AppendTable(spark, work.path("new_songs"), songs.schema)
+    catch_up(work, new_songs=into_table(state.first_sightings(songs), new_songs, new_songs.append))
+    if not new_songs.commits():
+        return small_table(spark, struct_of(RECORDS["songs"], FEATURES), [])
+    # The query that writes ``new_songs`` has ended, so all batches in its folder are committed.
+    distinct = follow(work, new_songs.path, songs.schema).select(*songs.columns)
+    return _append_all(work, "merged_songs", state.first_matches(distinct, features))
+
+
 def stream_dedup_songs(
     spark: SparkSession,
     data_dir: str,
@@ -112,7 +147,7 @@ def stream_dedup_albums_within(
         emitted.append(state.after_quiet_spells(rows, before, hours), batch)
         recent.replace(state.still_recent(rows, before, hours), batch)
 
-    catch_up(into_table(albums, recent, advance), work, "new_albums")
+    catch_up(work, new_albums=into_table(albums, recent, advance))
     return emitted.read()
 
 
@@ -136,17 +171,24 @@ def stream_merge_features_within(
     *,
     hours: float = 24,
     lateness_hours: float = 24,
+    splits: int = 4,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append songs and features fetched at most ``hours`` apart to ``song_feature_pairs``.
 
-    Files must land in order of ``fetched_at``, give or take ``lateness_hours``.
+    Files must land in order of ``fetched_at``, give or take ``lateness_hours``. Later rows cannot
+    be paired any more. The run then raises ``LateRowsError``, and so does every further one until
+    someone has taken note and removed the file ``_LATE_ROWS``. ``splits`` tasks share the rows of
+    an id; it must stay the same from run to run.
     """
     work = Workspace(spark, data_dir, out_dir)
     feeds = (read_feed(work, table, files_per_batch) for table in ("raw_songs", "raw_features"))
-    pairs = state.pairs_within(*feeds, hours, lateness_hours)
-    path = work.path("song_feature_pairs")
-    catch_up(pairs.writeStream.format("parquet").option("path", path), work, "song_feature_pairs")
+    pairs = state.pairs_within(*feeds, hours, lateness_hours, splits)
+    path, notice = work.path("song_feature_pairs"), work.path("_LATE_ROWS")
+    if catch_up(work, song_feature_pairs=into_files(pairs, path)):
+        files.touch(spark, notice)
+    if files.exists(spark, notice):
+        raise LateRowsError(f"rows came too late to be paired; remove {notice} to accept that")
     return spark.read.schema(pairs.schema).parquet(path)
 
 
@@ -170,7 +212,7 @@ def stream_canonical_albums(
         table.merge(state.better_editions(table.read(), arrived), batch=batch)
         discard(arrived)
 
-    catch_up(into_table(arrivals, table, upsert), work, "best_editions")
+    catch_up(work, best_editions=into_table(arrivals, table, upsert))
     return table.read().select(*shown, "editions")
 
 
@@ -212,26 +254,50 @@ def stream_genre_moments(
 ) -> DataFrame:
     """Keep each genre's means, deviations and extremes in ``genre_moments`` as songs arrive."""
     work = Workspace(spark, data_dir, out_dir)
-    artists, credits, tags = map(work.read, ("db_artists", "db_artists_songs", "db_artists_genres"))
+    tags = materialize(weighted_tags(work.read("db_artists"), work.read("db_artists_genres")))
+    credits = work.read("db_artists_songs")
     table = KeyedTable(spark, work.path("genre_moments"), _MOMENTS, ["genre", "measure"])
 
     def update(songs: DataFrame, batch: int) -> None:
         their_credits = skew_join(credits, song_columns(songs), "song", "left_semi")
-        paths = genre_paths(artists, their_credits, tags)
+        paths = tagged_credits(their_credits, tags).drop("artist")
         table.replace(state.updated_moments(table.read(), songs, paths), batch)
 
     songs = read_feed(work, "db_songs", files_per_batch).select("id", *MEASURES)
-    catch_up(into_table(songs, table, update), work, "genre_moments")
+    catch_up(work, genre_moments=into_table(songs, table, update))
     return table.read().drop("squares")
 
 
+def _append_raw_rows(
+    work: Workspace,
+    kinds: Sequence[str],
+    files_per_batch: int | None,
+    rows_of: Callable[[DataFrame, str], DataFrame] = unnest_rows,
+) -> dict[str, str]:
+    """Bring the raw tables of ``kinds`` up to date, and return their paths.
+
+    One query parses each body into a journal, which the queries of the other tables follow.
+    """
+    nested = nest_rows(read_feed(work, "responses", files_per_batch), kinds)
+    catch_up(work, journal=into_files(nested, work.path("journal", "responses")))
+    parsed = follow(work, work.path("journal", "responses"), nested.schema)
+    paths = {kind: table_path(work.out_dir, f"raw_{kind}") for kind in kinds}
+    writers = {
+        f"raw_{kind}": into_files(with_own_seq(rows_of(parsed, kind)), path)
+        for kind, path in paths.items()
+    }
+    damaged = AppendTable(work.spark, work.path("quarantine", "responses"), TABLES["responses"])
+    catch_up(work, **writers, quarantine=into_table(unreadable(parsed), damaged, damaged.append))
+    return paths
+
+
 def _append_all(work: Workspace, name: str, stream: DataFrame) -> DataFrame:
     table = AppendTable(work.spark, work.path(name), stream.schema)
-    catch_up(into_table(stream, table, table.append), work, name)
+    catch_up(work, **{name: into_table(stream, table, table.append)})
     return table.read()
 
 
 def _upsert_all(work: Workspace, name: str, stream: DataFrame, key: list[str]) -> DataFrame:
     table = KeyedTable(work.spark, work.path(name), stream.schema, key)
-    catch_up(into_table(stream, table, lambda rows, n: table.merge(rows, batch=n)), work, name)
+    catch_up(work, **{name: into_table(stream, table, lambda rows, n: table.merge(rows, batch=n))})
     return table.read()

@@ -53,3 +53,8 @@ GENRE_MOMENTS = f"""
 SELECT genre, measure, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
     min(value) AS minimum, max(value) AS maximum
 FROM {measure_rows(GENRE_PATHS, "genre")} GROUP BY ALL"""
+
+MERGED_LANDED_SONGS = f"""
+SELECT {SONG_COLUMNS}, {FEATURE_COLUMNS}
+FROM {first_rows(f"({ingest_sql.INGESTED_SONGS})", "seq, position")}
+JOIN {first_rows(f"({ingest_sql.INGESTED_FEATURES})", "seq, position")} USING (id)"""

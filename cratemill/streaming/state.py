@@ -1,6 +1,8 @@
 """Transformations that remember something from one batch of a stream to the next."""
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratemill.operators.cleaning import restore_rows
@@ -17,9 +19,6 @@ from cratemill.schemas import FEATURES, MEASURES, RECORDS
 
 _MICROS_PER_HOUR = 3_600_000_000
 
-# Spark fixes the current time for a whole batch, also when it repeats the batch after a stop.
-_THIS_BATCH = "current_timestamp()"
-
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Emit the first row of each ``id`` once. Needs the update output mode.
@@ -28,9 +27,12 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     An aggregate picks the lowest ``seq`` and reduces repeats before the shuffle. Stamping each row
     with its batch tells a first sighting from a later repeat.
     """
-    firsts = _stamped(stream, "first").groupBy("id").agg(F.min("first").alias("first"))
-    fresh = firsts.where(f"first.batch = {_THIS_BATCH}").select("id", "first.*")
-    return fresh.select(*stream.columns)
+    firsts = (
+        _stamped(stream, "first")
+        .groupBy("id")
+        .agg(F.min("first").alias("first"), F.max("batch").alias("this_batch"))
+    )
+    return firsts.where("first.batch = this_batch").select("id", "first.*").select(*stream.columns)
 
 
 def first_matches(songs: DataFrame, features: DataFrame) -> DataFrame:
@@ -42,23 +44,27 @@ def first_matches(songs: DataFrame, features: DataFrame) -> DataFrame:
         _stamped(features.drop("fetched_at"), "features"), allowMissingColumns=True
     )
     firsts = sides.groupBy("id").agg(
-        F.min("song").alias("song"), F.min("features").alias("features")
+        F.min("song").alias("song"),
+        F.min("features").alias("features"),
+        F.max("batch").alias("this_batch"),
     )
-    completed = firsts.dropna().where(f"{_THIS_BATCH} IN (song.batch, features.batch)")
+    completed = firsts.dropna().where("this_batch IN (song.batch, features.batch)")
     merged = completed.select("id", "song.*", "features.*")
     return merged.select(*RECORDS["songs"].names, *FEATURES.names)
 
 
 def pairs_within(
-    songs: DataFrame, features: DataFrame, hours: float, lateness_hours: float
+    songs: DataFrame, features: DataFrame, hours: float, lateness_hours: float, splits: int
 ) -> DataFrame:
     """Pair song and feature rows of an id that were fetched at most ``hours`` apart.
 
     A row leaves the state once no partner can come that is less than ``lateness_hours`` late. The
     join key includes a slot of time, so that the fetches of a hot id spread over tasks and
     far-apart ones are never compared. A features row waits in the two slots its partners can fall
-    in.
+    in. The songs of a slot are dealt into ``splits`` more tasks, each with a copy of its features.
     """
+    if splits < 1:
+        raise ValueError("splits must be at least 1")
     gap = int(hours * _MICROS_PER_HOUR)
     slot = max(2 * gap, 1)
 
@@ -72,6 +78,7 @@ def pairs_within(
         "album",
         "duration_ms",
         f"{_slot('unix_micros(fetched_at)', slot)} AS slot",
+        f"pmod(hash(seq), {splits}) AS split",
     )
     earliest = _slot(f"unix_micros(fetched_at) - {gap}", slot)
     right = watermarked(features).selectExpr(
@@ -80,9 +87,10 @@ def pairs_within(
         "id AS features_id",
         *FEATURES.names,
         f"explode(array({earliest}, {earliest} + 1)) AS features_slot",
+        f"explode(sequence(0, {splits - 1})) AS features_split",
     )
     near = F.expr(
-        f"""id = features_id AND slot = features_slot
+        f"""id = features_id AND slot = features_slot AND split = features_split
         AND features_at >= song_at - INTERVAL {gap} MICROSECONDS
         AND features_at <= song_at + INTERVAL {gap} MICROSECONDS"""
     )
@@ -139,8 +147,21 @@ def updated_moments(stored: DataFrame, songs: DataFrame, paths: DataFrame) -> Da
 def _stamped(stream: DataFrame, name: str) -> DataFrame:
     """Pack rows into a struct ``name`` that sorts by batch and then by ``seq``."""
     values = [column for column in stream.columns if column not in ("id", "seq")]
-    packed = F.struct(F.expr(_THIS_BATCH).alias("batch"), "seq", *values)
-    return stream.select("id", packed.alias(name))
+    numbered = stream.withColumn("batch", _batch_number())
+    return numbered.select("id", "batch", F.struct("batch", "seq", *values).alias(name))
+
+
+def _batch_number() -> Column:
+    """Spark's number of the running batch, which no clock affects and a repeated batch keeps.
+
+    Spark tells it to tasks but has no function for it, so a constant column is sent to fetch it.
+    """
+
+    def number(rows: pa.Array) -> pa.Array:
+        batch = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(batch), len(rows))
+
+    return F.arrow_udf(number, "bigint")(F.lit(True))
 
 
 def _slot(micros: str, width: int) -> str:
