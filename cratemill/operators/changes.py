@@ -1,11 +1,20 @@
 """What a new crawl changes in the stored catalog."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratemill.operators.dedup import keep_first
-from cratemill.operators.normalize import REQUIRED_IDS, genre_tags, rekey_ids
+from cratemill.operators.normalize import (
+    CATALOG_BUILDERS,
+    REQUIRED_IDS,
+    genre_tags,
+    normalize_release_dates,
+    rekey_ids,
+)
 from cratemill.operators.skew import skew_join
+from cratemill.sources.scratch import materialize
 
 
 def incoming_rows(cleaned: DataFrame, kind: str) -> DataFrame:
@@ -36,10 +45,35 @@ def changed_tags(stored_tags: DataFrame, genres: DataFrame, artists: DataFrame)
     return named.selectExpr("artist", "genre", "coalesce(name, stored_name) AS name", "outcome")
 
 
-def changed_credits(stored_credits: DataFrame, songs: DataFrame) -> DataFrame:
-    """The credits that re-crawled ``songs`` have gained or lost."""
-    crawled = rekey_ids(songs.selectExpr("explode(artists) AS artist", "id AS song"), ["artist"])
-    return _changed_links(stored_credits, crawled, songs, "song")
+def changed_credits(stored_credits: DataFrame, works: DataFrame) -> DataFrame:
+    """The credits that re-crawled ``works``, which are songs or albums, have gained or lost."""
+    _, work = stored_credits.columns
+    crawled = rekey_ids(works.selectExpr("explode(artists) AS artist", f"id AS {work}"), ["artist"])
+    return _changed_links(stored_credits, crawled, works, work)
+
+
+def changed_relations(stored_links: DataFrame, artists: DataFrame) -> DataFrame:
+    """The undirected links that re-crawled ``artists`` have gained or lost.
+
+    A link is lost only if both its ends were crawled again, since either may be the one to list it.
+    """
+    listed = artists.selectExpr("id AS source", "explode(related_artists) AS target")
+    new = unordered_links(rekey_ids(listed, ["target"])).withColumn("listed", F.lit(True))
+    old = unordered_links(stored_links).withColumn("listed", F.lit(False))
+    sides = new.union(old).groupBy("source", "target")
+    compared = sides.agg(F.every("listed").alias("added"), F.some("listed").alias("listed"))
+    differing = materialize(compared.where("added OR NOT listed"))
+    lost = differing.where("NOT listed")
+    for end in ("source", "target"):
+        crawled = artists.select(F.col("id").alias(end))
+        lost = skew_join(lost, crawled, end, "left_semi", keys_like=differing)
+    changed = differing.where("added").unionByName(lost)
+    return changed.selectExpr("source", "target", "if(added, 'added', 'removed') AS outcome")
+
+
+def unordered_links(links: DataFrame) -> DataFrame:
+    """The links with their smaller end as ``source``."""
+    return links.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
 
 
 def unknown_genres(genres: DataFrame, artists: DataFrame) -> DataFrame:
@@ -48,6 +82,42 @@ def unknown_genres(genres: DataFrame, artists: DataFrame) -> DataFrame:
     return needed.join(genres.select("id"), "id", "left_anti")
 
 
+def table_changes(
+    name: str, stored: Mapping[str, DataFrame], incoming: Mapping[str, DataFrame]
+) -> DataFrame:
+    """What the ``incoming`` artists, albums and songs change in one of the ``stored`` tables."""
+    table, rows = stored[name], incoming[CATALOG_BUILDERS[name][0]]
+    match name:
+        case "artists" | "songs":
+            return changed_rows(table, rows)
+        case "albums":
+            return changed_rows(table, normalize_release_dates(rows))
+        case "genres":
+            return unknown_genres(table, rows).withColumn("outcome", F.lit("inserted"))
+        case "artists_genres":
+            return _changed_links(table, genre_tags(rows).drop("name"), rows, "artist")
+        case "artists_artists":
+            return changed_relations(table, rows)
+    return changed_credits(table, rows)
+
+
+def merge_summary(name: str, before: DataFrame, changed: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that counts a table's distinct keys before and after a merge, and its changes."""
+
+    def keys(table: DataFrame, outcome: str) -> DataFrame:
+        rows = unordered_links(table) if name == "artists_artists" else table
+        distinct = rows.select("id") if "id" in rows.columns else rows.distinct()
+        return distinct.select(F.lit(outcome).alias("outcome"))
+
+    marks = keys(before, "stored").union(changed.select("outcome")).union(keys(after, "total"))
+    return marks.selectExpr(
+        f"'{name}' AS table_name",
+        "count_if(outcome = 'stored') AS stored",
+        "count_if(outcome IN ('added', 'inserted')) AS added",
+        *(f"count_if(outcome = '{one}') AS {one}" for one in ("updated", "removed", "total")),
+    )
+
+
 def touched_albums(stored_songs: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each ``album`` that an incoming song belongs to, or belonged to before."""
     replaced = stored_songs.join(incoming.select("id"), "id", "left_semi")

@@ -10,17 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemill.operators import changes
+from cratemill.operators.audits import stack_reports
 from cratemill.operators.cleaning import MIN_FOLLOWERS
-from cratemill.operators.normalize import normalize_release_dates
+from cratemill.operators.normalize import (
+    REQUIRED_IDS,
+    malformed_ids,
+    normalize_release_dates,
+    require_none,
+)
 from cratemill.operators.profiles import album_profile
 from cratemill.operators.skew import skew_join
 from cratemill.operators.statistics import by_measure, statistic_names
 from cratemill.plans.catalog import cleaned_rows
-from cratemill.schemas import DOUBLE, MEASURES, TEXT, struct_of
+from cratemill.schemas import CATALOG, DOUBLE, MEASURES, TEXT, struct_of
 from cratemill.sources.scratch import materialize
-from cratemill.sources.stored import KeyedTable
+from cratemill.sources.stored import KeyedTable, transaction
 from cratemill.sources.tables import maintained_table
-from cratemill.sources.workspace import Workspace, side_by_side
+from cratemill.sources.workspace import Workspace, for_each, side_by_side
 
 ALBUM_PROFILES = struct_of(album=TEXT, **dict.fromkeys(statistic_names(), DOUBLE))
 
@@ -67,18 +73,75 @@ def sync_artist_genres(
     known = genres.read()
     # Genres go first, so that no committed tag names a genre that is still to come.
     genres.merge(changes.unknown_genres(known, artists))
-    return _apply_link_changes(tags, changes.changed_tags(tags.read(), known, artists))
+    return _apply_changes(tags, changes.changed_tags(tags.read(), known, artists))
 
 
 def sync_artist_songs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the stored credits of re-crawled songs, and return the credits added and removed."""
+    return _sync_credits(Workspace(spark, data_dir, out_dir), "songs")
+
+
+def sync_artist_albums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the stored credits of re-crawled albums, and return the credits added and removed."""
+    return _sync_credits(Workspace(spark, data_dir, out_dir), "albums")
+
+
+def sync_related_artists(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_followers: int = MIN_FOLLOWERS,
+) -> DataFrame:
+    """Bring the stored graph of related artists up to date; return the links added and removed."""
     work = Workspace(spark, data_dir, out_dir)
-    songs, credits = side_by_side(
-        spark,
-        lambda: materialize(_incoming(work, "songs").select("id", "artists")),
-        lambda: _stored(work, "db_artists_songs"),
+    crawled = _incoming(work, "artists", min_followers).select("id", "related_artists")
+    artists, links = side_by_side(
+        spark, lambda: materialize(crawled), lambda: _stored(work, "db_artists_artists")
+    )
+    return _apply_changes(links, changes.changed_relations(links.read(), artists))
+
+
+def merge_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    strict: bool = False,
+    min_followers: int = MIN_FOLLOWERS,
+) -> DataFrame:
+    """Merge a crawl into all eight stored tables in one commit, and count what changed in each.
+
+    Counts are of distinct ids or pairs: ``stored`` before, ``added``, ``updated``, ``removed``, and
+    the ``total`` that is read back. Ids that cannot become keys are listed in
+    ``quarantine/malformed_ids``; with ``strict``, they stop the job before it changes anything.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    cleaned = for_each(
+        spark, REQUIRED_IDS, lambda kind: materialize(cleaned_rows(work, kind, min_followers))
+    )
+    found = stack_reports(malformed_ids(rows, kind) for kind, rows in cleaned.items())
+    malformed = work.write("quarantine/malformed_ids", found)
+    if strict:
+        require_none(malformed)
+
+    tables = {name: maintained_table(spark, work.out_dir, f"db_{name}") for name in CATALOG}
+    with transaction(*tables.values()):
+        for_each(spark, tables, lambda name: tables[name].seed(lambda: work.read(f"db_{name}")))
+    before = {name: table.read() for name, table in tables.items()}
+    incoming = for_each(
+        spark, cleaned, lambda kind: materialize(changes.incoming_rows(cleaned[kind], kind))
+    )
+
+    def merge(name: str) -> DataFrame:
+        return _apply_changes(tables[name], changes.table_changes(name, before, incoming))
+
+    with transaction(*tables.values()):
+        applied = for_each(spark, tables, merge)
+    return stack_reports(
+        changes.merge_summary(name, before[name], applied[name], table.read())
+        for name, table in tables.items()
     )
-    return _apply_link_changes(credits, changes.changed_credits(credits.read(), songs))
 
 
 def refresh_album_profiles(
@@ -107,7 +170,7 @@ def refresh_album_profiles(
 
     # Profiles go first: until the songs are merged, a restart finds the same albums touched.
     profiles.merge(refreshed, deletes=touched.join(refreshed, "album", "left_anti"))
-    songs.merge(incoming)
+    songs.merge(changes.changed_rows(before, incoming))
     return by_measure(refreshed, ["album"])
 
 
@@ -129,7 +192,20 @@ def _upsert(table: KeyedTable, incoming: DataFrame) -> DataFrame:
     return kept.withColumn("outcome", F.lit("unchanged")).unionByName(changed)
 
 
-def _apply_link_changes(table: KeyedTable, changed: DataFrame) -> DataFrame:
+def _sync_credits(work: Workspace, kind: str) -> DataFrame:
+    works, credits = side_by_side(
+        work.spark,
+        lambda: materialize(_incoming(work, kind).select("id", "artists")),
+        lambda: _stored(work, f"db_artists_{kind}"),
+    )
+    return _apply_changes(credits, changes.changed_credits(credits.read(), works))
+
+
+def _apply_changes(table: KeyedTable, changed: DataFrame) -> DataFrame:
     report = materialize(changed)
-    table.merge(report.where("outcome = 'added'"), deletes=report.where("outcome = 'removed'"))
+    removed = report.where("outcome = 'removed'").select(*table.key)
+    if table.schema == CATALOG["artists_artists"]:
+        # An undirected link may be stored either way round.
+        removed = removed.union(removed.select("target", "source"))
+    table.merge(report.where("outcome != 'removed'"), deletes=removed)
     return report

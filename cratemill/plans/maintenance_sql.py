@@ -41,15 +41,61 @@ FROM (FROM db_artists_genres ANTI JOIN tags USING (artist, genre))
 LEFT JOIN db_genres g ON g.id = genre
 WHERE artist IN (SELECT id FROM artists)"""
 
-CHANGED_CREDITS = f"""
-WITH songs AS {first_rows(KEYED_SONGS)}, credits AS (
-    SELECT {id_to_uuid("entry")} AS artist, song
-    FROM (SELECT id AS song, unnest(artists) AS entry FROM songs) WHERE artist IS NOT NULL
+
+def _changed_credits(works: str, work: str) -> str:
+    return f"""
+    WITH works AS {first_rows(works)}, credits AS (
+        SELECT {id_to_uuid("entry")} AS artist, {work}
+        FROM (SELECT id AS {work}, unnest(artists) AS entry FROM works) WHERE artist IS NOT NULL
+    )
+    SELECT *, 'added' AS outcome FROM (FROM credits EXCEPT FROM db_artists_{work}s)
+    UNION ALL
+    SELECT *, 'removed' FROM (FROM db_artists_{work}s EXCEPT FROM credits)
+    WHERE {work} IN (SELECT id FROM works)"""
+
+
+CHANGED_CREDITS = _changed_credits(KEYED_SONGS, "song")
+CHANGED_ALBUM_CREDITS = _changed_credits(KEYED_ALBUMS, "album")
+
+_STORED_LINKS = """(SELECT DISTINCT least(l.source, l.target) AS source,
+    greatest(l.source, l.target) AS target FROM db_artists_artists l)"""
+
+CHANGED_RELATIONS = f"""
+WITH artists AS {first_rows(KEYED_ARTISTS)}, listed AS (
+    SELECT least(id, other) AS source, greatest(id, other) AS target
+    FROM (SELECT id, {id_to_uuid("entry")} AS other
+          FROM (SELECT id, unnest(related_artists) AS entry FROM artists))
+    WHERE other IS NOT NULL
 )
-SELECT *, 'added' AS outcome FROM (FROM credits EXCEPT FROM db_artists_songs)
+SELECT *, 'added' AS outcome FROM (FROM listed EXCEPT FROM {_STORED_LINKS})
 UNION ALL
-SELECT *, 'removed' FROM (FROM db_artists_songs EXCEPT FROM credits)
-WHERE song IN (SELECT id FROM songs)"""
+SELECT *, 'removed' FROM (FROM {_STORED_LINKS} EXCEPT FROM listed)
+WHERE source IN (SELECT id FROM artists) AND target IN (SELECT id FROM artists)"""
+
+_NEW_GENRES = f"""
+SELECT DISTINCT name, 'added' AS outcome
+FROM (SELECT unnest(genres) AS name FROM {first_rows(KEYED_ARTISTS)})
+WHERE name IS NOT NULL AND {name_to_uuid("name")} NOT IN (SELECT id FROM db_genres)"""
+
+MERGE_COUNTS = " UNION ALL ".join(
+    f"""SELECT *, stored + added - removed AS total FROM (
+        SELECT '{name}' AS table_name,
+            (SELECT count(*) FROM (SELECT DISTINCT * FROM {stored})) AS stored,
+            count(*) FILTER (outcome IN ('added', 'inserted')) AS added,
+            count(*) FILTER (outcome = 'updated') AS updated,
+            count(*) FILTER (outcome = 'removed') AS removed
+        FROM ({outcomes}))"""
+    for name, stored, outcomes in [
+        ("artists", "db_artists", UPSERTED_ARTISTS),
+        ("albums", "db_albums", UPSERTED_ALBUMS),
+        ("songs", "db_songs", UPSERTED_SONGS),
+        ("genres", "db_genres", _NEW_GENRES),
+        ("artists_albums", "db_artists_albums", CHANGED_ALBUM_CREDITS),
+        ("artists_songs", "db_artists_songs", CHANGED_CREDITS),
+        ("artists_genres", "db_artists_genres", CHANGED_TAGS),
+        ("artists_artists", _STORED_LINKS, CHANGED_RELATIONS),
+    ]
+)
 
 _SONGS_OF_TOUCHED_ALBUMS = f"""(
     FROM ({UPSERTED_SONGS}) WHERE album IN (

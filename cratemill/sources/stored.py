@@ -3,9 +3,13 @@
 A batch is written to a folder of its own and then committed by an empty marker file. Readers see
 only committed batches. After a stop, the unfinished batch is written again under the same number,
 so nothing is lost or doubled. Each table has one writer at a time.
+
+A marker written in a ``transaction`` names it, and counts only once that has a marker itself.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +27,16 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._transaction: str | None = None
 
     def commits(self) -> dict[int, str]:
         """The committed batch numbers in rising order, each with the kind of its content."""
         names = files.list_names(self.spark, files.child(self.path, "_commits"))
-        parts = (name.split(".") for name in names if name[0].isdigit())
-        return dict(sorted((int(number), content) for number, content in parts))
+        markers = [name.split(".") for name in names if name[0].isdigit()]
+        if any(marker[2:] for marker in markers):
+            finished = set(files.list_names(self.spark, self._transactions_folder()))
+            markers = [marker for marker in markers if finished.issuperset(marker[2:])]
+        return dict(sorted((int(number), content) for number, content, *_ in markers))
 
     def next_batch(self) -> int:
         """The number after the last committed one."""
@@ -38,7 +46,25 @@ class BatchFolder:
         return files.child(self.path, f"batch={batch:08}")
 
     def _commit(self, batch: int, content: str) -> None:
-        files.touch(self.spark, files.child(self.path, "_commits", f"{batch}.{content}"))
+        name = ".".join(filter(None, [str(batch), content, self._transaction]))
+        files.touch(self.spark, files.child(self.path, "_commits", name))
+
+    def _transactions_folder(self) -> str:
+        return files.child(self.path.rstrip("/").rpartition("/")[0], "_transactions")
+
+
+@contextmanager
+def transaction(first: BatchFolder, *others: BatchFolder) -> Iterator[None]:
+    """Let one batch for each of some tables of one folder count together, when the block ends."""
+    name = uuid4().hex
+    for table in (first, *others):
+        table._transaction = name
+    try:
+        yield
+    finally:
+        for table in (first, *others):
+            table._transaction = None
+    files.touch(first.spark, files.child(first._transactions_folder(), name))
 
 
 class CsvLog(BatchFolder):
@@ -86,7 +112,7 @@ class KeyedTable(_ParquetBatches):
     A merge writes only the rows that change, so its cost follows the batch and not the table.
     Readers lay the changes over the latest snapshot. Once ``max_changes`` batches have piled up,
     the next merge writes a new snapshot instead. Older batches are left for readers that are still
-    running; the folders numbered below the latest snapshot can be expired.
+    running; ``superseded`` lists them for whoever expires old data.
     """
 
     def __init__(
@@ -142,6 +168,11 @@ class KeyedTable(_ParquetBatches):
         elif batch not in self.commits():
             self._store(changes, batch, "changes")
 
+    def superseded(self) -> list[str]:
+        """The folders of the batches before the latest snapshot, which no new reader opens."""
+        live = self._live_batches()
+        return [self._folder(batch) for batch in self.commits() if batch < live[0]]
+
     def _live_batches(self) -> list[int]:
         """The latest snapshot and the batches of changes after it."""
         commits = self.commits()
