@@ -1,5 +1,7 @@
 """Jobs that tell a stopped or running crawl what to request next."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,15 @@ from cratemill.operators import crawl_state
 from cratemill.operators.audits import stack_reports
 from cratemill.operators.cleaning import MIN_FOLLOWERS, kept_albums, kept_artists
 from cratemill.operators.crawl_state import ALBUMS_PER_LOOKUP, FEATURES_PER_LOOKUP, PAGE_SIZE
-from cratemill.schemas import RAW_TABLES
+from cratemill.operators.dedup import keep_first
+from cratemill.operators.ranking import number_rows
+from cratemill.schemas import RAW_TABLES, RECORDS
+from cratemill.sources.csv_files import read_csv_text
+from cratemill.sources.scratch import materialize
 from cratemill.sources.tables import read_table, read_tables
-from cratemill.sources.workspace import Workspace
+from cratemill.sources.workspace import Workspace, for_each
+
+log = logging.getLogger(__name__)
 
 # The album batches that one session of the song crawl takes on.
 BATCHES_PER_SESSION = 13050
@@ -79,6 +87,13 @@ def feature_lookup_batches(
     return _plan_lookups(work, "audio_features", wanted, done, size)
 
 
+def album_batches(
+    spark: SparkSession, data_dir: str, *, size: int = ALBUMS_PER_LOOKUP
+) -> DataFrame:
+    """Cut all kept albums into lookups, in the order of the cleaned album table read backwards."""
+    return crawl_state.batch_lists(_batched_albums(spark, data_dir, size))
+
+
 def capped_album_batches(
     spark: SparkSession,
     data_dir: str,
@@ -86,16 +101,51 @@ def capped_album_batches(
     size: int = ALBUMS_PER_LOOKUP,
     batches: int = BATCHES_PER_SESSION,
 ) -> DataFrame:
-    """Cut the kept albums into lookups, fewest markets first, and keep the first ``batches``.
+    """Take the first ``batches`` of ``album_batches`` for one crawl session, or with 0 all.
 
-    The order is that of the cleaned album table read backwards. With ``batches`` 0, all are kept.
+    If any are left out, a warning says how many.
     """
-    albums = kept_albums(read_table(spark, data_dir, "raw_albums"))
-    backwards = ["market_count", F.desc("seq")]
-    batched = crawl_state.batch_keys(albums.select("id", "market_count", "seq"), size, backwards)
+    batched = _batched_albums(spark, data_dir, size)
+    (total,) = batched.selectExpr("coalesce(max(batch) + 1, 0)").first()
+    if 0 < batches < total:
+        log.warning("%d of %d album batches are left for a later session", total - batches, total)
     return crawl_state.batch_lists(crawl_state.limit_batches(batched, batches))
 
 
+def export_work_lists(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_followers: int = MIN_FOLLOWERS,
+) -> DataFrame:
+    """Write the survivors of each stage as ``<crawl>_work_list.csv`` for the crawl that follows.
+
+    The album crawl gets the kept artists' ids, the song crawl the kept albums with most markets
+    first, and the feature crawl the distinct songs; otherwise the order is that of arrival. Returns
+    the ``place`` of every id as it is read back from the files in the order of their names.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    albums = kept_albums(work.read("raw_albums"))
+    lists = {
+        "albums": (kept_artists(work.read("raw_artists"), min_followers), ["id"], ["seq"]),
+        "songs": (albums, RECORDS["albums"].names, [F.desc(F.size("markets")), "seq"]),
+        "features": (keep_first(work.read("raw_songs")), RECORDS["songs"].names, ["seq"]),
+    }
+
+    def hand_over(crawl: str) -> DataFrame:
+        rows, columns, order = lists[crawl]
+        in_order = rows.where("id != ''").orderBy(*order).select(*columns)
+        path = work.export(f"{crawl}_work_list", in_order)
+        records = read_csv_text(spark, path, columns).selectExpr(
+            "id", "_metadata.file_name AS file_id", "monotonically_increasing_id() AS position"
+        )
+        placed = number_rows(materialize(records), ["file_id", "position"], "place")
+        return placed.select(F.lit(crawl).alias("crawl"), "place", "id")
+
+    return stack_reports(for_each(spark, lists, hand_over).values())
+
+
 def ingest_progress(
     spark: SparkSession, data_dir: str, *, min_followers: int = MIN_FOLLOWERS
 ) -> DataFrame:
@@ -114,6 +164,12 @@ def ingest_progress(
     )
 
 
+def _batched_albums(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
+    albums = kept_albums(read_table(spark, data_dir, "raw_albums"))
+    backwards = ["market_count", F.desc("seq")]
+    return crawl_state.batch_keys(albums.select("id", "market_count", "seq"), size, backwards)
+
+
 def _plan_lookups(
     work: Workspace, endpoint: str, wanted: DataFrame, done: DataFrame, size: int
 ) -> DataFrame:

@@ -48,11 +48,13 @@ FEATURE_LOOKUP_BATCHES = """
 SELECT id, (row_number() OVER (ORDER BY id) - 1) // 50 AS batch
 FROM (SELECT id FROM raw_songs EXCEPT SELECT id FROM raw_features)"""
 
-CAPPED_ALBUM_BATCHES = f"""
+ALBUM_BATCHES = f"""
 SELECT place // 20 AS batch, list(id ORDER BY place) AS ids
 FROM (SELECT id, row_number() OVER (ORDER BY len(markets), seq DESC) - 1 AS place
       FROM {KEPT_ALBUMS})
-GROUP BY batch HAVING batch < 13050"""
+GROUP BY batch"""
+
+CAPPED_ALBUM_BATCHES = f"FROM ({ALBUM_BATCHES}) WHERE batch < 13050"
 
 # The keys that each stage wants, and those that it has done.
 _STAGES = {
@@ -68,3 +70,13 @@ INGEST_PROGRESS = " UNION ALL ".join(
     FROM ({wanted}) w(id) LEFT JOIN (SELECT DISTINCT * FROM ({done})) d(id) ON d.id = w.id"""
     for stage, (wanted, done) in _STAGES.items()
 )
+
+WORK_LISTS = " UNION ALL ".join(
+    f"""SELECT '{crawl}' AS crawl, row_number() OVER (ORDER BY {order}) AS place, id
+    FROM {rows} WHERE id != ''"""
+    for crawl, rows, order in [
+        ("albums", KEPT_ARTISTS, "seq"),
+        ("songs", KEPT_ALBUMS, "len(markets) DESC, seq"),
+        ("features", "(SELECT id, min(seq) AS seq FROM raw_songs GROUP BY id)", "seq"),
+    ]
+)
