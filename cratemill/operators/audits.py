@@ -12,6 +12,7 @@ from cratemill.operators.dedup import top_rows
 from cratemill.operators.skew import skew_join
 from cratemill.schemas import FEATURES, RECORDS
 from cratemill.sources.csv_files import header_of, split_records, structure_problem
+from cratemill.sources.literals import small_table
 from cratemill.sources.responses import OK
 from cratemill.sources.scratch import materialize
 
@@ -39,6 +40,39 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column's ``row_count``, ``nulls``, exact ``distinct_values`` and ``total``.
+
+    The total counts flags as 1 or 0, dates as days since 1970, and texts by their length. The cells
+    of all tables are counted by value in one aggregate, where a distinct count for each column
+    would copy every row once per column.
+    """
+    amounts = {"string": "length", "date": "unix_date"}
+
+    def cells(name: str, table: DataFrame) -> DataFrame:
+        entries = ", ".join(
+            # Adding zero turns a negative zero into zero.
+            f"'{column}', string(`{column}`{' + 0D' if kind == 'double' else ''}),"
+            f" double({amounts.get(kind, '')}(`{column}`))"
+            for column, kind in table.dtypes
+        )
+        stacked = f"stack({len(table.columns)}, {entries}) AS (column_name, value, amount)"
+        return table.selectExpr(f"'{name}' AS table_name", stacked, "1L AS rows")
+
+    found = stack_reports(cells(*named) for named in tables.items())
+    names = [(name, c, None, None, 0) for name, table in tables.items() for c in table.columns]
+    even_if_empty = found.union(small_table(found.sparkSession, found.schema, names))
+    values = even_if_empty.groupBy("table_name", "column_name", "value").agg(
+        F.sum("rows").alias("rows"), F.sum("amount").alias("amount")
+    )
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.expr("sum(if(value IS NULL, rows, 0)) AS nulls"),
+        F.count("value").alias("distinct_values"),
+        F.sum("amount").alias("total"),
+    )
+
+
 def response_outcomes(checked: DataFrame) -> DataFrame:
     """Count checked responses and their distinct requests by endpoint, status and outcome."""
     outcome = f"if(usable, 'usable', if(status = {OK}, 'unreadable', 'failed'))"

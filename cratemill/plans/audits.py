@@ -1,6 +1,7 @@
 """Jobs that check each stage of the data and show what cleaning drops."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cratemill.operators import audits
 from cratemill.operators.cleaning import MIN_FOLLOWERS, kept_albums
@@ -19,6 +20,12 @@ FOREIGN_KEYS = (
     ("db_artists_genres", "artist", "db_artists"),
     ("db_artists_genres", "genre", "db_genres"),
 )
+LINK_KEYS = (
+    ("db_artists_albums", "artist", "db_artists"),
+    ("db_artists_albums", "album", "db_albums"),
+    ("db_artists_artists", "source", "db_artists"),
+    ("db_artists_artists", "target", "db_artists"),
+)
 
 
 def response_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,3 +92,21 @@ def catalog_integrity(spark: SparkSession, data_dir: str, out_dir: str | None =
         {f"dangling/{name}": audits.dangling_rows(*link) for name, link in links.items()}
     )
     return audits.stack_reports(audits.link_integrity(name, *link) for name, link in links.items())
+
+
+def dangling_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the missing artists and albums that album credits and artist links name, and how often.
+
+    Writes those rows below ``dangling``.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    links = {f"{table}.{column}": (table, column, target) for table, column, target in LINK_KEYS}
+
+    def missing(relation: str) -> DataFrame:
+        table, column, target = links[relation]
+        rows = audits.dangling_rows(work.read(table), column, work.read(target))
+        written = work.write(f"dangling/{relation}", rows)
+        return written.select(F.lit(relation).alias("relation"), F.col(column).alias("missing_id"))
+
+    named = audits.stack_reports(for_each(spark, links, missing).values())
+    return named.groupBy("relation", "missing_id").agg(F.count("*").alias("dangling_rows"))

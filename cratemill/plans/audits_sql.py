@@ -101,3 +101,13 @@ CATALOG_INTEGRITY = " UNION ALL ".join(
     FROM {table} r FULL JOIN {target} t ON t.id = r.{column}"""
     for table, column, target in FOREIGN_KEYS
 )
+
+DANGLING_LINKS = """
+SELECT relation, id AS missing_id, count(*) AS dangling_rows FROM (
+    FROM (SELECT 'db_artists_albums.artist' AS relation, artist AS id FROM db_artists_albums
+          UNION ALL SELECT 'db_artists_artists.source', source FROM db_artists_artists
+          UNION ALL SELECT 'db_artists_artists.target', target FROM db_artists_artists)
+    ANTI JOIN db_artists USING (id)
+    UNION ALL
+    SELECT 'db_artists_albums.album', album FROM db_artists_albums ANTI JOIN db_albums ON id = album
+) GROUP BY ALL"""

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cratemill.operators.audits import row_counts, stack_reports
+from cratemill.operators.audits import control_totals, row_counts, stack_reports
 from cratemill.operators.dedup import arrival_order
 from cratemill.operators.flatten import identified_rows, nest_artists, nest_rows
 from cratemill.operators.ranking import number_rows
@@ -13,6 +13,7 @@ from cratemill.schemas import CATALOG, RECORDS, TABLES
 from cratemill.sources import csv_files, files
 from cratemill.sources.responses import unreadable
 from cratemill.sources.scratch import materialize
+from cratemill.sources.tables import InputError
 from cratemill.sources.workspace import Workspace, for_each, side_by_side
 
 
@@ -51,19 +52,32 @@ def import_crawl_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def import_catalog_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the eight ``<name>.csv`` of a database load into ``db_<name>``, and count rows."""
-    work = Workspace(spark, data_dir, out_dir)
+    return row_counts(_load_catalog(Workspace(spark, data_dir, out_dir)))
+
+
+def load_catalog_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Do the same as ``import_catalog_csv``, and return control totals of every written column.
+
+    Records that do not fit their table are quarantined, or with ``strict`` stop the job before it
+    writes any table.
+    """
+    return control_totals(_load_catalog(Workspace(spark, data_dir, out_dir), strict))
 
-    def convert(name: str) -> DataFrame:
-        rows = _read_csv(work, name, CATALOG[name])
-        return work.write(f"db_{name}", rows.select(*CATALOG[name].names))
 
-    return row_counts(for_each(spark, CATALOG, convert))
+def _load_catalog(work: Workspace, strict: bool = False) -> dict[str, DataFrame]:
+    rows = for_each(work.spark, CATALOG, lambda name: _read_csv(work, name, CATALOG[name], strict))
+    tables = {f"db_{name}": rows[name].select(*schema.names) for name, schema in CATALOG.items()}
+    return dict(zip(CATALOG, work.write_all(tables)))
 
 
-def _read_csv(work: Workspace, name: str, schema: StructType) -> DataFrame:
+def _read_csv(work: Workspace, name: str, schema: StructType, strict: bool = False) -> DataFrame:
     path = files.child(work.data_dir, f"{name}.csv")
     decoded = materialize(csv_files.read_csv_files(work.spark, path, schema))
-    work.write(f"quarantine/{name}_records", csv_files.bad_records(decoded))
+    bad = work.write(f"quarantine/{name}_records", csv_files.bad_records(decoded))
+    for example in bad.take(1) if strict else []:
+        raise InputError(f"{path} has a record with {example.problem}: {example.record!r}")
     return csv_files.good_records(decoded)
 
 
