@@ -46,6 +46,45 @@ def song_details(
     )
 
 
+def discography(
+    artists: DataFrame,
+    albums: DataFrame,
+    songs: DataFrame,
+    album_credits: DataFrame,
+    song_credits: DataFrame,
+) -> DataFrame:
+    """Each artist's releases and their time span, and songs on own albums and as a guest."""
+    own = materialize(album_credits.distinct())
+    dated = albums.selectExpr("id AS album", "type", "release_date")
+    releases = (
+        skew_join(own, dated, "album")
+        .groupBy(F.col("artist").alias("id"))
+        .agg(
+            F.count("*").alias("releases"),
+            F.expr("count_if(type = 'album') AS albums"),
+            F.expr("count_if(type = 'single') AS singles"),
+            F.min("release_date").alias("first_release"),
+            F.max("release_date").alias("last_release"),
+        )
+    )
+    placed = skew_join(
+        song_credits.distinct(), song_columns(songs, "album"), "song", keys_like=song_credits
+    )
+    # Both sides have one row per artist and album, so this join has no hot key.
+    appearances = (
+        placed.groupBy("artist", "album")
+        .count()
+        .join(own.withColumn("own", F.lit(True)), ["artist", "album"], "left")
+        .groupBy(F.col("artist").alias("id"))
+        .agg(
+            F.expr("sum(if(own, count, 0)) AS own_songs"),
+            F.expr("sum(if(own, 0, count)) AS guest_songs"),
+        )
+    )
+    careers = artists.select("id", "name").join(releases, "id", "left")
+    return careers.join(appearances, "id", "left").fillna(0)
+
+
 def collaborations(artists: DataFrame, credits: DataFrame, songs: DataFrame) -> DataFrame:
     """The pairs of known artists who share a song, with their numbers of songs and albums."""
     credited = materialize(artist_songs(artists, credits, song_columns(songs, "album")).distinct())

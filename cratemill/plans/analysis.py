@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cratemill.operators import credits, genres
+from cratemill.operators.affinity import link_affinity
 from cratemill.plans.profiles import MEMBERSHIP_TABLES, PATH_TABLES
 from cratemill.sources.tables import read_tables
 from cratemill.sources.workspace import Workspace
@@ -22,6 +23,18 @@ def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.collaborations(*tables)
 
 
+def artist_discography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize each artist's releases, their time span, and songs on own and others' albums."""
+    names = ("db_artists", "db_albums", "db_songs", "db_artists_albums", "db_artists_songs")
+    return credits.discography(*read_tables(spark, data_dir, *names))
+
+
+def related_artist_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each link of related artists by shared neighbours and genres, and by their sound."""
+    names = ("artists_artists", "artists", "artists_genres", "artists_songs", "songs")
+    return link_affinity(*read_tables(spark, data_dir, *(f"db_{name}" for name in names)))
+
+
 def repeated_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the same recording stored under several song ids, and name the one to keep."""
     tables = read_tables(spark, data_dir, "db_songs", "db_artists_songs")

@@ -93,3 +93,45 @@ SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY followers DESC, a.
     (SELECT count(DISTINCT song) FROM db_artists_songs c JOIN db_songs s ON s.id = c.song
      WHERE c.artist = a.id) AS songs
 FROM {NAMED_TAGS} t JOIN db_artists a ON a.id = t.artist QUALIFY place <= 10"""
+
+ARTIST_DISCOGRAPHY = """
+WITH releases AS (
+    SELECT DISTINCT artist, a.* FROM db_artists_albums JOIN db_albums a ON id = album
+), credited AS (
+    SELECT DISTINCT c.artist, song,
+        EXISTS (FROM db_artists_albums o WHERE o.artist = c.artist AND o.album = s.album) AS own
+    FROM db_artists_songs c JOIN db_songs s ON s.id = song
+)
+SELECT a.id, a.name, count(r.id) AS releases,
+    count(*) FILTER (type = 'album') AS albums, count(*) FILTER (type = 'single') AS singles,
+    min(release_date) AS first_release, max(release_date) AS last_release,
+    (SELECT count(*) FROM credited c WHERE c.artist = a.id AND own) AS own_songs,
+    (SELECT count(*) FROM credited c WHERE c.artist = a.id AND NOT own) AS guest_songs
+FROM db_artists a LEFT JOIN releases r ON r.artist = a.id GROUP BY a.id, a.name"""
+
+LINK_AFFINITY = f"""
+WITH links AS (
+    SELECT DISTINCT least(source, target) AS one, greatest(source, target) AS other
+    FROM db_artists_artists
+    WHERE source != target AND source IN (SELECT id FROM db_artists)
+        AND target IN (SELECT id FROM db_artists)
+), around AS (FROM links UNION ALL SELECT other, one FROM links), measured AS (
+    FROM {measure_rows("db_songs", "id")} QUALIFY count(value) OVER (PARTITION BY id) = 10
+), standardized AS (
+    SELECT id AS song, measure, if(min(value) OVER w < max(value) OVER w,
+        (value - avg(value) OVER w) / stddev_pop(value) OVER w, 0) AS z
+    FROM measured WINDOW w AS (PARTITION BY measure)
+), centres AS (
+    SELECT artist, measure, avg(z) AS z
+    FROM (SELECT DISTINCT * FROM db_artists_songs) JOIN standardized USING (song) GROUP BY ALL
+)
+SELECT l.one AS source, l.other AS target,
+    (SELECT count(*) FROM around a JOIN around b USING (other)
+     WHERE a.one = l.one AND b.one = l.other) AS shared_neighbours,
+    (SELECT count(DISTINCT genre) FROM db_artists_genres a JOIN db_artists_genres b USING (genre)
+     WHERE a.artist = l.one AND b.artist = l.other) AS shared_genres,
+    round(sqrt(sum((a.z - b.z) ** 2)), 6) AS distance
+FROM links l
+LEFT JOIN centres a ON a.artist = l.one
+LEFT JOIN centres b ON b.artist = l.other AND b.measure = a.measure
+GROUP BY l.one, l.other"""
