@@ -218,4 +218,10 @@ class AwkwardCatalog:
             ],
             "db_artists_songs": [{"artist": artist, "song": song} for artist, song in credits],
             "db_artists_genres": [{"artist": artist, "genre": genre} for artist, genre in tags],
+            "db_artists_albums": [
+                {"artist": self.pick(artists), "album": self.pick(albums)} for _ in range(200)
+            ],
+            "db_artists_artists": [
+                {"source": self.pick(artists), "target": self.pick(artists)} for _ in range(300)
+            ],
         }

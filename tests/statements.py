@@ -79,7 +79,9 @@ STATEMENTS = {
     crawl_planning.album_list_requests: crawl_planning_sql.ALBUM_LIST_REQUESTS,
     crawl_planning.album_lookup_batches: crawl_planning_sql.ALBUM_LOOKUP_BATCHES,
     crawl_planning.feature_lookup_batches: crawl_planning_sql.FEATURE_LOOKUP_BATCHES,
+    crawl_planning.album_batches: crawl_planning_sql.ALBUM_BATCHES,
     crawl_planning.capped_album_batches: crawl_planning_sql.CAPPED_ALBUM_BATCHES,
+    crawl_planning.export_work_lists: crawl_planning_sql.WORK_LISTS,
     crawl_planning.ingest_progress: crawl_planning_sql.INGEST_PROGRESS,
     audits.response_audit: audits_sql.RESPONSE_OUTCOMES,
     audits.csv_file_audit: audits_sql.FILE_STRUCTURE,
@@ -89,15 +91,21 @@ STATEMENTS = {
     audits.merge_leftovers: audits_sql.MERGE_LEFTOVERS,
     audits.feature_range_audit: audits_sql.FEATURE_RANGE_COUNTS,
     audits.incomplete_albums: audits_sql.INCOMPLETE_ALBUMS,
+    audits.dangling_links: audits_sql.DANGLING_LINKS,
     audits.catalog_integrity: audits_sql.CATALOG_INTEGRITY,
     maintenance.upsert_artists: maintenance_sql.UPSERTED_ARTISTS,
     maintenance.upsert_albums: maintenance_sql.UPSERTED_ALBUMS,
     maintenance.upsert_songs: maintenance_sql.UPSERTED_SONGS,
     maintenance.sync_artist_genres: maintenance_sql.CHANGED_TAGS,
     maintenance.sync_artist_songs: maintenance_sql.CHANGED_CREDITS,
+    maintenance.sync_artist_albums: maintenance_sql.CHANGED_ALBUM_CREDITS,
+    maintenance.sync_related_artists: maintenance_sql.CHANGED_RELATIONS,
+    maintenance.merge_catalog: maintenance_sql.MERGE_COUNTS,
     maintenance.refresh_album_profiles: maintenance_sql.REFRESHED_ALBUM_PROFILES,
     analysis.song_details: analysis_sql.SONG_DETAILS,
     analysis.artist_collaborations: analysis_sql.ARTIST_COLLABORATIONS,
+    analysis.artist_discography: analysis_sql.ARTIST_DISCOGRAPHY,
+    analysis.related_artist_affinity: analysis_sql.LINK_AFFINITY,
     analysis.repeated_recordings: analysis_sql.REPEATED_RECORDINGS,
     analysis.genre_category_shares: analysis_sql.GENRE_CATEGORY_SHARES,
     analysis.genre_measure_correlation: analysis_sql.GENRE_MEASURE_CORRELATION,
@@ -111,6 +119,7 @@ STATEMENTS = {
     network.artist_pagerank: network_sql.ARTIST_PAGERANK,
     sound.measure_correlations: sound_sql.MEASURE_CORRELATIONS,
     streams.stream_ingest: streams_sql.APPENDED_ROWS,
+    streams.stream_responses_to_songs: streams_sql.MERGED_LANDED_SONGS,
     streams.stream_dedup_songs: streams_sql.FIRST_SEEN_SONGS,
     streams.stream_dedup_albums_within: streams_sql.ALBUMS_AFTER_A_QUIET_DAY,
     streams.stream_merge_features: cleaning_sql.SONGS_WITH_FEATURES,

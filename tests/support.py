@@ -36,6 +36,11 @@ def response(endpoint, request_id, document, page_offset=None):
     return {**request, "status": 200, "body": json.dumps(document)}
 
 
+def table(columns, *rows):
+    """Rows as dicts, from column names parted by spaces."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def arrow_table(name, rows):
     """Rows of an input table from dicts. Missing columns are null, except those of arrival."""
     filled = [

@@ -5,19 +5,22 @@ from types import SimpleNamespace
 
 import pytest
 
+from cratemill.operators.normalize import MalformedIdError
 from cratemill.operators.profiles import album_profile
-from cratemill.plans import analysis, analysis_sql, maintenance
-from cratemill.schemas import INT, TEXT, struct_of
+from cratemill.plans import analysis, analysis_sql, maintenance, maintenance_sql
+from cratemill.schemas import CATALOG, INT, TEXT, struct_of
 from cratemill.sources import files
 from cratemill.sources.literals import small_table
 from cratemill.sources.scratch import discard, materialize, shared_folder
 from cratemill.sources.stored import KeyedTable
 from cratemill.sources.tables import read_table, table_path, write_table
+from cratemill.sources.workspace import for_each
 from tests.awkward import genre_key, key_of
 from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    read_rows,
     settings,
     source_id,
     stopping_before_marker,
@@ -43,6 +46,7 @@ def test_merges_and_deletes_survive_compaction(spark, out_dir):
         assert_same_rows(table.read(), expected.items())
         assert_same_rows(earlier, as_of_earlier.items())
     assert list(table.commits().values()) == ["snapshot", "changes", "changes"] * 2
+    assert table.superseded() == [f"{out_dir}/batch=0000000{batch}" for batch in range(3)]
 
 
 def test_a_batch_is_applied_once(spark, out_dir):
@@ -92,6 +96,50 @@ def test_tags_are_replaced_only_for_recrawled_artists(spark, data_dir, out_dir):
     )
 
 
+def test_a_lost_link_goes_in_both_directions_but_only_between_recrawled_artists(
+    spark, data_dir, out_dir
+):
+    a, b, c, d = (source_id("R", n) for n in range(4))
+    stored = [(key_of(one), key_of(other)) for one, other in [(a, b), (b, a), (a, b), (c, a)]]
+    write_tables(
+        data_dir,
+        raw_artists=[
+            {"id": a, "followers": 1000},
+            {"id": b, "followers": 1000, "related_artists": [d]},
+        ],
+        db_artists_artists=[{"source": one, "target": other} for one, other in stored],
+    )
+    assert_same_rows(
+        maintenance.sync_related_artists(spark, data_dir, out_dir),
+        [(key_of(a), key_of(b), "removed"), (key_of(b), key_of(d), "added")],
+    )
+    assert maintenance.sync_related_artists(spark, data_dir, out_dir).count() == 0
+    assert_same_rows(
+        read_table(spark, out_dir, "db_artists_artists"), [stored[-1], (key_of(b), key_of(d))]
+    )
+
+
+def test_a_whole_catalog_changes_at_once_and_as_its_tables_would_singly(
+    spark, awkward_dir, out_dir
+):
+    def catalog_in(folder):
+        return for_each(spark, CATALOG, lambda n: tuples(read_table(spark, folder, f"db_{n}")))
+
+    with pytest.raises(MalformedIdError):
+        maintenance.merge_catalog(spark, awkward_dir, out_dir, strict=True)
+    with stopping_before_marker("db_songs/_commits/1."), pytest.raises(Stopped):
+        maintenance.merge_catalog(spark, awkward_dir, out_dir)
+    for stopped, old in zip(catalog_in(out_dir).values(), catalog_in(awkward_dir).values()):
+        assert_same_rows(stopped, old)
+
+    report = maintenance.merge_catalog(spark, awkward_dir, out_dir)
+    assert_matches_sql(report, maintenance_sql.MERGE_COUNTS, awkward_dir)
+    assert read_rows(out_dir, "quarantine/malformed_ids")
+    again = maintenance.merge_catalog(spark, awkward_dir, out_dir)
+    assert set(tuples(again.select("added", "updated", "removed"))) == {(0, 0, 0)}
+    assert maintenance.sync_artist_albums(spark, awkward_dir, out_dir).count() == 0
+
+
 def test_a_maintained_catalog_is_an_input_for_the_analysis_jobs(
     spark, awkward_dir, data_dir, out_dir
 ):

@@ -1,22 +1,29 @@
 """Streams give their batch result however they are cut, also across a stop in mid-batch."""
 
 import os
+import re
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cratemill.plans import cleaning, imports
 from cratemill.sources.tables import InputError
 from cratemill.streaming import jobs
+from cratemill.streaming.feeds import LateRowsError
 from tests.statements import STATEMENTS
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
     hours_in,
+    read_rows,
+    response,
     stopping_before_marker,
     tuples,
+    write_tables,
 )
 
 IN_ARRIVAL_ORDER = ["seq"]
@@ -25,6 +32,7 @@ IN_TIME_ORDER = ["fetched_at", "seq"]
 # Each job's feeds, and the order in which their rows land.
 FEEDS = {
     jobs.stream_ingest: (["responses"], IN_TIME_ORDER),
+    jobs.stream_responses_to_songs: (["responses"], IN_ARRIVAL_ORDER),
     jobs.stream_dedup_songs: (["raw_songs"], IN_ARRIVAL_ORDER),
     jobs.stream_dedup_albums_within: (["raw_albums"], IN_TIME_ORDER),
     jobs.stream_merge_features: (["raw_songs", "raw_features"], IN_ARRIVAL_ORDER),
@@ -48,10 +56,22 @@ def land(data_dir, table, rows):
 
 def forget_last_commit(out_dir):
     """Leave the checkpoint as a stop would that came just after the sink had taken a batch."""
-    (commits,) = Path(out_dir).glob("checkpoints/*/commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for path in (commits / str(last), commits / f".{last}.crc"):
-        path.unlink(missing_ok=True)
+    logs = list(Path(out_dir).glob("checkpoints/*/commits"))
+    assert logs
+    for commits in logs:
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for path in (commits / str(last), commits / f".{last}.crc"):
+            path.unlink(missing_ok=True)
+
+
+def set_clock_back(out_dir):
+    """Make the first batch look as if it had run a day from now."""
+    (offsets,) = Path(out_dir).glob("checkpoints/*/offsets")
+    stamp = f'"batchTimestampMs":{int(time.time() + 86_400) * 1000}'
+    logged, found = re.subn(r'"batchTimestampMs":\d+', stamp, (offsets / "0").read_text())
+    assert found
+    (offsets / "0").write_text(logged)
+    (offsets / ".0.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
@@ -119,3 +139,67 @@ def test_a_missing_landing_folder_is_an_error_but_an_empty_one_is_not(spark, dat
         jobs.stream_dedup_songs(spark, data_dir, out_dir)
     Path(data_dir, "raw_songs.parquet").mkdir(parents=True)
     assert jobs.stream_dedup_songs(spark, data_dir, out_dir).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_dedup_songs, jobs.stream_merge_features, jobs.stream_canonical_albums]
+)
+def test_a_clock_that_goes_backwards_lets_no_repeat_through(spark, data_dir, out_dir, job):
+    def land_and_run(seq, name):
+        row = {"seq": seq, "id": "x", "name": name, "markets": ["US"]}
+        for table in FEEDS[job][0]:
+            land(data_dir, table, arrow_table(table, [row]))
+        return job(spark, data_dir, out_dir)
+
+    land_and_run(1, "first")
+    set_clock_back(out_dir)
+    assert tuples(land_and_run(2, "repeat").select("id", "name")) == [("x", "first")]
+
+
+def test_rows_too_late_to_pair_fail_every_run_until_someone_takes_note(spark, data_dir, out_dir):
+    for seq, hours in enumerate([100, 101, 40]):
+        for table in ("raw_songs", "raw_features"):
+            row = {"seq": seq, "id": str(seq), "fetched_at": hours_in(hours)}
+            land(data_dir, table, arrow_table(table, [row]))
+    for _ in range(2):
+        with pytest.raises(LateRowsError):
+            jobs.stream_merge_features_within(spark, data_dir, out_dir, files_per_batch=1)
+    Path(out_dir, "_LATE_ROWS").unlink()
+    assert jobs.stream_merge_features_within(spark, data_dir, out_dir).count() == 2
+
+
+def test_the_pairs_of_a_hot_id_come_from_several_tasks(spark, data_dir, out_dir):
+    write_tables(data_dir, raw_songs=[{"id": "hot"}] * 200, raw_features=[{"id": "hot"}] * 2)
+    pairs = jobs.stream_merge_features_within(spark, data_dir, out_dir, splits=16)
+    by_file = [count for _, count in tuples(pairs.groupBy("_metadata.file_name").count())]
+    assert sum(by_file) == 400 and max(by_file) <= 250
+
+
+def test_streamed_raw_tables_are_cleaned_like_imported_ones(spark, awkward_dir, tmp_path):
+    landing, streamed, imported, fresh = (str(tmp_path / name) for name in "abcd")
+    responses = pq.read_table(Path(awkward_dir, "responses.parquet")).sort_by("seq")
+    for half in (responses[: len(responses) // 2], responses[len(responses) // 2 :]):
+        land(landing, "responses", half)
+        jobs.stream_ingest(spark, landing, streamed)
+        passed_on = jobs.stream_dedup_songs(spark, streamed, fresh, files_per_batch=1)
+    imports.import_responses(spark, awkward_dir, imported)
+
+    assert_same_rows(passed_on.drop("seq"), cleaning.clean_songs(spark, imported))
+    for job in (cleaning.clean_songs, cleaning.clean_albums, cleaning.merge_features):
+        assert_same_rows(job(spark, streamed), job(spark, imported))
+
+
+def test_a_song_without_features_is_passed_on_and_waits(spark, data_dir, out_dir):
+    def land_and_run(*rows):
+        Path(data_dir, "responses.parquet").mkdir(parents=True, exist_ok=True)
+        for row in rows:
+            land(data_dir, "responses", arrow_table("responses", [row]))
+        return tuples(jobs.stream_responses_to_songs(spark, data_dir, out_dir).select("id", "key"))
+
+    tracks = {"items": [{"id": "a"}, {"id": None}, {"id": "b"}, {"id": "a"}]}
+    features = {"audio_features": [{"id": "b", "key": 3}, {"id": "b", "key": 4}]}
+    assert land_and_run() == []
+    assert land_and_run(response("album_tracks", "x", tracks)) == []
+    assert land_and_run({**response("audio_features", "b", features), "seq": 2}) == [("b", 3)]
+    assert sorted(pq.read_table(Path(out_dir, "new_songs"))["id"].to_pylist()) == ["a", "b"]
+    assert len({row["seq"] for row in read_rows(out_dir, "raw_songs")}) == 3

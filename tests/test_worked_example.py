@@ -14,6 +14,7 @@ from tests.support import (
     read_csv_folder,
     read_rows,
     source_id,
+    table,
     tuples,
     write_tables,
 )
@@ -23,10 +24,6 @@ L1, L2, L3, L4, L5, L6 = (source_id("L", n) for n in range(1, 7))
 S1, S2, S3, S4, S5, S6, S9 = (source_id("S", n) for n in (1, 2, 3, 4, 5, 6, 9))
 
 
-def table(columns, *rows):
-    return [dict(zip(columns.split(), row)) for row in rows]
-
-
 @pytest.fixture(scope="module")
 def crawl(tmp_path_factory):
     return write_tables(
