@@ -59,9 +59,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None
+) -> None:
     """Run one job, store its result if it writes nothing itself, and show the first rows."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, cores, shown = (options.pop(key) for key in ("job", "cores", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -32,7 +32,7 @@ def build_session(name: str = "cratemill", cores: int | None = None) -> SparkSes
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode and not on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
