@@ -1,8 +1,8 @@
 """Each operator applied to a folder of tables, with a result that is easy to verify.
 
 The folder holds ``documents`` (doc_id, text, source), ``benchmark`` (item_id, text), ``labels``
-(doc_id, toxic) and ``embeddings`` (vec_id, embedding) as Parquet. Where an operator yields texts or
-files, the query returns their counts and digests.
+(doc_id, toxic), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role,
+text) as Parquet. Most queries return counts and digests in place of texts and files.
 """
 
 import os
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemill.llm import mixing, quality, sharding, simhash, token_files, toxicity, vector_search
-from cratemill.llm.chat import ChatTemplate
+from cratemill.llm.chat import ChatTemplate, as_events, format_conversations
 from cratemill.llm.decontamination import find_contamination
 from cratemill.llm.substrings import remove_repeated_passages
 from cratemill.sources.scratch import new_folder
@@ -105,6 +105,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", grown)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished turns of ``conversations`` as training text, with the spans to train on."""
+    return format_conversations(as_events(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 35 or more, and a digest of the rest."""
     kept = F.coalesce("kept_text", F.lit(""))

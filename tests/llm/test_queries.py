@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from cratemill.cli import main
 from cratemill.llm import queries, queries_sql
+from cratemill.llm.__main__ import JOBS
 from tests.llm.brute_force import capped_targets, close_pairs, components, simhash, words_of
 from tests.support import assert_matches_sql, assert_same_rows, assert_scalable, read_rows, tuples
 
@@ -114,3 +116,9 @@ def test_token_stream(spark, tiny_dir, docs):
         (doc["doc_id"], start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         for doc, ids, start in zip(docs, encoded, accumulate(map(len, encoded), initial=0))
     ]
+
+
+def test_the_command_line_stores_a_result(spark, tiny_dir, out_dir):
+    main(["formatted_conversations", tiny_dir, out_dir, "--show", "0"], JOBS)
+    turns = sum(row["n_turns"] for row in read_rows(out_dir, "formatted_conversations"))
+    assert turns == len(read_rows(tiny_dir, "conversations"))
