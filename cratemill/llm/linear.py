@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratemill.llm.arrays import lists, offsets, owners, ranges, structs
@@ -42,6 +42,11 @@ class LinearModel:
         return np.exp(-np.logaddexp(0, -margins))
 
 
+def draw_of(column: str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the column's value."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / 2.0**53
+
+
 def bounded_sample(rows: DataFrame, max_rows: int) -> pa.Table:
     """The ``max_rows`` rows with the lowest of the distinct values of ``draw``, in that order.
 

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from cratemill.llm.arrays import runs, scramble
 from cratemill.llm.labellers import THRESHOLDS, LabelModel, earlier, fit_label_model, votes
-from cratemill.llm.linear import FEATURES, Features, LinearModel, bounded_sample, fit_logistic
+from cratemill.llm.linear import (
+    FEATURES,
+    Features,
+    LinearModel,
+    bounded_sample,
+    draw_of,
+    fit_logistic,
+)
 from cratemill.llm.tasks import text_function
 from cratemill.llm.words import Words
 
@@ -59,7 +66,7 @@ def fit_quality_model(
     labellers = fit_label_model(_matrix(patterns["ballot"]), patterns["count"].to_numpy())
 
     share = max_training_rows / max(1, int(patterns["distinct"].to_numpy().sum()))
-    drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
+    drawn = texts.withColumn("draw", draw_of("text"))
     features = text_function(lambda chunk: _features(chunk, buckets).to_arrow(), FEATURES)
     chosen = drawn.where(F.col("draw") < share).distinct()
     rows = chosen.select("draw", ballot, features("text").alias("features"))

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from cratemill.llm.arrays import runs
 from cratemill.llm.deobfuscation import Decoder, fit_character_model
-from cratemill.llm.linear import FEATURES, Features, LinearModel, bounded_sample, fit_logistic
+from cratemill.llm.linear import (
+    FEATURES,
+    Features,
+    LinearModel,
+    bounded_sample,
+    draw_of,
+    fit_logistic,
+)
 from cratemill.llm.tasks import chunked, per_worker, text_function
 from cratemill.llm.words import ALPHANUMERIC, Words
 from cratemill.sources.scratch import discard, materialize
@@ -59,7 +66,8 @@ def fit_toxicity_model(
     costs = fit_character_model(docs, text_column=text_column)
     marks = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "mark")
     known = marks.dropna().groupBy("id").agg(F.avg("mark").alias("target"))
-    chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(max_training_rows))
+    drawn = known.where(draw_of("id") * known.count() < max_training_rows)
+    chosen = F.broadcast(drawn.orderBy(draw_of("id")).limit(max_training_rows))
     labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     distinct = labelled.join(chosen, "id").groupBy("text").agg(F.avg("target").alias("target"))
     restored = _on_restored(docs, costs, lambda texts: texts, "string")
@@ -68,7 +76,7 @@ def fit_toxicity_model(
     lexicon = _choose_terms(examples, max_terms)
     features = text_function(lambda texts: _features(texts, lexicon).to_arrow(), FEATURES)
     rows = examples.select(
-        F.xxhash64("text").alias("draw"), features("text").alias("features"), "target"
+        draw_of("text").alias("draw"), features("text").alias("features"), "target"
     )
     sample = bounded_sample(rows, max_training_rows)
     discard(examples)
