@@ -24,19 +24,8 @@ from cratemill.operators.flatten import (
 )
 from cratemill.operators.profiles import song_columns, tagged_credits, weighted_tags
 from cratemill.operators.skew import skew_join
-from cratemill.schemas import (
-    DOUBLE,
-    FEATURES,
-    INSTANT,
-    LONG,
-    MEASURES,
-    RECORDS,
-    TABLES,
-    TEXT,
-    struct_of,
-)
+from cratemill.schemas import DOUBLE, INSTANT, LONG, MEASURES, TABLES, TEXT, struct_of
 from cratemill.sources import files
-from cratemill.sources.literals import small_table
 from cratemill.sources.responses import unreadable
 from cratemill.sources.scratch import discard, materialize
 from cratemill.sources.stored import AppendTable, KeyedTable
@@ -101,12 +90,7 @@ def stream_responses_to_songs(
     work = Workspace(spark, data_dir, out_dir)
     paths = _append_raw_rows(work, ("songs", "features"), files_per_batch, identified_rows)
     songs, features = (follow(work, path, TABLES[f"raw_{kind}"]) for kind, path in paths.items())
-    new_songs = AppendTable(spark, work.path("new_songs"), songs.schema)
-    catch_up(work, new_songs=into_table(state.first_sightings(songs), new_songs, new_songs.append))
-    if not new_songs.commits():
-        return small_table(spark, struct_of(RECORDS["songs"], FEATURES), [])
-    # The query that writes ``new_songs`` has ended, so all batches in its folder are committed.
-    distinct = follow(work, new_songs.path, songs.schema).select(*songs.columns)
+    distinct = _append_and_follow(work, "new_songs", state.first_sightings(songs))
     return _append_all(work, "merged_songs", state.first_matches(distinct, features))
 
 
@@ -199,21 +183,17 @@ def stream_canonical_albums(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the most widely available edition of each album up to date in ``best_editions``."""
+    """Keep the most widely available edition of each album up to date in ``best_editions``.
+
+    Each id's first row goes to ``new_editions`` on the way, if it is available.
+    """
     work = Workspace(spark, data_dir, out_dir)
     shown = ["id", "name", "artists", "total_tracks", "market_count"]
     albums = with_edition(read_feed(work, "raw_albums", files_per_batch))
-    arrivals = available_albums(state.first_sightings(albums.select(*shown, "seq", "edition")))
-    schema = struct_of(arrivals.schema, editions=LONG)
-    table = KeyedTable(spark, work.path("best_editions"), schema, ["edition"])
-
-    def upsert(rows: DataFrame, batch: int) -> None:
-        arrived = materialize(rows)
-        table.merge(state.better_editions(table.read(), arrived), batch=batch)
-        discard(arrived)
-
-    catch_up(work, best_editions=into_table(arrivals, table, upsert))
-    return table.read().select(*shown, "editions")
+    firsts = state.first_sightings(albums.select(*shown, "seq", "edition"))
+    editions = _append_and_follow(work, "new_editions", available_albums(firsts))
+    best = _upsert_all(work, "best_editions", state.best_editions(editions), ["edition"])
+    return best.select(*shown, "editions")
 
 
 def stream_artist_frontier(
@@ -297,6 +277,16 @@ def _append_all(work: Workspace, name: str, stream: DataFrame) -> DataFrame:
     return table.read()
 
 
+def _append_and_follow(work: Workspace, name: str, stream: DataFrame) -> DataFrame:
+    """Bring the table ``name`` up to date, and stream its rows to a query with state of its own.
+
+    The writing query has ended by then, so every batch in the table's folder is committed.
+    """
+    _append_all(work, name, stream)
+    files.touch(work.spark, work.path(name, "_FOLLOWED"))
+    return follow(work, work.path(name), stream.schema).select(*stream.columns)
+
+
 def _upsert_all(work: Workspace, name: str, stream: DataFrame, key: list[str]) -> DataFrame:
     table = KeyedTable(work.spark, work.path(name), stream.schema, key)
     catch_up(work, **{name: into_table(stream, table, lambda rows, n: table.merge(rows, batch=n))})

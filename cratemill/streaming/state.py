@@ -126,12 +126,10 @@ def still_recent(rows: DataFrame, recent: DataFrame, hours: float) -> DataFrame:
     return live.groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
 
 
-def better_editions(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The best edition and the count of editions, for the albums that have new ``arrivals``."""
-    contested = stored.join(arrivals.select("edition").distinct(), "edition", "left_semi")
-    rivals = contested.unionByName(arrivals.selectExpr("*", "1L AS editions"))
-    best = F.min_by(F.struct(*arrivals.columns), F.struct(-F.col("market_count"), "seq"))
-    winners = rivals.groupBy("edition").agg(best.alias("best"), F.sum("editions").alias("editions"))
+def best_editions(albums: DataFrame) -> DataFrame:
+    """The best edition and the count of editions of each album. Needs the update output mode."""
+    best = F.min_by(F.struct(*albums.columns), F.struct(-F.col("market_count"), "seq"))
+    winners = albums.groupBy("edition").agg(best.alias("best"), F.count("*").alias("editions"))
     return winners.select("best.*", "editions")
 
 

@@ -66,12 +66,14 @@ def forget_last_commit(out_dir):
 
 def set_clock_back(out_dir):
     """Make the first batch look as if it had run a day from now."""
-    (offsets,) = Path(out_dir).glob("checkpoints/*/offsets")
+    logs = list(Path(out_dir).glob("checkpoints/*/offsets"))
     stamp = f'"batchTimestampMs":{int(time.time() + 86_400) * 1000}'
-    logged, found = re.subn(r'"batchTimestampMs":\d+', stamp, (offsets / "0").read_text())
-    assert found
-    (offsets / "0").write_text(logged)
-    (offsets / ".0.crc").unlink(missing_ok=True)
+    assert logs
+    for offsets in logs:
+        logged, found = re.subn(r'"batchTimestampMs":\d+', stamp, (offsets / "0").read_text())
+        assert found
+        (offsets / "0").write_text(logged)
+        (offsets / ".0.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
