@@ -49,7 +49,7 @@ _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 # The choices that a character has besides being read as it stands.
 _MAY_SWAP, _MAY_SEPARATE, _MAY_REPEAT = 1, 2, 4
 
-_REMEMBERED_WORDS = 100_000
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 100_000, 64
 
 
 def fit_character_model(docs: DataFrame, *, text_column: str = "text") -> np.ndarray:
@@ -78,7 +78,7 @@ class Decoder:
         self._costs = memoryview(costs)
         self._alphabet = _alphabet()
         self._readings = lru_cache(None)(self._readings)
-        self._best_path = lru_cache(_REMEMBERED_WORDS)(self._best_path)
+        self._remembered_path = lru_cache(_REMEMBERED_WORDS)(self._best_path)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each disguised word replaced. Null becomes empty."""
@@ -93,8 +93,8 @@ class Decoder:
 
         pieces, at, marks = [[] for _ in range(len(texts))], text_starts.tolist(), choices.tobytes()
         for text, start, end in zip(owner.tolist(), starts.tolist(), ends.tolist()):
-            word = self._best_path(joined[start:end], marks[start:end])
-            pieces[text] += joined[at[text] : start], word
+            decode = self._best_path if end - start > _LONGEST_REMEMBERED else self._remembered_path
+            pieces[text] += joined[at[text] : start], decode(joined[start:end], marks[start:end])
             at[text] = end
         rests = (joined[start : end - 1] for start, end in zip(at, text_starts[1:]))
         return pa.array(["".join([*some, rest]) for some, rest in zip(pieces, rests)], pa.string())
