@@ -11,8 +11,9 @@ by content, such that each stretch of a document can have long matches in just o
 4. The distinct excerpts are gathered by anchor into blocks, indexed, and factored greedily against
    their block. Long factors, and long matches across factor boundaries, are the repeated spans.
 
-The excerpts of a very frequent anchor are cut into single windows, which are gathered by their
-whole text, so no block grows with the corpus. Hashes only route; matches are made on the words.
+If an anchor has very many distinct excerpts, they are cut into single windows, each of which is one
+long factor or holds none. So no block grows with the corpus. Hashes only route the excerpts;
+matches are made on their words.
 """
 
 from collections.abc import Iterator
@@ -23,18 +24,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratemill.llm.arrays import lists, merge_spans, owners, ranges, runs, scramble, structs
+from cratemill.llm.arrays import merge_spans, owners, ranges, runs, scramble, structs
 from cratemill.llm.lempel_ziv import ReferenceBlock
 from cratemill.llm.rows import document_key, look_up, pack, unpack
 from cratemill.llm.tasks import chunked, text_function, whole_groups
 from cratemill.llm.words import SPANS, Words
 from cratemill.operators.skew import skew_join
+from cratemill.session import preferring
 from cratemill.sources.scratch import discard, materialize
 from cratemill.sources.sizes import shuffle_tasks
 
-# An anchor with more excerpts than this has them cut into single windows.
+# An anchor with more distinct excerpts than this has them cut into single windows.
 EXCERPTS_PER_ANCHOR = 1000
 
+# Every step ends in a written table, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _EXCERPTS_PER_BATCH = 20_000
 _RESULT = f"struct<n_words: bigint, n_removed: bigint, removed_spans: {SPANS}, kept_text: string>"
 
@@ -56,62 +61,92 @@ def remove_repeated_passages(
         raise ValueError("a passage needs at least one word")
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
-    excerpts = _shared_excerpts(texts, min_words)
-    spans = materialize(_repeated_spans(texts, excerpts, min_words))
-    discard(excerpts)
+    with preferring(docs.sparkSession, _FREE_SHUFFLES):
+        spans = _repeated_spans(texts, min_words)
     result = text_function(_remove, _RESULT)(F.col("row")[text_column], "spans")
     cut = look_up(pack(docs, key=key), spans).select("row", result.alias("result"))
     return unpack(cut.select("row", "result.*"), *cut.schema["result"].dataType.names)
 
 
-def _shared_excerpts(texts: DataFrame, min_words: int) -> DataFrame:
-    """Where the excerpts lie whose ``anchor`` repeats. Single windows get a null anchor."""
+def _shared_places(texts: DataFrame, min_words: int) -> DataFrame:
+    """Where the excerpts lie whose ``anchor`` repeats."""
     schema = _beside_key(texts, "first_word int, end_word int, anchor bigint")
-    excerpts = materialize(texts.mapInArrow(partial(_find_excerpts, min_words), schema))
-    sizes = excerpts.groupBy("anchor").count().where("count > 1")
-    anchors = materialize(sizes.selectExpr("anchor", f"count > {EXCERPTS_PER_ANCHOR} AS frequent"))
-    starts = f"sequence(first_word, if(frequent, end_word - {min_words}, first_word))"
-    shared = materialize(
-        skew_join(excerpts, anchors, "anchor")
-        .selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr(
-            "key",
-            "start AS first_word",
-            f"if(frequent, start + {min_words}, end_word) AS end_word",
-            "if(frequent, NULL, anchor) AS anchor",
-        )
-    )
-    discard(excerpts)
+    places = materialize(texts.mapInArrow(partial(_find_excerpts, min_words), schema))
+    anchors = materialize(places.groupBy("anchor").count().where("count > 1").select("anchor"))
+    shared = materialize(skew_join(places, anchors, "anchor", "left_semi"))
+    discard(places)
     discard(anchors)
     return shared
 
 
-def _repeated_spans(texts: DataFrame, excerpts: DataFrame, min_words: int) -> DataFrame:
-    """The ``spans`` of words that each ``key`` loses. They may overlap."""
+def _distinct_excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Cut out the ``text`` at all ``places``, and keep one row for each."""
     place = F.struct("first_word", "end_word", "anchor")
-    wanted = excerpts.groupBy("key").agg(F.collect_set(place).alias("places"))
-    cut = texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(
-        _cut_excerpts, _beside_key(texts, "first_word int, anchor bigint, text string")
-    )
-    distinct = cut.groupBy(F.coalesce("anchor", F.xxhash64("text")).alias("anchor"), "text").agg(
-        (F.count("*") > 1).alias("copied"),
-        F.struct(*(F.min(f"key.{part}").alias(part) for part in ("id", "content"))).alias("key"),
+    wanted = places.groupBy("key").agg(F.collect_set(place).alias("places"))
+    schema = _beside_key(texts, "first_word int, anchor bigint, text string")
+    cut = materialize(texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(_cut_out, schema))
+    distinct = _collapse_copies(cut.withColumn("copied", F.lit(False)), "anchor", "text")
+    discard(cut)
+    return distinct
+
+
+def _collapse_copies(excerpts: DataFrame, *content: str) -> DataFrame:
+    """Whether each distinct excerpt is ``copied``, and if it is not, its one place."""
+    key = F.struct(*(F.min(f"key.{part}").alias(part) for part in ("id", "content")))
+    collapsed = excerpts.groupBy(*content).agg(
+        F.expr("count(*) > 1 OR some(copied) AS copied"),
+        key.alias("key"),
         F.min("first_word").alias("first_word"),
     )
-    blocks = distinct.repartition(shuffle_tasks(texts), "anchor").sortWithinPartitions("anchor")
-    factored = blocks.mapInArrow(
-        partial(_factor_excerpts, min_words),
-        _beside_key(texts, "first_word int, spans array<struct<first_word: int, end_word: int>>"),
+    return materialize(collapsed)
+
+
+def _whole_factors(places: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``places`` of the copied excerpts, found without joining on their frequent texts."""
+    copies = places.join(distinct.where("NOT copied"), ["key", "first_word"], "left_anti")
+    return copies.select("key", "first_word", "end_word")
+
+
+def _repeated_spans(texts: DataFrame, min_words: int) -> DataFrame:
+    """The ``spans`` of words that each ``key`` loses. They may overlap."""
+    places = _shared_places(texts, min_words)
+    excerpts = _distinct_excerpts(texts, places)
+    sizes = excerpts.groupBy("anchor").count()
+    crowded = materialize(sizes.where(F.col("count") > EXCERPTS_PER_ANCHOR).select("anchor"))
+
+    blocks = skew_join(excerpts, crowded, "anchor", "left_anti")
+    in_order = blocks.repartition(shuffle_tasks(texts), "anchor").sortWithinPartitions("anchor")
+    factors = in_order.mapInArrow(
+        partial(_factor_excerpts, min_words), _beside_key(texts, "first_word int, end_word int")
+    )
+    windows = _into_windows(skew_join(excerpts, crowded, "anchor", "left_semi"), min_words)
+    distinct_windows = _collapse_copies(windows, "text")
+
+    found = factors.union(_whole_factors(places, excerpts)).union(
+        _whole_factors(windows.where("NOT copied"), distinct_windows)
     )
-    one_factor = F.array(F.struct("first_word", "end_word"))
-    spans = excerpts.join(factored, ["key", "first_word"], "left").select(
-        "key", F.explode(F.coalesce("spans", one_factor)).alias("span")
+    span = F.struct("first_word", "end_word")
+    spans = materialize(found.groupBy("key").agg(F.collect_set(span).alias("spans")))
+    for spent in (places, excerpts, crowded, distinct_windows):
+        discard(spent)
+    return spans
+
+
+def _into_windows(excerpts: DataFrame, min_words: int) -> DataFrame:
+    texts = f"""transform(sequence(1, size(words) - {min_words - 1}),
+        start -> array_join(slice(words, start, {min_words}), ' '))"""
+    split = excerpts.selectExpr("key", "first_word", "copied", "split(text, ' ') AS words")
+    return split.selectExpr("*", f"posexplode({texts}) AS (step, text)").selectExpr(
+        "key",
+        "first_word + step AS first_word",
+        f"first_word + step + {min_words} AS end_word",
+        "copied",
+        "text",
     )
-    return spans.groupBy("key").agg(F.collect_set("span").alias("spans"))
 
 
-def _beside_key(texts: DataFrame, columns: str) -> str:
-    return f"key {texts.schema['key'].dataType.simpleString()}, {columns}"
+def _beside_key(rows: DataFrame, columns: str) -> str:
+    return f"key {rows.schema['key'].dataType.simpleString()}, {columns}"
 
 
 def _find_excerpts(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +189,7 @@ def _extend_hash(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
     return phrase * np.uint64(0x9E3779B97F4A7C15) + word
 
 
-def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunked(batches):
         words, places = Words(batch["text"]), batch["places"].flatten()
         first, end = words.from_spans(batch["places"])
@@ -171,7 +206,7 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _factor_excerpts(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated ``spans`` of every excerpt that has no copy."""
+    """The repeated spans within every excerpt that has no copy."""
     for excerpts in whole_groups(chunked(batches), ["anchor"]):
         single = ~excerpts["copied"].to_numpy(zero_copy_only=False)
         starts, sizes = runs(excerpts["anchor"].to_numpy())
@@ -184,11 +219,13 @@ def _factor_excerpts(min_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
         first, end = block.repeated_spans(single, min_words)
         owner = np.searchsorted(block.starts, first, "right") - 1
         shift = (excerpts["first_word"].to_numpy() - block.starts)[owner]
-        spans = structs(
-            first_word=(first + shift).astype(np.int32), end_word=(end + shift).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "key": excerpts["key"].take(owner),
+                "first_word": (first + shift).astype(np.int32),
+                "end_word": (end + shift).astype(np.int32),
+            }
         )
-        places = excerpts.select(["key", "first_word"])
-        yield places.append_column("spans", lists(owner, len(excerpts), spans)).take(single)
 
 
 def _remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
