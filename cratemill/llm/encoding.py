@@ -1,5 +1,6 @@
 """Turning texts into token ids with the ``tokenizers`` library, without encoding a word twice."""
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -11,8 +12,8 @@ from cratemill.llm.arrays import offsets
 from cratemill.llm.tasks import chunks
 from cratemill.llm.words import byte_class
 
-# So many distinct words are remembered: those seen first, among which are all common ones.
-REMEMBERED_WORDS = 1_000_000
+# Words and their ids are remembered until they take so much memory. The common ones come early.
+REMEMBERED_BYTES = 24 * 1024**2
 
 _WORDS_PER_TEXT = 100
 _BYTES_PER_CALL = 64 * 1024
@@ -31,6 +32,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -61,7 +64,7 @@ class Encoder:
         new = words.filter(entry < 0)
         entry[entry < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        if len(self._words) < REMEMBERED_WORDS:
+        if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(entry)
 

@@ -36,7 +36,7 @@ from cratemill.sources.tables import table_path
 _FILES = """part int, number int, file string, first_id bigint, last_id bigint, n_docs bigint,
     n_tokens bigint"""
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-_BYTES_AT_ONCE = 6 * 1024**2
+_BYTES_AT_ONCE = 2 * 1024**2
 
 
 def write_token_files(
@@ -118,7 +118,8 @@ def _write_files(
     pieces = chunked(batches, min(_BYTES_AT_ONCE, file_text_bytes))
     for number, first in enumerate(pieces):
         place = {"part": first["part"][:1], "number": pa.array([number], pa.int32())}
-        yield pa.record_batch(place | write(until_full(first)))
+        name = f"tokens-{first['part'][0].as_py():07}-{number:04}-{uuid4().hex}.zst"
+        yield pa.record_batch(place | write(name, until_full(first)))
 
 
 def _write_file(
@@ -126,10 +127,11 @@ def _write_file(
     encoder: Callable[[], Encoder],
     end_id: int,
     level: int,
+    name: str,
     batches: Iterable[pa.RecordBatch],
 ) -> dict[str, pa.Array]:
     width = 2 if max(encoder().largest_id, end_id) < 2**16 else 4
-    (file_system, path), name = _locate(folder), f"tokens-{uuid4().hex}.zst"
+    file_system, path = _locate(folder)
     file_system.create_dir(path)
     doc_ids, n_docs, n_tokens = [], 0, 0
     with file_system.open_output_stream(f"{path}/{name}", compression=None) as sink:

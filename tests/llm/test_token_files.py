@@ -52,7 +52,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
 
 
 def test_a_full_memory_of_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 10)
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 100)
     encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
     for text in (prose(seed, 2000) for seed in range(3)):
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
