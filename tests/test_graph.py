@@ -8,8 +8,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from cratemill.operators import skew
-from cratemill.operators.graph import UnfinishedError, propagate_labels
+from cratemill.operators import graph, skew
+from cratemill.operators.graph import UnfinishedError
 from cratemill.plans import network
 from cratemill.sources.literals import small_table
 from tests.support import as_if_huge, assert_same_rows, read_rows, tuples, write_tables
@@ -137,16 +137,16 @@ def test_a_search_samples_each_edge_table_once(spark, data_dir):
     assert spy.call_count == 1
 
 
-def test_a_label_travels_until_it_has_settled(spark):
-    by_priority = spark.range(60).orderBy(F.expr("pmod(xxhash64(id), 1000000)"))
-    order = [node for (node,) in tuples(by_priority)][:24]
-    # Every node is its own neighbour too, and prefers the label of the next in the chain.
-    links = [*zip(order, order), *pairwise(order)]
-    edges, nodes = small_table(spark, "src long, dst long", links), spark.range(60).toDF("node")
-    labels = dict(tuples(propagate_labels(nodes, edges, tolerance=0)))
-    for place, node in enumerate(order):
-        votes = Counter(labels[other] for other in order[max(place - 1, 0) : place + 2])
-        assert votes[labels[node]] == max(votes.values())
+def test_labels_travel_for_as_many_passes_as_they_need(spark):
+    by_preference = spark.range(26).orderBy(F.expr("pmod(xxhash64(id), 1000000)"))
+    order = [node for (node,) in tuples(by_preference)]
+    edges = small_table(spark, "src long, dst long", pairwise(order))
+    with patch.object(graph, "materialize_with", wraps=graph.materialize_with) as passes:
+        labels = dict(tuples(graph.propagate_labels(by_preference.toDF("node"), edges, 0)))
+
+    assert passes.call_count > 20
+    padded = [None, *map(labels.get, order), None]
+    assert all(own in (left, right) for left, own, right in zip(padded, padded[1:], padded[2:]))
 
 
 def test_planted_scenes_are_found_despite_a_hub_that_everyone_lists(spark, data_dir):
