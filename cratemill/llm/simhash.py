@@ -104,7 +104,9 @@ def drop_near_duplicates(
     """
     _, groups = _group(docs, shingle_words, max_distance, id_column, text_column)
     keepers = materialize(groups.where("leads").select("key"))
-    rows = pack(docs, key=document_key(id_column, text_column), content=row_hash(docs))
+    # With the very type of the stored keys, the join can reuse the deduplication's shuffle.
+    key = document_key(id_column, text_column).cast(keepers.schema["key"].dataType)
+    rows = pack(docs, key=key, content=row_hash(docs))
     return unpack(look_up(keep_first(rows, ["key"], ["content"]), keepers, "inner"))
 
 

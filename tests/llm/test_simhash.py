@@ -10,7 +10,7 @@ from cratemill.sources.literals import small_table
 from tests.llm import brute_force
 from tests.llm.brute_force import close_pairs, components
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import as_if_huge, assert_same_rows, tuples
+from tests.support import as_if_huge, assert_same_rows, plan_of, tuples
 
 
 def expected_groups(rows):
@@ -47,6 +47,8 @@ def test_chains_of_edits_and_many_copies_form_groups_of_which_one_row_stays(spar
     with as_if_huge(spark):
         assert_same_rows(near_duplicate_groups(documents(spark, rows)), expected)
         kept = drop_near_duplicates(documents(spark, rows))
+        # One shuffle of the rows, and one of the keys to keep.
+        assert plan_of(kept).count("Exchange hashpartitioning") == 2
         assert_same_rows(kept.select("doc_id"), {(first,) for *_, first in expected})
 
 
