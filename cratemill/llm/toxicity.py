@@ -31,8 +31,9 @@ from cratemill.sources.scratch import discard, materialize
 # The lengths in bytes of the stems that stand beside a word, so that its other forms count too.
 _STEM_BYTES = (5, 7)
 
-# A term joins the lexicon from this G statistic on, which chance gives once in 10,000 times.
-_SIGNIFICANT = 15.1
+# A term joins the lexicon if it multiplies the odds of toxicity by so much, and reaches a G
+# statistic that chance gives once in 10,000 times.
+_MIN_ODDS_RATIO, _SIGNIFICANT = 3.0, 15.1
 
 _UNTRAINED_LOG_ODDS = -3.0
 _COUNTED_BYTES = 4 * 1024**2
@@ -174,5 +175,6 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         return F.coalesce(2 * seen * F.ln(seen / (texts * rate)), F.lit(0.0))
 
     evidence = surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate)
-    telling = totals.where((toxic > texts * base_rate) & (evidence >= _SIGNIFICANT))
+    raises_odds = toxic * (1 - base_rate) >= _MIN_ODDS_RATIO * (texts - toxic) * base_rate
+    telling = totals.where(raises_odds & (evidence >= _SIGNIFICANT))
     return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
