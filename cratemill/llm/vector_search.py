@@ -1,17 +1,19 @@
 """Approximate nearest neighbours by Euclidean distance, from one small-world graph per shard.
 
 Vectors are dealt to shards of bounded size by a hash of their ids, so clusters and copies spread
-evenly. The index is an ordinary table with a row of flat arrays per shard. Queries go to the shards
-in blocks, and the shards' answers are merged by a top-k on both sides of a shuffle.
+evenly. The index is an ordinary table with a row of flat arrays per shard. It is never shuffled
+again: each block of queries is broadcast to one scan of it, and the shards' answers are merged by a
+top-k on both sides of a shuffle.
 """
 
 import logging
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,14 @@ from cratemill.llm.arrays import offsets, ranges
 from cratemill.llm.hnsw import Graph, build_graph, squared_distances
 from cratemill.operators.dedup import keep_first, top_rows
 from cratemill.operators.graph import UnfinishedError
-from cratemill.sources.scratch import discard, materialize, materialize_counted
-from cratemill.sources.sizes import shuffle_tasks
+from cratemill.sources.scratch import discard, materialize, materialize_counted, materialize_with
 
 log = logging.getLogger(__name__)
 
-QUERIES_PER_BLOCK = 512
+# The queries are measured, and dealt into blocks of about this size.
+QUERY_BLOCK_BYTES = 32 * 1024**2
+
+_QUERIES_AT_ONCE = 512
 
 # Node ``i`` stands for ``copies[i]`` of the ``ids``, and ``neighbours`` holds layer after layer.
 _INDEX = """shard int, dimensions int, ids array<bigint>, copies array<bigint>,
@@ -81,30 +85,12 @@ def search_index(index: DataFrame, queries: DataFrame, count: int, beam: int | N
     A query never finds its own id, nor vectors of another length. Ties go to the smaller id. With
     fewer candidates than ``count`` it gets them all, and an empty side gives an empty result.
     """
-    queries, query_count = materialize_counted(queries)
-    block_count = max(1, math.ceil(query_count / QUERIES_PER_BLOCK))
-    (shards,) = index.agg(F.coalesce(F.max("shard"), F.lit(0)) + 1).first()
-    blocks = queries.groupBy(
-        F.pmod(F.xxhash64("vec_id"), F.lit(block_count)).cast("int").alias("block"),
-        F.size("vector").alias("dimensions"),
-    ).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-
-    # A tile is one block of queries against one shard. Tiles are dealt to the tasks in turn.
-    tasks = min(shards * block_count, max(shards, block_count, shuffle_tasks(index)))
-    task = F.expr(f"int((bigint(shard) * {block_count} + block) % {tasks})")
-
-    def in_tiles(side: DataFrame, other: str, copies: int) -> DataFrame:
-        copied = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return copied.withColumn("task", task).repartitionById(tasks, "task")
-
-    tiles = in_tiles(index, "block", block_count).join(
-        in_tiles(blocks, "shard", shards).hint("merge"), ["task", "shard", "block", "dimensions"]
-    )
-    found = tiles.mapInArrow(
-        partial(_search_tiles, count, beam), "query_id bigint, vec_id bigint, score double"
-    )
-    merged = top_rows(found, ["query_id"], ["score", "vec_id"], count, "rank")
-    return merged.select("query_id", "rank", "vec_id", "score")
+    queries, numbers = materialize_with(queries, F.sum(F.size("vector") + 1))
+    blocks = max(1, math.ceil(8 * (numbers or 0) / QUERY_BLOCK_BYTES))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    answers = [_search_block(index, queries.where(block == n), count, beam) for n in range(blocks)]
+    discard(queries)
+    return reduce(DataFrame.union, answers)
 
 
 def tune_beam(
@@ -150,14 +136,29 @@ def _index_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     return pa.table(names | {name: [values] for name, values in arrays.items()})
 
 
-def _search_tiles(
-    count: int, beam: int | None, batches: Iterator[pa.RecordBatch]
+def _search_block(index: DataFrame, queries: DataFrame, count: int, beam: int | None) -> DataFrame:
+    shared = index.sparkSession.sparkContext.broadcast(queries.toArrow())
+    found = index.mapInArrow(
+        lambda batches: _search_shards(batches, shared.value, count, beam),
+        "query_id bigint, vec_id bigint, score double",
+    )
+    merged = top_rows(found, ["query_id"], ["score", "vec_id"], count, "rank")
+    answers = materialize(merged.select("query_id", "rank", "vec_id", "score"))
+    shared.destroy()
+    return answers
+
+
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], queries: pa.Table, count: int, beam: int | None
 ) -> Iterator[pa.RecordBatch]:
     arrays = ("ids", "copies", "vectors", "layer_nodes", "layer_widths", "neighbours")
+    lengths = pc.list_value_length(queries["vector"])
     for batch in batches:
         for row in range(len(batch)):
             shard = _Shard(*(batch[name][row].values.to_numpy() for name in arrays))
-            yield shard.search(batch["queries"][row].values, count, beam)
+            fitting = queries.filter(pc.equal(lengths, batch["dimensions"][row])).combine_chunks()
+            for some in filter(len, fitting.to_batches(_QUERIES_AT_ONCE)):
+                yield shard.search(some, count, beam)
 
 
 class _Shard:
@@ -171,14 +172,14 @@ class _Shard:
             [links.reshape(-1, width) for links, width in zip(layers, widths)],
         )
 
-    def search(self, queries: pa.StructArray, count: int, beam: int | None) -> pa.RecordBatch:
+    def search(self, queries: pa.RecordBatch, count: int, beam: int | None) -> pa.RecordBatch:
         """Each query's ``count`` best ids in this shard, and their distances."""
-        points, first_id, found = _matrix(queries.field("vector")), offsets(self._copies), []
+        points, first_id, found = _matrix(queries["vector"]), offsets(self._copies), []
         if beam is None:
             candidates = [np.arange(len(self._copies))] * len(points)
         else:
             candidates = self._graph.search(points, max(beam, count + 1))
-        for query_id, point, nodes in zip(queries.field("vec_id").to_numpy(), points, candidates):
+        for query_id, point, nodes in zip(queries["vec_id"].to_numpy(), points, candidates):
             nodes = nodes[nodes >= 0]
             squares = squared_distances(self._graph.vectors, point[None], nodes[None])[0]
             # A node's smallest ids suffice, with one to spare for the query's own.

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from cratemill.llm import vector_search
 from cratemill.llm.hnsw import build_graph
@@ -40,7 +39,7 @@ def test_a_graph_is_layered_bounded_and_leads_across_tight_clusters():
 
 
 def test_recall_over_shards_and_blocks_with_a_third_of_all_vectors_equal(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 20)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK_BYTES", 8000)
     matrix = np.random.default_rng(0).normal(size=(6000, 48))
     matrix[::3] = matrix[0]
     vectors = table(spark, enumerate(matrix.tolist()))
@@ -68,7 +67,7 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
 
 
 def test_empty_sides(spark):
-    nothing, one = table(spark, []), table(spark, [(1, [1.0])])
-    for indexed, queries in [(nothing, one), (one, nothing)]:
+    nothing, some = table(spark, []), table(spark, [(1, [1.0]), (2, [2.0])])
+    for indexed, queries in [(nothing, some), (some, nothing)]:
         index = build_index(indexed)
         assert search_index(index, queries, 10, tune_beam(index, queries, 10)).collect() == []
