@@ -1,7 +1,7 @@
 """Scoring toxicity on text from which disguises have been removed.
 
 ``deobfuscation`` restores each text. Its *terms* are the restored words and their stems. The terms
-that go most clearly with toxic labels form a lexicon, and a logistic model weighs their presence.
+that go most clearly with toxic labels form a lexicon, and a logistic model weighs their counts.
 No weight is negative, so padding an insult with harmless text does not lower its score.
 """
 
@@ -26,18 +26,25 @@ from cratemill.llm.linear import (
 )
 from cratemill.llm.tasks import chunked, per_worker, text_function
 from cratemill.llm.words import ALPHANUMERIC, Words
-from cratemill.sources.scratch import discard, materialize
+from cratemill.sources.scratch import discard, materialize, materialize_with
 
 # The lengths in bytes of the stems that stand beside a word, so that its other forms count too.
+# Shorter stems are too often harmless words themselves.
 _STEM_BYTES = (5, 7)
 
-# A term joins the lexicon if it multiplies the odds of toxicity by so much, and reaches a G
-# statistic that chance gives once in 10,000 times.
-_MIN_ODDS_RATIO, _SIGNIFICANT = 3.0, 15.1
+# A term counts up to so many times in a text, so that one repeated line cannot outweigh the rest.
+_SATURATION = 3
+
+# A term joins the lexicon if it is so many times as frequent in toxic texts as in clean ones, and
+# reaches a G statistic that chance gives once in 10,000 times.
+_MIN_RATE_RATIO, _SIGNIFICANT = 10.0, 15.1
 
 _UNTRAINED_LOG_ODDS = -3.0
 _COUNTED_BYTES = 4 * 1024**2
 
+# What is summed for each term: its occurrences, those in toxic texts, and those texts.
+_TALLIES = ("seen", "toxic", "toxic_texts")
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -139,42 +146,51 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(text), np.concatenate(terms).view(np.int64)
 
 
-def _presence(texts: int, text: np.ndarray, index: np.ndarray) -> Features:
+def _occurrences(texts: int, text: np.ndarray, index: np.ndarray) -> Features:
     cells = np.sort(text << 32 | index)
-    distinct = cells[runs(cells)[0]]
-    return Features(texts, distinct >> 32, distinct & 2**32 - 1, np.ones(len(distinct)))
+    starts, counts = runs(cells)
+    return Features(texts, *np.divmod(cells[starts], 2**32), np.minimum(counts, _SATURATION))
 
 
 def _features(texts: pa.Array, lexicon: np.ndarray) -> Features:
     text, terms = _terms(texts)
     index = pc.index_in(terms, pa.array(lexicon)).fill_null(-1).to_numpy()
-    return _presence(len(texts), text[index >= 0], index[index >= 0])
+    counted = _occurrences(len(texts), text[index >= 0], index[index >= 0])
+    return counted._replace(value=np.sqrt(counted.value))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunked(batches, _COUNTED_BYTES):
         text, terms = _terms(batch["text"])
         coded = pa.array(terms).dictionary_encode()
-        present = _presence(len(batch), text, coded.indices.to_numpy())
-        toxic = np.bincount(present.index, batch["target"].to_numpy()[present.row]).astype(float)
-        yield pa.record_batch(
-            {"term": coded.dictionary, "texts": np.bincount(present.index), "toxic": toxic}
-        )
+        found = _occurrences(len(batch), text, coded.indices.to_numpy())
+        target = batch["target"].to_numpy()[found.row]
+        amounts = (found.value, found.value * target, target)
+        sums = (np.bincount(found.index, amount).astype(float) for amount in amounts)
+        yield pa.record_batch([coded.dictionary, *sums], ["term", *_TALLIES])
 
 
 def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose texts are toxic most significantly more often than all texts are."""
-    (base_rate,) = examples.agg(F.avg("target")).first()
+    """The terms whose occurrences lie in toxic texts most significantly more often than all do.
+
+    It takes more than one toxic text to show that, however often that one repeats a term.
+    """
+    schema = ", ".join(["term bigint", *(f"{name} double" for name in _TALLIES)])
+    by_term = examples.mapInArrow(_count_terms, schema).groupBy("term")
+    seen, toxic, toxic_texts = map(F.col, _TALLIES)
+    totals, base_rate = materialize_with(
+        by_term.agg(*(F.sum(name).alias(name) for name in _TALLIES)),
+        F.try_divide(F.sum(toxic), F.sum(seen)),
+    )
     if base_rate in (None, 0, 1):
         return np.empty(0, np.int64)
-    counts = examples.mapInArrow(_count_terms, "term bigint, texts bigint, toxic double")
-    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
-    texts, toxic = F.col("texts"), F.col("toxic")
 
-    def surprise(seen: Column, rate: float) -> Column:
-        return F.coalesce(2 * seen * F.ln(seen / (texts * rate)), F.lit(0.0))
+    def surprise(count: Column, rate: float) -> Column:
+        return F.coalesce(2 * count * F.ln(count / (seen * rate)), F.lit(0.0))
 
-    evidence = surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate)
-    raises_odds = toxic * (1 - base_rate) >= _MIN_ODDS_RATIO * (texts - toxic) * base_rate
-    telling = totals.where(raises_odds & (evidence >= _SIGNIFICANT))
-    return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
+    evidence = surprise(toxic, base_rate) + surprise(seen - toxic, 1 - base_rate)
+    stands_out = toxic * (1 - base_rate) >= _MIN_RATE_RATIO * (seen - toxic) * base_rate
+    telling = totals.where(stands_out & (evidence >= _SIGNIFICANT) & (toxic_texts > 1))
+    lexicon = telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"]
+    discard(totals)
+    return lexicon.to_numpy()

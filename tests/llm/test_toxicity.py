@@ -69,6 +69,19 @@ def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     assert_same_rows(drop_toxic(docs, model).select("doc_id"), [(0,), (2,)])
 
 
+def test_a_few_texts_teach_a_stem_and_a_single_text_teaches_nothing(spark):
+    toxic = [f"{prose(n, 30)} zqxav{n} zqxav{n}b zqxav{n}c" for n in range(2)]
+    toxic += [prose(2, 30) + " wxyq" * 500, *(prose(n, 30) for n in range(3, 20))]
+    texts = toxic + [prose(n, 30) for n in range(20, 200)]
+    labels = small_table(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    learned = fit_toxicity_model(numbered(spark, texts), labels)
+
+    asked = numbered(spark, ["", "wxyq wxyq", "zqxaving", "zqxaving zqxaved"])
+    scores = score_toxicity(asked, learned).orderBy("doc_id").collect()
+    empty, unproven, once, twice = (row.toxicity for row in scores)
+    assert empty == unproven < once < twice
+
+
 def test_held_out_documents_of_the_sample(spark, samples):
     folder = f"{samples}/sf0.1"
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
