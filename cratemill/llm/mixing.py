@@ -11,10 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratemill.llm.rows import document_key, look_up, pack, unpack
+from cratemill.llm.rows import document_key, look_up, pack, row_hash, unpack
+from cratemill.operators.dedup import keep_first
 from cratemill.operators.ranking import number_rows, running_total
 from cratemill.operators.skew import skew_join
-from cratemill.sources.scratch import discard, materialize
+from cratemill.sources.scratch import discard, materialize, materialize_with
+from cratemill.sources.sizes import shuffle_tasks
 
 # Adds the column ``weight`` to a table with one row of ``source`` and ``source_size`` per source.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -22,6 +24,9 @@ Weighting = Callable[[DataFrame], DataFrame]
 # Decimal sums are exact, so they do not depend on how the rows are sliced.
 _EXPECTATION = "decimal(18, 12)"
 
+# The copies of a repeated row are dealt to the tasks in lots of this many.
+COPIES_PER_LOT = 1000
+
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
     """Weigh the sources by name. ``None`` names the documents without a source."""
@@ -88,25 +93,25 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many ``copies`` of each document a mix of ``budget`` times all words takes.
 
-    Returns ``key`` (whose field ``id`` is the document's), ``source``, ``size`` in words, ``rows``,
-    ``source_size``, ``target`` and ``copies``. No text is shuffled, the running sums are taken in
-    range slices however large a source is, and the sources themselves stay in a table.
+    Returns for each row a ``key`` (whose field ``id`` is the document's), ``source``, ``size`` in
+    words, ``source_size``, ``target`` and ``copies``. No text is shuffled, the running sums are
+    taken in range slices however large a source is, and the sources themselves stay in a table.
 
     A null source is a source of its own. Null and empty texts have size 0, and a source without
-    words gets no copies. Rows equal in id, source and text, null ids included, are counted in
-    ``rows`` and each get the same ``copies``. Equal sizes are ordered by a hash with ``seed``, so
-    reruns agree. Long texts are never split. An empty table gives an empty plan.
+    words gets no copies. Repeated rows and rows with equal or null ids are each drawn on their own,
+    so however many they are, they do not pull a source off its target. Equal sizes are ordered by a
+    hash with ``seed``, so reruns agree. Long texts are never split. An empty table gives no rows.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("budget may not be negative, and max_epochs must be at least 1")
-    measured = docs.select(
-        _key(id_column, text_column, source_column).alias("key"),
-        word_count(F.col(text_column)).alias("size"),
-    )
-    units = materialize(measured.groupBy("key", "size").agg(F.count("*").alias("rows")))
-    sizes = units.groupBy(F.col("key.source").alias("source")).agg(
-        F.sum(F.col("size") * F.col("rows")).alias("source_size")
+    measured = materialize(
+        docs.select(
+            _key(docs, id_column, text_column, source_column).alias("key"),
+            word_count(F.col(text_column)).alias("size"),
+            F.monotonically_increasing_id().alias("origin"),
+        )
     )
+    sizes = measured.groupBy("key.source").agg(F.sum("size").alias("source_size"))
     sources = source_targets(materialize(weighting(sizes)), budget, max_epochs)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     # Joining on a struct lets the null source match itself.
@@ -117,17 +122,20 @@ def plan_mix(
         "target",
         rate.cast(_EXPECTATION).alias("expected"),
     )
-    expecting = skew_join(units.withColumn("stratum", F.struct("key.source")), rates, "stratum")
-    drawn = expecting.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
-    summed = running_total(drawn, ["source"], ["size", "draw", "key"], "expected", "total")
-    discard(units)
+    drawn = measured.withColumns(
+        {
+            "stratum": F.struct("key.source"),
+            "draw": F.xxhash64(F.lit(seed), "key.id", "key.content", "key.source"),
+        }
+    )
+    expecting, order = skew_join(drawn, rates, "stratum"), ["size", "draw", "key", "origin"]
+    summed = running_total(expecting, ["source"], order, "expected", "total")
+    discard(measured)
 
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**12)) / 10**12
     reached = F.col("total").cast("decimal(30, 12)") + offset.cast(_EXPECTATION)
     copies = (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("int")
-    return summed.select(
-        "key", "source", "size", "rows", "source_size", "target", copies.alias("copies")
-    )
+    return summed.select("key", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(
@@ -139,13 +147,29 @@ def mix_sources(
     source_column: str = "source",
     **options: float,
 ) -> DataFrame:
-    """Each whole row of ``docs``, as often as ``plan_mix`` with ``options`` says."""
-    names = {"id_column": id_column, "text_column": text_column, "source_column": source_column}
-    plan = plan_mix(docs, weighting, **names, **options)
-    taken = materialize(plan.where("copies > 0").select("key", "copies"))
-    chosen = look_up(pack(docs, key=_key(**names)), taken, "inner")
-    return unpack(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
-
+    """Each whole row of ``docs``, as often as ``plan_mix`` with ``options`` says.
 
-def _key(id_column: str, text_column: str, source_column: str) -> Column:
-    return document_key(id_column, text_column).withField("source", F.col(source_column))
+    Extra columns of any name pass through.
+    """
+    names = {"id_column": id_column, "text_column": text_column, "source_column": source_column}
+    by_key = plan_mix(docs, weighting, **names, **options).groupBy("key")
+    totals = by_key.agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("repeated"))
+    taken, repeats = materialize_with(totals.where("copies > 0"), F.count_if("repeated"))
+    chosen = look_up(pack(docs, key=_key(docs, **names)), taken, "inner")
+    lots = chosen.where("NOT repeated").select("row", "copies")
+    if repeats:
+        lots = lots.union(_into_lots(keep_first(chosen.where("repeated"), ["key"], ["copies"])))
+    return unpack(lots.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+
+
+def _into_lots(chosen: DataFrame) -> DataFrame:
+    """Spread the ``copies`` of each ``row``, which may be a large part of the mix, over tasks."""
+    left = F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_LOT)))
+    dealt = chosen.withColumn("left", left).repartition(shuffle_tasks(chosen), "key", "left")
+    return dealt.select("row", F.least("left", F.lit(COPIES_PER_LOT)).alias("copies"))
+
+
+def _key(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> Column:
+    """A value that just the rows share which are equal in every column."""
+    key = document_key(id_column, text_column).withField("source", F.col(source_column))
+    return key.withField("rest", row_hash(docs.drop(text_column)))

@@ -37,7 +37,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document when the sources weigh 1, 2, 3, 1, and so on."""
     docs = read_corpus_table(spark, data_dir)
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(SOURCE_WEIGHTS))
-    return plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).selectExpr(
+    return plan.selectExpr(
         "key.id AS doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
     )
 

@@ -4,8 +4,6 @@ The caller's columns travel packed in one struct, so their names cannot clash wi
 A result column replaces an input column of the same name.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +16,17 @@ def document_key(id_column: str, *content: str) -> Column:
 
 
 def row_hash(df: DataFrame) -> Column:
-    """A hash of all columns that Spark can hash, for breaking ties the same way in every run."""
-    hashable = [name for name, kind in df.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
-    return F.xxhash64(F.lit(0), *(F.col(f"`{name.replace('`', '``')}`") for name in hashable))
+    """A hash of all columns, for telling rows apart and breaking ties the same way in every run.
+
+    Spark's hash refuses maps and skips nulls. So the values are hashed as text, nested ones as
+    JSON, and each beside a flag for null.
+    """
+    parts = [F.lit(0)]
+    for name, kind in df.dtypes:
+        column = F.col(f"`{name.replace('`', '``')}`")
+        nested = kind.startswith(("array<", "map<", "struct<"))
+        parts += column.isNull(), F.to_json(column) if nested else column.cast("string")
+    return F.xxhash64(*parts)
 
 
 def pack(df: DataFrame, **working: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cratemill.llm import mixing
 from cratemill.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix
 from tests.llm.brute_force import capped_targets, words_of
 from tests.llm.support import ODD_ROWS, documents
@@ -51,7 +52,7 @@ def test_the_mix_follows_the_seed_and_not_the_partitioning(spark):
 def test_odd_rows_come_out_whole_and_as_often_as_planned(odd_docs):
     plan = plan_mix(odd_docs, cyclic_weights([1, 2, 3])).collect()
     assert_same_rows(
-        [(row.key.id, row.size, row.source) for row in plan for _ in range(row.rows)],
+        [(row.key.id, row.size, row.source) for row in plan],
         [(doc_id, len(words_of(text)), source) for doc_id, text, source in ODD_ROWS],
     )
     mixed = mix_sources(odd_docs, cyclic_weights([1, 2, 3]))
@@ -59,10 +60,33 @@ def test_odd_rows_come_out_whole_and_as_often_as_planned(odd_docs):
     assert set(tuples(mixed)) <= set(tuples(odd_docs))
     assert_same_rows(
         mixed.select("doc_id", "source"),
-        [(row.key.id, row.source) for row in plan for _ in range(row.rows * row.copies)],
+        [(row.key.id, row.source) for row in plan for _ in range(row.copies)],
     )
 
 
+def test_one_row_repeated_as_a_third_of_the_table_does_not_miss_the_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_PER_LOT", 7)
+    rows = [(0, "one two", "a")] * 100 + [(n, "three four", "b") for n in range(1, 201)]
+    with as_if_huge(spark):
+        mixed = mix_sources(documents(spark, rows), cyclic_weights([1]))
+        placed = tuples(mixed.selectExpr("source", "spark_partition_id()"))
+    assert Counter(source for source, _ in placed) == {"a": 150, "b": 150}
+    assert len({task for source, task in placed if source == "a"}) > 1
+
+
+def test_rows_that_differ_only_in_an_extra_column_stay_apart(spark):
+    docs = spark.range(4).selectExpr(
+        "1L AS doc_id",
+        "'same words' AS text",
+        "'a' AS source",
+        "if(id = 0, 'x', NULL) AS left",
+        "if(id = 1, 'x', NULL) AS rest",
+        "map('n', greatest(id, 1)) AS repeated",
+    )
+    mixed = mix_sources(docs, cyclic_weights([1]), budget=2)
+    assert sorted(map(repr, mixed.collect())) == sorted(map(repr, 2 * docs.collect()))
+
+
 def test_without_words_nothing_is_taken(spark, no_docs):
     for docs in (no_docs, documents(spark, [(1, None, "a"), (2, "", None)])):
         assert mix_sources(docs, cyclic_weights([1])).count() == 0
