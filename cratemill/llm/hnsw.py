@@ -11,7 +11,10 @@ import numpy as np
 
 from cratemill.llm.arrays import ranges, runs
 
-_INSERTED_AT_ONCE = 128
+_INSERTED_AT_ONCE, _EXPANDED_AT_ONCE = 128, 4
+
+# Differences are taken in pieces that stay in a processor's cache.
+_CACHED_BYTES = 96 * 1024
 
 # Stands for distances that overflow, since infinity marks an empty place in a list.
 _FARTHEST = np.finfo(float).max
@@ -53,41 +56,81 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int) -> Graph:
     return Graph(vectors, layers)
 
 
+def narrowed(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` in single precision, if that holds them exactly and can hold their squares.
+
+    Building a graph is bound by memory traffic, and most embeddings were single precision at first.
+    """
+    sizes = np.abs(vectors[vectors != 0])
+    if ((sizes < 1e-10) | (sizes > 1e15)).any():
+        return vectors
+    singles = vectors.astype(np.float32)
+    return singles if (singles == vectors).all() else vectors
+
+
 def squared_distances(vectors: np.ndarray, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """From each of ``points`` to its row of ``nodes``; infinite where the node is -1."""
-    rows, columns = np.nonzero(nodes >= 0)
-    distances = np.full(nodes.shape, np.inf)
+    """From each of ``points`` to its row of ``nodes``; infinite where the node is -1.
+
+    The arithmetic has the higher of the two sides' precisions.
+    """
+    places, precision = np.flatnonzero(nodes >= 0), np.result_type(vectors, points)
+    ends, rows, squares = nodes.take(places), places // nodes.shape[1], np.empty(len(places))
+    step = max(1, _CACHED_BYTES // (vectors.shape[1] * precision.itemsize))
     with np.errstate(over="ignore"):
-        differences = vectors[nodes[rows, columns]]
-        differences -= points[rows]
-        squares = np.einsum("ij,ij->i", differences, differences)
-    distances[rows, columns] = np.minimum(squares, _FARTHEST)
-    return distances
+        for start in range(0, len(places), step):
+            some = slice(start, start + step)
+            differences = vectors.take(ends[some], axis=0).astype(precision, copy=False)
+            differences -= points.take(rows[some], axis=0)
+            squares[some] = np.einsum("ij,ij->i", differences, differences)
+    distances = np.full(nodes.size, np.inf)
+    distances[places] = np.minimum(squares, _FARTHEST)
+    return distances.reshape(nodes.shape)
 
 
 def _search_layer(
     vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> np.ndarray:
-    """Expand each query's nearest unexpanded node until its ``beam`` nearest are all expanded."""
-    shape = (len(queries), min(beam, len(links)))
-    nodes, distances = np.full(shape, -1, np.int32), np.full(shape, np.inf)
-    waiting = np.zeros(shape, bool)
-    # The last column takes the marks of the padding.
-    seen = np.zeros((len(queries), len(links) + 1), bool)
-    active, reached = np.arange(len(queries)), entries
+    """Expand each query's nearest unexpanded nodes until its ``beam`` nearest are all expanded.
+
+    A candidate is one integer, so that a plain sort ranks them: the leading bits of its distance,
+    then its node counted from 1, then a bit that is set until it has been expanded.
+    """
+    width, slots = min(beam, len(links)), len(links) + 1
+    tail = 2 ** (slots.bit_length() + 1) - 1
+    found = np.full((len(queries), width), np.inf).view(np.int64)
+    # The first of each query's slots takes the marks of the padding.
+    seen = np.zeros(len(queries) * slots, bool)
+    active, best, reached = np.arange(len(queries)), found, entries[:, None].copy()
     while len(active):
-        reached = np.where(seen[active[:, None], reached], -1, reached)
-        seen[active[:, None], reached] = True
-        lengths = squared_distances(vectors, queries[active], reached)
-        order = np.argsort(np.hstack([distances[active], lengths]), kind="stable")[:, : shape[1]]
-        order += np.arange(len(active))[:, None] * (shape[1] + reached.shape[1])
-        for kept, added in ((distances, lengths), (nodes, reached), (waiting, reached >= 0)):
-            kept[active] = np.hstack([kept[active], added]).take(order)
-        active = active[waiting[active].any(axis=1)]
-        nearest = waiting[active].argmax(axis=1)
-        waiting[active, nearest] = False
-        reached = links[nodes[active, nearest]]
-    return nodes
+        # The lists are marked one after another, since they may share nodes.
+        for some in reached.transpose(1, 0, 2):
+            marks = (active * slots + 1)[:, None] + some
+            np.putmask(some, seen.take(marks), -1)
+            seen.put(marks, True)
+        fresh = reached.reshape(len(active), -1)
+        distances = squared_distances(vectors, queries[active], fresh).view(np.int64)
+        best = np.hstack([best, distances & ~tail | ((fresh + 1) << 1 | (fresh >= 0))])
+        best.sort(kind="stable")
+        best = best[:, :width]
+        going = (best & 1).any(axis=1)
+        found[active[~going]] = best[~going]
+        active, best = active[going], best[going]
+        reached = links.take(((_expand(best) & tail) >> 1) - 1, axis=0)
+    return (((found & tail) >> 1) - 1).astype(np.int32)
+
+
+def _expand(candidates: np.ndarray) -> np.ndarray:
+    """Clear the last bit of each row's first few that have it, and return those.
+
+    A row that runs out of them repeats its first candidate, which then leads to nothing new.
+    """
+    waiting, rows, expanded = (candidates & 1).astype(bool), np.arange(len(candidates)), []
+    for _ in range(min(_EXPANDED_AT_ONCE, candidates.shape[1])):
+        nearest = rows, waiting.argmax(axis=1)
+        waiting[nearest] = False
+        candidates[nearest] &= ~1
+        expanded.append(candidates[nearest])
+    return np.stack(expanded, axis=1)
 
 
 def _insert(
@@ -129,9 +172,11 @@ def _diverse(vectors: np.ndarray, centres: np.ndarray, nodes: np.ndarray, count:
     """
     nodes, distances = _by_distance(vectors, centres, nodes)
     with np.errstate(over="ignore", invalid="ignore"):
-        rays = vectors[nodes] - vectors[centres, None]
+        rays = vectors.take(nodes, axis=0)
+        rays -= vectors[centres, None]
         # Seen from the centre, b is nearer to a exactly if 2 a.b > a.a.
-        shadows = 2 * (rays @ rays.transpose(0, 2, 1)) > distances[:, :, None]
+        halves = (distances / 2).astype(rays.dtype)
+        shadows = rays @ rays.transpose(0, 2, 1) > halves[:, :, None]
     hidden = nodes < 0
     for place in range(nodes.shape[1] - 1):
         hidden[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~hidden[:, place, None]

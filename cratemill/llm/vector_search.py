@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratemill.llm.arrays import offsets, ranges
-from cratemill.llm.hnsw import Graph, build_graph, squared_distances
+from cratemill.llm.hnsw import Graph, build_graph, narrowed, squared_distances
 from cratemill.operators.dedup import keep_first, top_rows
 from cratemill.operators.graph import UnfinishedError
 from cratemill.sources.scratch import discard, materialize, materialize_counted, materialize_with
@@ -123,11 +123,12 @@ def _index_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks())
     vectors, which = np.unique(matrix, axis=0, return_inverse=True)
     shuffled = np.random.default_rng(0).permutation(len(vectors))
-    graph, node = build_graph(vectors[shuffled], degree, beam), np.argsort(shuffled)[which]
+    graph = build_graph(narrowed(vectors[shuffled]), degree, beam)
+    node = np.argsort(shuffled)[which]
     arrays = {
         "ids": ids[np.lexsort([ids, node])],
         "copies": np.bincount(node),
-        "vectors": graph.vectors.ravel(),
+        "vectors": vectors[shuffled].ravel(),
         "layer_nodes": [len(links) for links in graph.layers],
         "layer_widths": [links.shape[1] for links in graph.layers],
         "neighbours": np.concatenate(graph.layers, axis=None),
@@ -162,23 +163,23 @@ def _search_shards(
 
 
 class _Shard:
-    """One row of the index, viewed as a graph without copying its arrays."""
+    """One row of the index, viewed as a graph."""
 
     def __init__(self, *arrays: np.ndarray):
         self._ids, self._copies, vectors, sizes, widths, neighbours = arrays
         layers = np.split(neighbours, np.cumsum(sizes * widths)[:-1])
         self._graph = Graph(
-            vectors.reshape(sizes[0], -1),
+            narrowed(vectors.reshape(sizes[0], -1)),
             [links.reshape(-1, width) for links, width in zip(layers, widths)],
         )
 
     def search(self, queries: pa.RecordBatch, count: int, beam: int | None) -> pa.RecordBatch:
-        """Each query's ``count`` best ids in this shard, and their distances."""
+        """Each query's ``count`` best ids in this shard, with distances in double precision."""
         points, first_id, found = _matrix(queries["vector"]), offsets(self._copies), []
         if beam is None:
             candidates = [np.arange(len(self._copies))] * len(points)
         else:
-            candidates = self._graph.search(points, max(beam, count + 1))
+            candidates = self._graph.search(narrowed(points), max(beam, count + 1))
         for query_id, point, nodes in zip(queries["vec_id"].to_numpy(), points, candidates):
             nodes = nodes[nodes >= 0]
             squares = squared_distances(self._graph.vectors, point[None], nodes[None])[0]

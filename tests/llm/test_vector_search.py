@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from cratemill.llm import vector_search
-from cratemill.llm.hnsw import build_graph
+from cratemill.llm.hnsw import build_graph, narrowed
 from cratemill.llm.vector_search import build_index, search_index, tune_beam, usable_vectors
 from cratemill.sources.literals import small_table
 from tests.llm.support import with_clashing_columns
@@ -55,6 +55,20 @@ def test_recall_over_shards_and_blocks_with_a_third_of_all_vectors_equal(spark,
     assert {other for query, other in pairs if query == 300} == set(range(0, 30, 3))
 
 
+def test_single_precision_is_used_only_where_it_loses_nothing():
+    assert narrowed(np.array([[0.5, 0.0, -3.0]])).dtype == np.float32
+    for component in (0.1, 2.0**100, 2.0**-100):
+        assert narrowed(np.array([[0.5, component]])).dtype == np.float64
+
+
+def test_single_precision_vectors_are_scored_in_double_precision(spark):
+    matrix = np.random.default_rng(0).normal(size=(300, 16)).astype(np.float32).astype(float)
+    vectors = table(spark, enumerate(matrix.tolist()))
+    found = search_index(build_index(vectors), vectors.where("vec_id % 100 = 0"), 10, 96)
+    truth = list(exact(matrix, range(0, 300, 100), 10))
+    np.testing.assert_allclose(sorted(tuples(found)), truth, rtol=1e-14)
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [1.0, 1.0]), (1, [1.0, -1.0]), (1, [9.0, 9.0])]
