@@ -20,7 +20,7 @@ from itertools import batched, groupby, permutations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,8 @@ from pyspark.sql.types import StructType
 # Events with equal sequence numbers take effect in this order.
 KINDS = ("message", "regenerate", "edit", "delta", "delete")
 
+PAGE_TURNS = 256
+
 _PIECES_PER_BATCH = 256
 
 
@@ -99,11 +101,16 @@ def as_events(turns: DataFrame) -> DataFrame:
     )
 
 
+def page_of(turn: str, page_turns: int = PAGE_TURNS) -> Column:
+    """The page of a turn. A log that is partitioned by conversation and page is not moved again."""
+    return F.call_function("div", _turn_number(turn), F.lit(page_turns))
+
+
 def format_conversations(
     events: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     *,
-    page_turns: int = 256,
+    page_turns: int = PAGE_TURNS,
     piece_chars: int = 250_000,
 ) -> DataFrame:
     """Fold a log into final messages and render them.
@@ -118,11 +125,10 @@ def format_conversations(
     second ``message`` at a turn follows the first, and any event starts a message if there is none.
     Events of a null or unknown kind, and other columns, are ignored. An empty log gives no rows.
     """
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     log = events.where(F.col("kind").isin(*KINDS)).select(
         "conv_id",
-        F.call_function("div", turn, F.lit(page_turns)).alias("page"),
-        turn.alias("turn"),
+        page_of("turn", page_turns).alias("page"),
+        _turn_number("turn").alias("turn"),
         "seq",
         "kind",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
@@ -139,6 +145,10 @@ def format_conversations(
     return in_order.mapInArrow(fold_and_render, schema)
 
 
+def _turn_number(turn: str) -> Column:
+    return F.coalesce(F.col(turn).cast("bigint"), F.lit(2**63 - 1))
+
+
 class _Event(NamedTuple):
     conv_id: object
     page: int

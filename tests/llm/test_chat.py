@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cratemill.llm.chat import ChatTemplate, Message, as_events, format_conversations
+from cratemill.llm.chat import ChatTemplate, Message, as_events, format_conversations, page_of
 from cratemill.llm.queries import conversation_digests
 from cratemill.sources.literals import small_table
 from tests.llm.support import LONG_TEXT, with_clashing_columns
@@ -97,3 +97,10 @@ def test_a_huge_conversation_is_cut_into_rows_that_add_up_to_it(spark):
     whole = format_conversations(as_events(turns), page_turns=10_000)
     assert whole.count() == 1 and cut.where("n_turns > 100").isEmpty()
     assert_same_rows(conversation_digests(cut), conversation_digests(whole))
+
+
+def test_a_log_that_is_dealt_by_page_is_not_shuffled_again(spark):
+    turns = spark.range(900).selectExpr("id % 3 conv_id", "id turn", "'user' role", "'Hi' text")
+    formatted = format_conversations(as_events(turns).repartition("conv_id", page_of("turn")))
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_same_rows(formatted, format_conversations(as_events(turns)))
