@@ -7,13 +7,14 @@ split hubs. Loops run until they are finished; if ``max_steps`` cuts one short,
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratemill.operators.skew import skew_join
+from cratemill.operators.skew import LoopJoin, skew_join
 from cratemill.sources.scratch import discard, materialize, materialize_counted, materialize_with
 from cratemill.sources.sizes import shuffle_tasks
 
@@ -45,19 +46,21 @@ def hops_from(edges: DataFrame, starts: DataFrame, max_steps: int | None = None)
     paths, edge_count = materialize_counted(edges.selectExpr("src", "dst", "1 AS length"))
     layer = materialize(starts.distinct().selectExpr("node", "0 AS hops"))
     layers, recent = [layer], [layer]
-    for _ in _steps(max_steps, "search"):
-        moved = skew_join(paths, layer.withColumnRenamed("node", "src"), "src")
-        reached = moved.groupBy(F.col("dst").alias("node")).agg(F.expr("min(hops + length) hops"))
-        layer, size = materialize_counted(reached.join(_union(recent), "node", "left_anti"))
-        if size == 0:
-            return _union(layers)
-        layers.append(layer)
-        recent.append(layer)
-        if len(recent) > _LAYERS_BETWEEN_PRUNING:
-            visited = _union(recent).selectExpr("node AS dst")
-            remaining = materialize(skew_join(paths, visited, "dst", "left_anti"))
-            discard(paths)
-            paths, recent = _double_reach(remaining, edge_count), [layer]
+    nearest = F.expr("min(hops + length) AS hops")
+    with closing(LoopJoin("src")) as join:
+        for _ in _steps(max_steps, "search"):
+            moved = join(paths, layer.withColumnRenamed("node", "src"))
+            reached = moved.groupBy(F.col("dst").alias("node")).agg(nearest)
+            layer, size = materialize_counted(reached.join(_union(recent), "node", "left_anti"))
+            if size == 0:
+                return _union(layers)
+            layers.append(layer)
+            recent.append(layer)
+            if len(recent) > _LAYERS_BETWEEN_PRUNING:
+                visited = _union(recent).selectExpr("node AS dst")
+                remaining = materialize(skew_join(paths, visited, "dst", "left_anti"))
+                discard(paths)
+                paths, recent = _double_reach(remaining, edge_count), [layer]
 
 
 def spread_labels(edges: DataFrame, labels: DataFrame, max_steps: int | None = None) -> DataFrame:
@@ -203,21 +206,22 @@ def propagate_labels(
     )
     labels, total = materialize_counted(voters.selectExpr("node", "vote", "node AS label"))
     favourite = F.expr("max_by(label, votes + pmod(xxhash64(label), 1000000) / 1000000) AS best")
-    for step in _steps(max_steps, "labelling"):
-        cast = skew_join(links, labels.selectExpr("node AS src", "label", "vote"), "src")
-        tally = cast.groupBy("dst", "label").agg(F.sum("vote").alias("votes"))
-        choices = tally.groupBy(F.col("dst").alias("node")).agg(favourite)
-        updated = labels.join(choices, "node").selectExpr(
-            "node",
-            "vote",
-            f"if(pmod(xxhash64({step}, node), 4) = 0, label, best) AS label",
-            "label != best AS restless",
-        )
-        spent = labels
-        labels, restless = materialize_with(updated, F.count_if("restless"))
-        discard(spent)
-        if restless <= tolerance * total:
-            break
+    with closing(LoopJoin("src")) as join:
+        for step in _steps(max_steps, "labelling"):
+            cast = join(links, labels.selectExpr("node AS src", "label", "vote"))
+            tally = cast.groupBy("dst", "label").agg(F.sum("vote").alias("votes"))
+            choices = tally.groupBy(F.col("dst").alias("node")).agg(favourite)
+            updated = labels.join(choices, "node").selectExpr(
+                "node",
+                "vote",
+                f"if(pmod(xxhash64({step}, node), 4) = 0, label, best) AS label",
+                "label != best AS restless",
+            )
+            spent = labels
+            labels, restless = materialize_with(updated, F.count_if("restless"))
+            discard(spent)
+            if restless <= tolerance * total:
+                break
     labelled = nodes.join(labels, "node", "left")
     return labelled.selectExpr(*nodes.columns, "coalesce(label, node) AS label")
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,26 +30,56 @@ def skew_join(
     how: str = "inner",
     *,
     keys_like: DataFrame | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Give the rows of ``facts.join(lookup, key, how)`` without sending a hot key to one task.
 
     ``lookup`` is broadcast if it passes the session's size limit. Otherwise the rows of each hot
     key of ``facts`` are dealt into shards, and its rows of ``lookup`` are copied to every shard.
     ``keys_like`` names a table with the same hot keys that is cheaper to scan than ``facts``.
+    ``wide`` is for large rows, such as documents, which are then neither hashed nor sorted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows of the lookup side")
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if not reads_little(facts):
-        sampled = facts if keys_like is None else keys_like
-        known = _known_shards.setdefault(sampled, {})
-        if tuple(keys) not in known:
-            known[tuple(keys)] = hot_key_shards(sampled, keys)
-        if shards := known[tuple(keys)]:
-            return _salted_join(facts, lookup, keys, how, shards)
-    return facts.join(lookup, keys, how)
+    shards = not reads_little(facts) and _shards_of(facts if keys_like is None else keys_like, keys)
+    if shards:
+        facts = _dealt(facts, keys, shards, [] if wide else facts.columns)
+        lookup = _copied(lookup, keys, shards)
+    salt = ["_shard"] if shards else []
+    return facts.join(lookup.hint("shuffle_hash") if wide else lookup, keys + salt, how).drop(*salt)
+
+
+class LoopJoin:
+    """An inner ``skew_join`` for a loop, which shuffles the same stored ``facts`` only once.
+
+    The shuffled rows stay on the executors' disks until other facts come or ``close`` is called.
+    Those of a lost executor are made again from the stored table.
+    """
+
+    def __init__(self, key: str):
+        self._keys, self._facts, self._placed = [key], None, None
+
+    def __call__(self, facts: DataFrame, lookup: DataFrame) -> DataFrame:
+        if fits_broadcast(lookup) or reads_little(facts):
+            return skew_join(facts, lookup, self._keys)
+        shards, salted = _shards_of(facts, self._keys), [*self._keys, "_shard"]
+        if facts is not self._facts:
+            self.close()
+            dealt = _dealt(facts, self._keys, shards, facts.columns)
+            placed = dealt.repartition(shuffle_tasks(facts), *salted).sortWithinPartitions(*salted)
+            self._facts, self._placed = facts, placed.persist(StorageLevel.DISK_ONLY)
+            # Spark knows how cached rows are partitioned only once it has computed them.
+            self._placed.count()
+        return self._placed.join(_copied(lookup, self._keys, shards), salted).drop("_shard")
+
+    def close(self) -> None:
+        """Free the shuffled rows."""
+        if self._placed is not None:
+            self._placed.unpersist()
+        self._facts = self._placed = None
 
 
 def hot_key_shards(df: DataFrame, keys: list[str]) -> dict[int, int]:
@@ -65,19 +96,31 @@ def hot_key_shards(df: DataFrame, keys: list[str]) -> dict[int, int]:
     return {hashed: min(most, math.ceil(seen / full_shard)) for hashed, seen in heaviest}
 
 
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, shards: dict[int, int]
-) -> DataFrame:
-    listed = ", ".join(f"({hashed}L, {count})" for hashed, count in shards.items())
-    hot = F.broadcast(facts.sparkSession.sql(f"VALUES {listed} AS hot(_hash, _shards)"))
+def _shards_of(df: DataFrame, keys: list[str]) -> dict[int, int]:
+    known = _known_shards.setdefault(df, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = hot_key_shards(df, keys)
+    return known[tuple(keys)]
 
-    def with_shards(df: DataFrame) -> DataFrame:
-        marked = df.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left")
-        return marked.drop("_hash").fillna(1, "_shards")
 
+def _dealt(df: DataFrame, keys: list[str], shards: dict[int, int], by: list[str]) -> DataFrame:
+    """Give each row one ``_shard`` of its key, chosen by its partition and the columns ``by``."""
     # The partition number separates identical rows. Unlike a random number, it is the same when a
     # lost task runs again, so a retry deals every row to the same shard.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_shards"))
-    left = with_shards(facts).withColumn("_shard", dealt.cast("int"))
-    right = with_shards(lookup).withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
-    return left.drop("_shards").join(right.drop("_shards"), [*keys, "_shard"], how).drop("_shard")
+    shard = F.pmod(F.xxhash64(F.spark_partition_id(), *by), F.col("_shards")).cast("int")
+    return _with_shard_count(df, keys, shards).withColumn("_shard", shard).drop("_shards")
+
+
+def _copied(df: DataFrame, keys: list[str], shards: dict[int, int]) -> DataFrame:
+    """Each row once for every ``_shard`` of its key."""
+    shard = F.expr("explode(sequence(0, _shards - 1))")
+    return _with_shard_count(df, keys, shards).withColumn("_shard", shard).drop("_shards")
+
+
+def _with_shard_count(df: DataFrame, keys: list[str], shards: dict[int, int]) -> DataFrame:
+    if not shards:
+        return df.withColumn("_shards", F.lit(1))
+    listed = ", ".join(f"({hashed}L, {count})" for hashed, count in shards.items())
+    hot = F.broadcast(df.sparkSession.sql(f"VALUES {listed} AS hot(_hash, _shards)"))
+    marked = df.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left")
+    return marked.drop("_hash").fillna(1, "_shards")

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from contextlib import nullcontext
+from contextlib import closing, nullcontext
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from cratemill.operators.dedup import keep_first
 from cratemill.operators.pairs import shared_groups
 from cratemill.operators.ranking import number_rows, running_total
-from cratemill.operators.skew import skew_join
+from cratemill.operators.skew import LoopJoin, skew_join
 from cratemill.operators.statistics import profile
 from cratemill.sources.literals import small_table
-from tests.support import as_if_huge, assert_same_rows, settings, tuples
+from tests.support import as_if_huge, assert_same_rows, plan_of, settings, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -53,6 +53,27 @@ def test_a_hot_key_is_spread_over_tasks(spark, payload):
         assert largest_partition(joined) < 1500
 
 
+def test_wide_rows_of_a_hot_key_are_spread_without_being_hashed_or_sorted(spark):
+    facts = spark.range(0, 3000, 1, 30).selectExpr("'hot' AS key", "map(id, id) AS unhashable")
+    with as_if_huge(spark):
+        joined = skew_join(facts, small_table(spark, "key string", [("hot",)]), "key", wide=True)
+        assert joined.columns == facts.columns and "Sort" not in plan_of(joined)
+        assert joined.count() == 3000 and largest_partition(joined) < 1500
+
+
+@pytest.mark.parametrize("key", ["if(id < 2000, 0, id)", "id"], ids=["a hub", "no hub"])
+def test_a_loop_shuffles_its_facts_once_and_follows_when_they_change(spark, key):
+    all_facts = spark.range(0, 3000, 1, 5).selectExpr(f"{key} AS key", "id AS fact")
+    with as_if_huge(spark), closing(LoopJoin("key")) as join:
+        for step, facts in enumerate([all_facts, all_facts, all_facts.where("fact % 2 = 0")], 1):
+            lookup = spark.range(0, 3000, step).toDF("key")
+            joined = join(facts, lookup)
+            above_facts, kept, _ = plan_of(joined).partition("InMemoryTableScan")
+            assert kept and "Exchange" not in above_facts
+            assert_same_rows(joined, facts.join(lookup, "key"))
+            assert largest_partition(joined) < 1500
+
+
 def test_a_join_that_keeps_lookup_rows_is_refused(spark):
     with pytest.raises(ValueError, match="full join"):
         skew_join(spark.range(1), spark.range(1), "id", "full")
