@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cratemill.operators.dedup import top_rows
 from cratemill.operators.skew import skew_join
 from cratemill.operators.vector_blocks import (
+    cut_curves,
     nearest_between,
     place_on_curves,
     scan_for_probes,
@@ -33,6 +34,9 @@ BLOCK_POINTS = 1024
 # The points whose true neighbours are found, to measure the recall of the approximate search.
 _PROBES = 500
 
+# So many sampled places for each task show where to cut the curves between the tasks.
+_PLACES_PER_TASK = 200
+
 _FIRST_CURVES = 6
 _MAX_CURVES = 200
 
@@ -120,14 +124,17 @@ def _true_radii(probes: pa.Table, points: DataFrame, count: int) -> DataFrame:
 def _search_curves(points: DataFrame, total: int, count: int, curves: Sequence[int]) -> DataFrame:
     """For each point and curve, the lists ``neighbour`` and ``distance`` within its stretch."""
     size = max(BLOCK_POINTS, 2 * count)
-    placed = points.mapInArrow(
-        lambda batches: place_on_curves(batches, curves),
-        "id long, vector array<double>, place binary",
-    )
     # The search is bound by arithmetic and not by bytes, so its task count is set here.
     tasks = max(1, min(shuffle_tasks(points), total * len(curves) // (4 * size)))
-    in_order = placed.repartitionByRange(tasks, "place", "id").sortWithinPartitions("place", "id")
-    found = in_order.drop("place").mapInArrow(
+    # Spark's range shuffle would place all points twice, the first time only to sample them.
+    share = min(1.0, _PLACES_PER_TASK * tasks / max(1, total * len(curves)))
+    cuts = cut_curves(points.sample(share, seed=0).toArrow(), curves, tasks)
+    placed = points.mapInArrow(
+        lambda batches: place_on_curves(batches, curves, cuts),
+        "id long, vector array<double>, place binary, part int",
+    )
+    in_order = placed.repartitionById(tasks, "part").sortWithinPartitions("place")
+    found = in_order.select("id", "vector").mapInArrow(
         lambda batches: search_stretches(batches, size, count),
         "id long, neighbour array<long>, distance array<double>",
     )

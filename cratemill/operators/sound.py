@@ -1,11 +1,11 @@
-"""Models of how songs sound: correlations, principal axes, clusters and a genre classifier.
+"""Models of how songs sound: principal axes, clusters and a genre classifier.
 
 All three models come down to a few linear scores of the standardized measures. They are therefore
 stored as the same small table, and applied as plain column arithmetic.
 """
 
 from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -73,26 +73,6 @@ class LinearModel:
         return self.score(songs).selectExpr("*", best).drop("scores")
 
 
-def measure_correlations(songs: DataFrame) -> DataFrame:
-    """Pearson's ``r`` for each two measures, over the ``n`` songs that have both."""
-    pairs = list(combinations(sorted(MEASURES), 2))
-    cases = ", ".join(f"{i}, double({a}), double({b})" for i, (a, b) in enumerate(pairs))
-    values = songs.selectExpr(f"stack({len(pairs)}, {cases}) AS (pair, a, b)").dropna()
-    found = values.groupBy("pair").agg(
-        F.count("*").alias("n"),
-        F.expr("min(a) < max(a) AND min(b) < max(b) AS both_vary"),
-        F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS r"),
-    )
-    named = small_table(
-        songs.sparkSession,
-        "pair int, measure_a string, measure_b string",
-        [(i, *pair) for i, pair in enumerate(pairs)],
-    )
-    return named.join(found, "pair", "left").selectExpr(
-        "measure_a", "measure_b", "coalesce(n, 0) AS n", "if(both_vary, r, NULL) AS r"
-    )
-
-
 def fit_axes(songs: DataFrame, count: int) -> tuple[LinearModel, list[float]]:
     """The first principal axes of fully measured songs, and each one's share of the variance."""
     scaling = Scaling.fit(songs)

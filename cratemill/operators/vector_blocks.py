@@ -54,24 +54,24 @@ def scan_for_probes(batches: Batches, probes: pa.Table, count: int, size: int) -
     yield from best.to_batches()
 
 
-def place_on_curves(batches: Batches, curves: Sequence[int]) -> Batches:
-    """Repeat points once per curve, with a ``place`` that sorts by curve and then along it."""
+def cut_curves(sample: pa.Table, curves: Sequence[int], parts: int) -> np.ndarray:
+    """The places that cut the curves, laid end to end, into ``parts`` even shares of ``sample``."""
+    if not len(sample):
+        return np.empty(0, "S1")
+    places = np.sort(np.concatenate([_places(sample, curve) for curve in curves]))
+    return places[np.arange(1, parts) * len(places) // parts]
+
+
+def place_on_curves(batches: Batches, curves: Sequence[int], cuts: np.ndarray) -> Batches:
+    """Repeat points once per curve, with their ``place`` and its ``part`` between the ``cuts``."""
     for batch in filter(len, batches):
-        vectors = _matrix(pa.table(batch))
-        rows, width = vectors.shape
         for curve in curves:
-            random = np.random.default_rng(curve)
-            turn = np.linalg.qr(random.normal(size=(width, width))).Q
-            turned = vectors @ turn + random.normal(scale=0.3, size=width)
-            # tanh spreads standardized values about evenly over the grid, and 32 bits an axis
-            # still tell points apart that outliers have squeezed together.
-            grid = ((np.tanh(0.85 * turned) + 1) / 2 * (2**32 - 1)).astype(">u4")
-            bits = np.unpackbits(grid.view(np.uint8)).reshape(rows, width, 32)
-            interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(rows, -1), axis=1)
-            places = np.insert(interleaved, 0, curve, axis=1)
-            offsets = np.arange(rows + 1, dtype=np.int32) * places.shape[1]
+            places = _places(pa.table(batch), curve)
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * places.itemsize
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(places.tobytes())]
-            yield batch.append_column("place", pa.Array.from_buffers(pa.binary(), rows, buffers))
+            place = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
+            part = pa.array(np.searchsorted(cuts, places), pa.int32())
+            yield batch.append_column("place", place).append_column("part", part)
 
 
 def search_stretches(batches: Batches, size: int, count: int) -> Batches:
@@ -86,6 +86,22 @@ def search_stretches(batches: Batches, size: int, count: int) -> Batches:
         yield _nearest_within(waiting, count)
 
 
+def _places(points: pa.Table, curve: int) -> np.ndarray:
+    """A byte string for each point, which sorts by curve, then along it, and then by id."""
+    vectors, random = _matrix(points), np.random.default_rng(curve)
+    rows, width = vectors.shape
+    turn = np.linalg.qr(random.normal(size=(width, width))).Q
+    turned = vectors @ turn + random.normal(scale=0.3, size=width)
+    # tanh spreads standardized values about evenly over the grid, and 32 bits an axis still tell
+    # points apart that outliers have squeezed together.
+    grid = ((np.tanh(0.85 * turned) + 1) / 2 * (2**32 - 1)).astype(">u4")
+    bits = np.unpackbits(grid.view(np.uint8)).reshape(rows, width, 32)
+    interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(rows, -1), axis=1)
+    ids = points["id"].to_numpy().astype(">i8").view(np.uint8).reshape(rows, 8)
+    places = np.hstack([np.full((rows, 1), curve, np.uint8), interleaved, ids])
+    return places.view(f"S{places.shape[1]}").ravel()
+
+
 def _nearest_within(stretch: pa.Table, count: int) -> pa.RecordBatch:
     # A stretch that runs from the end of one curve into the next can hold a point twice.
     ids, first = np.unique(stretch["id"].to_numpy(), return_index=True)

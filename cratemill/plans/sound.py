@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemill.operators import sound
+from cratemill.operators import correlation, sound
 from cratemill.operators.neighbours import approximate_neighbours
 from cratemill.operators.profiles import song_columns, song_genres
 from cratemill.operators.scaling import Scaling, fully_measured
@@ -29,7 +29,7 @@ HELD_OUT = "right(album, 1) IN ('0', '1', '2', '3')"
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the ten measures with each other over all songs."""
-    return sound.measure_correlations(fill_cores(read_table(spark, data_dir, "db_songs"), "id"))
+    return correlation.measure_correlations(read_table(spark, data_dir, "db_songs"))
 
 
 def similar_songs(

@@ -4,10 +4,12 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cratemill.operators import neighbours
 from cratemill.operators.graph import UnfinishedError
+from cratemill.operators.vector_blocks import cut_curves, place_on_curves
 from cratemill.plans import analysis, analysis_sql, sound
 from cratemill.plans.common_sql import GENRE_PATHS, MEMBERSHIPS, measure_rows
 from cratemill.schemas import MEASURES
@@ -58,10 +60,37 @@ def recall_of(found, data_dir):
     return hits / len(rows)
 
 
+def test_correlations_of_large_values_whose_gaps_depend_on_them(spark, data_dir):
+    random = np.random.default_rng(0)
+    values = 1e8 + random.normal(size=(600, 9)) + random.normal(size=(600, 1))
+    rows = song_rows(values)
+    for row, drawn in zip(rows, values + random.normal(size=values.shape)):
+        row.update({m: None for m, value in zip(MEASURES[1:], drawn) if value > 1e8 + 1})
+    found = sound.measure_correlations(spark, write_tables(data_dir, db_songs=rows)).collect()
+
+    assert len(found) == 45
+    for a, b, n, r in found:
+        both = np.array([(row[a], row[b]) for row in rows if None not in (row[a], row[b])])
+        assert n == len(both)
+        if MEASURES[0] in (a, b):
+            assert r is None
+        else:
+            assert r == pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-7)
+
+
 def test_similar_songs_of_the_sample(spark, sample_dir):
     assert recall_of(sound.similar_songs(spark, sample_dir), sample_dir) >= 0.9
 
 
+def test_curves_are_cut_into_even_ordered_parts_even_where_all_vectors_are_equal():
+    points = pa.table({"id": range(4000), "vector": [[0.0, 0.0]] * 4000})
+    cuts = cut_curves(points.take(np.arange(0, 4000, 20)), range(3), 8)
+    placed = pa.Table.from_batches(place_on_curves(points.to_batches(), range(3), cuts))
+    parts = placed.sort_by("place")["part"].to_pylist()
+    assert parts == sorted(parts)
+    assert Counter(parts) == pytest.approx(dict.fromkeys(range(8), 1500), abs=20)
+
+
 def test_curves_are_added_when_the_first_ones_miss_too_much(spark, data_dir, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_POINTS", 100)
     write_tables(data_dir, db_songs=song_rows(np.random.default_rng(0).normal(size=(4000, 9))))
