@@ -152,10 +152,10 @@ def mix_sources(
     Extra columns of any name pass through.
     """
     names = {"id_column": id_column, "text_column": text_column, "source_column": source_column}
-    by_key = plan_mix(docs, weighting, **names, **options).groupBy("key")
-    totals = by_key.agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("repeated"))
+    plan = plan_mix(docs, weighting, **names, **options)
+    totals = plan.groupBy("key").agg(F.expr("sum(copies) copies"), F.expr("count(*) > 1 repeated"))
     taken, repeats = materialize_with(totals.where("copies > 0"), F.count_if("repeated"))
-    chosen = look_up(pack(docs, key=_key(docs, **names)), taken, "inner")
+    chosen = look_up(pack(docs, key=_key(docs, **names)), taken, "inner", keys_like=plan)
     lots = chosen.where("NOT repeated").select("row", "copies")
     if repeats:
         lots = lots.union(_into_lots(keep_first(chosen.where("repeated"), ["key"], ["copies"])))

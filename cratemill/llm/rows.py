@@ -7,7 +7,7 @@ A result column replaces an input column of the same name.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratemill.sources.sizes import fits_broadcast
+from cratemill.operators.skew import skew_join
 
 
 def document_key(id_column: str, *content: str) -> Column:
@@ -40,11 +40,13 @@ def unpack(packed: DataFrame, *results: str) -> DataFrame:
     return packed.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
-def look_up(wide: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+def look_up(
+    wide: DataFrame, facts: DataFrame, how: str = "left", *, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join rows that hold texts to a stored table with at most one narrow row per ``key``.
 
     The texts stay where they are if the facts pass the broadcast limit. Otherwise they are shuffled
-    once and never sorted.
+    once and never sorted, and a key with many rows, such as a much copied text, is split over
+    tasks. Such keys are sought in ``wide``, or in a table ``keys_like`` that is cheaper to scan.
     """
-    strategy = "broadcast" if fits_broadcast(facts) else "shuffle_hash"
-    return wide.join(facts.hint(strategy), "key", how)
+    return skew_join(wide, facts, "key", how, keys_like=keys_like, wide=True)

@@ -106,8 +106,8 @@ def drop_near_duplicates(
     keepers = materialize(groups.where("leads").select("key"))
     # With the very type of the stored keys, the join can reuse the deduplication's shuffle.
     key = document_key(id_column, text_column).cast(keepers.schema["key"].dataType)
-    rows = pack(docs, key=key, content=row_hash(docs))
-    return unpack(look_up(keep_first(rows, ["key"], ["content"]), keepers, "inner"))
+    rows = keep_first(pack(docs, key=key, content=row_hash(docs)), ["key"], ["content"])
+    return unpack(look_up(rows, keepers, "inner", keys_like=keepers))
 
 
 def _group(

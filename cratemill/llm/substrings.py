@@ -64,7 +64,7 @@ def remove_repeated_passages(
     with preferring(docs.sparkSession, _FREE_SHUFFLES):
         spans = _repeated_spans(texts, min_words)
     result = text_function(_remove, _RESULT)(F.col("row")[text_column], "spans")
-    cut = look_up(pack(docs, key=key), spans).select("row", result.alias("result"))
+    cut = look_up(pack(docs, key=key), spans, keys_like=texts).select("row", result.alias("result"))
     return unpack(cut.select("row", "result.*"), *cut.schema["result"].dataType.names)
 
 
@@ -84,7 +84,7 @@ def _distinct_excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
     place = F.struct("first_word", "end_word", "anchor")
     wanted = places.groupBy("key").agg(F.collect_set(place).alias("places"))
     schema = _beside_key(texts, "first_word int, anchor bigint, text string")
-    cut = materialize(texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(_cut_out, schema))
+    cut = materialize(look_up(texts, wanted, "inner").mapInArrow(_cut_out, schema))
     distinct = _collapse_copies(cut.withColumn("copied", F.lit(False)), "anchor", "text")
     discard(cut)
     return distinct
@@ -101,9 +101,10 @@ def _collapse_copies(excerpts: DataFrame, *content: str) -> DataFrame:
     return materialize(collapsed)
 
 
-def _whole_factors(places: DataFrame, distinct: DataFrame) -> DataFrame:
+def _whole_factors(places: DataFrame, distinct: DataFrame, keys_like: DataFrame) -> DataFrame:
     """The ``places`` of the copied excerpts, found without joining on their frequent texts."""
-    copies = places.join(distinct.where("NOT copied"), ["key", "first_word"], "left_anti")
+    single = distinct.where("NOT copied").select("key", "first_word")
+    copies = skew_join(places, single, single.columns, "left_anti", keys_like=keys_like)
     return copies.select("key", "first_word", "end_word")
 
 
@@ -122,8 +123,8 @@ def _repeated_spans(texts: DataFrame, min_words: int) -> DataFrame:
     windows = _into_windows(skew_join(excerpts, crowded, "anchor", "left_semi"), min_words)
     distinct_windows = _collapse_copies(windows, "text")
 
-    found = factors.union(_whole_factors(places, excerpts)).union(
-        _whole_factors(windows.where("NOT copied"), distinct_windows)
+    found = factors.union(_whole_factors(places, excerpts, places)).union(
+        _whole_factors(windows.where("NOT copied"), distinct_windows, places)
     )
     span = F.struct("first_word", "end_word")
     spans = materialize(found.groupBy("key").agg(F.collect_set(span).alias("spans")))
