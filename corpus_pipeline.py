@@ -40,7 +40,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until the sources weigh 1, 2, 3, 1, and so on. Copies keep their id.
 
-    A null source comes last, null and empty texts weigh nothing, and repeated rows share a fate.
+    A null source comes last, null and empty texts weigh nothing, and repeated rows are each drawn.
     """
     return mixing.mix_sources(docs, mixing.cyclic_weights(queries.SOURCE_WEIGHTS))
 
