@@ -20,7 +20,8 @@ from cratemill.llm import mixing, quality, sharding, simhash, token_files, toxic
 from cratemill.llm.chat import ChatTemplate, as_events, format_conversations
 from cratemill.llm.decontamination import find_contamination
 from cratemill.llm.substrings import remove_repeated_passages
-from cratemill.sources.scratch import new_folder
+from cratemill.operators.skew import skew_join
+from cratemill.sources.scratch import materialize, materialize_counted, new_folder
 from cratemill.sources.tables import table_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -151,7 +152,31 @@ def conversation_digests(
     A digest is sequential, so one conversation's rows stream through one task, a row at a time.
     """
     in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "page", "piece")
-    return in_order.mapInArrow(
+    return _digest_in_place(in_order, template)
+
+
+def log_digests(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format a chat log and return its ``conversation_digests``, moving little formatted text.
+
+    Most conversations are formatted by one task, and are digested right there. Only those whose
+    pages turn out to lie in several tasks are formatted again and brought together.
+    """
+    # A hash lets the null id match itself. Ids that collide are merely formatted again.
+    key = F.xxhash64("conv_id")
+    parts = materialize(_digest_in_place(format_conversations(events, template), template))
+    keyed = parts.withColumn("key", key)
+    spread, count = materialize_counted(keyed.groupBy("key").count().where("count > 1"))
+    if count == 0:
+        return parts
+    whole = skew_join(keyed, spread, "key", "left_anti").drop("key")
+    # Unlike a semi join, a filter with a subquery is pushed down through whatever made the log.
+    their_events = events.where(key.isin(spread.select("key")))
+    return whole.union(conversation_digests(format_conversations(their_events, template), template))
+
+
+def _digest_in_place(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row for each run of a conversation's rows in a partition."""
+    return formatted.mapInArrow(
         partial(_digest_conversations, template),
         f"""conv_id {formatted.schema["conv_id"].dataType.simpleString()}, n_turns bigint,
         turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint""",

@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cratemill.llm.chat import ChatTemplate, Message, as_events, format_conversations, page_of
-from cratemill.llm.queries import conversation_digests
+from cratemill.llm.queries import conversation_digests, log_digests
 from cratemill.sources.literals import small_table
 from tests.llm.support import LONG_TEXT, with_clashing_columns
 from tests.support import assert_same_rows
+from tests.support import settings as session_settings
 
 EVENTS = "conv_id bigint, seq bigint, turn bigint, kind string, role string, text string"
 TEMPLATES = [ChatTemplate(), ChatTemplate("<|start|>", "<|say|>", "<|end|>\n", ("assistant", ""))]
@@ -104,3 +105,13 @@ def test_a_log_that_is_dealt_by_page_is_not_shuffled_again(spark):
     formatted = format_conversations(as_events(turns).repartition("conv_id", page_of("turn")))
     assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert_same_rows(formatted, format_conversations(as_events(turns)))
+
+
+@pytest.mark.parametrize("turns", [0, 30, 6000])
+def test_digests_made_in_place_equal_those_of_gathered_conversations(spark, turns):
+    conv_id = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END conv_id"
+    role = "if(id % 2 = 0, 'user', 'assistant') role"
+    log = as_events(spark.range(turns).selectExpr(conv_id, "id turn", role, "string(id) text"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        digests = log_digests(with_clashing_columns(log))
+        assert_same_rows(digests, conversation_digests(format_conversations(log)))
