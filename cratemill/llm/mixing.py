@@ -4,6 +4,9 @@ Each document expects ``target / source_size`` copies. These expectations are su
 source, one random offset is added, and a document is emitted once for every integer that the sum
 crosses at it (Madow, 1949). It thus gets its expectation rounded down or up. The sum runs in order
 of size, so a source's words miss its target by no more than its longest document.
+
+In a small source that can still be far. An offset that misses by more than a tolerance is therefore
+rejected and drawn again (Fuller, 2009). A large source always keeps its first.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -24,6 +27,9 @@ Weighting = Callable[[DataFrame], DataFrame]
 # Decimal sums are exact, so they do not depend on how the rows are sliced.
 _EXPECTATION = "decimal(18, 12)"
 
+# If none of so many offsets brings a source within the tolerance, the nearest is taken.
+_OFFSET_DRAWS = 64
+
 # The copies of a repeated row are dealt to the tasks in lots of this many.
 COPIES_PER_LOT = 1000
 
@@ -86,6 +92,7 @@ def plan_mix(
     *,
     budget: float = 1.0,
     max_epochs: int = 3,
+    tolerance: float = 0.01,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -97,13 +104,16 @@ def plan_mix(
     words, ``source_size``, ``target`` and ``copies``. No text is shuffled, the running sums are
     taken in range slices however large a source is, and the sources themselves stay in a table.
 
+    ``tolerance`` is the share of its target by which a source may miss before its offset is drawn
+    again. Redrawing shifts the chances of a small source's documents; infinity leaves them exact.
+
     A null source is a source of its own. Null and empty texts have size 0, and a source without
     words gets no copies. Repeated rows and rows with equal or null ids are each drawn on their own,
     so however many they are, they do not pull a source off its target. Equal sizes are ordered by a
     hash with ``seed``, so reruns agree. Long texts are never split. An empty table gives no rows.
     """
-    if budget < 0 or max_epochs < 1:
-        raise ValueError("budget may not be negative, and max_epochs must be at least 1")
+    if min(budget, tolerance) < 0 or max_epochs < 1:
+        raise ValueError("budget and tolerance may not be negative, nor max_epochs below 1")
     measured = materialize(
         docs.select(
             _key(docs, id_column, text_column, source_column).alias("key"),
@@ -111,7 +121,9 @@ def plan_mix(
             F.monotonically_increasing_id().alias("origin"),
         )
     )
-    sizes = measured.groupBy("key.source").agg(F.sum("size").alias("source_size"))
+    sizes = measured.groupBy("key.source").agg(
+        F.sum("size").alias("source_size"), F.max("size").alias("longest")
+    )
     sources = source_targets(materialize(weighting(sizes)), budget, max_epochs)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     # Joining on a struct lets the null source match itself.
@@ -119,6 +131,7 @@ def plan_mix(
         F.struct("source").alias("stratum"),
         "source",
         "source_size",
+        "longest",
         "target",
         rate.cast(_EXPECTATION).alias("expected"),
     )
@@ -132,10 +145,12 @@ def plan_mix(
     summed = running_total(expecting, ["source"], order, "expected", "total")
     discard(measured)
 
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**12)) / 10**12
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source", "attempt"), F.lit(10**12)) / 10**12
     reached = F.col("total").cast("decimal(30, 12)") + offset.cast(_EXPECTATION)
     copies = (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("int")
-    return summed.select("key", "source", "size", "source_size", "target", copies.alias("copies"))
+    accepted = _accepted_attempts(summed, copies, tolerance)
+    settled = skew_join(summed, accepted, "stratum", "left").fillna(0, "attempt")
+    return settled.select("key", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(
@@ -162,6 +177,19 @@ def mix_sources(
     return unpack(lots.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
+def _accepted_attempts(summed: DataFrame, copies: Column, tolerance: float) -> DataFrame:
+    """The first ``attempt`` within ``tolerance``, or the nearest, of each source that can miss."""
+    allowed = F.col("target") * tolerance
+    attempts = F.explode(F.sequence(F.lit(0), F.lit(_OFFSET_DRAWS - 1)))
+    tried = summed.where(F.col("longest") > allowed).withColumn("attempt", attempts)
+    taken = tried.groupBy("stratum", "target", "attempt").agg(
+        F.sum(F.col("size") * copies).alias("words")
+    )
+    miss = F.greatest(F.abs(F.col("words") - F.col("target")), allowed)
+    best = F.min_by("attempt", F.struct(miss, "attempt"))
+    return materialize(taken.groupBy("stratum").agg(best.alias("attempt")))
+
+
 def _into_lots(chosen: DataFrame) -> DataFrame:
     """Spread the ``copies`` of each ``row``, which may be a large part of the mix, over tasks."""
     left = F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_LOT)))

@@ -90,3 +90,17 @@ def test_rows_that_differ_only_in_an_extra_column_stay_apart(spark):
 def test_without_words_nothing_is_taken(spark, no_docs):
     for docs in (no_docs, documents(spark, [(1, None, "a"), (2, "", None)])):
         assert mix_sources(docs, cyclic_weights([1])).count() == 0
+
+
+def test_small_sources_draw_again_until_they_are_near_their_targets(spark):
+    rows = [(30 * s + n, "word " * (10 + 7 * n), f"{s:02}") for s in range(12) for n in range(30)]
+
+    def misses(tolerance):
+        plan = plan_mix(documents(spark, rows), cyclic_weights([1, 3, 7]), tolerance=tolerance)
+        assert plan.where("abs(copies - target / source_size) >= 1").isEmpty()
+        by_source = plan.selectExpr("source", "size * copies / target AS share").groupBy("source")
+        return {source: abs(share - 1) for source, share in tuples(by_source.sum("share"))}
+
+    first, redrawn = misses(float("inf")), misses(0.01)
+    assert max(redrawn.values()) <= 0.01 < max(first.values())
+    assert all(redrawn[s] == pytest.approx(miss) for s, miss in first.items() if miss <= 0.01)
