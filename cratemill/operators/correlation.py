@@ -43,7 +43,7 @@ def measure_correlations(songs: DataFrame) -> DataFrame:
 
 
 def _patterns(songs: DataFrame) -> DataFrame:
-    """Each pattern's ``n``, a summary ``of_<measure>``, and sums of centred products ``<a>_<b>``."""
+    """Each pattern's ``n``, summaries ``of_<measure>`` and summed centred products ``<a>_<b>``."""
     present = " + ".join(f"if({m} IS NULL, 0, {2**bit})" for bit, m in enumerate(_NAMES))
     rows = songs.selectExpr(f"{present} AS pattern", *(f"double({m}) AS {m}" for m in _NAMES))
     described = (F.expr(f"(avg({m}) mean, min({m}) low, max({m}) high) AS of_{m}") for m in _NAMES)
