@@ -11,13 +11,14 @@ by content, such that each stretch of a document can have long matches in just o
 4. The distinct excerpts are gathered by anchor into blocks, indexed, and factored greedily against
    their block. Long factors, and long matches across factor boundaries, are the repeated spans.
 
-If an anchor has very many distinct excerpts, they are cut into single windows, each of which is one
-long factor or holds none. So no block grows with the corpus. Hashes only route the excerpts;
-matches are made on their words.
+If an anchor has very many distinct excerpts, as among near copies, they are cut into a few pieces
+with longer anchors. Most pieces are then copies or have a rare anchor, and only the others are cut
+again. The longest anchor is a whole window, so no block grows with the corpus. Hashes only route
+the excerpts; matches are made on their words.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,10 @@ from cratemill.llm.tasks import chunked, text_function, whole_groups
 from cratemill.llm.words import SPANS, Words
 from cratemill.operators.skew import skew_join
 from cratemill.session import preferring
-from cratemill.sources.scratch import discard, materialize
+from cratemill.sources.scratch import discard, materialize, materialize_counted
 from cratemill.sources.sizes import shuffle_tasks
 
-# An anchor with more distinct excerpts than this has them cut into single windows.
+# An anchor with more distinct excerpts than this has them cut into pieces with longer anchors.
 EXCERPTS_PER_ANCHOR = 1000
 
 # Every step ends in a written table, so its shuffle files need not wait for a garbage collection.
@@ -68,10 +69,19 @@ def remove_repeated_passages(
     return unpack(cut.select("row", "result.*"), *cut.schema["result"].dataType.names)
 
 
-def _shared_places(texts: DataFrame, min_words: int) -> DataFrame:
+def _anchor_lengths(min_words: int) -> list[int]:
+    """The words in an anchor's phrase, at first and after each further cut."""
+    # Shorter phrases would repeat by chance, and longer ones would give more excerpts.
+    lengths = [max(1, 2 * min_words // 5)]
+    while lengths[-1] < min_words:
+        lengths.append(min_words - (min_words - lengths[-1]) // 3)
+    return lengths
+
+
+def _shared_places(texts: DataFrame, min_words: int, phrase_words: int) -> DataFrame:
     """Where the excerpts lie whose ``anchor`` repeats."""
     schema = _beside_key(texts, "first_word int, end_word int, anchor bigint")
-    places = materialize(texts.mapInArrow(partial(_find_excerpts, min_words), schema))
+    places = materialize(texts.mapInArrow(partial(_find_excerpts, min_words, phrase_words), schema))
     anchors = materialize(places.groupBy("anchor").count().where("count > 1").select("anchor"))
     shared = materialize(skew_join(places, anchors, "anchor", "left_semi"))
     discard(places)
@@ -110,73 +120,100 @@ def _whole_factors(places: DataFrame, distinct: DataFrame, keys_like: DataFrame)
 
 def _repeated_spans(texts: DataFrame, min_words: int) -> DataFrame:
     """The ``spans`` of words that each ``key`` loses. They may overlap."""
-    places = _shared_places(texts, min_words)
+    shortest, *longer = _anchor_lengths(min_words)
+    places = _shared_places(texts, min_words, shortest)
     excerpts = _distinct_excerpts(texts, places)
-    sizes = excerpts.groupBy("anchor").count()
-    crowded = materialize(sizes.where(F.col("count") > EXCERPTS_PER_ANCHOR).select("anchor"))
-
-    blocks = skew_join(excerpts, crowded, "anchor", "left_anti")
-    in_order = blocks.repartition(shuffle_tasks(texts), "anchor").sortWithinPartitions("anchor")
+    copies, blocks, stored = [_whole_factors(places, excerpts, places)], [], [places, excerpts]
+    for phrase_words in longer:
+        sizes = excerpts.groupBy("anchor").count()
+        crowded, count = materialize_counted(
+            sizes.where(F.col("count") > EXCERPTS_PER_ANCHOR).select("anchor")
+        )
+        stored.append(crowded)
+        if not count:
+            break
+        blocks.append(skew_join(excerpts, crowded, "anchor", "left_anti"))
+        uncut = skew_join(excerpts, crowded, "anchor", "left_semi")
+        pieces = _into_pieces(uncut, min_words, phrase_words)
+        excerpts = _collapse_copies(pieces, "anchor", "text")
+        copies.append(_whole_factors(pieces.where("NOT copied"), excerpts, places))
+        stored += pieces, excerpts
+
+    gathered = reduce(DataFrame.unionByName, blocks, excerpts)
+    in_order = gathered.repartition(shuffle_tasks(texts), "anchor").sortWithinPartitions("anchor")
     factors = in_order.mapInArrow(
         partial(_factor_excerpts, min_words), _beside_key(texts, "first_word int, end_word int")
     )
-    windows = _into_windows(skew_join(excerpts, crowded, "anchor", "left_semi"), min_words)
-    distinct_windows = _collapse_copies(windows, "text")
-
-    found = factors.union(_whole_factors(places, excerpts, places)).union(
-        _whole_factors(windows.where("NOT copied"), distinct_windows, places)
-    )
+    found = reduce(DataFrame.union, copies, factors)
     span = F.struct("first_word", "end_word")
     spans = materialize(found.groupBy("key").agg(F.collect_set(span).alias("spans")))
-    for spent in (places, excerpts, crowded, distinct_windows):
+    for spent in stored:
         discard(spent)
     return spans
 
 
-def _into_windows(excerpts: DataFrame, min_words: int) -> DataFrame:
-    texts = f"""transform(sequence(1, size(words) - {min_words - 1}),
-        start -> array_join(slice(words, start, {min_words}), ' '))"""
-    split = excerpts.selectExpr("key", "first_word", "copied", "split(text, ' ') AS words")
-    return split.selectExpr("*", f"posexplode({texts}) AS (step, text)").selectExpr(
-        "key",
-        "first_word + step AS first_word",
-        f"first_word + step + {min_words} AS end_word",
-        "copied",
-        "text",
-    )
+def _into_pieces(excerpts: DataFrame, min_words: int, phrase_words: int) -> DataFrame:
+    """Cut excerpts into shorter ones with anchors of ``phrase_words``. Each window is in one."""
+    columns = "first_word int, end_word int, anchor bigint, copied boolean, text string"
+    cut = partial(_cut_again, min_words, phrase_words)
+    return materialize(excerpts.mapInArrow(cut, _beside_key(excerpts, columns)))
 
 
 def _beside_key(rows: DataFrame, columns: str) -> str:
     return f"key {rows.schema['key'].dataType.simpleString()}, {columns}"
 
 
-def _find_excerpts(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Shorter phrases would repeat by chance, and longer ones would give more excerpts.
-    phrase_words = max(1, 2 * min_words // 5)
-    choices = min_words - phrase_words + 1
+def _find_excerpts(
+    min_words: int, phrase_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in chunked(batches):
         words = Words(batch["text"])
-        counts = np.maximum(words.counts - min_words + 1, 0)
-        if not counts.any():
+        if not (words.counts >= min_words).any():
             continue
-        phrases = scramble(_slide(words.hashes(), phrase_words, _extend_hash)).view(np.int64)
-        windows, text = ranges(words.first[:-1], counts), owners(counts)
-        anchors = _slide(phrases, choices, np.minimum)[windows]
-        # An excerpt also ends when an occurrence of its anchor is passed, as in periodic text.
-        # Equal windows are then never in the same excerpt.
-        passed = phrases[windows] == anchors
-        starts, lengths = runs(text, anchors, np.cumsum(passed) - passed)
-        first_word = windows[starts] - words.first[text[starts]]
+        text, first, end, anchors = _winnow(words, min_words, phrase_words)
         yield pa.record_batch(
             {
-                "key": batch["key"].take(text[starts]),
-                "first_word": first_word.astype(np.int32),
-                "end_word": (first_word + lengths + min_words - 1).astype(np.int32),
-                "anchor": anchors[starts],
+                "key": batch["key"].take(text),
+                "first_word": (first - words.first[text]).astype(np.int32),
+                "end_word": (end - words.first[text]).astype(np.int32),
+                "anchor": anchors,
             }
         )
 
 
+def _cut_again(
+    min_words: int, phrase_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in chunked(batches):
+        words = Words(batch["text"])
+        excerpt, first, end, anchors = _winnow(words, min_words, phrase_words)
+        shift = batch["first_word"].to_numpy()[excerpt] - words.first[excerpt]
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(excerpt),
+                "first_word": (first + shift).astype(np.int32),
+                "end_word": (end + shift).astype(np.int32),
+                "anchor": anchors,
+                "copied": batch["copied"].take(excerpt),
+                "text": pa.array(words.phrases(first, end)).view(pa.string()),
+            }
+        )
+
+
+def _winnow(words: Words, min_words: int, phrase_words: int) -> tuple[np.ndarray, ...]:
+    """For each excerpt: its text's number, its first and end word among all, and its anchor."""
+    counts = np.maximum(words.counts - min_words + 1, 0)
+    phrases = scramble(_slide(words.hashes(), phrase_words, _extend_hash)).view(np.int64)
+    windows, text = ranges(words.first[:-1], counts), owners(counts)
+    anchors = _slide(phrases, min_words - phrase_words + 1, np.minimum)[windows]
+    # An excerpt also ends when an occurrence of its anchor is passed, as in periodic text.
+    # Equal windows are then never in the same excerpt.
+    passed = phrases[windows] == anchors
+    starts, lengths = runs(text, anchors, np.cumsum(passed) - passed)
+    first = windows[starts]
+    return text[starts], first, first + lengths + min_words - 1, anchors[starts]
+
+
 def _slide(values: np.ndarray, width: int, combine: np.ufunc) -> np.ndarray:
     """Fold ``combine`` over every ``width`` consecutive values."""
     count = len(values) - width + 1

@@ -56,6 +56,22 @@ def test_shared_passages_near_the_threshold_and_periodic_text(
     assert 0 < sum(row.n_removed for row in rows) < sum(row.n_words for row in rows)
 
 
+def test_near_copies_are_not_taken_apart_into_all_their_windows(spark, monkeypatch):
+    collapse, grouped = substrings._collapse_copies, []
+
+    def count_and_collapse(excerpts, *content):
+        grouped.append(excerpts.count())
+        return collapse(excerpts, *content)
+
+    monkeypatch.setattr(substrings, "EXCERPTS_PER_ANCHOR", 20)
+    monkeypatch.setattr(substrings, "_collapse_copies", count_and_collapse)
+    words = prose("original", 100).split()
+    texts = [" ".join([*words[: n % 100], f"edit{n}", *words[n % 100 + 1 :]]) for n in range(300)]
+    assert_as_brute_force(remove_repeated_passages(numbered(spark, texts)), 35)
+    excerpts, *pieces = grouped
+    assert 0 < max(pieces) < 2 * excerpts
+
+
 def test_kept_text_keeps_its_layout(spark):
     docs = numbered(spark, [" é\n\nx y  z\tlast ", "x y z"])
     result = remove_repeated_passages(docs, min_words=3).orderBy("doc_id")
