@@ -10,7 +10,7 @@ comes first, so the cut does not change the result as long as the files land in
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cratemill.operators.cleaning import available_albums, with_edition
 from cratemill.operators.crawl_state import artist_activity, hourly_outcomes
@@ -163,11 +163,13 @@ def stream_merge_features_within(
     Files must land in order of ``fetched_at``, give or take ``lateness_hours``. Later rows cannot
     be paired any more. The run then raises ``LateRowsError``, and so does every further one until
     someone has taken note and removed the file ``_LATE_ROWS``. ``splits`` tasks share the rows of
-    an id; it must stay the same from run to run.
+    an id; it must stay the same from run to run. The first run notes in ``backlog`` which of the
+    rows that have already landed need no such sharing.
     """
     work = Workspace(spark, data_dir, out_dir)
-    feeds = (read_feed(work, table, files_per_batch) for table in ("raw_songs", "raw_features"))
-    pairs = state.pairs_within(*feeds, hours, lateness_hours, splits)
+    feeds = [read_feed(work, table, files_per_batch) for table in ("raw_songs", "raw_features")]
+    backlog = _first_backlog(work, "song_feature_pairs")
+    pairs = state.pairs_within(*feeds, hours, lateness_hours, splits, backlog)
     path, notice = work.path("song_feature_pairs"), work.path("_LATE_ROWS")
     if catch_up(work, song_feature_pairs=into_files(pairs, path)):
         files.touch(spark, notice)
@@ -271,6 +273,16 @@ def _append_raw_rows(
     return paths
 
 
+def _first_backlog(work: Workspace, query: str) -> Row:
+    """What had landed before the first run. It decides where rows wait, so it never changes."""
+    landed = state.describe_backlog(work.read("raw_songs"), work.read("raw_features"))
+    noted = AppendTable(work.spark, work.path("backlog"), landed.schema)
+    if not noted.commits() and files.exists(work.spark, work.path("checkpoints", query)):
+        raise ValueError(f"the checkpoint cannot be resumed without {noted.path}; use a new folder")
+    noted.append(landed, 0)
+    return noted.read().first()
+
+
 def _append_all(work: Workspace, name: str, stream: DataFrame) -> DataFrame:
     table = AppendTable(work.spark, work.path(name), stream.schema)
     catch_up(work, **{name: into_table(stream, table, table.append)})

@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cratemill.operators.cleaning import restore_rows
@@ -19,6 +19,14 @@ from cratemill.schemas import FEATURES, MEASURES, RECORDS
 
 _MICROS_PER_HOUR = 3_600_000_000
 
+# A slot of a join is so many times the widest gap in a pair, so one row in four is near its ends.
+# Hot ids get shorter slots, which spare them comparisons.
+_GAPS_PER_SLOT = 8
+
+# An id is hot if it has more rows than this and is among so many ids with the most rows.
+_ROWS_OF_HOT_ID = 100
+_HOT_IDS = 1000
+
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Emit the first row of each ``id`` once. Needs the update output mode.
@@ -53,44 +61,77 @@ def first_matches(songs: DataFrame, features: DataFrame) -> DataFrame:
     return merged.select(*RECORDS["songs"].names, *FEATURES.names)
 
 
+def describe_backlog(songs: DataFrame, features: DataFrame) -> DataFrame:
+    """One row on what landed before a stream began: its ``end`` and the hashes of ``hot`` ids."""
+    fetches = songs.select("id").union(features.select("id"))
+    sizes = fetches.groupBy(F.xxhash64("id").alias("hash")).count()
+    hot = sizes.where(F.col("count") > _ROWS_OF_HOT_ID).orderBy(F.desc("count")).limit(_HOT_IDS)
+    facts = hot.unionByName(features.select("fetched_at"), allowMissingColumns=True)
+    return facts.selectExpr("unix_micros(max(fetched_at)) AS end", "collect_list(hash) AS hot")
+
+
 def pairs_within(
-    songs: DataFrame, features: DataFrame, hours: float, lateness_hours: float, splits: int
+    songs: DataFrame,
+    features: DataFrame,
+    hours: float,
+    lateness_hours: float,
+    splits: int,
+    backlog: Row | None = None,
 ) -> DataFrame:
     """Pair song and feature rows of an id that were fetched at most ``hours`` apart.
 
     A row leaves the state once no partner can come that is less than ``lateness_hours`` late. The
     join key includes a slot of time, so that the fetches of a hot id spread over tasks and
-    far-apart ones are never compared. A features row waits in the two slots its partners can fall
-    in. The songs of a slot are dealt into ``splits`` more tasks, each with a copy of its features.
+    far-apart ones are never compared. Only a song near the end of a slot waits in two.
+
+    The songs of a slot are dealt into ``splits`` cells, each with a copy of its features. Keeping
+    these copies takes most of the time, so the features of a ``backlog`` meet their songs in one
+    cell outside those, unless their id is hot. Any backlog gives the same pairs, as long as it
+    stays the same between runs.
     """
     if splits < 1:
         raise ValueError("splits must be at least 1")
     gap = int(hours * _MICROS_PER_HOUR)
-    slot = max(2 * gap, 1)
+    width = F.lit(max(2 * gap, 1))
 
     def watermarked(stream: DataFrame) -> DataFrame:
         return stream.withWatermark("fetched_at", f"{int(lateness_hours * 3600) + 1} seconds")
 
+    song_cells = F.expr(f"array(pmod(hash(seq), {splits}))")
+    features_cells = F.expr(f"sequence(0, {splits - 1})")
+    if backlog and backlog.end is not None:
+        hot, outside = F.xxhash64("id").isin(backlog.hot), F.array(F.lit(-1))
+        width = F.when(hot, width).otherwise(max(_GAPS_PER_SLOT * gap, 1))
+        past_end = F.unix_micros("fetched_at") - backlog.end
+        features_cells = F.when(hot | (past_end > 0), features_cells).otherwise(outside)
+        song_cells = (
+            F.when(hot | (past_end > gap), song_cells)
+            .when(past_end > -gap, F.concat(outside, song_cells))
+            .otherwise(outside)
+        )
+
+    first, last = (_slot(f"unix_micros(fetched_at) {sign} {gap}", "width") for sign in "-+")
+    songs = songs.withColumns({"width": width, "cells": song_cells})
+    features = features.withColumns({"width": width, "cells": features_cells})
     left = watermarked(songs).selectExpr(
         "seq AS song_seq",
         "fetched_at AS song_at",
         "id",
         "album",
         "duration_ms",
-        f"{_slot('unix_micros(fetched_at)', slot)} AS slot",
-        f"pmod(hash(seq), {splits}) AS split",
+        f"explode(sequence({first}, {last})) AS slot",
+        "explode(cells) AS cell",
     )
-    earliest = _slot(f"unix_micros(fetched_at) - {gap}", slot)
     right = watermarked(features).selectExpr(
         "seq AS features_seq",
         "fetched_at AS features_at",
         "id AS features_id",
         *FEATURES.names,
-        f"explode(array({earliest}, {earliest} + 1)) AS features_slot",
-        f"explode(sequence(0, {splits - 1})) AS features_split",
+        f"{_slot('unix_micros(fetched_at)', 'width')} AS features_slot",
+        "explode(cells) AS features_cell",
     )
     near = F.expr(
-        f"""id = features_id AND slot = features_slot AND split = features_split
+        f"""id = features_id AND slot = features_slot AND cell = features_cell
         AND features_at >= song_at - INTERVAL {gap} MICROSECONDS
         AND features_at <= song_at + INTERVAL {gap} MICROSECONDS"""
     )
@@ -162,5 +203,5 @@ def _batch_number() -> Column:
     return F.arrow_udf(number, "bigint")(F.lit(True))
 
 
-def _slot(micros: str, width: int) -> str:
+def _slot(micros: str, width: int | str) -> str:
     return f"((({micros}) - pmod({micros}, {width})) div {width})"

@@ -177,6 +177,31 @@ def test_the_pairs_of_a_hot_id_come_from_several_tasks(spark, data_dir, out_dir)
     assert sum(by_file) == 400 and max(by_file) <= 250
 
 
+def test_waiting_rows_are_kept_in_few_copies(spark, data_dir, out_dir):
+    rows = [{"id": str(n), "fetched_at": hours_in(6 * n)} for n in range(64)]
+    write_tables(data_dir, raw_songs=rows, raw_features=rows)
+    pairs = jobs.stream_merge_features_within(spark, data_dir, out_dir, lateness_hours=1000)
+
+    assert pairs.count() == len(rows)
+    reader, path = spark.read.format("statestore"), f"{out_dir}/checkpoints/song_feature_pairs"
+    waiting = sum(reader.load(path, joinSide=side).count() for side in ("left", "right"))
+    assert 2 * len(rows) <= waiting <= 2.5 * len(rows)
+
+
+def test_pairs_across_the_ends_of_slots_and_of_the_backlog_come_once(spark, data_dir, out_dir):
+    rows = [{"seq": n, "id": "s", "fetched_at": hours_in(12 * n)} for n in range(40)]
+    for landing in (rows[:20], rows[20:]):
+        for table in ("raw_songs", "raw_features"):
+            land(data_dir, table, arrow_table(table, landing))
+        pairs = jobs.stream_merge_features_within(spark, data_dir, out_dir)
+    near = [(a, b) for a in range(40) for b in range(40) if abs(a - b) <= 2]
+    assert_same_rows(pairs.select("song_seq", "features_seq"), near)
+
+    Path(out_dir, "backlog/_commits/0.rows").unlink()
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        jobs.stream_merge_features_within(spark, data_dir, out_dir)
+
+
 def test_streamed_raw_tables_are_cleaned_like_imported_ones(spark, awkward_dir, tmp_path):
     landing, streamed, imported, fresh = (str(tmp_path / name) for name in "abcd")
     responses = pq.read_table(Path(awkward_dir, "responses.parquet")).sort_by("seq")
