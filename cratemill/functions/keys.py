@@ -1,11 +1,14 @@
 """Keys derived from source ids, from genre names and from matching rules."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A source id is 22 characters of URL-safe base64. Unlike "$", "\z" rejects a final line feed.
 SOURCE_ID_PATTERN = r"\A[A-Za-z0-9_-]{22}\z"
 
+_UUID_PATTERN = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+_UUID_BYTES = 16
+
 
 def is_source_id(column: str) -> Column:
     """Whether a column holds a well-formed source id; false for null."""
@@ -18,11 +21,8 @@ def id_to_uuid(column: str) -> Column:
     The 22 characters carry four bits more than a UUID holds, so up to sixteen ids that differ only
     in their last character share one key.
     """
-    digits = f"hex(unbase64(replace(replace({column}, '-', '+'), '_', '/')))"
-    # Six byte scans beat ``translate``, and spare the JVM loading the Unicode tables of ``lower``.
-    for letter in "ABCDEF":
-        digits = f"replace({digits}, '{letter}', '{letter.lower()}')"
-    return F.when(is_source_id(column), _hyphenate(digits))
+    decoded = f"unbase64(replace(replace({column}, '-', '+'), '_', '/'))"
+    return F.when(is_source_id(column), _spell_uuid(decoded))
 
 
 def name_to_uuid(column: str) -> Column:
@@ -38,6 +38,42 @@ def match_key(*values: Column | str) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
+def pack_keys(df: DataFrame, *names: str) -> DataFrame:
+    """Turn text keys into bytes that are equal exactly if the texts are; null stays null.
+
+    A shuffle cannot compress the 36 characters of a UUID, so it travels as its 16 bytes. Any other
+    text is padded to more than that. Packed keys need not sort as their texts do.
+    """
+    padding = f"X'{'00' * (_UUID_BYTES + 1)}'"
+    packed = {
+        name: F.expr(
+            f"if({name} RLIKE r'{_UUID_PATTERN}', unhex(replace({name}, '-', '')),"
+            f" concat({padding}, binary({name})))"
+        )
+        for name in names
+    }
+    return df.withColumns(packed)
+
+
+def unpack_keys(df: DataFrame, *names: str) -> DataFrame:
+    """Undo ``pack_keys``."""
+    texts = {
+        name: F.when(F.length(name) == _UUID_BYTES, _spell_uuid(name)).otherwise(
+            F.expr(f"string(substring({name}, {_UUID_BYTES + 2}))")
+        )
+        for name in names
+    }
+    return df.withColumns(texts)
+
+
+def _spell_uuid(octets: str) -> Column:
+    digits = f"hex({octets})"
+    # Six byte scans beat ``translate``, and spare the JVM loading the Unicode tables of ``lower``.
+    for letter in "ABCDEF":
+        digits = f"replace({digits}, '{letter}', '{letter.lower()}')"
+    return _hyphenate(digits)
+
+
 def _hyphenate(digits: str) -> Column:
     """Group 32 hex digits as 8-4-4-4-12."""
     grouped = f"binary({digits})"

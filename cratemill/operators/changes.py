@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratemill.operators.dedup import keep_first
+from cratemill.functions.keys import match_key, pack_keys, unpack_keys
 from cratemill.operators.normalize import (
     CATALOG_BUILDERS,
     REQUIRED_IDS,
+    colliding_ids,
     genre_tags,
     normalize_release_dates,
     rekey_ids,
@@ -18,16 +19,20 @@ from cratemill.sources.scratch import materialize
 
 
 def incoming_rows(cleaned: DataFrame, kind: str) -> DataFrame:
-    """Cleaned rows under their UUID keys. Of source ids that share a key, the earliest wins."""
-    return keep_first(rekey_ids(cleaned, REQUIRED_IDS[kind]))
+    """Cleaned rows under their UUID keys. Of source ids that share a key, the earliest wins.
+
+    The few losers are found on the ids alone, so that whole rows need not be shuffled by key.
+    """
+    losers = materialize(colliding_ids(cleaned, kind).select("id"))
+    return rekey_ids(cleaned.join(losers, "id", "left_anti"), REQUIRED_IDS[kind])
 
 
 def changed_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming rows that differ from the stored ones, with ``outcome`` inserted or updated."""
-    values = F.struct(*(name for name in stored.columns if name != "id"))
-    before = stored.select("id", values.alias("before"))
-    compared = incoming.select(*stored.columns).join(before, "id", "left")
-    differing = compared.where(~values.eqNullSafe(F.col("before")))
+    values = _values_digest(stored)
+    before = pack_keys(stored.select("id", values.alias("before")), "id")
+    compared = pack_keys(incoming.select(*stored.columns), "id").join(before, "id", "left")
+    differing = unpack_keys(compared.where(~values.eqNullSafe(F.col("before"))), "id")
     outcome = "if(before IS NULL, 'inserted', 'updated') AS outcome"
     return differing.selectExpr(*stored.columns, outcome)
 
@@ -60,14 +65,14 @@ def changed_relations(stored_links: DataFrame, artists: DataFrame) -> DataFrame:
     listed = artists.selectExpr("id AS source", "explode(related_artists) AS target")
     new = unordered_links(rekey_ids(listed, ["target"])).withColumn("listed", F.lit(True))
     old = unordered_links(stored_links).withColumn("listed", F.lit(False))
-    sides = new.union(old).groupBy("source", "target")
+    sides = pack_keys(new.union(old), "source", "target").groupBy("source", "target")
     compared = sides.agg(F.every("listed").alias("added"), F.some("listed").alias("listed"))
     differing = materialize(compared.where("added OR NOT listed"))
     lost = differing.where("NOT listed")
     for end in ("source", "target"):
-        crawled = artists.select(F.col("id").alias(end))
+        crawled = pack_keys(artists.select(F.col("id").alias(end)), end)
         lost = skew_join(lost, crawled, end, "left_semi", keys_like=differing)
-    changed = differing.where("added").unionByName(lost)
+    changed = unpack_keys(differing.where("added").unionByName(lost), "source", "target")
     return changed.selectExpr("source", "target", "if(added, 'added', 'removed') AS outcome")
 
 
@@ -102,11 +107,13 @@ def table_changes(
 
 
 def merge_summary(name: str, before: DataFrame, changed: DataFrame, after: DataFrame) -> DataFrame:
-    """One row that counts a table's distinct keys before and after a merge, and its changes."""
+    """One row that counts a table's keys before and after a merge, and its changes.
+
+    ``before`` and ``after`` hold each key once, packed or not.
+    """
 
     def keys(table: DataFrame, outcome: str) -> DataFrame:
-        rows = unordered_links(table) if name == "artists_artists" else table
-        distinct = rows.select("id") if "id" in rows.columns else rows.distinct()
+        distinct = unordered_links(table).distinct() if name == "artists_artists" else table
         return distinct.select(F.lit(outcome).alias("outcome"))
 
     marks = keys(before, "stored").union(changed.select("outcome")).union(keys(after, "total"))
@@ -128,8 +135,25 @@ def _changed_links(
     stored: DataFrame, crawled: DataFrame, owners: DataFrame, owner: str
 ) -> DataFrame:
     """The distinct links of ``owners`` that one side lacks, with ``outcome`` added or removed."""
-    theirs = skew_join(stored, owners.select(F.col("id").alias(owner)), owner, "left_semi")
-    old = theirs.select(*stored.columns).distinct().selectExpr("*", "true AS was_stored")
-    new = crawled.distinct().selectExpr("*", "true AS was_crawled")
-    changed = new.join(old, stored.columns, "full").where("NOT (was_stored <=> was_crawled)")
-    return changed.selectExpr(*crawled.columns, "if(was_stored, 'removed', 'added') AS outcome")
+    ends = stored.columns
+    owner_keys = pack_keys(owners.select(F.col("id").alias(owner)), owner)
+    theirs = skew_join(pack_keys(stored, *ends), owner_keys, owner, "left_semi")
+    old = theirs.selectExpr("*", "true AS was_stored")
+    new = pack_keys(crawled, *ends).selectExpr("*", "false AS was_stored")
+    sides = new.unionByName(old, allowMissingColumns=True).groupBy(*ends)
+    compared = sides.agg(
+        F.expr("every(was_stored) AS lost"),
+        F.expr("some(was_stored) AS known"),
+        *(F.max(name).alias(name) for name in crawled.columns if name not in ends),
+    )
+    changed = unpack_keys(compared.where("lost OR NOT known"), *ends)
+    return changed.selectExpr(*crawled.columns, "if(lost, 'removed', 'added') AS outcome")
+
+
+def _values_digest(table: DataFrame) -> Column:
+    """Stands for all columns of ``table`` but ``id``. Adding zero makes -0.0 equal to 0.0."""
+    values = (
+        (F.col(name) + 0.0).alias(name) if kind in ("float", "double") else name
+        for name, kind in table.drop("id").dtypes
+    )
+    return match_key(*values)

@@ -13,6 +13,7 @@ from cratemill.functions.dates import parse_release_date
 from cratemill.functions.keys import id_to_uuid, is_source_id, name_to_uuid
 from cratemill.operators.dedup import arrival_order
 from cratemill.schemas import CATALOG
+from cratemill.sources.scratch import materialize
 
 # The ids that a row of each kind cannot do without, and its list of further ids.
 REQUIRED_IDS = {"artists": ("id",), "albums": ("id",), "songs": ("id", "album")}
@@ -123,9 +124,13 @@ def require_none(malformed: DataFrame) -> None:
 def colliding_ids(rows: DataFrame, kind: str) -> DataFrame:
     """The cleaned rows whose ``uuid`` already belongs to an earlier row, named in ``kept_id``.
 
-    At most sixteen distinct ids share a UUID, which bounds the window.
+    Such ids differ only in their last character, so a hash of the rest finds the few rows that are
+    worth moving. At most sixteen distinct ids share a UUID, which bounds the window.
     """
-    keyed = well_formed(rows, REQUIRED_IDS[kind]).withColumn("uuid", id_to_uuid("id"))
+    stemmed = rows.withColumn("_stem", F.xxhash64(F.substring("id", 1, 21)))
+    shared = materialize(stemmed.groupBy("_stem").count().where("count > 1").select("_stem"))
+    suspects = stemmed.join(shared, "_stem", "left_semi")
+    keyed = well_formed(suspects, REQUIRED_IDS[kind]).withColumn("uuid", id_to_uuid("id"))
     earliest = F.first("id").over(Window.partitionBy("uuid").orderBy(*arrival_order(rows)))
     owners = keyed.select(F.lit(kind).alias("kind"), "id", "uuid", earliest.alias("kept_id"))
     return owners.where("id != kept_id")

@@ -23,6 +23,7 @@ from cratemill.operators.skew import skew_join
 from cratemill.operators.statistics import by_measure, statistic_names
 from cratemill.plans.catalog import cleaned_rows
 from cratemill.schemas import CATALOG, DOUBLE, MEASURES, TEXT, struct_of
+from cratemill.session import COMPACT_TABLES, preferring
 from cratemill.sources.scratch import materialize
 from cratemill.sources.stored import KeyedTable, transaction
 from cratemill.sources.tables import maintained_table
@@ -116,32 +117,8 @@ def merge_catalog(
     the ``total`` that is read back. Ids that cannot become keys are listed in
     ``quarantine/malformed_ids``; with ``strict``, they stop the job before it changes anything.
     """
-    work = Workspace(spark, data_dir, out_dir)
-    cleaned = for_each(
-        spark, REQUIRED_IDS, lambda kind: materialize(cleaned_rows(work, kind, min_followers))
-    )
-    found = stack_reports(malformed_ids(rows, kind) for kind, rows in cleaned.items())
-    malformed = work.write("quarantine/malformed_ids", found)
-    if strict:
-        require_none(malformed)
-
-    tables = {name: maintained_table(spark, work.out_dir, f"db_{name}") for name in CATALOG}
-    with transaction(*tables.values()):
-        for_each(spark, tables, lambda name: tables[name].seed(lambda: work.read(f"db_{name}")))
-    before = {name: table.read() for name, table in tables.items()}
-    incoming = for_each(
-        spark, cleaned, lambda kind: materialize(changes.incoming_rows(cleaned[kind], kind))
-    )
-
-    def merge(name: str) -> DataFrame:
-        return _apply_changes(tables[name], changes.table_changes(name, before, incoming))
-
-    with transaction(*tables.values()):
-        applied = for_each(spark, tables, merge)
-    return stack_reports(
-        changes.merge_summary(name, before[name], applied[name], table.read())
-        for name, table in tables.items()
-    )
+    with preferring(spark, COMPACT_TABLES):
+        return _merge_all(Workspace(spark, data_dir, out_dir), strict, min_followers)
 
 
 def refresh_album_profiles(
@@ -174,6 +151,36 @@ def refresh_album_profiles(
     return by_measure(refreshed, ["album"])
 
 
+def _merge_all(work: Workspace, strict: bool, min_followers: int) -> DataFrame:
+    spark = work.spark
+
+    def clean(kind: str) -> DataFrame:
+        return materialize(cleaned_rows(work, kind, min_followers).drop("fetched_at", "markets"))
+
+    cleaned = for_each(spark, REQUIRED_IDS, clean)
+    found = stack_reports(malformed_ids(rows, kind) for kind, rows in cleaned.items())
+    malformed = work.write("quarantine/malformed_ids", found)
+    if strict:
+        require_none(malformed)
+
+    tables = {name: maintained_table(spark, work.out_dir, f"db_{name}") for name in CATALOG}
+    with transaction(*tables.values()):
+        for_each(spark, tables, lambda name: tables[name].seed(lambda: work.read(f"db_{name}")))
+    before = {name: table.read() for name, table in tables.items()}
+    keys_before = {name: table.packed_keys() for name, table in tables.items()}
+    incoming = for_each(spark, cleaned, lambda kind: changes.incoming_rows(cleaned[kind], kind))
+
+    def merge(name: str) -> DataFrame:
+        return _apply_changes(tables[name], changes.table_changes(name, before, incoming))
+
+    with transaction(*tables.values()):
+        applied = for_each(spark, tables, merge)
+    return stack_reports(
+        changes.merge_summary(name, keys_before[name], applied[name], table.packed_keys())
+        for name, table in tables.items()
+    )
+
+
 def _stored(work: Workspace, name: str) -> KeyedTable:
     table = maintained_table(work.spark, work.out_dir, name)
     table.seed(lambda: work.read(name))
@@ -202,10 +209,15 @@ def _sync_credits(work: Workspace, kind: str) -> DataFrame:
 
 
 def _apply_changes(table: KeyedTable, changed: DataFrame) -> DataFrame:
-    report = materialize(changed)
-    removed = report.where("outcome = 'removed'").select(*table.key)
+    rows = changed.withColumn("deleted", F.col("outcome") == "removed")
     if table.schema == CATALOG["artists_artists"]:
-        # An undirected link may be stored either way round.
-        removed = removed.union(removed.select("target", "source"))
-    table.merge(report.where("outcome != 'removed'"), deletes=removed)
-    return report
+        # An undirected link may be stored either way round. Its mirror image is not reported.
+        link = "struct(source, target, outcome, deleted)"
+        mirror = "struct(target AS source, source AS target, string(NULL) AS outcome, deleted)"
+        rows = rows.selectExpr(f"inline(if(deleted, array({link}, {mirror}), array({link})))")
+    if table.snapshot_is_due():
+        stored = materialize(rows)
+        table.merge(stored.where("NOT deleted"), deletes=stored.where("deleted"))
+    else:
+        stored = table.log_changes(rows)
+    return stored.where("outcome IS NOT NULL").drop("deleted")

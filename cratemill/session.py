@@ -13,6 +13,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# For jobs that write a whole catalog. Much of it is hex digits, which Snappy cannot shrink.
+COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def build_session(name: str = "cratemill", cores: int | None = None) -> SparkSession:
     """Get the session that ``spark-submit`` set up, or with ``cores`` one on this machine."""

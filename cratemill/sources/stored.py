@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratemill.functions.keys import pack_keys
 from cratemill.schemas import FLAG, LONG, struct_of
 from cratemill.sources import files
 from cratemill.sources.csv_files import write_csv
@@ -142,6 +143,13 @@ class KeyedTable(_ParquetBatches):
         latest = changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), "batch").alias("row"))
         return self._overlay(snapshot, latest.select("row.*"))
 
+    def packed_keys(self) -> DataFrame:
+        """The distinct keys of ``read()`` as ``pack_keys`` gives them, in one narrow shuffle."""
+        logged = self._scan(self._live_batches(), struct_of(self.schema, deleted=FLAG, batch=LONG))
+        gone = F.expr("max_by(deleted <=> true, batch) AS gone")
+        latest = pack_keys(logged, *self.key).groupBy(*self.key).agg(gone)
+        return latest.where("NOT gone").drop("gone")
+
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table as of the given batch, unless that is already there."""
         if batch not in self.commits():
@@ -168,6 +176,19 @@ class KeyedTable(_ParquetBatches):
         elif batch not in self.commits():
             self._store(changes, batch, "changes")
 
+    def snapshot_is_due(self) -> bool:
+        """Whether the next merge has to write the whole table."""
+        return not 0 < len(self._live_batches()) <= self.max_changes
+
+    def log_changes(self, changes: DataFrame) -> DataFrame:
+        """Commit rows flagged as ``deleted`` or not on top of a snapshot, and return their scan.
+
+        Further columns are stored too, so the batch can serve as the report of its own merge.
+        """
+        batch = self.next_batch()
+        self._store(changes, batch, "changes")
+        return self._scan([batch], changes.schema)
+
     def superseded(self) -> list[str]:
         """The folders of the batches before the latest snapshot, which no new reader opens."""
         live = self._live_batches()
