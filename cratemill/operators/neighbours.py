@@ -23,7 +23,6 @@ from cratemill.operators.vector_blocks import (
     search_stretches,
 )
 from cratemill.sources.scratch import materialize, materialize_counted
-from cratemill.sources.sizes import shuffle_tasks
 from cratemill.sources.workspace import side_by_side
 
 log = logging.getLogger(__name__)
@@ -31,13 +30,16 @@ log = logging.getLogger(__name__)
 # The points that are compared with each other at once.
 BLOCK_POINTS = 1024
 
+# The blocks in the stretch of a curve that one task searches. With ten measures, that is 20 MB.
+_BLOCKS_PER_STRETCH = 256
+
 # The points whose true neighbours are found, to measure the recall of the approximate search.
 _PROBES = 500
 
 # So many sampled places for each task show where to cut the curves between the tasks.
 _PLACES_PER_TASK = 200
 
-_FIRST_CURVES = 6
+_FIRST_CURVES = 3
 _MAX_CURVES = 200
 
 
@@ -68,10 +70,11 @@ def exact_neighbours(
 def approximate_neighbours(points: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
     """``count`` near points for each point, of which a share ``recall`` are truly the nearest.
 
-    The points are sorted along several randomly turned Z-order curves, and each is compared with
-    the others in its stretch of every curve. The work is linear in the number of points and does
-    not depend on how they crowd: a million equal vectors are just a thousand full stretches. Curves
-    are added until the recall, measured against an exact search for some of the points, is reached.
+    Several randomly turned Z-order curves are cut into stretches, and a task searches each stretch
+    in blocks, which it forms in several ways. Every curve moves all points once, so stretches are
+    long and curves few. The work per curve is linear in the number of points and does not depend on
+    how they crowd: a million equal vectors are just a thousand full blocks. Curves are added until
+    the recall, measured against an exact search for some of the points, is reached.
     """
     named, total = materialize_counted(
         points.selectExpr("id AS name", "monotonically_increasing_id() AS id", "vector")
@@ -123,9 +126,12 @@ def _true_radii(probes: pa.Table, points: DataFrame, count: int) -> DataFrame:
 
 def _search_curves(points: DataFrame, total: int, count: int, curves: Sequence[int]) -> DataFrame:
     """For each point and curve, the lists ``neighbour`` and ``distance`` within its stretch."""
-    size = max(BLOCK_POINTS, 2 * count)
-    # The search is bound by arithmetic and not by bytes, so its task count is set here.
-    tasks = max(1, min(shuffle_tasks(points), total * len(curves) // (4 * size)))
+    block = max(BLOCK_POINTS, 2 * count + 2)
+    size = _BLOCKS_PER_STRETCH * block
+    # A task takes one stretch, in any order. Stretches are shorter only to give every core one.
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = min(cores // len(curves), total // (4 * block))
+    tasks = len(curves) * max(1, for_all_cores, math.ceil(total / size))
     # Spark's range shuffle would place all points twice, the first time only to sample them.
     share = min(1.0, _PLACES_PER_TASK * tasks / max(1, total * len(curves)))
     cuts = cut_curves(points.sample(share, seed=0).toArrow(), curves, tasks)
@@ -133,9 +139,9 @@ def _search_curves(points: DataFrame, total: int, count: int, curves: Sequence[i
         lambda batches: place_on_curves(batches, curves, cuts),
         "id long, vector array<double>, place binary, part int",
     )
-    in_order = placed.repartitionById(tasks, "part").sortWithinPartitions("place")
-    found = in_order.select("id", "vector").mapInArrow(
-        lambda batches: search_stretches(batches, size, count),
+    stretches = placed.drop("place").repartitionById(tasks, "part")
+    found = stretches.mapInArrow(
+        lambda batches: search_stretches(batches, size, block, count, curves[0]),
         "id long, neighbour array<long>, distance array<double>",
     )
     return materialize(found)
@@ -143,7 +149,9 @@ def _search_curves(points: DataFrame, total: int, count: int, curves: Sequence[i
 
 def _merge(found: DataFrame, count: int) -> DataFrame:
     """The list of each point's ``nearest`` distinct finds, from its one short list per curve."""
-    lists = found.groupBy("id").agg(F.expr("collect_list((neighbour, distance)) AS lists"))
+    # A point's lists come from different tasks, so collecting before the shuffle would only sort.
+    by_point = found.repartition("id").groupBy("id")
+    lists = by_point.agg(F.expr("collect_list((neighbour, distance)) AS lists"))
     joined = lists.selectExpr("id", "flatten(lists.neighbour) ids", "flatten(lists.distance) spans")
     distinct = """transform(array_distinct(ids),
         one -> struct(element_at(spans, int(array_position(ids, one))) distance, one neighbour))"""

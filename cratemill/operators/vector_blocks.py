@@ -14,6 +14,9 @@ Batches = Iterator[pa.RecordBatch]
 
 _FOUND = ["id", "neighbour", "distance"]
 
+# A stretch is cut into blocks in so many ways, since each cut parts some neighbours.
+_CUTS_PER_STRETCH = 6
+
 
 def nearest_between(
     queries: pa.Table, points: pa.Table, count: int, decimals: int | None
@@ -74,16 +77,16 @@ def place_on_curves(batches: Batches, curves: Sequence[int], cuts: np.ndarray) -
             yield batch.append_column("place", place).append_column("part", part)
 
 
-def search_stretches(batches: Batches, size: int, count: int) -> Batches:
-    """Cut sorted points into stretches of ``size``, and list each one's nearest in its stretch."""
+def search_stretches(batches: Batches, size: int, block: int, count: int, seed: int) -> Batches:
+    """List each point's nearest in its stretch, holding little over twice ``size`` at a time."""
     waiting = None
     for batch in batches:
         waiting = pa.concat_tables([waiting, pa.table(batch)]) if waiting else pa.table(batch)
         while len(waiting) >= 2 * size:
-            yield _nearest_within(waiting[:size], count)
+            yield _nearest_within(waiting[:size], block, count, seed)
             waiting = waiting[size:]
     if waiting:
-        yield _nearest_within(waiting, count)
+        yield _nearest_within(waiting, block, count, seed)
 
 
 def _places(points: pa.Table, curve: int) -> np.ndarray:
@@ -102,25 +105,53 @@ def _places(points: pa.Table, curve: int) -> np.ndarray:
     return places.view(f"S{places.shape[1]}").ravel()
 
 
-def _nearest_within(stretch: pa.Table, count: int) -> pa.RecordBatch:
+def _nearest_within(stretch: pa.Table, block: int, count: int, seed: int) -> pa.RecordBatch:
     # A stretch that runs from the end of one curve into the next can hold a point twice.
     ids, first = np.unique(stretch["id"].to_numpy(), return_index=True)
-    vectors = _matrix(stretch)[first]
+    vectors, count = _matrix(stretch)[first], min(count, len(ids) - 1)
+    random = np.random.default_rng([seed, stretch["part"][0].as_py()])
+    nearest, distances = np.full((len(ids), count), -1), np.full((len(ids), count), np.nan)
+    for _ in range(_CUTS_PER_STRETCH if len(ids) > block else 1):
+        for rows in _blocks(vectors, block, random):
+            picks = rows[_nearest_in_block(vectors[rows], count)]
+            spans = np.linalg.norm(vectors[picks] - vectors[rows, None], axis=2)
+            # NaN sorts last. It marks places that are still empty, and picks made before.
+            spans[(picks[:, :, None] == nearest[rows, None]).any(axis=2)] = np.nan
+            picks, spans = np.hstack([picks, nearest[rows]]), np.hstack([spans, distances[rows]])
+            best = np.argsort(spans, axis=1, kind="stable")[:, :count]
+            nearest[rows] = np.take_along_axis(picks, best, axis=1)
+            distances[rows] = np.take_along_axis(spans, best, axis=1)
+
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * count
+    lists = [pa.ListArray.from_arrays(offsets, part.ravel()) for part in (ids[nearest], distances)]
+    return pa.record_batch([ids, *lists], _FOUND)
+
+
+def _blocks(vectors: np.ndarray, size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Halve the rows, along the line through two random ones, until at most ``size`` are left."""
+    parts = [np.arange(len(vectors))]
+    while parts:
+        rows = parts.pop()
+        if len(rows) <= size:
+            yield rows
+            continue
+        one, other = vectors[random.choice(rows, 2, replace=False)]
+        half = len(rows) // 2
+        order = np.argpartition(np.einsum("ij,j->i", vectors[rows], one - other), half)
+        parts += rows[order[:half]], rows[order[half:]]
+
+
+def _nearest_in_block(vectors: np.ndarray, count: int) -> np.ndarray:
     centred = (vectors - np.median(vectors, axis=0)).astype(np.float32)
     scores = centred @ (-2 * centred.T)
     scores += (centred**2).sum(axis=1)
 
-    rows = np.arange(len(ids))
+    rows = np.arange(len(vectors))
     picks = [rows]
-    for _ in range(min(count, len(ids) - 1)):
+    for _ in range(count):
         scores[rows, picks[-1]] = np.inf
         picks.append(scores.argmin(axis=1))
-    nearest = np.stack(picks, axis=1)[:, 1:]
-
-    distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
-    offsets = np.arange(len(ids) + 1, dtype=np.int32) * nearest.shape[1]
-    lists = [pa.ListArray.from_arrays(offsets, part.ravel()) for part in (ids[nearest], distances)]
-    return pa.record_batch([ids, *lists], _FOUND)
+    return np.stack(picks, axis=1)[:, 1:]
 
 
 def _matrix(points: pa.Table) -> np.ndarray:

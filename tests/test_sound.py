@@ -97,6 +97,24 @@ def test_curves_are_added_when_the_first_ones_miss_too_much(spark, data_dir, mon
     assert recall_of(sound.similar_songs(spark, data_dir), data_dir) >= 0.9
 
 
+@pytest.mark.parametrize(("blocks", "more_curves"), [(256, False), (2, True)])
+def test_long_stretches_move_each_song_only_three_times(
+    spark, data_dir, monkeypatch, blocks, more_curves
+):
+    search, curves = neighbours._search_curves, []
+
+    def note_and_search(points, total, count, numbers):
+        curves.extend(numbers)
+        return search(points, total, count, numbers)
+
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", 100)
+    monkeypatch.setattr(neighbours, "_BLOCKS_PER_STRETCH", blocks, raising=False)
+    monkeypatch.setattr(neighbours, "_search_curves", note_and_search)
+    write_tables(data_dir, db_songs=song_rows(np.random.default_rng(0).normal(size=(2000, 9))))
+    assert recall_of(sound.similar_songs(spark, data_dir), data_dir) >= 0.9
+    assert (len(curves) > 3) == more_curves
+
+
 def test_similar_songs_among_copies_and_next_to_a_wild_outlier(spark, data_dir):
     vectors = np.random.default_rng(0).normal(size=(4500, 9))
     vectors[:1500], vectors[-1] = vectors[0], 1e9
