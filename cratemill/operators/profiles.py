@@ -10,11 +10,12 @@ Songs reach a genre through their artists, in one of two ways:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratemill.functions.keys import pack_keys, unpack_keys
 from cratemill.operators.skew import skew_join
 from cratemill.operators.statistics import profile
 from cratemill.schemas import MEASURES
 from cratemill.sources.scratch import materialize
-from cratemill.sources.sizes import fill_cores
+from cratemill.sources.sizes import fill_cores, fits_broadcast
 
 
 def song_columns(songs: DataFrame, *columns: str) -> DataFrame:
@@ -40,7 +41,9 @@ def weighted_tags(artists: DataFrame, tags: DataFrame) -> DataFrame:
 
 def tagged_credits(credits: DataFrame, tags: DataFrame) -> DataFrame:
     """Each credit once per tag of its artist. This is the one join that multiplies rows."""
-    return skew_join(fill_cores(credits, "artist", "song"), tags, "artist", keys_like=credits)
+    # A join without a broadcast spreads the credits by itself.
+    spread = fill_cores(credits, "artist", "song") if fits_broadcast(tags) else credits
+    return skew_join(spread, tags, "artist", keys_like=credits)
 
 
 def genre_paths(artists: DataFrame, credits: DataFrame, tags: DataFrame) -> DataFrame:
@@ -67,7 +70,9 @@ def named_tags(tags: DataFrame, genres: DataFrame) -> DataFrame:
 
 def song_genres(credits: DataFrame, tags: DataFrame, genres: DataFrame) -> DataFrame:
     """The memberships of each ``song`` in a ``genre``, by its name."""
-    return tagged_credits(credits, named_tags(tags, genres)).select("song", "genre").distinct()
+    named = pack_keys(named_tags(tags, genres), "artist")
+    tagged = tagged_credits(pack_keys(credits, "artist", "song"), named)
+    return unpack_keys(tagged.select("song", "genre").distinct(), "song")
 
 
 def genre_members(
@@ -82,21 +87,32 @@ def genre_members(
 
 def album_profile(songs: DataFrame) -> DataFrame:
     """Profile each album. Its songs are no sample, so the deviation is the population's."""
-    return profile(songs, ["album"], population=True).drop("n")
+    packed = profile(pack_keys(songs, "album"), ["album"], population=True)
+    return unpack_keys(packed, "album").drop("n")
 
 
 def artist_profile(artists: DataFrame, credits: DataFrame, songs: DataFrame) -> DataFrame:
     """Profile each known artist over the credited songs."""
-    credited = artist_songs(artists, credits, song_columns(songs, *MEASURES))
-    return profile(materialize(credited.selectExpr("artist AS id", *MEASURES)), ["id"]).drop("n")
+    credited = artist_songs(
+        pack_keys(artists, "id"),
+        pack_keys(credits, "artist", "song"),
+        song_columns(pack_keys(songs, "id"), *MEASURES),
+    )
+    packed = profile(materialize(credited.selectExpr("artist AS id", *MEASURES)), ["id"])
+    return unpack_keys(packed, "id").drop("n")
 
 
 def genre_profile(
     songs: DataFrame, artists: DataFrame, credits: DataFrame, tags: DataFrame
 ) -> DataFrame:
     """Profile each genre over its paths, which ``n`` counts."""
-    paths = materialize(genre_songs(songs, artists, credits, tags))
-    return profile(paths, ["genre"], weight="weight")
+    paths = genre_songs(
+        pack_keys(songs, "id"),
+        pack_keys(artists, "id"),
+        pack_keys(credits, "artist", "song"),
+        pack_keys(tags, "artist", "genre"),
+    )
+    return unpack_keys(profile(materialize(paths), ["genre"], weight="weight"), "genre")
 
 
 def genre_profile_by_song(

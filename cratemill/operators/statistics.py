@@ -20,6 +20,7 @@ from cratemill.operators.ranking import running_total
 from cratemill.operators.skew import skew_join
 from cratemill.schemas import MEASURES
 from cratemill.sources.scratch import materialize, materialize_counted
+from cratemill.sources.sizes import reads_little
 
 QUARTILES = (0, 25, 50, 75, 100)
 
@@ -115,6 +116,9 @@ def _unpack(summaries: DataFrame, request: _Request) -> DataFrame:
 
 
 def _summarize_small_groups(rows: DataFrame, request: _Request) -> DataFrame:
+    # Collecting before the shuffle drops no value, and wraps those of scattered groups in buffers.
+    if not reads_little(rows):
+        rows = rows.repartition(*request.keys)
     if request.weighted:
         rows = rows.selectExpr("*", "explode(array_repeat(true, int(weight)))")
     spread = "stddev_pop" if request.population else "stddev_samp"
